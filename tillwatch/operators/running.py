@@ -111,10 +111,11 @@ def _with_reversals(
 
 
 def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """One row per slice that stands for all earlier slices. Having no position, it sorts first."""
+    """One row per slice that stands for all earlier slices. Placed just before it, it is never too old."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
         events.groupBy(*keys, "_slice")
         .agg(*[total.combine(name).alias(name) for name, total in totals.items()])
         .withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
+        .withColumn("_at", F.expr("_slice - 1"))
     )
