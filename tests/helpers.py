@@ -60,10 +60,10 @@ def frame(spark, rows, columns) -> DataFrame:
 
 
 def transactions(spark, *rows) -> DataFrame:
-    """A fact from (time, amount, result, terminal) on the card K, with ids in the given order."""
+    """A fact from (card, time, amount, result, terminal), with ids in the given order."""
     full = [
-        (f"{number:03}", time, "K", "PAYMENT", None if amount is None else Decimal(amount), result, terminal)
-        for number, (time, amount, result, terminal) in enumerate(rows)
+        (f"{number:03}", time, card, "PAYMENT", None if amount is None else Decimal(amount), result, terminal)
+        for number, (card, time, amount, result, terminal) in enumerate(rows)
     ]
     return frame(spark, full, TRANSACTIONS.columns).selectExpr("*", "to_date(trans_date) AS event_day")
 

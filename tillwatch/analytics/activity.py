@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fraud.rules import Scope, Thresholds, daily_runs
+from tillwatch.fraud.rules import Scope, Thresholds, daily_run_ends
 from tillwatch.functions.rows import money, total_amount
 from tillwatch.functions.temporal import micros
 from tillwatch.operators.bags import union_all
@@ -34,17 +34,17 @@ def card_velocity(transactions: DataFrame, hot_cards: Column | None) -> DataFram
 
 def run_summaries(transactions: DataFrame, hot_cards: Column | None, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every run that the guessing rule looks at. All attempts of a run but the last are rejections."""
-    runs = daily_runs(Scope().attempts(transactions, thresholds.guessing_within), hot_cards)
-    return runs.selectExpr(
+    ends = daily_run_ends(Scope().attempts(transactions, thresholds.guessing_within), hot_cards)
+    return ends.where("attempts IS NOT NULL").selectExpr(
         "report_day",
         "opening.trans_id AS first_id",
         "card_num",
         "run_start",
-        "run_end",
+        "trans_date AS run_end",
         "attempts",
-        f"attempts - IF(closing.oper_result = '{REJECT}', 0, 1) AS rejects",
-        f"IF(closing.oper_result = '{SUCCESS}', 1, 0) AS has_success",
-        "closing.oper_result AS last_result",
+        f"attempts - IF({_IS_REJECT}, 0, 1) AS rejects",
+        f"IF(oper_result = '{SUCCESS}', 1, 0) AS has_success",
+        "oper_result AS last_result",
     )
 
 

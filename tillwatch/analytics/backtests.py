@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import UNKNOWN_CITY, Evidence, with_holder, with_terminal
-from tillwatch.fraud.rules import CARD_DAY, Scope, all_hits, daily_runs, is_guessing
+from tillwatch.fraud.rules import CARD_DAY, Scope, all_hits, daily_run_ends, ends_guessing, same_instant
 from tillwatch.functions.rows import total_amount
 from tillwatch.operators.bags import union_all
 from tillwatch.operators.hops import count_partners
@@ -67,24 +67,20 @@ def guessing_sweep(
         seen = f"trans_date >= CAST(report_day AS TIMESTAMP_NTZ) - INTERVAL {limit} MINUTES"
         measures[f"start_{limit}"] = (F.min, F.expr(f"IF({seen}, trans_date, NULL)"))
         measures[f"length_{limit}"] = (F.sum, F.expr(f"int({seen})"))
-    runs = daily_runs(Scope().attempts(transactions, timedelta(minutes=max(minutes))), hot_cards, measures)
+    ends = daily_run_ends(Scope().attempts(transactions, timedelta(minutes=max(minutes))), hot_cards, measures)
     limits = ", ".join(f"{limit}, start_{limit}, length_{limit}" for limit in minutes)
-    endings = (
-        runs.selectExpr("card_num", "closing", "run_end", f"stack({len(minutes)}, {limits}) AS (within_minutes, run_start, attempts)")
+    as_seen = f"stack({len(minutes)}, {limits}) AS (within_minutes, run_start, attempts)"
+    fired = (
+        ends.withColumn("alerts", F.count("*").over(same_instant()))
+        .where(F.col("attempts") >= min(attempts))
+        .selectExpr("card_num", "trans_date", "oper_result", "alerts", as_seen)
         .withColumn("min_attempts", F.explode(F.lit(list(attempts))))
-        .where(is_guessing(F.col("min_attempts"), F.expr("within_minutes * INTERVAL 1 MINUTE")))
-        .groupBy("min_attempts", "within_minutes", "card_num", F.expr("run_end AS trans_date"))
-        .agg(F.expr("count(*) AS runs"))
+        .where(ends_guessing(F.col("min_attempts"), F.expr("within_minutes * INTERVAL 1 MINUTE")))
     )
-    instants = transactions.groupBy("card_num", "trans_date").agg(F.expr("count(*) AS simultaneous"))
     totals = (
-        with_holder(endings.join(instants, ["card_num", "trans_date"]), holders)
+        with_holder(fired, holders)
         .groupBy("min_attempts", "within_minutes")
-        .agg(
-            F.expr("sum(runs) AS runs"),
-            F.expr("sum(runs * simultaneous) AS alerts"),
-            F.expr("count(DISTINCT card_num) AS cards"),
-        )
+        .agg(F.expr("count(*) AS runs"), F.expr("sum(alerts) AS alerts"), F.expr("count(DISTINCT card_num) AS cards"))
     )
     return _on_grid(totals, min_attempts=attempts, within_minutes=minutes)
 

@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import Evidence, with_holder, with_terminal
@@ -19,7 +19,7 @@ from tillwatch.functions.temporal import expired_on, on_days
 from tillwatch.operators.bags import union_all
 from tillwatch.operators.hops import count_partners
 from tillwatch.operators.running import Total
-from tillwatch.operators.runs import Measure, falling_runs, with_report_days
+from tillwatch.operators.runs import Measure, run_ends, with_report_days
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import SUCCESS
 
@@ -123,37 +123,41 @@ def city_hop_hits(
     return counted.where("alerts > 0").selectExpr(*TRANSACTION_COLUMNS, "'city' AS rule_name", "alerts")
 
 
-def daily_runs(attempts: DataFrame, hot_cards: Column | None, measures: Mapping[str, Measure] | None = None) -> DataFrame:
-    """The runs of falling amounts that end on their ``report_day``, among the attempts which that day sees."""
-    runs = falling_runs(attempts, ["card_num", "report_day"], hot=hot_cards, measures=measures)
-    timed = runs.selectExpr("*", "opening.trans_date AS run_start", "closing.trans_date AS run_end")
-    return timed.where("to_date(run_end) = report_day")
+def daily_run_ends(
+    attempts: DataFrame, hot_cards: Column | None, measures: Mapping[str, Measure] | None = None
+) -> DataFrame:
+    """The ``run_ends`` on each ``report_day``, among the attempts which that day sees, with their ``run_start``."""
+    ends = run_ends(attempts, ["card_num", "report_day"], hot=hot_cards, measures=measures)
+    return ends.where("event_day = report_day").withColumn("run_start", F.col("opening.trans_date"))
+
+
+def ends_guessing(min_attempts: Column, within: Column) -> Column:
+    """Whether a run's end is a success, and the whole run is long enough and quick enough."""
+    quick = F.expr("trans_date - run_start") <= within
+    return F.expr(f"oper_result = '{SUCCESS}'") & (F.col("attempts") >= min_attempts) & quick
 
 
-def is_guessing(min_attempts: Column, within: Column) -> Column:
-    """Whether a whole run is long enough, quick enough and ends in a success."""
-    quick = F.expr("run_end - run_start") <= within
-    return F.expr(f"closing.oper_result = '{SUCCESS}'") & (F.col("attempts") >= min_attempts) & quick
+def same_instant() -> WindowSpec:
+    """The run ends and other attempts of one card at one time."""
+    return Window.partitionBy("card_num", "report_day", "trans_date")
 
 
 def guessing_runs(attempts: DataFrame, hot_cards: Column | None, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The daily runs that trip the guessing rule."""
-    fires = is_guessing(F.lit(thresholds.guessing_attempts), F.lit(thresholds.guessing_within))
-    return daily_runs(attempts, hot_cards).where(fires)
+    """The daily run ends, with whether each ``fires``."""
+    fires = ends_guessing(F.lit(thresholds.guessing_attempts), F.lit(thresholds.guessing_within))
+    return daily_run_ends(attempts, hot_cards).withColumn("fires", fires)
 
 
 def guessing_hits(
     transactions: DataFrame, hot_cards: Column | None, scope: Scope = Scope(), thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Hits of the guessing rule: every transaction of the card at the instant when such a run ends."""
-    endings = (
+    """Hits of the guessing rule: every transaction of the card at the instant when a run fires."""
+    return (
         guessing_runs(scope.attempts(transactions, thresholds.guessing_within), hot_cards, thresholds)
-        .groupBy("card_num", "report_day", "run_end")
-        .count()
-        .selectExpr("card_num", "run_end AS trans_date", "count AS alerts")
+        .withColumn("alerts", F.count_if("fires").over(same_instant()))
+        .where("alerts > 0")
+        .selectExpr(*TRANSACTION_COLUMNS, "'guessing' AS rule_name", "alerts")
     )
-    flagged = lookup(scope.attempts(transactions), endings, ["card_num", "trans_date"])
-    return flagged.selectExpr(*TRANSACTION_COLUMNS, "'guessing' AS rule_name", "alerts")
 
 
 def behaviour_hits(

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillwatch.schemas import MAX_LENGTHS
 
 
+def quoted(text: str) -> str:
+    """Text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _any(conditions: Iterable[str]) -> Column:
     return F.expr(f"coalesce({' OR '.join(conditions) or 'false'}, false)")
 

@@ -22,8 +22,7 @@ def on_days(column: str, days: Iterable[date]) -> Column:
 
 def micros(column: str) -> Column:
     """Exact microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` column."""
-    seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
-    return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
+    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL '0.000001' SECOND")
 
 
 def span_micros(span: timedelta) -> int:

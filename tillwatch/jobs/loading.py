@@ -7,21 +7,20 @@ result when it is repeated, so a stopped load is finished by simply running it a
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.temporal import instant, on_days
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.session import checkpointed, concurrently
 from tillwatch.sources.feeds import FeedFiles
-from tillwatch.sources.inbox import feed_of, file_name, new_files
+from tillwatch.sources.inbox import feed_of, file_name, named, new_files
 from tillwatch.warehouse import Warehouse, tables
 
 log = logging.getLogger(__name__)
@@ -49,79 +48,84 @@ def finished_snapshots(warehouse: Warehouse) -> list[date]:
 
 
 @dataclass(frozen=True)
-class InboxLoad:
-    """One pass over an inbox.
+class FileName:
+    """A new file name and how it fared. There is at most one per feed and day, however many offices send it.
 
-    ``checks`` has the verdict on every new file, and ``accepted`` has each feed's file names to load,
-    with their dates. There is at most one name per feed and day, however many offices send it.
+    It is ``complete`` if the files of all offices are sound; half a terminal snapshot would delete the
+    other half. It is ``stale`` if it is a snapshot that is no newer than the stored history.
     """
 
+    feed: Feed
+    filename: str
+    file_dt: date
+    complete: bool
+    stale: bool
+
+
+@dataclass(frozen=True)
+class InboxLoad:
+    """One pass over an inbox: its new ``names``, and those of them that are ``accepted`` for loading."""
+
     warehouse: Warehouse
     inbox: DataFrame
     load_id: str
     files: FeedFiles
-    checks: DataFrame
-    accepted: Mapping[Feed, Mapping[str, date]]
+    names: Sequence[FileName]
+    accepted: Sequence[FileName]
 
     @classmethod
     def begin(cls, warehouse: Warehouse, inbox: DataFrame, load_id: str, feeds: Sequence[Feed] = FEEDS) -> InboxLoad:
-        """Open the new files of ``feeds`` and decide which names may be loaded."""
-        unread = FeedFiles.open(new_files(inbox, warehouse.read(tables.LEDGER)), feeds)
-        files, merged = concurrently(warehouse.spark, [unread.pinned, partial(finished_snapshots, warehouse)])
-        return cls._of(warehouse, inbox, load_id, files, files.checks(max(merged, default=None)))
+        """Open the new files of ``feeds`` and accept the complete names that are not stale. Nothing is stored yet."""
+
+        def open_files() -> FeedFiles:
+            return FeedFiles.open(new_files(inbox, warehouse.read(tables.LEDGER)), feeds).pinned()
+
+        files, merged = concurrently(warehouse.spark, [open_files, partial(finished_snapshots, warehouse)])
+        verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(F.expr("bool_and(verdict = 'ok')"))
+        feed_called, names = {feed.name: feed for feed in feeds}, []
+        for source_name, filename, day, complete in verdicts.collect():
+            stale = source_name == TERMINALS.name and bool(merged) and day <= merged[-1]
+            names.append(FileName(feed_called[source_name], filename, day, complete, stale))
+        accepted = [name for name in names if name.complete and not name.stale]
+        return cls(warehouse, inbox, _LOAD_PREFIX + load_id, files, names, accepted)
 
     @classmethod
     def begin_repair(cls, warehouse: Warehouse, inbox: DataFrame, load_id: str) -> InboxLoad:
-        """Take instead the sound terminal snapshots that came too late, for dates that have none yet."""
-        files = FeedFiles.open(new_files(inbox, warehouse.read(tables.LEDGER)), [TERMINALS]).pinned()
-        merged = finished_snapshots(warehouse)
-        delayed = files.checks(max(merged, default=None)).where("stale")
-        fits = F.col("complete") & ~on_days("file_dt", merged)
-        return cls._of(warehouse, inbox, load_id, files, delayed.withColumn("accepted", fits))
+        """Accept instead the complete terminal snapshots that came too late, for dates that have none yet."""
+        load, merged = cls.begin(warehouse, inbox, load_id, [TERMINALS]), finished_snapshots(warehouse)
+        delayed = [name for name in load.names if name.stale]
+        return replace(load, names=delayed, accepted=[name for name in delayed if name.complete and name.file_dt not in merged])
 
-    @classmethod
-    def _of(cls, warehouse: Warehouse, inbox: DataFrame, load_id: str, files: FeedFiles, checks: DataFrame) -> InboxLoad:
-        checks = checkpointed(checks)
-        feeds = {feed.name: feed for feed in files.feeds}
-        accepted: dict[Feed, dict[str, date]] = {}
-        for name in checks.select("source_name", "filename", "file_dt", "accepted").distinct().collect():
-            if name.accepted:
-                accepted.setdefault(feeds[name.source_name], {})[name.filename] = name.file_dt
-            else:
-                log.warning("Refused %s; see %s.", name.filename, warehouse.full_name(tables.REFUSED_FILES))
-        return cls(warehouse, inbox, _LOAD_PREFIX + load_id, files, checks, accepted)
+    @property
+    def feeds(self) -> list[Feed]:
+        """The feeds that have anything to load."""
+        return [feed for feed in FEEDS if self.dates(feed)]
 
     def dates(self, feed: Feed) -> list[date]:
-        """The dates in the feed's accepted file names."""
-        return sorted(self.accepted.get(feed, {}).values())
+        """The dates in the feed's accepted names."""
+        return sorted(name.file_dt for name in self.accepted if name.feed is feed)
 
     def staged(self, feed: Feed) -> DataFrame:
         """The rows that are staged under the feed's accepted names."""
-        names = list(self.accepted.get(feed, ()))
-        return self.warehouse.read(tables.STAGING[feed]).where(F.col("filename").isin(names))
+        return self.warehouse.read(tables.STAGING[feed]).where(_among(self.accepted))
+
+    def checks(self) -> DataFrame:
+        """Every new file's verdict, and whether it is ``stale`` and ``accepted``."""
+        fates = {"stale": _among(name for name in self.names if name.stale), "accepted": _among(self.accepted)}
+        return self.files.verdicts().where(_among(self.names)).withColumns(fates)
 
     def list_refused(self) -> None:
         """Write down the files that stay in the inbox, and why."""
+        names = sorted(name.filename for name in self.names if name not in self.accepted)
+        if names:
+            log.warning("Refused %s; see %s.", ", ".join(names), self.warehouse.full_name(tables.REFUSED_FILES))
         reason = "CASE WHEN verdict != 'ok' THEN verdict WHEN stale THEN 'stale' ELSE 'other_office_refused' END"
-        refused = self.checks.where("NOT accepted").withColumns({"reason": F.expr(reason), "load_id": F.lit(self.load_id)})
+        refused = self.checks().where("NOT accepted").withColumns({"reason": F.expr(reason), "load_id": F.lit(self.load_id)})
         self.warehouse.replace(tables.REFUSED_FILES, refused, [self.load_id])
 
     def stage(self) -> None:
         """Put every data row into staging or quarantine, in place of earlier rows of its file name."""
-        spark, replace = self.warehouse.spark, self.warehouse.replace
-
-        def check(feed: Feed) -> DataFrame:
-            rows = self.files.checked_rows(feed).where(F.col("filename").isin(list(self.accepted[feed])))
-            return checkpointed(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")))
-
-        *checked, _ = concurrently(spark, [*[partial(check, feed) for feed in self.accepted], self.list_refused])
-        writes = [
-            partial(replace, tables.STAGING[feed], rows.where("reason IS NULL"), self.accepted[feed])
-            for feed, rows in zip(self.accepted, checked)
-        ]
-        if checked:
-            rejects = union_all(checked).where("reason IS NOT NULL")
-            concurrently(spark, [*writes, partial(replace, tables.FEED_REJECTS, rejects, self._names)])
+        concurrently(self.warehouse.spark, [*[partial(self._stage, feed) for feed in self.feeds], self.list_refused])
 
     def merge(self) -> None:
         """Merge the staged rows into the facts and the terminal history."""
@@ -130,14 +134,19 @@ class InboxLoad:
             BLACKLIST: merging.merge_blacklist,
             TERMINALS: partial(merging.merge_terminals, dates=self.dates(TERMINALS), allow_delayed=True),
         }
-        tasks = [partial(merges[feed], self.warehouse, self.staged(feed), self.load_id) for feed in self.accepted]
+        tasks = [partial(merges[feed], self.warehouse, self.staged(feed), self.load_id) for feed in self.feeds]
         concurrently(self.warehouse.spark, tasks)
 
     def finish(self, now: datetime, archive: bool = True) -> None:
         """Archive the loaded files, note each feed's last date, and then write the ledger."""
         if self.accepted:
-            concurrently(self.warehouse.spark, [self._record_last_dates, *([self._archive] if archive else [])])
-            self._record_names(now)
+            tasks = [self._staged_counts, self._record_last_dates, *([self._archive] if archive else [])]
+            counts, *_ = concurrently(self.warehouse.spark, tasks)
+            entries = [
+                (name.feed.name, name.file_dt, name.filename, now, LOADED_STATUS, counts.get(name.filename, 0))
+                for name in self.accepted
+            ]
+            self.warehouse.append(tables.LEDGER, self.warehouse.values(tables.LEDGER, entries))
 
     def run(self, now: datetime) -> None:
         """All steps in order, without a report."""
@@ -145,30 +154,33 @@ class InboxLoad:
         self.merge()
         self.finish(now)
 
-    @property
-    def _names(self) -> list[str]:
-        return [name for names in self.accepted.values() for name in names]
+    def _stage(self, feed: Feed) -> None:
+        filenames = [name.filename for name in self.accepted if name.feed is feed]
+        rows = self.files.checked_rows(feed).where(_among(self.accepted))
+        rows = checkpointed(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")))
+        writes = [
+            partial(self.warehouse.replace, tables.STAGING[feed], rows.where("reason IS NULL"), filenames),
+            partial(self.warehouse.replace, tables.FEED_REJECTS, rows.where("reason IS NOT NULL"), filenames),
+        ]
+        concurrently(self.warehouse.spark, writes)
+
+    def _staged_counts(self) -> dict[str, int]:
+        return dict(union_all(self.staged(feed).select("filename") for feed in self.feeds).groupBy("filename").count().collect())
 
     def _archive(self) -> None:
         """Keep a copy of each loaded file. An archived file is never overwritten, nor an inbox file removed."""
-        copies = self.inbox.where(feed_of("path").isNotNull() & file_name("path").isin(self._names)).withColumns(
-            {"path": F.concat("path", F.lit(ARCHIVE_SUFFIX)), "load_id": F.lit(self.load_id)}
-        )
+        loaded = self.inbox.withColumn("filename", file_name("path")).where(feed_of("path").isNotNull() & _among(self.accepted))
+        copies = loaded.withColumns({"path": F.concat("path", F.lit(ARCHIVE_SUFFIX)), "load_id": F.lit(self.load_id)})
         if not self.warehouse.is_empty(tables.ARCHIVE):
             copies = copies.join(self.warehouse.read(tables.ARCHIVE), "path", "left_anti")
         self.warehouse.append(tables.ARCHIVE, copies)
 
     def _record_last_dates(self) -> None:
         """A feed's last date is that of this load, even if an earlier load had a later one."""
-        latest = self.checks.where("accepted").groupBy("source_name").agg(F.max("file_dt").alias("last_dt"))
-        loaded = F.col("source_name").isin([feed.name for feed in self.accepted])
-        others = self.warehouse.read(tables.LAST_DATES).where(~loaded)
-        self.warehouse.replace(tables.LAST_DATES, latest.unionByName(others))
-
-    def _record_names(self, now: datetime) -> None:
-        staged = union_all(self.staged(feed).select("filename") for feed in self.accepted).groupBy("filename").count()
-        names = self.checks.where("accepted").select("source_name", "filename", "file_dt").distinct()
-        entries = names.join(staged, "filename", "left").withColumns(
-            {"processed_at": instant(now), "status": F.lit(LOADED_STATUS), "rows_staged": F.zeroifnull("count")}
-        )
-        self.warehouse.append(tables.LEDGER, entries)
+        latest = {feed.name: self.dates(feed)[-1] for feed in self.feeds}
+        others = self.warehouse.read(tables.LAST_DATES).where(~F.col("source_name").isin(list(latest)))
+        self.warehouse.replace(tables.LAST_DATES, others.unionByName(self.warehouse.values(tables.LAST_DATES, latest.items())))
+
+
+def _among(names: Iterable[FileName]) -> Column:
+    return named(name.filename for name in names)

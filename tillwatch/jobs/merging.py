@@ -70,7 +70,7 @@ def merge_terminals(
         partial(_quarantine, warehouse, _keyless(staged, TERMINALS).unionByName(overruled), TERMINALS, load_id),
     ]
     if unseen:
-        log = warehouse.spark.tvf.explode(F.lit(unseen)).toDF("file_dt").withColumn("load_id", F.lit(load_id))
+        log = warehouse.values(tables.SNAPSHOTS, [(day, load_id) for day in unseen])
         tasks.append(partial(warehouse.append, tables.SNAPSHOTS, log))
     concurrently(warehouse.spark, tasks)
 

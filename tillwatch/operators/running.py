@@ -64,10 +64,8 @@ def earlier_totals(
     width = span_micros(min([SLICE, *spans]))
     events = _with_reversals(events, totals, spans, hot)
     events = events.withColumn("_slice", F.when(hot, floor_to(F.col("_at"), width)))
-    openings = [
-        _opening_balances(events.where(hot), [*keys, *per], group) for per, group in _by_grain(totals)
-    ]
-    sliced = union_all([events, *openings]).repartition(*keys, "_slice")
+    openings = _opening_balances(events.where(hot), keys, totals)
+    sliced = union_all([events, openings]).repartition(*keys, "_slice")
     accumulated = _accumulate(sliced, [*keys, "_slice"], totals, tiebreak)
     return accumulated.where("_delay = 0").drop("_at", "_delay", "_slice")
 
@@ -111,11 +109,16 @@ def _with_reversals(
 
 
 def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """One row per slice that stands for all earlier slices. Placed just before it, it is never too old."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        events.groupBy(*keys, "_slice")
-        .agg(*[total.combine(name).alias(name) for name, total in totals.items()])
-        .withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
-        .withColumn("_at", F.expr("_slice - 1"))
+    """Rows that stand in each slice for all earlier slices. Placed just before it, they are never too old."""
+    finest = sorted({column for total in totals.values() for column in total.per})
+    balances = events.groupBy(*keys, *finest, "_slice").agg(
+        *[total.combine(name).alias(name) for name, total in totals.items()]
     )
+    for per, group in _by_grain(totals):
+        window = Window.partitionBy(*keys, *per).orderBy("_slice", *finest)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        opens_slice = F.lag("_slice").over(window) < F.col("_slice")
+        balances = balances.withColumns(
+            {name: F.when(opens_slice, total.combine(name).over(earlier)) for name, total in group.items()}
+        )
+    return balances.withColumn("_at", F.expr("_slice - 1"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import floor_to, micros, span_micros
@@ -47,68 +47,82 @@ def number_runs(attempts: DataFrame, keys: Sequence[str], *, hot: Column | None)
     return numbered.withColumn("run_no", F.expr("run_no + starts_run")).drop("_time", "_previous")
 
 
-def falling_runs(
+def run_ends(
     attempts: DataFrame,
     keys: Sequence[str],
     *,
     hot: Column | None,
     measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
-    """One row per maximal run of two or more attempts with the same ``keys``.
+    """The last attempt of each maximal run of two or more with the same ``keys``, ordered by time and id.
 
-    Attempts are ordered by time, then id. A run has its number of ``attempts`` and the structs
-    ``opening`` and ``closing`` for its first and last one. Each further measure pairs ``F.sum``,
-    ``F.min`` or ``F.max`` with the value to aggregate.
+    It comes with the run's number of ``attempts``, its ``opening`` attempt and any further ``measures``,
+    each of which pairs ``F.sum``, ``F.min`` or ``F.max`` with the value to aggregate. Attempts that
+    share their instant with another stay too, with null measures unless they end a run. A caller so
+    finds all that happened at a run's end without joining back.
 
     A ``hot`` key is scanned in time slices, and runs that cross slices are then put together.
     """
-    attempt = F.struct("trans_date", "trans_id", "amt", "oper_result")
-    measures = {
-        "opening": (F.min, attempt),
-        "closing": (F.max, attempt),
-        "attempts": (F.sum, F.lit(1)),
-        **(measures or {}),
-    }
+    opening = F.struct("trans_date", "trans_id", "amt")
+    measures = {"opening": (F.min, opening), "attempts": (F.sum, F.lit(1)), **(measures or {})}
     if hot is None:
-        runs = _pieces(attempts, keys, measures, keep_edges=F.lit(False))
+        ends = _scan(attempts, keys, measures, keep_edges=F.lit(False))
     else:
         time_slice = F.when(hot, floor_to(micros("trans_date"), span_micros(SLICE)))
         sliced = attempts.withColumn("_slice", time_slice).repartition(*keys, "_slice")
-        runs = _stitch(_pieces(sliced, [*keys, "_slice"], measures, keep_edges=hot), keys, measures)
-    return runs.where("attempts > 1").select(*keys, *measures)
+        ends = _stitch(_scan(sliced, [*keys, "_slice"], measures, keep_edges=hot), keys, measures)
+    of_runs = [f"IF(attempts > 1, {name}, NULL) AS {name}" for name in measures]
+    return ends.where("attempts > 1 OR _tied").selectExpr(*attempts.columns, *of_runs)
 
 
-def _pieces(
-    attempts: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], keep_edges: Column
-) -> DataFrame:
-    """The runs inside each group. Lone attempts are dropped early, except at a slice's two edges."""
-    window = Window.partitionBy(*keys).orderBy("trans_date", "trans_id")
+def _in_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("trans_date", "trans_id")
+
+
+def _scan(attempts: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], keep_edges: Column) -> DataFrame:
+    """The run ends inside each group. Lone attempts, which are most, go early unless at a slice's edge."""
+    window = _in_order(keys)
     neighbours = {
-        "_amt": F.lag("amt").over(window),
-        "_result": F.lag("oper_result").over(window),
-        "_edge": keep_edges & (F.lag("trans_date").over(window).isNull() | F.lead("trans_date").over(window).isNull()),
+        "_last_time": F.lag("trans_date").over(window),
+        "_last_amt": F.lag("amt").over(window),
+        "_last_result": F.lag("oper_result").over(window),
+        "_next_time": F.lead("trans_date").over(window),
+        "_next_amt": F.lead("amt").over(window),
     }
-    return (
-        attempts.withColumns(neighbours)
-        .withColumn("_continues", continues_run("amt", "_amt", "_result"))
-        .where(f"_continues OR _edge OR oper_result = '{REJECT}'")
-        .withColumn("_piece", F.count_if(~F.col("_continues")).over(window))
-        .groupBy(*keys, "_piece")
-        .agg(F.max("_edge").alias("_edge"), *[combine(value).alias(name) for name, (combine, value) in measures.items()])
-    )
+    marks = {
+        "_continues": continues_run("amt", "_last_amt", "_last_result"),
+        "_goes_on": continues_run("_next_amt", "amt", "oper_result"),
+        "_tied": F.expr("trans_date IN (_last_time, _next_time)"),
+        "_edge": keep_edges & F.expr("_last_time IS NULL OR _next_time IS NULL"),
+        **{name: value for name, (_, value) in measures.items()},
+    }
+    marked = attempts.withColumns(neighbours).withColumns(marks).where("_continues OR _goes_on OR _tied OR _edge")
+    return _fold(marked, keys, measures)
 
 
 def _stitch(pieces: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """Join each slice's first piece to the last piece before it, where that continues the run.
+    """Join each slice's first run to the last one before it, where it continues that.
 
-    Only edge pieces, two per slice, meet in a key's group. Inner pieces stay with their slice.
+    Only the two runs at each slice's edges meet in a key's group. All else stays with its slice.
     """
-    window = Window.partitionBy(*keys, "_inside").orderBy("_slice", "_piece")
-    continues = (F.col("_piece") == 1) & continues_run("opening.amt", "_before.amt", "_before.oper_result")
-    return (
+    group = [*keys, "_inside"]
+    window = _in_order(group)
+    continues = F.expr("_inside IS NULL AND _run = 1") & continues_run("opening.amt", "_last_amt", "_last_result")
+    marked = (
         pieces.withColumn("_inside", F.expr("IF(_edge, NULL, _slice)"))
-        .withColumn("_before", F.lag("closing").over(window))
-        .withColumn("_run", F.count_if(~continues).over(window))
-        .groupBy(*keys, "_inside", "_run")
-        .agg(*[combine(name).alias(name) for name, (combine, _) in measures.items()])
+        .withColumns({"_last_amt": F.lag("amt").over(window), "_last_result": F.lag("oper_result").over(window)})
+        .withColumn("_continues", continues)
+        .withColumn("_goes_on", F.lead("_continues", default=False).over(window))
+    )
+    return _fold(marked, group, measures)
+
+
+def _fold(marked: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Move each run's totals to its last row, and drop its other rows unless they are tied."""
+    run, is_last = Window.partitionBy(*keys, "_run"), ~F.col("_goes_on")
+    combiners = {"_edge": F.max, **{name: combine for name, (combine, _) in measures.items()}}
+    return (
+        marked.withColumn("_run", F.count_if(~F.col("_continues")).over(_in_order(keys)))
+        .withColumns({name: F.when(is_last, combine(name).over(run)) for name, combine in combiners.items()})
+        .where("NOT _goes_on OR _tied")
     )

@@ -58,4 +58,8 @@ def lookup(
     condition = F.expr(" AND ".join(equalities))
     if where is not None:
         condition &= where
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    renamed = table.withColumnsRenamed(theirs)
+    if how != "inner":
+        return rows.join(renamed, condition, how).drop(*theirs.values())
+    # In an inner join Spark may broadcast well-compressed rows instead of a table whose size it overrates.
+    return rows.join(renamed, condition, "left").where(f"({equalities[-1]}) IS TRUE").drop(*theirs.values())

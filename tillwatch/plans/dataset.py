@@ -16,7 +16,7 @@ from tillwatch.operators import scd1
 from tillwatch.operators.bags import distinct_days
 from tillwatch.operators.skew import hot_keys
 from tillwatch.schemas import BLACKLIST, DIMENSIONS, FEEDS, TERMINALS, TRANSACTIONS, Dimension, Feed, ddl
-from tillwatch.session import concurrently
+from tillwatch.session import concurrently, written
 from tillwatch.sources.inbox import INBOX_SCHEMA
 from tillwatch.sources.operational import Sources, conform
 from tillwatch.warehouse import Table, Warehouse, facts, tables
@@ -98,8 +98,15 @@ class Dataset:
 
     @cached_property
     def evidence(self) -> Evidence:
-        history, hot_cards = concurrently(self.spark, [lambda: self.terminal_history, lambda: self.hot_cards])
-        return Evidence(self.transactions, history, self.blacklist, self.holders, hot_cards)
+        """The rules' inputs, written out because several rules read each of them."""
+        parts = [
+            lambda: written(self.transactions, "transactions"),
+            lambda: written(self.terminal_history, "terminal-history"),
+            lambda: written(self.blacklist, "blacklist"),
+            lambda: written(self.holders, "holders"),
+            lambda: self.hot_cards,
+        ]
+        return Evidence(*concurrently(self.spark, parts))
 
     def comparison(self, dimension: Dimension) -> DataFrame:
         return scd1.compare(self.dimensions[dimension], self.sources[dimension], dimension)

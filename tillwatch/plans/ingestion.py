@@ -52,7 +52,7 @@ def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new file's verdict and whether its name may be loaded. Refused files are written down."""
     load = _trial_load(Dataset(spark, data_dir), FEEDS)
     load.list_refused()
-    return load.checks.select("path", "filename", "verdict", "missing", "stale", "accepted")
+    return load.checks().select("path", "filename", "verdict", "missing", "stale", "accepted")
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,16 +22,16 @@ def open_files(files: DataFrame) -> DataFrame:
 
     The header is null if the file is not UTF-8 or its first line is empty.
     """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
-    lines = F.coalesce(F.split(text, r"\r?\n"), F.array(F.lit("")))
+    text = F.expr("IF(is_valid_utf8(string(content)), string(content), '')")
+    lines = F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n")
     first_line = F.col("first_line")
     blocks = f"""transform(sequence(1, size(lines), {LINES_PER_BLOCK}), (start, block) ->
         named_struct('block', block, 'header', header, 'lines', slice(lines, start, {LINES_PER_BLOCK})))"""
     return (
         files.withColumn("lines", lines)
-        .withColumn("first_line", F.expr("nullif(lines[0], '')"))
+        .withColumn("first_line", F.expr("lines[0]"))
         .withColumn("delimiter", _most_frequent_delimiter(first_line))
-        .withColumn("header", _cells(first_line, F.col("delimiter")))
+        .withColumn("header", F.when(first_line != "", _cells(first_line, F.col("delimiter"))))
         .selectExpr(*files.drop("content").columns, "delimiter", f"inline({blocks})")
     )
 

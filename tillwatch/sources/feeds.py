@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions import cleaning
 from tillwatch.functions.rows import any_too_long
 from tillwatch.operators.bags import union_all
-from tillwatch.operators.skew import lookup
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.session import checkpointed, concurrently
 from tillwatch.sources import delimited, workbooks
@@ -55,21 +53,6 @@ class FeedFiles:
         verdict = "CASE WHEN missing IS NULL THEN 'unreadable' WHEN missing = '' THEN 'ok' ELSE 'missing_columns' END"
         return headers.withColumns({"verdict": F.expr(verdict), "missing": F.expr("nullif(missing, '')")})
 
-    def checks(self, latest_snapshot: date | None) -> DataFrame:
-        """The verdicts, and whether each file is ``stale``, ``complete`` and ``accepted``.
-
-        A name is complete if the files of all offices are fine: half of a terminal snapshot would
-        delete the other half. A snapshot is stale unless it is newer than ``latest_snapshot``.
-        """
-        verdicts = self.verdicts()
-        names = verdicts.groupBy("filename").agg(F.expr("bool_and(verdict = 'ok') AS complete"))
-        outdated = F.expr(f"file_dt <= DATE '{latest_snapshot}'" if latest_snapshot else "false")
-        return (
-            lookup(verdicts, names, "filename")
-            .withColumn("stale", (F.col("source_name") == TERMINALS.name) & outdated)
-            .withColumn("accepted", F.expr("complete AND NOT stale"))
-        )
-
     def raw_rows(self, feed: Feed) -> DataFrame:
         """The data rows of the feed's sound files, with the required cells as text in the struct ``raw``."""
         rows = _FORMATS[feed.extension].read_rows(self._blocks_of(feed).where("missing = ''"))

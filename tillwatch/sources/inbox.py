@@ -6,13 +6,14 @@ Any DataFrame of this shape is an inbox, whether it comes from a folder or from
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.cleaning import parse_date
-from tillwatch.operators.skew import lookup
+from tillwatch.functions.rows import quoted
 from tillwatch.schemas import FEEDS, TRANSACTIONS
 from tillwatch.session import qualified_path
 
@@ -20,44 +21,49 @@ INBOX_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
+_NAMING_RULES = {feed.name: rf"{feed.name}_\d{{8}}\.{feed.extension}" for feed in FEEDS}
 
 
 def read_inbox_folder(spark: SparkSession, folder: str, flat: bool = False) -> DataFrame:
-    """The files under ``folder``, which has a subfolder per office or, if ``flat``, is the one office."""
+    """The files under ``folder``, which has a subfolder per office or, if ``flat``, is the one office.
+
+    Paths come from the listing's metadata, so a file that a filter on its path rules out is never opened.
+    """
+    root = qualified_path(spark, folder).rstrip("/")
+    prefix = F.regexp_replace(F.lit(root.rpartition("/")[0] if flat else root), _SCHEME_AND_HOST, "")
+
+    def relative(uri: str) -> Column:
+        absolute = F.regexp_replace(F.expr(f"url_decode(replace({uri}, '+', '%2B'))"), _SCHEME_AND_HOST, "")
+        return F.substr(absolute, F.length(prefix) + 2).alias("path")
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    scanned = files.select(relative("_metadata.file_path"), modified_at, "content")
     # A scan passes over files of no bytes, but an office's empty file has to hold its name back.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
-    path = _relative_path(spark, folder, flat)
-    scanned = _as_inbox(files, path)
-    empty = listed.select(path).join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(relative("uri")).join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
     return scanned.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_inbox_folder(spark: SparkSession, folder: str, flat: bool = False) -> DataFrame:
-    """The non-empty files under ``folder`` as a stream, each once."""
+def folder_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one row for each file that appears under ``folder``. No file is opened."""
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_inbox(files.load(folder), _relative_path(spark, folder, flat))
-
-
-def _relative_path(spark: SparkSession, folder: str, flat: bool) -> Column:
-    root = qualified_path(spark, folder).rstrip("/")
-    prefix = F.regexp_replace(F.lit(root.rpartition("/")[0] if flat else root), _SCHEME_AND_HOST, "")
-    return F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.length(prefix) + 2).alias("path")
-
-
-def _as_inbox(files: DataFrame, path: Column) -> DataFrame:
-    return files.select(path, F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+    return files.load(folder).select("path")
 
 
 def file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def named(filenames: Iterable[str]) -> Column:
+    """Whether a row's ``filename`` is among the given ones."""
+    listed = ", ".join(map(quoted, sorted(filenames)))
+    return F.expr(f"filename IN ({listed})" if listed else "false")
+
+
 def feed_of(path: str) -> Column:
     """The feed whose naming rule a path follows exactly, or null for a stray file."""
-    return F.coalesce(
-        *[F.when(F.col(path).rlike(rf"\A[^/]*/{feed.name}_\d{{8}}\.{feed.extension}\z"), feed.name) for feed in FEEDS]
-    )
+    return F.coalesce(*[F.when(F.col(path).rlike(rf"\A[^/]*/{rule}\z"), feed) for feed, rule in _NAMING_RULES.items()])
 
 
 def date_in_name(path: str) -> Column:
@@ -69,26 +75,27 @@ def classify_files(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add each file's ``filename``, feed (``source_name``), ``file_dt``, ``size_bytes`` and ``state``.
 
     The state is 'ignored' for a stray file, 'bad_date' for an impossible date, 'loaded' if the ledger
-    knows the name, whatever the file now holds, and otherwise 'new'.
+    knows the name, whatever the file now holds, and otherwise 'new'. The ledger's names, of which there
+    is one per feed and day, become a filter rather than a join, so that the scan can skip loaded files.
     """
-    source = feed_of("path")
-    named = inbox.withColumns(
-        {
-            "filename": file_name("path"),
-            "source_name": source,
-            "file_dt": F.when(source.isNotNull(), date_in_name("path")),
-            "size_bytes": F.length("content").cast("bigint"),
-        }
+    feed_names = ledger.where(F.col("filename").rlike(rf"\A({'|'.join(_NAMING_RULES.values())})\z"))
+    loaded = named(row.filename for row in feed_names.select("filename").distinct().collect())
+    state = (
+        F.when(F.isnull("source_name"), "ignored")
+        .when(F.isnull("file_dt"), "bad_date")
+        .when(loaded, "loaded")
+        .otherwise("new")
+    )
+    return (
+        inbox.withColumns({"filename": file_name("path"), "source_name": feed_of("path")})
+        .withColumn("file_dt", F.when(F.isnotnull("source_name"), date_in_name("path")))
+        .withColumns({"state": state, "size_bytes": F.length("content").cast("bigint")})
     )
-    loaded = ledger.selectExpr("filename", "true AS _loaded").distinct()
-    state = """CASE WHEN source_name IS NULL THEN 'ignored' WHEN file_dt IS NULL THEN 'bad_date'
-                    WHEN _loaded THEN 'loaded' ELSE 'new' END"""
-    return lookup(named, loaded, "filename", "left").withColumn("state", F.expr(state)).drop("_loaded")
 
 
 def new_files(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """The feed files whose names have not been loaded yet."""
-    return classify_files(inbox, ledger).where("state = 'new'")
+    return classify_files(inbox, ledger).where("state = 'new'").drop("state")
 
 
 def load_order(files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.scd2 import with_spans
 from tillwatch.schemas import BLACKLIST, CLIENTS, TERMINALS, TRANSACTIONS
 from tillwatch.session import concurrently
+from tillwatch.sources.inbox import read_inbox_folder
 from tillwatch.streaming.job import StreamJob
 from tillwatch.warehouse import Table, Warehouse, tables
 
@@ -90,7 +91,7 @@ class InboxStream(StreamJob):
         return self.warehouse.rows(tables.REPORT)
 
     def _days_with_new_transactions(self, load: InboxLoad) -> list[date]:
-        if TRANSACTIONS not in load.accepted:
+        if TRANSACTIONS not in load.feeds:
             return []
         staged = load.staged(TRANSACTIONS).withColumn("event_day", F.to_date("trans_date"))
         return distinct_days(Scope().attempts(staged, self.thresholds.guessing_within), "report_day")
@@ -98,14 +99,34 @@ class InboxStream(StreamJob):
     def _days_with_new_hindsight(self, load: InboxLoad) -> list[date]:
         """The days from the earliest that a new blacklist entry or terminal snapshot reaches back to."""
         read, starts = self.warehouse.read, []
-        if BLACKLIST in load.accepted:
+        if BLACKLIST in load.feeds:
             entries = read(tables.BLACKLIST_FACT).where(on_days("first_file_dt", load.dates(BLACKLIST)))
             passports = read(tables.DIMENSION[CLIENTS]).select("passport_num").distinct()
             starts.append(entries.join(passports, "passport_num", "left_semi").selectExpr("min(entry_dt) AS start"))
-        if TERMINALS in load.accepted:
+        if TERMINALS in load.feeds:
             # A snapshot ends versions on the eve of its date, and a deletion voids a version's whole past.
             eve = f"date_sub(DATE '{load.dates(TERMINALS)[0]}', 1)"
             voided = with_spans(read(tables.TERMINAL_HISTORY)).where(f"deleted_flg = 1 AND until > {eve}")
             starts.append(voided.selectExpr(f"least(min(since), {eve}) AS start"))
         found = distinct_days(union_all(starts), "start") if starts else []
         return [day for day in self.warehouse.days(tables.TRANSACTION_FACT) if found and day >= found[0]]
+
+
+class FolderWatch(StreamJob):
+    """Hands an inbox folder to an ``InboxStream`` whenever the stream of its arrivals reports any.
+
+    A name is then judged with all its files, including earlier and empty ones, which a file stream omits.
+    """
+
+    def __init__(self, loader: InboxStream, folder: str, flat: bool = False) -> None:
+        super().__init__(loader.warehouse)
+        self.tables = loader.tables
+        self.loader = loader
+        self.folder = folder
+        self.flat = flat
+
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        self.loader.apply(read_inbox_folder(self.warehouse.spark, self.folder, self.flat), load_id)
+
+    def result(self) -> DataFrame:
+        return self.loader.result()

@@ -144,8 +144,9 @@ class GuessingMonitor(KeyDayMonitor):
         return Scope(days).attempts(transactions, self.thresholds.guessing_within)
 
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
-        runs = with_holder(guessing_runs(assigned, self.hot_keys(days), self.thresholds), self.holders)
-        return runs.selectExpr("*", "closing.trans_id", "opening.amt AS first_amt", "closing.amt AS last_amt")
+        fired = guessing_runs(assigned, self.hot_keys(days), self.thresholds).where("fires")
+        runs = fired.selectExpr("*", "trans_date AS run_end", "opening.amt AS first_amt", "amt AS last_amt")
+        return with_holder(runs, self.holders)
 
 
 class RejectionMonitor(KeyDayMonitor):

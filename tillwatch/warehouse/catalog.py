@@ -8,9 +8,12 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rows import quoted
+from tillwatch.operators.quality import require_columns
 from tillwatch.operators.scd2 import in_force_at
 from tillwatch.schemas import ddl
 from tillwatch.session import concurrently, path_exists, qualified_path, scratch_path
@@ -20,10 +23,6 @@ from tillwatch.warehouse.tables import WHOLE, Table
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Tables under the folder ``root``, in catalog databases called ``<name>_<layer>``.
 
@@ -63,12 +62,20 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its technical columns."""
-        return self.spark.table(self.full_name(table)).drop(WHOLE)
+        rows = self.spark.table(self.full_name(table))
+        # Naming the partition makes the planner measure its files instead of assuming a huge table.
+        return rows.where(f"{WHOLE} = 0").drop(WHOLE) if table.partition == WHOLE else rows
 
     def rows(self, table: Table) -> DataFrame:
         """The table's business columns."""
         return self.read(table).select(*table.columns)
 
+    def values(self, table: Table, rows: Iterable[tuple]) -> DataFrame:
+        """A few bookkeeping rows for ``table``, each with its business and then its technical values."""
+        columns = {**table.columns, **table.technical}
+        texts = pa.Table.from_pylist([dict(zip(columns, map(str, row), strict=True)) for row in rows])
+        return require_columns(self.spark.createDataFrame(texts), columns, table.name).coalesce(1)
+
     def is_empty(self, table: Table) -> bool:
         return not self._partitions(table)
 
@@ -101,7 +108,7 @@ class Warehouse:
 
     def _create_database(self, layer: str) -> None:
         database, location = f"{self.name}_{layer}", f"{self.root}/_catalog/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
         found = self.spark.catalog.getDatabase(database).locationUri
         if location not in (qualified_path(self.spark, found), qualified_path(self.spark, unquote(found))):
             raise ValueError(f"The database {database} belongs to another warehouse, at {found}.")
@@ -113,7 +120,7 @@ class Warehouse:
             f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet
                 PARTITIONED BY ({table.partition}) OPTIONS (partitionOverwriteMode 'dynamic')"""
         )
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
         if path_exists(self.spark, folder):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
@@ -138,6 +145,6 @@ class Warehouse:
 
     def _drop_partitions(self, table: Table, values: Collection[str]) -> None:
         if values:
-            literals = ["NULL" if value == _NULL_PARTITION else _quoted(value) for value in values]
+            literals = ["NULL" if value == _NULL_PARTITION else quoted(value) for value in values]
             specs = ", ".join(f"PARTITION ({table.partition} = {literal})" for literal in literals)
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {specs}")
