@@ -69,7 +69,9 @@ def transactions(spark, *rows) -> DataFrame:
 
 
 def inbox(spark, files: dict[str, bytes]) -> DataFrame:
-    return frame(spark, [(path, at("00:00"), content) for path, content in files.items()], DATASET_TABLES["inbox_files"])
+    return frame(
+        spark, [(path, at("00:00"), content) for path, content in files.items()], DATASET_TABLES["inbox_files"]
+    )
 
 
 def write_dataset(folder: Path, **tables) -> str:
@@ -131,7 +133,9 @@ def sheet_xml(*rows) -> str:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     return "".join(
-        f'<row r="{number}">' + "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", row)) + "</row>"
+        f'<row r="{number}">'
+        + "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", row))
+        + "</row>"
         for number, row in enumerate(rows, 1)
     )
 

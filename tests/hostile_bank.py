@@ -55,16 +55,20 @@ class _Bank(random.Random):
         return tuple(None if self.random() < 0.03 else value for value in values)
 
     def place(self):
-        return self.sometimes_null(self.choice(["POS", "ATM"]), self.choice(CITIES), self.choice(["д. 1", "д. 2", None]))
+        return self.sometimes_null(
+            self.choice(["POS", "ATM"]), self.choice(CITIES), self.choice(["д. 1", "д. 2", None])
+        )
 
     def attempts(self, bursts: int, days):
         for _ in range(bursts):
             card = CARDS[0] if self.random() < 0.33 else self.choice([*CARDS, " K1 ", "stranger", ""])
-            start = self.choice(["23:20", "23:35", "23:40", "23:55", "23:59:59.500000", "00:00", "01:50", "02:30", "12:00"])
+            start = self.choice(
+                ["23:20", "23:35", "23:40", "23:55", "23:59:59.500000", "00:00", "01:50", "02:30", "12:00"]
+            )
             time = at(start, self.choice(days)) + timedelta(minutes=self.choice([0, 0, self.randrange(1440)]))
             amount, terminal = Decimal(self.choice([900, 500, 10**16 - 1])), self.choice(TERMINAL_IDS)
             for left in reversed(range(self.randint(1, 8))):
-                result = self.choice(["REJECT"] * 14 + ["PENDING"]) if left else self.choice(["SUCCESS"] * 4 + ["REJECT"])
+                result = self.choice(["REJECT"] * 14 + ["PENDING"] if left else ["SUCCESS"] * 4 + ["REJECT"])
                 if self.random() < 0.2:
                     terminal = self.choice([*TERMINAL_IDS, "T0 "])
                 kind = self.choice(["PAYMENT", "WITHDRAW", 'PAY "QR"; 1,2|3'])
@@ -99,7 +103,9 @@ class _Bank(random.Random):
             "accounts": lambda number: (f"A{number}", self.choice(ENDS), f"C{self.randrange(15) if number else 0}"),
             "clients": lambda number: (
                 f"C{number}",
-                *self.sometimes_null(f"Фамилия{number % 3}", "Имя", self.choice(["Отчество", "", None]), date(1980, 1, 1)),
+                *self.sometimes_null(
+                    f"Фамилия{number % 3}", "Имя", self.choice(["Отчество", "", None]), date(1980, 1, 1)
+                ),
                 self.choice([*PASSPORTS, "", None]),
                 self.choice(ENDS),
                 self.choice([*"1234567", "P1", "", None]),
@@ -115,7 +121,9 @@ class _Bank(random.Random):
         return tables
 
     def text_file(self, day: int) -> bytes:
-        header = [self.choice([name, f" {TRANSACTIONS.aliases.get(name, name).upper()}"]) for name in TRANSACTIONS.columns]
+        header = [
+            self.choice([name, f" {TRANSACTIONS.aliases.get(name, name).upper()}"]) for name in TRANSACTIONS.columns
+        ]
         lines = [header, *self.attempts(20, (day - 3, day - 1, day, day))]
         # Deliberately damaged lines: one for each reason to quarantine, and some that only need cleaning.
         lines += [(f"x{day}", "2024-02-30 10:00:00", *"abcde"), (" ", None, *"abcde"), ("y" * 129, None, *"abcde")]

@@ -16,7 +16,9 @@ from tests.helpers import DATASET_TABLES, arrow_table
 from tillwatch.plans.facts_sql import TRANSACTION_FACT
 from tillwatch.schemas import BLACKLIST, FEEDS, MAX_LENGTHS, TERMINALS, TRANSACTIONS, Feed
 
-STATUSES = dict.fromkeys(["APPROVED", "ACCEPTED", "OK"], "SUCCESS") | dict.fromkeys(["DECLINED", "DENIED", "FAILED"], "REJECT")
+STATUSES = dict.fromkeys(["APPROVED", "ACCEPTED", "OK"], "SUCCESS") | dict.fromkeys(
+    ["DECLINED", "DENIED", "FAILED"], "REJECT"
+)
 
 
 class Number(str):

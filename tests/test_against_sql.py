@@ -36,6 +36,7 @@ STATEMENTS = {
     audits.unlinked_transactions: audits_sql.UNLINKED_TRANSACTIONS,
     dimensions.refresh_dimensions: dimensions_sql.REFRESH_ACTIONS,
     dimensions.extract_source_tables: dimensions_sql.SOURCE_CONTROL_TOTALS,
+    dimensions.rejected_source_rows: dimensions_sql.REJECTED_SOURCE_ROWS,
     dimensions.refresh_cards: dimensions_sql.REFRESHED_CARDS,
     dimensions.refresh_accounts: dimensions_sql.REFRESHED_ACCOUNTS,
     dimensions.refresh_clients: dimensions_sql.REFRESHED_CLIENTS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     investigations.terminal_risk_profile: investigations_sql.TERMINAL_RISK,
     investigations.city_hop_sweep: investigations_sql.CITY_HOP_SWEEP,
     investigations.amount_guessing_sweep: investigations_sql.GUESSING_SWEEP,
+    investigations.terminal_deletion_impact: investigations_sql.DELETION_IMPACT,
     investigations.rule_precision: investigations_sql.RULE_PRECISION,
     investigations.compromised_terminals: investigations_sql.COMPROMISED_TERMINALS,
     investigations.refresh_alert_impact: investigations_sql.REFRESH_IMPACT,

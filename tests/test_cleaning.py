@@ -40,13 +40,28 @@ def test_amounts(spark):
         "1e-999999999": "0.00",
         "9999999999999999.994": "9999999999999999.99",
     }
-    others = ["9999999999999999.995", "1e16", "1e999999999999", "1 046,40", "1,046.40", "NaN", "Infinity", "1d", ".", "٣", None]
+    others = [
+        "9999999999999999.995",
+        "1e16",
+        "1e999999999999",
+        "1 046,40",
+        "1,046.40",
+        "NaN",
+        "Infinity",
+        "1d",
+        ".",
+        "٣",
+        None,
+    ]
     expected = {text: Decimal(amount) for text, amount in amounts.items()} | dict.fromkeys(others)
     check(spark, lambda text: cleaning.parse_amount(cleaning.number_text(text)), expected)
 
 
 def test_times(spark):
-    good = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-02-29T23:59:59.5": datetime(2024, 2, 29, 23, 59, 59, 500000)}
+    good = {
+        "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+        "2024-02-29T23:59:59.5": datetime(2024, 2, 29, 23, 59, 59, 500000),
+    }
     endings = ["", " 24:00:00", " 10:00", " 10:00:60", " 10:00:00Z", " 10:00:00 ", " 10:00:00\n", " 10:00:00.1234567"]
     bad = [f"2024-03-10{ending}" for ending in endings] + ["2023-02-29 10:00:00", "0000-01-01 00:00:00", "now"]
     check(spark, cleaning.parse_time, good | dict.fromkeys(bad))
@@ -54,7 +69,11 @@ def test_times(spark):
 
 def test_text_dates(spark):
     good = dict.fromkeys(["2024-03-10", "2024-03-10 23:59:59"], date(2024, 3, 10))
-    check(spark, cleaning.parse_date, good | dict.fromkeys(["2024-03-10T10:00:00", "2024-03-10 25:00:00", "2024-02-30", "45361"]))
+    check(
+        spark,
+        cleaning.parse_date,
+        good | dict.fromkeys(["2024-03-10T10:00:00", "2024-03-10 25:00:00", "2024-02-30", "45361"]),
+    )
 
 
 def test_serial_dates(spark):

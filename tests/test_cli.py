@@ -47,8 +47,10 @@ def test_run_repair_report_and_reset(tillwatch, hostile_dir, inbox, connection):
         file.with_suffix(".part").rename(file)
     tillwatch("repair", "--inbox", inbox)
     report = tillwatch("report", *[f"2024-03-{day:02}" for day in range(1, 20)])
-    plain_inbox.load_accepted(connection)
+    loaded = plain_inbox.load_accepted(connection)
     assert assert_matches_sql(report, connection, after_refresh(FRAUD_REPORT)) > 0
+    tillwatch("export", inbox.parent / "archive")
+    assert len(list(inbox.parent.glob("archive/*/*.backup"))) == len(loaded)
     assert tillwatch("reset", "--yes").isEmpty()
     assert sorted(inbox.rglob("*")) == files
 

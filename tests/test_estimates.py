@@ -51,14 +51,18 @@ def test_amount_quantiles(spark, folder):
     assert_same_rows([row[:3] for row in found], [(*key, len(values)) for key, values in amounts.items()])
     for kind, result, count, *guesses in found:
         for guess, share in zip(guesses, (0.5, 0.95, 0.99)):
-            positions = range(bisect_left(amounts[kind, result], guess) + 1, bisect_right(amounts[kind, result], guess) + 1)
+            positions = range(
+                bisect_left(amounts[kind, result], guess) + 1, bisect_right(amounts[kind, result], guess) + 1
+            )
             assert any(abs(position - share * count) <= 0.001 * count + 1 for position in positions)
 
 
 def test_quantiles_tell_apart_amounts_that_are_one_double(spark):
     amounts = [Decimal(9 * 10**15) + Decimal(cents) / 100 for cents in range(1000)]
     rows = frame(spark, [("key", amount) for amount in amounts], {"key": "string", "amt": "decimal(18,2)"})
-    assert_same_rows(amount_quantiles(rows, ["key"], {"low": 0.25, "high": 0.95}), [("key", 1000, amounts[249], amounts[949])])
+    assert_same_rows(
+        amount_quantiles(rows, ["key"], {"low": 0.25, "high": 0.95}), [("key", 1000, amounts[249], amounts[949])]
+    )
 
 
 def test_busiest_keys(spark, tmp_path):
@@ -68,7 +72,9 @@ def test_busiest_keys(spark, tmp_path):
         "IF(id % 2 = 0, NULL, string(int(1000000 / (id + 1)))) AS terminal",
     )
     rows.write.parquet(f"{tmp_path}/stg_transactions.parquet")
-    found = {(kind, value): count for kind, value, count in estimates.approx_busiest_keys(spark, str(tmp_path)).collect()}
+    found = {
+        (kind, value): count for kind, value, count in estimates.approx_busiest_keys(spark, str(tmp_path)).collect()
+    }
     busy = {
         (kind, value): count
         for kind, column in (("card", "card_num"), ("terminal", "terminal"))
@@ -118,9 +124,13 @@ def test_later_labels_cannot_move_scores(spark, hostile_dir, tmp_path):
     labelled = data.transactions.withColumn("is_fraud", F.expr("trans_id LIKE '1%'"))
     examples = scoring.examples(labelled, data.terminal_history, None)
     flipped = examples.withColumn("label", F.expr("IF(day(trans_date) >= 12, 1 - label, label)"))
-    scores = [scoring.backtest(rows, cutoff, f"{tmp_path}/{name}").drop("label") for name, rows in enumerate([examples, flipped])]
+    scores = [
+        scoring.backtest(rows, cutoff, f"{tmp_path}/{name}").drop("label")
+        for name, rows in enumerate([examples, flipped])
+    ]
     assert_same_rows(*scores)
-    assert sum(row.auc for row in spark.read.json([f"{tmp_path}/{name}/metrics" for name in "01"]).collect()) == pytest.approx(1)
+    metrics = spark.read.json([f"{tmp_path}/{name}/metrics" for name in "01"])
+    assert sum(row.auc for row in metrics.collect()) == pytest.approx(1)
     unlearnable = scoring.backtest(examples.withColumn("label", F.lit(0)), cutoff, f"{tmp_path}/2")
     assert unlearnable.select("score").distinct().count() == 1
 
@@ -134,7 +144,9 @@ def test_segments_are_tight_and_their_model_is_saved(spark, sample_dir, tmp_path
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(4)])
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.98
     assert ((points - centres[labels]) ** 2).sum() <= 0.5 * (points**2).sum()
-    assert_same_rows(PipelineModel.load(f"{tmp_path}/model").transform(cards.drop("segment")).select(*cards.columns), found)
+    assert_same_rows(
+        PipelineModel.load(f"{tmp_path}/model").transform(cards.drop("segment")).select(*cards.columns), found
+    )
 
 
 def test_card_habits(spark, hostile_dir):
@@ -148,20 +160,30 @@ def test_card_habits(spark, hostile_dir):
 def test_planted_anomalies_lead_their_day(spark):
     cards = ["steady", "spender", "owl", "traveller", "flagged"]
     rows = [(card, at("12:00", day), 100 + day, "SUCCESS", "home") for card in cards for day in range(1, 25)]
-    rows += [("steady", at("12:00", 25), 110, "SUCCESS", "home"), ("spender", at("12:00", 25), 90_000, "SUCCESS", "home")]
+    rows += [
+        ("steady", at("12:00", 25), 110, "SUCCESS", "home"), ("spender", at("12:00", 25), 90_000, "SUCCESS", "home")
+    ]
     rows += [("owl", at("03:00", 25), None, "SUCCESS", "home"), ("traveller", at("12:00", 25), 100, "SUCCESS", "away")]
-    rows += [("flagged", at("03:00", 25), 90_000, "SUCCESS", "away"), ("newcomer", at("03:00", 25), 1, "SUCCESS", "away")]
+    rows += [
+        ("flagged", at("03:00", 25), 90_000, "SUCCESS", "away"), ("newcomer", at("03:00", 25), 1, "SUCCESS", "away")
+    ]
     uses = transactions(spark, *rows).withColumnRenamed("terminal", "city")
     hits = frame(spark, [("flagged", march(25))], {"card_num": "string", "event_day": "date"})
     found = anomalies.unusual_card_days(uses, hits, per_day=3).where("day(event_day) = 25")
-    assert dict(found.select("card_num", "main_cause").collect()) == {"spender": "amount", "owl": "hour", "traveller": "city"}
+    assert dict(found.select("card_num", "main_cause").collect()) == {
+        "spender": "amount", "owl": "hour", "traveller": "city"
+    }
 
 
 def test_anomalies_find_fraud_that_the_rules_miss(spark, sample_dir):
-    ranks = {(row.card_num, row.event_day): row.day_rank for row in estimates.card_day_anomalies(spark, sample_dir).collect()}
-    unflagged = f"""SELECT card_num, trans_date::DATE AS day, bool_or(trans_id IN (SELECT trans_id FROM chargebacks)) IS TRUE
+    ranks = {
+        (row.card_num, row.event_day): row.day_rank for row in estimates.card_day_anomalies(spark, sample_dir).collect()
+    }
+    unflagged = f"""SELECT card_num, trans_date::DATE, bool_or(trans_id IN (SELECT trans_id FROM chargebacks)) IS TRUE
                     FROM ({TRANSACTION_FACT}) GROUP BY ALL"""
     flagged = set(fetch(sample_dir, f"SELECT card_num, trans_date::DATE FROM ({FLAGGED_TRANSACTIONS})"))
-    fraud = {(card, day): reported for card, day, reported in fetch(sample_dir, unflagged) if (card, day) not in flagged}
+    fraud = {
+        (card, day): reported for card, day, reported in fetch(sample_dir, unflagged) if (card, day) not in flagged
+    }
     assert ranks.keys() <= fraud.keys()
     assert np.mean([fraud[key] for key, rank in ranks.items() if rank <= 5]) > 5 * np.mean(list(fraud.values()))

@@ -15,11 +15,18 @@ def tangled_dir(tmp_path_factory):
     """A chain of 300 clients, a listed and an unlisted ring, a crowd on one phone and a random tangle."""
     pick = random.Random(1)
     values = [(f"chain{step // 2}", f"chain{(step + 1) // 2}") for step in range(300)]
-    values += [(f"{ring}{step // 2}", f"{ring}{(step + 1) // 2 % 7}") for ring in ("ring", "loop") for step in range(14)]
+    values += [
+        (f"{ring}{step // 2}", f"{ring}{(step + 1) // 2 % 7}") for ring in ("ring", "loop") for step in range(14)
+    ]
     values += [(f"crowd{step // 2}", "switchboard") for step in range(200)]
-    values += [(pick.choice([f"p{pick.randrange(90)}"] * 8 + ["", None]), pick.choice([f"p{pick.randrange(90)}", ""])) for _ in range(250)]
+    values += [
+        (pick.choice([f"p{pick.randrange(90)}"] * 8 + ["", None]), pick.choice([f"p{pick.randrange(90)}", ""]))
+        for _ in range(250)
+    ]
     pick.shuffle(values)
-    clients = [(str(number), None, None, None, None, passport, None, phone) for number, (passport, phone) in enumerate(values)]
+    clients = [
+        (str(number), None, None, None, None, passport, None, phone) for number, (passport, phone) in enumerate(values)
+    ]
     listed = ["chain3", "chain40", "ring2", "crowd7", "p1", "p2", "p3", "nobody"]
     entries = [*[(passport, march(1), march(1), "file") for passport in listed], ("loop1", None, march(1), "file")]
     return write_dataset(tmp_path_factory.mktemp("tangled"), dim_clients=clients, stg_passport_blacklist=entries)
@@ -32,7 +39,10 @@ def folder(request):
 
 def distances_from_each_client(connection):
     clients = connection.execute("SELECT client_id, passport_num, phone FROM dim_clients").fetchall()
-    linked = {one[0]: {other[0] for other in clients if any(one[part] and one[part] == other[part] for part in (1, 2))} for one in clients}
+    linked = {
+        one[0]: {other[0] for other in clients if any(one[part] and one[part] == other[part] for part in (1, 2))}
+        for one in clients
+    }
     distances = {}
     for start in linked:
         reached, frontier, hops = {}, {start}, 0
@@ -44,13 +54,16 @@ def distances_from_each_client(connection):
 
 
 def test_linked_groups(spark, folder):
-    expected = [(client, min(reached), len(reached)) for client, reached in distances_from_each_client(connect(folder)).items()]
+    expected = [
+        (client, min(reached), len(reached)) for client, reached in distances_from_each_client(connect(folder)).items()
+    ]
     assert_same_rows(investigations.linked_client_groups(spark, folder), expected)
 
 
 def test_distance_to_blacklist(spark, folder):
     connection, expected = connect(folder), []
-    listed = connection.execute(f"SELECT client_id FROM dim_clients SEMI JOIN ({BLACKLIST_FACT}) USING (passport_num)").fetchall()
+    connection.execute(f"SELECT client_id FROM dim_clients SEMI JOIN ({BLACKLIST_FACT}) USING (passport_num)")
+    listed = connection.fetchall()
     for client, reached in distances_from_each_client(connection).items():
         options = [(reached[other], other) for (other,) in listed if other in reached]
         expected += [(client, *min(options))] if options else []
@@ -63,7 +76,8 @@ def test_risk_propagation(spark, hostile_dir):
     links = connection.execute(f"SELECT DISTINCT card_num, terminal FROM ({TRANSACTION_FACT})").fetchall()
     links = [link for link in links if None not in link]
     terminals_of, cards_of = Counter(card for card, _ in links), Counter(terminal for _, terminal in links)
-    struck = connection.execute(f"SELECT card_num FROM ({TRANSACTION_FACT}) SEMI JOIN chargebacks USING (trans_id)").fetchall()
+    connection.execute(f"SELECT card_num FROM ({TRANSACTION_FACT}) SEMI JOIN chargebacks USING (trans_id)")
+    struck = connection.fetchall()
     defrauded = {card for (card,) in struck if card in terminals_of}
     risk = base = {card: (card in defrauded) / len(defrauded) for card in terminals_of}
     for _ in range(10):

@@ -84,7 +84,9 @@ def test_blacklist_load_marks_new_entries(spark, hostile_dir):
     plain_inbox.load_accepted(connection)
     after = {row[:2] for row in connection.execute(BLACKLIST_FACT).fetchall()}
     assert before < after
-    assert_same_rows(ingestion.load_blacklist_files(spark, hostile_dir), [(*entry, entry not in before) for entry in after])
+    assert_same_rows(
+        ingestion.load_blacklist_files(spark, hostile_dir), [(*entry, entry not in before) for entry in after]
+    )
 
 
 def test_repair_equals_arrival_in_date_order(spark, folder):
@@ -93,3 +95,11 @@ def test_repair_equals_arrival_in_date_order(spark, folder):
     assert delayed
     plain_inbox.load(connection, delayed)
     assert_matches_sql(ingestion.repair_terminal_history(spark, folder), connection, TERMINAL_HISTORY)
+
+
+def test_archive_holds_exactly_the_accepted_files(spark, hostile_dir):
+    connection = connect(hostile_dir)
+    accepted = [file.path for file in plain_inbox.new_files(connection) if file.accepted]
+    copies = f"""SELECT path || '.backup' AS path, octet_length(content) AS size_bytes, sha256(content) AS sha256
+                 FROM inbox_files WHERE path IN {accepted}"""
+    assert assert_matches_sql(ingestion.archive_loaded_files(spark, hostile_dir), connection, copies) > 0

@@ -21,7 +21,13 @@ SECOND = 1_000_000
 def test_earlier_totals(spark, span):
     pick = random.Random(span)
     rows = [
-        (number, pick.choice(["hot", "hot", "cold", None]), pick.choice("xy"), pick.randrange(-40, 40) * 10 * SECOND - pick.randrange(2), pick.choice([None, -3, 5]))
+        (
+            number,
+            pick.choice(["hot", "hot", "cold", None]),
+            pick.choice("xy"),
+            pick.randrange(-40, 40) * 10 * SECOND - pick.randrange(2),
+            pick.choice([None, -3, 5]),
+        )
         for number in range(400)
     ]
     columns = {"id": "int", "key": "string", "kind": "string", "time": "bigint", "value": "int"}
@@ -35,7 +41,9 @@ def test_earlier_totals(spark, span):
     for number, key, kind, time, _ in rows:
         before = [row for row in rows if row[1] == key and row[3] < time]
         recent = sum(row[4] or 0 for row in before if row[3] >= time - span * SECOND)
-        expected.append((number, recent, sum(row[2] == kind for row in before), max((row[3] for row in before), default=None)))
+        expected.append(
+            (number, recent, sum(row[2] == kind for row in before), max((row[3] for row in before), default=None))
+        )
     assert_same_rows(found.select("id", *totals), expected)
 
 
@@ -55,37 +63,61 @@ def test_runs_of_any_length_survive_slicing(spark):
             runs.append([])
         runs[-1].append(f"{number:03}")
         rows.append(("K", time, amount, pick.choice(["REJECT"] * (20 if number < 450 else 1) + ["SUCCESS"]), None))
-    ends = run_ends(transactions(spark, *rows), ["card_num"], hot=F.col("card_num") == "K").where("attempts IS NOT NULL")
+    ends = run_ends(transactions(spark, *rows), ["card_num"], hot=F.col("card_num") == "K").dropna(subset="attempts")
     assert max(map(len, runs)) > 20
-    assert_same_rows(ends.select("opening.trans_id", "trans_id", "attempts"), [(run[0], run[-1], len(run)) for run in runs if run[1:]])
+    assert_same_rows(
+        ends.select("opening.trans_id", "trans_id", "attempts"),
+        [(run[0], run[-1], len(run)) for run in runs if run[1:]],
+    )
 
 
 @pytest.mark.parametrize("within", [timedelta(seconds=45), timedelta(minutes=4)])
 def test_partners(spark, within):
     pick = random.Random(4)
     rows = [
-        (str(number), pick.choice("KL"), at("10:00") + timedelta(seconds=15 * pick.randrange(150)), pick.choice("abbbbbbc"))
+        (
+            str(number),
+            pick.choice("KL"),
+            at("10:00") + timedelta(seconds=15 * pick.randrange(150)),
+            pick.choice("abbbbbbc"),
+        )
         for number in range(300)
     ]
-    uses = frame(spark, rows, {"trans_id": "string", "card_num": "string", "trans_date": "timestamp_ntz", "city": "string"})
+    uses = frame(
+        spark, rows, {"trans_id": "string", "card_num": "string", "trans_date": "timestamp_ntz", "city": "string"}
+    )
     partners = {
-        second: [first for first in rows if first[1] == second[1] and first[3] != second[3] and timedelta(0) < second[2] - first[2] <= within]
+        second: [
+            first
+            for first in rows
+            if first[1] == second[1] and first[3] != second[3] and timedelta(0) < second[2] - first[2] <= within
+        ]
         for second in rows
     }
     pairs = partner_pairs(uses, ["card_num"], within).select("first_id", "second_id")
     assert_same_rows(pairs, [(first[0], second[0]) for second, firsts in partners.items() for first in firsts])
     hops = hops_with_first_partner(uses, ["card_num"], within, hot=F.col("card_num") == "K")
-    assert_same_rows(hops, [(*second, len(firsts), min(first[2] for first in firsts)) for second, firsts in partners.items() if firsts])
+    assert_same_rows(
+        hops,
+        [(*second, len(firsts), min(first[2] for first in firsts)) for second, firsts in partners.items() if firsts],
+    )
 
 
 def test_snapshots_in_any_order_give_one_history(spark):
     pick = random.Random(5)
-    rows = [(str(key), pick.choice(["a", "a", "a", None]), march(day)) for key in range(60) for day in (1, 2, 4, 7, 8, 9) if pick.random() < 0.8]
+    rows = [
+        (str(key), pick.choice(["a", "a", "a", None]), march(day))
+        for key in range(60)
+        for day in (1, 2, 4, 7, 8, 9)
+        if pick.random() < 0.8
+    ]
     snapshots = frame(spark, rows, {"id": "string", "city": "string", "file_dt": "date"})
     history, merged = None, set()
     for days in [(2, 8), (9,), (1, 4), (8, 9), (5, 7)]:
         dates = [march(day) for day in days]
-        history = checkpointed(scd2.merge_snapshots(history, snapshots.where(F.col("file_dt").isin(dates)), "id", ["city"], dates, merged))
+        history = checkpointed(
+            scd2.merge_snapshots(history, snapshots.where(F.col("file_dt").isin(dates)), "id", ["city"], dates, merged)
+        )
         merged.update(dates)
     assert_same_rows(history, scd2.merge_snapshots(None, snapshots, "id", ["city"], merged))
 

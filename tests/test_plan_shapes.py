@@ -20,7 +20,9 @@ def executed_plan(rows):
 
 def skewed_rows(spark):
     """300,000 rows over a day, a third of them on one key."""
-    return spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 'hot', string(id % 5000)) AS key", "id * 288000 AS time")
+    return spark.range(300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id % 5000)) AS key", "id * 288000 AS time"
+    )
 
 
 def test_a_days_report_prunes_partitions_and_stays_in_the_jvm(spark, hostile_dir):
@@ -45,9 +47,11 @@ def test_a_hot_key_is_found_and_spread_over_all_tasks(spark):
     hot = hot_keys(rows, "key")
     assert [row.key for row in rows.where(hot).select("key").distinct().collect()] == ["hot"]
     assert hot_keys(rows.where(~hot), "key") is None
-    with settings(spark, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    twenty_tasks = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, twenty_tasks):
         counted = earlier_totals(rows, ["key"], F.col("time"), {"before": Total("1")}, hot=hot)
-        tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("before").alias("most")).collect()
+        by_task = counted.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*").alias("rows"), F.max("before").alias("most")).collect()
     assert max(task.most for task in tasks) == 99_999
     assert max(task.rows for task in tasks) < 1.5 * 300_000 / 20
 

@@ -23,7 +23,9 @@ def published(hostile_dir):
         for table in STAGING.values():
             connection.execute(f"DELETE FROM {table.name} WHERE file_dt > ?", [day])
         morning_after = datetime.combine(day + timedelta(days=1), time(6))
-        rows += [(*row[:-1], morning_after) for row in connection.execute(FRAUD_REPORT).fetchall() if row[0].date() == day]
+        rows += [
+            (*row[:-1], morning_after) for row in connection.execute(FRAUD_REPORT).fetchall() if row[0].date() == day
+        ]
     return rows
 
 

@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows, frame, inbox, sheet_xml, workbook
 from tillwatch.plans.dataset import Dataset
 from tillwatch.schemas import BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
 from tillwatch.sources import delimited, operational, workbooks
+from tillwatch.sources.export import export_files
 from tillwatch.sources.feeds import FeedFiles
 from tillwatch.sources.inbox import classify_files, new_files, read_inbox_folder
 from tillwatch.warehouse.tables import LEDGER
@@ -37,7 +38,14 @@ def test_file_names(spark):
 
 
 def test_quoted_cells(spark):
-    lines = ['"a;b";"say ""hi""";""', 'in"side;"x"tail; "not;quoted"', '"open;to the ""end', "", ";;;;;;;", '"""";"\N{LINE SEPARATOR}"']
+    lines = [
+        '"a;b";"say ""hi""";""',
+        'in"side;"x"tail; "not;quoted"',
+        '"open;to the ""end',
+        "",
+        ";;;;;;;",
+        '"""";"\N{LINE SEPARATOR}"',
+    ]
     rows = opened(spark, TRANSACTIONS, "\r\n".join([HEADER, *lines]).encode("utf-8-sig")).raw_rows(TRANSACTIONS)
     expected = [
         (2, "a;b", 'say "hi"', None, False),
@@ -57,7 +65,16 @@ def test_a_name_beats_its_alias_and_its_first_place_counts(spark):
 
 def test_text_verdicts(spark):
     sound = HEADER.encode()
-    files = opened(spark, TRANSACTIONS, sound, b"", b"\n" + sound, HEADER.encode("utf-16"), sound + b"\n\xd0", b"amount,card_num,terminal")
+    files = opened(
+        spark,
+        TRANSACTIONS,
+        sound,
+        b"",
+        b"\n" + sound,
+        HEADER.encode("utf-16"),
+        sound + b"\n\xd0",
+        b"amount,card_num,terminal",
+    )
     verdicts = [tuple(row) for row in files.verdicts().orderBy("path").select("verdict", "missing").collect()]
     lacking = ("missing_columns", "trans_id,trans_date,oper_type,oper_result")
     assert verdicts == [("ok", None), *[("unreadable", None)] * 4, lacking]
@@ -86,12 +103,16 @@ def test_long_workbooks_are_read_whole(spark):
     numbers = range(2, workbooks.ROWS_PER_BLOCK + 10)
     content = workbook(sheet_xml(["passport", "date"], *[(number, 45361) for number in numbers]))
     rows = opened(spark, BLACKLIST, content).checked_rows(BLACKLIST)
-    assert_same_rows(rows.select("row_no", *BLACKLIST.columns), [(each, str(each), date(2024, 3, 10)) for each in numbers])
+    assert_same_rows(
+        rows.select("row_no", *BLACKLIST.columns), [(each, str(each), date(2024, 3, 10)) for each in numbers]
+    )
 
 
 def test_broken_workbooks_do_not_stop_others(spark):
     header = sheet_xml(["passport", "date"])
-    broken = [b"", workbook(header)[:-40], workbook(header + "<row>"), workbook(header + '<row><c t="s"><v>9</v></c></row>')]
+    broken = [
+        b"", workbook(header)[:-40], workbook(header + "<row>"), workbook(header + '<row><c t="s"><v>9</v></c></row>')
+    ]
     files = opened(spark, BLACKLIST, workbook(header), *broken, workbook(sheet_xml([], ["passport", "date"])))
     assert [row.verdict for row in files.verdicts().orderBy("path").collect()] == ["ok", *["unreadable"] * 5]
 
@@ -117,6 +138,16 @@ def test_loaded_files_are_not_opened_again(spark, tmp_path):
     assert_same_rows(files.select("filename", "content"), [(new.name, b"new")])
 
 
+def test_export_neither_overwrites_nor_leaves_its_folder(spark, tmp_path):
+    folder = tmp_path / "out 100%"
+    assert export_files(inbox(spark, {"a/one.gz": b"first"}), str(folder)) == 1
+    assert export_files(inbox(spark, {"a/one.gz": b"second", "b/two": b""}), str(folder)) == 1
+    with pytest.raises(Exception, match="inside the folder"):
+        export_files(inbox(spark, {"../three": b"third"}), str(folder))
+    written = {file.name: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+    assert written == {"one.gz": b"first", "two": b""}
+
+
 def test_a_missing_source_column_is_an_error(spark):
     with pytest.raises(ValueError, match="cards lacks the columns: account_num"):
         operational.conform(frame(spark, [], {"card_num": "string"}), CARDS)
@@ -132,7 +163,9 @@ def test_sources_from_catalog_tables(spark, hostile_dir):
 def test_database_sources_are_requested_in_slices(spark, hostile_dir):
     session = Mock()
     session.read.jdbc.side_effect = lambda url, table, **_: spark.read.parquet(f"{hostile_dir}/{table}.parquet")
-    slices = {"cards": ["card_num < '5'", "card_num >= '5' OR card_num IS NULL"], "accounts": ["true"], "clients": ["true"]}
+    slices = {
+        "cards": ["card_num < '5'", "card_num >= '5' OR card_num IS NULL"], "accounts": ["true"], "clients": ["true"]
+    }
     sources = operational.read_source_database(session, "jdbc:made-up", slices, "src_{name}")
     assert [call.kwargs["predicates"] for call in session.read.jdbc.call_args_list] == list(slices.values())
     assert sources[CARDS].columns == ["card_num", "account_num"]

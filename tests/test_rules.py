@@ -60,12 +60,18 @@ def moment(text):
 
 
 def assert_alerts(hits, cases):
-    found = {(card, time): alerts for card, time, alerts in hits.groupBy("card_num", "trans_date").sum("alerts").collect()}
+    found = {
+        (card, time): alerts for card, time, alerts in hits.groupBy("card_num", "trans_date").sum("alerts").collect()
+    }
     assert found == {(card, moment(time)): alerts for card, (_, due) in cases.items() for time, alerts in due.items()}
 
 
 def test_city_hops(spark, hot):
-    uses = [(card, moment(time), 1, "REJECT", place) for card, (steps, _) in HOPS.items() for time, place in map(str.split, steps)]
+    uses = [
+        (card, moment(time), 1, "REJECT", place)
+        for card, (steps, _) in HOPS.items()
+        for time, place in map(str.split, steps)
+    ]
     history = frame(spark, HISTORY, tables.TERMINAL_HISTORY.columns)
     assert_alerts(rules.city_hop_hits(transactions(spark, *uses), history, hot), HOPS)
 
@@ -90,7 +96,9 @@ def test_documents(spark):
     ]
     entries = [("today", march(10)), ("tomorrow", march(11)), *[("twice", march(day)) for day in (1, 2, 11)]]
     uses = transactions(spark, *[(holder[0], at("23:59:59.999999"), 1, "REJECT", "A") for holder in holders])
-    hits = rules.document_hits(uses, frame(spark, holders, HOLDER), frame(spark, entries, tables.BLACKLIST_FACT.columns))
+    hits = rules.document_hits(
+        uses, frame(spark, holders, HOLDER), frame(spark, entries, tables.BLACKLIST_FACT.columns)
+    )
     assert sorted(map(tuple, hits.select("card_num", "rule_name", "alerts").collect())) == [
         ("both expired", "account", 1),
         ("both expired", "passport", 1),
@@ -100,7 +108,9 @@ def test_documents(spark):
 
 
 def test_cities_around_a_move(spark):
-    uses = transactions(spark, *[("K", moment(time), 1, "SUCCESS", "moved") for time in ("23:59:59", "23:59:59.500000", "+00:00")])
+    uses = transactions(
+        spark, *[("K", moment(time), 1, "SUCCESS", "moved") for time in ("23:59:59", "23:59:59.500000", "+00:00")]
+    )
     located = with_terminal(uses, frame(spark, HISTORY, tables.TERMINAL_HISTORY.columns))
     assert [row.city for row in located.orderBy("trans_date").collect()] == ["Арск", "?", "Буй"]
 

@@ -72,10 +72,13 @@ def test_late_rows_complete_and_then_break_a_run(spark):
     monitor.warehouse.create(monitor.tables)
 
     def deliver(*attempts):
-        rows = [(name, time, "K", None, Decimal(amount), result, None, march(11)) for name, time, amount, result in attempts]
+        rows = [
+            (name, time, "K", None, Decimal(amount), result, None, march(11)) for name, time, amount, result in attempts
+        ]
         monitor.apply(frame(spark, rows, tables.STAGING[TRANSACTIONS].columns), load_id=attempts[0][0])
         return [(row.trans_id, row.attempts) for row in monitor.result().collect()]
 
-    assert deliver(("b", at("23:55"), 30, "REJECT"), ("c", at("23:58"), 20, "REJECT"), ("d", at("00:02", 11), 10, "SUCCESS")) == []
+    rejections = [("b", at("23:55"), 30, "REJECT"), ("c", at("23:58"), 20, "REJECT")]
+    assert deliver(*rejections, ("d", at("00:02", 11), 10, "SUCCESS")) == []
     assert deliver(("a", at("23:50"), 40, "REJECT")) == [("d", 4)]
     assert deliver(("e", at("23:56"), 25, "SUCCESS")) == []

@@ -44,7 +44,9 @@ def test_replacing_days_clears_emptied_ones_and_keeps_others(spark, warehouse):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     store_report(warehouse, alerts(spark, "old", 1, 2))
-    doomed = warehouse.rows(tables.REPORT).withColumn("event_type", F.expr("IF(day(event_dt) = 2, raise_error('lost'), 'new')"))
+    doomed = warehouse.rows(tables.REPORT).withColumn(
+        "event_type", F.expr("IF(day(event_dt) = 2, raise_error('lost'), 'new')")
+    )
     with pytest.raises(Exception, match="lost"):
         store_report(warehouse, doomed)
     assert stored_alerts(warehouse) == [(1, "old"), (2, "old")]
@@ -67,7 +69,9 @@ def test_reset_is_repeatable_and_allows_a_reload(spark, warehouse):
     maintenance.reset(warehouse)
     assert warehouse.create().read(tables.TRANSACTION_FACT).isEmpty()
     merging.merge_transactions(warehouse, staged)
-    assert_same_rows(warehouse.read(tables.TRANSACTION_FACT).select("trans_id", "event_day"), [("1", march(10)), ("2", None)])
+    assert_same_rows(
+        warehouse.read(tables.TRANSACTION_FACT).select("trans_id", "event_day"), [("1", march(10)), ("2", None)]
+    )
     assert [row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()] == ["missing_key"]
 
 
@@ -80,7 +84,9 @@ def test_snapshots_are_repeatable_but_not_backdatable(spark, warehouse):
         merging.merge_terminals(warehouse, snapshot(spark, 3, ("a", "Z")), "late")
     assert bag(warehouse.rows(tables.TERMINAL_HISTORY)) == history
     assert_same_rows(spark.table(warehouse.view_name).select("terminal_id", "terminal_city"), [("a", "X")])
-    assert sorted(row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()) == ["conflicting_rows", "missing_key"]
+    assert sorted(row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()) == [
+        "conflicting_rows", "missing_key"
+    ]
 
 
 def test_dimension_refresh_is_all_or_nothing_and_repeatable(spark, warehouse, hostile_dir, monkeypatch):
@@ -105,7 +111,9 @@ def test_dimension_refresh_is_all_or_nothing_and_repeatable(spark, warehouse, ho
     after = stored()
     refresh_dimensions(warehouse, data.sources, datetime(2024, 4, 3))
     assert stored() == after != before
-    assert {row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()} >= {"missing_key", "too_long", "conflicting_rows"}
+    assert {row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()} >= {
+        "missing_key", "too_long", "conflicting_rows"
+    }
 
 
 def test_landing_replaces_earlier_copies(spark, warehouse):
@@ -122,7 +130,9 @@ def test_successive_loads(spark, warehouse):
     InboxLoad.begin(warehouse, inbox(spark, files), "first", [TRANSACTIONS]).run(NOW)
     refused = [("a/transactions_09032024.txt", "other_office_refused"), ("b/transactions_09032024.txt", "unreadable")]
     assert_same_rows(warehouse.read(tables.REFUSED_FILES).select("path", "reason"), refused)
-    assert_same_rows(warehouse.read(tables.FEED_REJECTS).select("row_no", "reason", "raw"), [(3, "missing_key", '{"amt":"7"}')])
+    assert_same_rows(
+        warehouse.read(tables.FEED_REJECTS).select("row_no", "reason", "raw"), [(3, "missing_key", '{"amt":"7"}')]
+    )
 
     files["b/transactions_09032024.txt"] = transaction_file()
     archived = {f"{path}.backup": content for path, content in files.items()}

@@ -32,7 +32,9 @@ def card_velocity(transactions: DataFrame, hot_cards: Column | None) -> DataFram
     return recent.select("trans_id", "card_num", "trans_date", *totals).withColumn("amt_24h", money(F.col("amt_24h")))
 
 
-def run_summaries(transactions: DataFrame, hot_cards: Column | None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def run_summaries(
+    transactions: DataFrame, hot_cards: Column | None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Every run that the guessing rule looks at. All attempts of a run but the last are rejections."""
     ends = daily_run_ends(Scope().attempts(transactions, thresholds.guessing_within), hot_cards)
     return ends.where("attempts IS NOT NULL").selectExpr(
@@ -88,5 +90,7 @@ def expiring_documents(transactions: DataFrame, holders: DataFrame, today: date,
         "client_id",
         "phone",
     ).where(F.col("valid_to").between(today, today + timedelta(days_ahead)))
-    usage = transactions.groupBy("card_num").agg(F.expr("count(*) AS transactions"), F.expr("max(trans_date) AS last_used"))
+    usage = transactions.groupBy("card_num").agg(
+        F.expr("count(*) AS transactions"), F.expr("max(trans_date) AS last_used")
+    )
     return documents.join(usage, "card_num", "left").fillna(0, "transactions")

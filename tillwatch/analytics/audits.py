@@ -21,7 +21,9 @@ from tillwatch.warehouse.facts import DELIVERY_ORDER
 def audit_constraints(sources: Sources, staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per operational and staging table, how many rows and keys would break the warehouse's constraints."""
     audits = {
-        tables.LANDING[each].name: constraint_violations(rows, [each.key], each.tracked, each.required, list(each.columns))
+        tables.LANDING[each].name: constraint_violations(
+            rows, [each.key], each.tracked, each.required, list(each.columns)
+        )
         for each, rows in sources.items()
     }
     for feed, rows in staged.items():
@@ -39,7 +41,11 @@ def reconcile_loads(staged: Mapping[Feed, DataFrame], ledger: DataFrame) -> Data
     days = (
         union_all([*copies, ledger.selectExpr("source_name", "file_dt", "true AS recorded")])
         .groupBy("source_name", "file_dt")
-        .agg(F.expr("sum(copies) AS staged_rows"), F.expr("count(copies) AS distinct_rows"), F.expr("max(recorded) AS recorded"))
+        .agg(
+            F.expr("sum(copies) AS staged_rows"),
+            F.expr("count(copies) AS distinct_rows"),
+            F.expr("max(recorded) AS recorded"),
+        )
     )
     calendar = (
         union_all(rows.select("file_dt") for rows in [*staged.values(), ledger])
@@ -47,7 +53,8 @@ def reconcile_loads(staged: Mapping[Feed, DataFrame], ledger: DataFrame) -> Data
         .withColumn("source_name", F.explode(F.lit([feed.name for feed in staged])))
     )
     state = "IF(staged_rows > 0, IF(recorded, 'ok', 'unrecorded'), IF(recorded, 'empty', 'missing'))"
-    return calendar.join(days, ["source_name", "file_dt"], "left").fillna(0).withColumn("state", F.expr(state)).drop("recorded")
+    every_day = calendar.join(days, ["source_name", "file_dt"], "left").fillna(0)
+    return every_day.withColumn("state", F.expr(state)).drop("recorded")
 
 
 def arrival_curve(transactions: DataFrame) -> DataFrame:
@@ -97,5 +104,5 @@ def unlinked_transactions(transactions: DataFrame, dimensions: Dimensions) -> Da
     )
     known = dimensions[CARDS].selectExpr("card_num AS trimmed", "true AS is_known")
     return lookup(unlinked, known, "trimmed", "left").selectExpr(
-        "trans_id", "trans_date", "card_num", "amt", "broken_link", "broken_link = 'card' AND is_known IS TRUE AS padded"
+        "trans_id", "trans_date", "card_num", "amt", "broken_link", "account_num IS NULL AND is_known IS TRUE AS padded"
     )

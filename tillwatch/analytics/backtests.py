@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import UNKNOWN_CITY, Evidence, with_holder, with_terminal
-from tillwatch.fraud.rules import CARD_DAY, Scope, all_hits, daily_run_ends, ends_guessing, same_instant
+from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits, daily_run_ends, ends_guessing, same_instant
 from tillwatch.functions.rows import total_amount
 from tillwatch.operators.bags import union_all
 from tillwatch.operators.hops import count_partners
@@ -34,7 +34,9 @@ def city_hop_sweep(
         counts[f"unknown_{limit}"] = Total(f"int(city = '{UNKNOWN_CITY}')", within=timedelta(minutes=limit))
     uses = with_terminal(Scope().attempts(transactions), history).select(*CARD_DAY, "trans_date", "city")
     hops = count_partners(uses, CARD_DAY, counts, hot=hot_cards).where(f"all_{max(minutes)} > 0")
-    limits = ", ".join(f"{limit}, all_{limit}, IF(city = '{UNKNOWN_CITY}', all_{limit}, unknown_{limit})" for limit in minutes)
+    limits = ", ".join(
+        f"{limit}, all_{limit}, IF(city = '{UNKNOWN_CITY}', all_{limit}, unknown_{limit})" for limit in minutes
+    )
     totals = (
         with_holder(hops, holders)
         .selectExpr("card_num", f"stack({len(minutes)}, {limits}) AS (within_minutes, alerts, with_unknown)")
@@ -97,15 +99,44 @@ def holder_change_impact(evidence: Evidence, new_holders: DataFrame) -> DataFram
 
     Both sets of holders go through the rules together, so transactions are judged only once.
     """
-    both = union_all([evidence.holders.withColumn("is_new", F.lit(False)), new_holders.withColumn("is_new", F.lit(True))])
+    both = union_all(
+        [evidence.holders.withColumn("is_new", F.lit(False)), new_holders.withColumn("is_new", F.lit(True))]
+    )
     return (
         all_hits(replace(evidence, holders=both))
         .groupBy("client_id", "rule_name")
-        .agg(F.expr("sum(IF(is_new, 0, alerts)) AS alerts_before"), F.expr("sum(IF(is_new, alerts, 0)) AS alerts_after"))
+        .agg(
+            F.expr("sum(IF(is_new, 0, alerts)) AS alerts_before"), F.expr("sum(IF(is_new, alerts, 0)) AS alerts_after")
+        )
         .where("alerts_before != alerts_after")
     )
 
 
+def terminal_deletion_impact(
+    transactions: DataFrame, history: DataFrame, holders: DataFrame, hot_cards: Column | None
+) -> DataFrame:
+    """Per card and day, its city alerts as reported and as they would be if deleted terminals kept their cities.
+
+    A deletion makes a terminal's city unknown for its whole last version. That invents hops within one
+    city and hides hops between two such terminals. Only days on which the counts differ are returned.
+    """
+    undeleted = history.withColumnRenamed("deleted_flg", "voided").withColumn("deleted_flg", F.lit(0))
+    readings = f"stack(2, true, IF(voided = 1, '{UNKNOWN_CITY}', city), false, city) AS (as_reported, city)"
+    uses = with_terminal(Scope().attempts(transactions), undeleted).selectExpr(*CARD_DAY, "trans_date", readings)
+    counts = {"alerts": Total("1", within=Thresholds().hop_within)}
+    card_days = (
+        count_partners(uses, [*CARD_DAY, "as_reported"], counts, hot=hot_cards)
+        .where("alerts > 0")
+        .groupBy(*CARD_DAY)
+        .agg(
+            F.expr("sum(IF(as_reported, alerts, 0)) AS alerts_reported"),
+            F.expr("sum(IF(as_reported, 0, alerts)) AS alerts_with_cities"),
+        )
+        .where("alerts_reported != alerts_with_cities")
+    )
+    return with_holder(card_days, holders).select(*CARD_DAY, "client_id", "alerts_reported", "alerts_with_cities")
+
+
 def late_blacklist_exposure(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per blacklist entry, the payments that went through after its date but before it was announced."""
     late = blacklist.where("entry_dt < first_file_dt").withColumnRenamed("passport_num", "passport")

@@ -63,7 +63,9 @@ def common_points_of_purchase(labelled: DataFrame, exposure: timedelta = timedel
 def propagate_risk(labelled: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
     """Spread one unit of ``risk`` from the ``defrauded`` cards to others through shared terminals."""
     visits = written(
-        labelled.where("card_num IS NOT NULL").groupBy("card_num", "terminal").agg(F.expr("bool_or(is_fraud) AS is_fraud")),
+        labelled.where("card_num IS NOT NULL").groupBy("card_num", "terminal").agg(
+            F.expr("bool_or(is_fraud) AS is_fraud")
+        ),
         "visits",
     )
     cards = written(

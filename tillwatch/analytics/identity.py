@@ -44,7 +44,8 @@ def linked_groups(clients: DataFrame) -> DataFrame:
 def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clients whom links tie to a blacklisted one, with the ``hops`` to the ``nearest_listed``."""
     shared = _shared_values(clients)
-    listed = lookup(clients, blacklist.select("passport_num").distinct(), "passport_num", "left_semi").select("client_id")
+    passports = blacklist.select("passport_num").distinct()
+    listed = lookup(clients, passports, "passport_num", "left_semi").select("client_id")
     origins = shared.join(listed, "client_id").groupBy("node").agg(F.expr("min(client_id) AS origin"))
     linked = lookup(shared, nearest_origins(_edges(shared), origins), "node")
     return (

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
+from tillwatch.session import written
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 HLL_PRECISION = 14
 QUANTILE_ACCURACY = 5_000
 
+_EXACT_AS_DOUBLE_BELOW = 1e12
+
 
 def daily_card_sketches(uses: DataFrame) -> DataFrame:
     """Per ``event_day`` and ``city``, the number of transactions and a HyperLogLog ``sketch`` of their cards."""
@@ -38,31 +41,33 @@ def active_cards(sketches: DataFrame, days: int = 7) -> DataFrame:
 def amount_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per non-null ``keys``, the number of amounts and an amount that occurs near each named quantile.
 
-    Spark's sketch holds doubles, and the largest amounts differ by less than a double can show. A
-    second pass therefore counts the real amounts at each estimate and picks the right one of them.
+    Spark's sketch holds doubles, which cannot tell the largest amounts apart. Only a group with such an
+    estimate is read a second time, to find the real amount.
     """
-    amounts = rows.where("amt IS NOT NULL").select(*keys, "amt", F.col("amt").cast("double").alias("coarse"))
-    marks = amounts.groupBy(*keys).agg(F.percentile_approx("coarse", list(quantiles.values()), QUANTILE_ACCURACY).alias("marks"))
+    amounts = rows.where("amt IS NOT NULL").selectExpr(*keys, "amt", "double(amt) AS coarse")
+    sketch = F.percentile_approx("coarse", list(quantiles.values()), QUANTILE_ACCURACY)
+    groups = written(amounts.groupBy(*keys).agg(F.expr("count(*) AS transactions"), sketch.alias("marks")), "marks")
+    is_blurred = F.exists("marks", lambda mark: F.abs(mark) >= _EXACT_AS_DOUBLE_BELOW)
+    exact = [f"CAST(marks[{index}] AS DECIMAL(18, 2)) AS {name}" for index, name in enumerate(quantiles)]
+    sharp, blurred = groups.where(~is_blurred).selectExpr(*keys, "transactions", *exact), groups.where(is_blurred)
+    return sharp if blurred.isEmpty() else sharp.unionByName(_sharpen(lookup(amounts, blurred, keys), keys, quantiles))
+
+
+def _sharpen(amounts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Count the few distinct amounts at each mark, and all others in bulk, to rank the former exactly."""
     passed = " + ".join(f"int(coarse >= marks[{index}])" for index in range(len(quantiles)))
-    steps = (
-        lookup(amounts, marks, keys)
-        .groupBy(*keys, "marks", F.expr(f"{passed} AS passed"), F.expr("IF(array_contains(marks, coarse), amt, NULL) AS amt"))
+    in_order = Window.partitionBy(*keys).orderBy("passed", F.asc_nulls_last("amt"))
+    ranked = (
+        amounts.withColumns({"passed": F.expr(passed), "amt": F.expr("IF(array_contains(marks, coarse), amt, NULL)")})
+        .groupBy(*keys, "transactions", "marks", "passed", "amt")
         .count()
+        .withColumn("reached", F.sum("count").over(in_order))
     )
-    group = Window.partitionBy(*keys)
-    ranked = steps.withColumns(
-        {
-            "reached": F.sum("count").over(group.orderBy("passed", F.asc_nulls_last("amt"))),
-            "transactions": F.sum("count").over(group),
-        }
-    )
-    picks = [
-        F.expr(
-            f"""coalesce(min(amt) FILTER (WHERE double(amt) = marks[{index}] AND reached >= {share} * transactions),
-                         max(amt) FILTER (WHERE double(amt) = marks[{index}])) AS {name}"""
-        )
-        for index, (name, share) in enumerate(quantiles.items())
-    ]
+    picks = []
+    for index, (name, share) in enumerate(quantiles.items()):
+        at_mark = f"double(amt) = marks[{index}]"
+        first_beyond = f"min(amt) FILTER (WHERE {at_mark} AND reached >= {share} * transactions)"
+        picks.append(F.expr(f"coalesce({first_beyond}, max(amt) FILTER (WHERE {at_mark})) AS {name}"))
     return ranked.groupBy(*keys, "transactions").agg(*picks)
 
 
@@ -73,7 +78,9 @@ def busiest_keys(rows: DataFrame, columns: Mapping[str, str], share: float = 0.0
     sure to include every busy value. Only the candidates are then counted.
     """
     sketch = rows.freqItems(list(columns.values()), share / 2).toDF(*columns)
-    candidates = sketch.unpivot([], list(columns), "key_type", "values").selectExpr("key_type", "explode(values) AS key_value")
+    candidates = sketch.unpivot([], list(columns), "key_type", "values").selectExpr(
+        "key_type", "explode(values) AS key_value"
+    )
     keys = rows.select(*columns.values()).toDF(*columns).unpivot([], list(columns), "key_type", "key_value")
     return (
         keys.join(F.broadcast(candidates), ["key_type", "key_value"], "left_semi")

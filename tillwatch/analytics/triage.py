@@ -40,7 +40,11 @@ def client_queue(hits: DataFrame, length: int = 20) -> DataFrame:
     per_client = (
         flagged_transactions(hits, ["client_id", "fio", "phone"])
         .groupBy("event_day", "client_id", "fio", "phone")
-        .agg(F.expr(f"{rules_tripped} AS rules_tripped"), F.expr("count(*) AS flagged"), total_amount("amt").alias("flagged_amt"))
+        .agg(
+            F.expr(f"{rules_tripped} AS rules_tripped"),
+            F.expr("count(*) AS flagged"),
+            total_amount("amt").alias("flagged_amt"),
+        )
     )
     urgency = ["rules_tripped", "flagged", "flagged_amt"]
     rank = F.row_number().over(Window.partitionBy("event_day").orderBy(*map(F.desc, urgency), "client_id"))
@@ -95,7 +99,9 @@ def review_sample(hits: DataFrame, per_stratum: int = 5) -> DataFrame:
     draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.sha2("trans_id", 256)))
     chosen = members.withColumn("draw", draw).where(F.col("draw") <= per_stratum).drop("draw")
     sizes = members.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size"))
-    return chosen.join(sizes, stratum).withColumn("weight", F.expr(f"stratum_size / least(stratum_size, {per_stratum})"))
+    return chosen.join(sizes, stratum).withColumn(
+        "weight", F.expr(f"stratum_size / least(stratum_size, {per_stratum})")
+    )
 
 
 def terminal_risk(transactions: DataFrame, history: DataFrame, hits: DataFrame) -> DataFrame:

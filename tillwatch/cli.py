@@ -14,10 +14,11 @@ from tillwatch.jobs import maintenance, reporting
 from tillwatch.jobs.daily import DailyRun
 from tillwatch.jobs.loading import InboxLoad, load_id_at
 from tillwatch.session import build_session
+from tillwatch.sources.export import export_files
 from tillwatch.sources.inbox import INBOX_SCHEMA, folder_arrivals, read_inbox_folder
 from tillwatch.sources.operational import Sources, read_source_files, read_source_tables
 from tillwatch.streaming.loads import FolderWatch, InboxStream
-from tillwatch.warehouse import Warehouse
+from tillwatch.warehouse import Warehouse, tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,6 +72,11 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     job.start(stream, options.checkpoint, options.every).awaitTermination()
 
 
+def export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write the archive of loaded files out to a folder, skipping those already there."""
+    export_files(warehouse.create([tables.ARCHIVE]).rows(tables.ARCHIVE), options.folder)
+
+
 def reset(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Empty the twelve business tables."""
     maintenance.reset(warehouse.create())
@@ -138,5 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     watcher.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream keeps its position")
     watcher.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: catch up and end)")
     watcher.add_argument("--archive", action="store_true", help="keep a copy of each loaded file")
+    add(export).add_argument("folder", metavar="FOLDER")
     add(reset).add_argument("--yes", action="store_true", required=True, help="confirm that all rows are to go")
     return parser

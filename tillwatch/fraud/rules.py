@@ -65,7 +65,9 @@ class Scope:
         if lookback is not None:
             if self.days is not None:
                 reach = range(lookback.days + 2)
-                rows = rows.where(on_days("event_day", {each - timedelta(back) for each in self.days for back in reach}))
+                rows = rows.where(
+                    on_days("event_day", {each - timedelta(back) for each in self.days for back in reach})
+                )
             rows, day = with_report_days(rows, lookback), "report_day"
         if self.days is not None:
             rows = rows.where(on_days(day, self.days))

@@ -81,7 +81,9 @@ class InboxLoad:
             return FeedFiles.open(new_files(inbox, warehouse.read(tables.LEDGER)), feeds).pinned()
 
         files, merged = concurrently(warehouse.spark, [open_files, partial(finished_snapshots, warehouse)])
-        verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(F.expr("bool_and(verdict = 'ok')"))
+        verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(
+            F.expr("bool_and(verdict = 'ok')")
+        )
         feed_called, names = {feed.name: feed for feed in feeds}, []
         for source_name, filename, day, complete in verdicts.collect():
             stale = source_name == TERMINALS.name and bool(merged) and day <= merged[-1]
@@ -94,7 +96,9 @@ class InboxLoad:
         """Accept instead the complete terminal snapshots that came too late, for dates that have none yet."""
         load, merged = cls.begin(warehouse, inbox, load_id, [TERMINALS]), finished_snapshots(warehouse)
         delayed = [name for name in load.names if name.stale]
-        return replace(load, names=delayed, accepted=[name for name in delayed if name.complete and name.file_dt not in merged])
+        return replace(
+            load, names=delayed, accepted=[name for name in delayed if name.complete and name.file_dt not in merged]
+        )
 
     @property
     def feeds(self) -> list[Feed]:
@@ -120,7 +124,9 @@ class InboxLoad:
         if names:
             log.warning("Refused %s; see %s.", ", ".join(names), self.warehouse.full_name(tables.REFUSED_FILES))
         reason = "CASE WHEN verdict != 'ok' THEN verdict WHEN stale THEN 'stale' ELSE 'other_office_refused' END"
-        refused = self.checks().where("NOT accepted").withColumns({"reason": F.expr(reason), "load_id": F.lit(self.load_id)})
+        refused = self.checks().where("NOT accepted").withColumns(
+            {"reason": F.expr(reason), "load_id": F.lit(self.load_id)}
+        )
         self.warehouse.replace(tables.REFUSED_FILES, refused, [self.load_id])
 
     def stage(self) -> None:
@@ -137,10 +143,21 @@ class InboxLoad:
         tasks = [partial(merges[feed], self.warehouse, self.staged(feed), self.load_id) for feed in self.feeds]
         concurrently(self.warehouse.spark, tasks)
 
+    def archive(self) -> None:
+        """Keep a copy of each accepted file. An archived file is never overwritten, nor an inbox file removed."""
+        copies = (
+            self.inbox.withColumn("filename", file_name("path"))
+            .where(feed_of("path").isNotNull() & _among(self.accepted))
+            .withColumns({"path": F.concat("path", F.lit(ARCHIVE_SUFFIX)), "load_id": F.lit(self.load_id)})
+        )
+        if not self.warehouse.is_empty(tables.ARCHIVE):
+            copies = copies.join(self.warehouse.read(tables.ARCHIVE), "path", "left_anti")
+        self.warehouse.append(tables.ARCHIVE, copies)
+
     def finish(self, now: datetime, archive: bool = True) -> None:
         """Archive the loaded files, note each feed's last date, and then write the ledger."""
         if self.accepted:
-            tasks = [self._staged_counts, self._record_last_dates, *([self._archive] if archive else [])]
+            tasks = [self._staged_counts, self._record_last_dates, *([self.archive] if archive else [])]
             counts, *_ = concurrently(self.warehouse.spark, tasks)
             entries = [
                 (name.feed.name, name.file_dt, name.filename, now, LOADED_STATUS, counts.get(name.filename, 0))
@@ -165,21 +182,17 @@ class InboxLoad:
         concurrently(self.warehouse.spark, writes)
 
     def _staged_counts(self) -> dict[str, int]:
-        return dict(union_all(self.staged(feed).select("filename") for feed in self.feeds).groupBy("filename").count().collect())
-
-    def _archive(self) -> None:
-        """Keep a copy of each loaded file. An archived file is never overwritten, nor an inbox file removed."""
-        loaded = self.inbox.withColumn("filename", file_name("path")).where(feed_of("path").isNotNull() & _among(self.accepted))
-        copies = loaded.withColumns({"path": F.concat("path", F.lit(ARCHIVE_SUFFIX)), "load_id": F.lit(self.load_id)})
-        if not self.warehouse.is_empty(tables.ARCHIVE):
-            copies = copies.join(self.warehouse.read(tables.ARCHIVE), "path", "left_anti")
-        self.warehouse.append(tables.ARCHIVE, copies)
+        return dict(
+            union_all(self.staged(feed).select("filename") for feed in self.feeds).groupBy("filename").count().collect()
+        )
 
     def _record_last_dates(self) -> None:
         """A feed's last date is that of this load, even if an earlier load had a later one."""
         latest = {feed.name: self.dates(feed)[-1] for feed in self.feeds}
         others = self.warehouse.read(tables.LAST_DATES).where(~F.col("source_name").isin(list(latest)))
-        self.warehouse.replace(tables.LAST_DATES, others.unionByName(self.warehouse.values(tables.LAST_DATES, latest.items())))
+        self.warehouse.replace(
+            tables.LAST_DATES, others.unionByName(self.warehouse.values(tables.LAST_DATES, latest.items()))
+        )
 
 
 def _among(names: Iterable[FileName]) -> Column:

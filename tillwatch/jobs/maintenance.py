@@ -20,10 +20,14 @@ _MERGES = {
 }
 
 
-def adopt(warehouse: Warehouse, copies: Mapping[Table, DataFrame], staged: Mapping[Feed, DataFrame] | None = None) -> None:
+def adopt(
+    warehouse: Warehouse, copies: Mapping[Table, DataFrame], staged: Mapping[Feed, DataFrame] | None = None
+) -> None:
     """Move in from another system: store ``copies`` unchanged, and build facts from ``staged`` rows."""
     merges = [partial(_MERGES[feed], warehouse, rows) for feed, rows in (staged or {}).items()]
-    concurrently(warehouse.spark, [*merges, *[partial(warehouse.replace, table, rows) for table, rows in copies.items()]])
+    concurrently(
+        warehouse.spark, [*merges, *[partial(warehouse.replace, table, rows) for table, rows in copies.items()]]
+    )
 
 
 def reset(warehouse: Warehouse) -> None:

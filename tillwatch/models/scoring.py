@@ -59,7 +59,9 @@ def examples(labelled: DataFrame, history: DataFrame, hot_cards: Column | None)
     )
     known = earlier_totals(located, ["card_num", "alone"], micros("trans_date"), _PAST, hot=hot_cards)
     features = [f"zeroifnull(double({formula})) AS {name}" for name, formula in FEATURES.items()]
-    return known.where(F.col("oper_result") == SUCCESS).selectExpr("trans_id", "trans_date", "int(is_fraud) AS label", *features)
+    return known.where(F.col("oper_result") == SUCCESS).selectExpr(
+        "trans_id", "trans_date", "int(is_fraud) AS label", *features
+    )
 
 
 def train(training: DataFrame, model_path: str) -> None:
@@ -96,6 +98,6 @@ def backtest(all_examples: DataFrame, cutoff: datetime, folder: str) -> DataFram
     scored = score(later, f"{folder}/model").select("trans_id", "label", "score")
     area = area_under_curve(scored) if labels.get(True) == 2 else None
     log.info("Area under the ROC curve from %s on: %s", cutoff, area)
-    metrics = stored.sparkSession.range(1, numPartitions=1)
-    metrics.select(instant(cutoff).alias("cutoff"), F.lit(area).cast("double").alias("auc")).write.json(f"{folder}/metrics")
+    metrics = [instant(cutoff).alias("cutoff"), F.lit(area).cast("double").alias("auc")]
+    stored.sparkSession.range(1, numPartitions=1).select(*metrics).write.json(f"{folder}/metrics")
     return scored

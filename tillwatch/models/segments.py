@@ -35,7 +35,8 @@ def card_habits(transactions: DataFrame, min_transactions: int = 10) -> DataFram
 def fit(habits: DataFrame, segments: int = 4, starts: int = 3) -> PipelineModel:
     """Scale the habits and cluster them, keeping the tightest result of several ``starts``."""
     assembler = VectorAssembler(inputCols=list(HABITS), outputCol="habits")
-    scaling = Pipeline(stages=[assembler, StandardScaler(inputCol="habits", outputCol="features", withMean=True)]).fit(habits)
+    scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(habits)
     scaled = scaling.transform(habits)
     trials = [KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment") for seed in range(starts)]
     models = concurrently(habits.sparkSession, [partial(trial.fit, scaled) for trial in trials])

@@ -64,7 +64,9 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         offers = lookup(arcs, frontier, "target").selectExpr(
             "node", "struct(label.hops + length AS hops, label.origin AS origin) AS offer"
         )
-        best = union_all([labels, offers]).groupBy("node").agg(F.min("label").alias("held"), F.min("offer").alias("offer"))
+        best = union_all([labels, offers]).groupBy("node").agg(
+            F.min("label").alias("held"), F.min("offer").alias("offer")
+        )
         labels, improved = _write_and_count(
             best.selectExpr("node", "least(held, offer) AS label", "NOT least(held, offer) <=> held AS improved"),
             "improved",

@@ -25,7 +25,9 @@ def count_partners(
     No pair is formed: the sum over partners is that over all recent uses, less that over recent uses
     in the same city.
     """
-    at_home = {f"_home_{name}": Total(total.value, within=total.within, per=("city",)) for name, total in counts.items()}
+    at_home = {
+        f"_home_{name}": Total(total.value, within=total.within, per=("city",)) for name, total in counts.items()
+    }
     summed = earlier_totals(uses, keys, micros("trans_date"), {**counts, **at_home}, hot=hot)
     return summed.withColumns({name: F.expr(f"{name} - _home_{name}") for name in counts}).drop(*at_home)
 
@@ -85,16 +87,17 @@ def partner_pairs(uses: DataFrame, keys: Sequence[str], within: timedelta) -> Da
         return blocked.withColumnsRenamed({name: f"{side}_{name}" for name in ("city", "slice", "since", "until")})
 
     def expand(links: DataFrame, side: str) -> DataFrame:
-        members = placed.selectExpr(
-            *keys, f"trans_id AS {side}_id", f"trans_date AS {side}_dt", f"city AS {side}_city", f"slice AS {side}_slice"
-        )
+        names = {"trans_id": "id", "trans_date": "dt", "city": "city", "slice": "slice"}
+        members = placed.selectExpr(*keys, *[f"{column} AS {side}_{name}" for column, name in names.items()])
         return lookup(members, links, [*keys, f"{side}_city", f"{side}_slice"])
 
     links = lookup(
         visits_as("second"),
         visits_as("first").withColumn("block", F.expr(f"explode(array(block, block + {block}))")),
         [*keys, "block"],
-        where=F.expr(f"first_city != second_city AND first_since < second_until AND second_since - first_until <= {reach}"),
+        where=F.expr(
+            f"first_city != second_city AND first_since < second_until AND second_since - first_until <= {reach}"
+        ),
     )
     first, second = F.col("first_dt"), F.col("second_dt")
     return (

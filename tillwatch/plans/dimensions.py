@@ -47,6 +47,16 @@ def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a refresh turns away, each with its reason and row count, for the source's owners to fix."""
+    data = Dataset(spark, data_dir)
+    rejects = union_all(
+        _by_key(scd1.rejected_rows(data.comparison(each), rows, each), each, "reason")
+        for each, rows in data.sources.items()
+    )
+    return rejects.groupBy(*rejects.columns).count().withColumnRenamed("count", "source_rows")
+
+
 def extract_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the operational tables to a landing area. Returns control totals of the copies."""
     copies = jobs.land_sources(Warehouse.scratch(spark), Dataset(spark, data_dir).sources)

@@ -77,3 +77,16 @@ SOURCE_CONTROL_TOTALS = " UNION ALL ".join(
     for each in DIMENSIONS
     for name in each.columns
 )
+
+REJECTED_SOURCE_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{each.name}' AS dimension, {each.key} AS key_value,
+           CASE WHEN key_value IS NULL THEN 'missing_key' WHEN count(DISTINCT line) > 1 THEN 'conflicting_rows'
+                WHEN bool_or({too_long(each)}) THEN 'too_long' ELSE 'missing_value' END AS reason,
+           count(*) AS source_rows
+    FROM {source(each)} line
+    WHERE {each.key} IS NULL OR {each.key} IN (SELECT key_value FROM ({_compared(each)}) WHERE action = 'rejected')
+    GROUP BY {each.key}
+    """
+    for each in DIMENSIONS
+)

@@ -53,7 +53,9 @@ def apply_terminal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots as a change feed of new, changed, vanished and returned terminals."""
     changes = scd2.change_feed(Dataset(spark, data_dir).terminal_history, "terminal_id", TERMINALS.values)
-    values = [f"{side}.{name} AS {name.replace('terminal', side)}" for side in ("old", "new") for name in TERMINALS.values]
+    values = [
+        f"{side}.{name} AS {name.replace('terminal', side)}" for side in ("old", "new") for name in TERMINALS.values
+    ]
     return changes.selectExpr("terminal_id", "file_dt", "change_type", *values)
 
 
@@ -61,7 +63,9 @@ def current_terminals(
     spark: SparkSession, data_dir: str, instants: Sequence[datetime] = (RUN_TIME, datetime(2024, 3, 15, 12))
 ) -> DataFrame:
     """The terminal versions in force at each of the ``instants``."""
-    versions = Dataset(spark, data_dir).terminal_history.select(F.explode(F.array(*map(instant, instants))).alias("as_of"), "*")
+    versions = Dataset(spark, data_dir).terminal_history.select(
+        F.explode(F.array(*map(instant, instants))).alias("as_of"), "*"
+    )
     return with_text_end(versions.where(scd2.in_force_at("as_of")).drop("deleted_flg"))
 
 

@@ -12,7 +12,9 @@ from tillwatch.jobs.loading import InboxLoad, load_id_at
 from tillwatch.jobs.merging import INITIAL_LOAD
 from tillwatch.plans.dataset import RUN_TIME, Dataset, with_text_end
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.session import path_exists, scratch_path
 from tillwatch.sources import inbox
+from tillwatch.sources.export import export_files
 from tillwatch.sources.feeds import FeedFiles
 from tillwatch.warehouse import Warehouse, tables
 
@@ -97,6 +99,18 @@ def repair_terminal_history(spark: SparkSession, data_dir: str, now: datetime =
     return with_text_end(warehouse.rows(tables.TERMINAL_HISTORY))
 
 
+def archive_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the accepted files and export them to a folder. Returns its files with sizes and digests."""
+    load = _trial_load(Dataset(spark, data_dir), FEEDS)
+    load.warehouse.create([tables.ARCHIVE])
+    load.archive()
+    files, folder = load.warehouse.rows(tables.ARCHIVE), scratch_path(spark, "archive")
+    export_files(files, folder)
+    if path_exists(spark, folder):
+        files = inbox.read_inbox_folder(spark, folder)
+    return files.selectExpr("path", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+
+
 def _new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return inbox.new_files(data.inbox, data.table(tables.LEDGER))
@@ -105,7 +119,9 @@ def _new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trial_load(data: Dataset, feeds: Sequence[Feed]) -> InboxLoad:
     """Begin a load that goes no further than staging, in a warehouse that only knows what was loaded before."""
     staging = [tables.STAGING[feed] for feed in feeds]
-    warehouse = data.warehouse([tables.LEDGER], empty=[*staging, tables.SNAPSHOTS, tables.REFUSED_FILES, tables.FEED_REJECTS])
+    warehouse = data.warehouse(
+        [tables.LEDGER], empty=[*staging, tables.SNAPSHOTS, tables.REFUSED_FILES, tables.FEED_REJECTS]
+    )
     if TERMINALS in feeds:
         dates = data.staged(TERMINALS).select("file_dt", F.lit(INITIAL_LOAD).alias("load_id")).distinct()
         warehouse.append(tables.SNAPSHOTS, dates)

@@ -58,6 +58,12 @@ def refresh_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.holder_change_impact(data.evidence, data.refreshed_holders())
 
 
+def terminal_deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards and days whose city alerts are distorted because a terminal was later deleted."""
+    data = Dataset(spark, data_dir)
+    return backtests.terminal_deletion_impact(data.transactions, data.terminal_history, data.holders, data.hot_cards)
+
+
 def late_blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that went through between a passport's blacklisting and the file that announced it."""
     data = Dataset(spark, data_dir)

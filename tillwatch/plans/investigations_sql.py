@@ -99,6 +99,19 @@ FROM ({_CLIENT_ALERTS}) given FULL JOIN ({after_refresh(_CLIENT_ALERTS)}) refres
 WHERE alerts_before != alerts_after
 """
 
+_CARD_DAY_HOPS = f"""
+SELECT card_num, second_dt::DATE AS event_day, count(*) AS alerts FROM ({hop_pairs(60)}) WHERE same_day GROUP BY ALL
+"""
+
+DELETION_IMPACT = f"""
+SELECT card_num, event_day, client_id,
+       ifnull(reported.alerts, 0) AS alerts_reported, ifnull(undeleted.alerts, 0) AS alerts_with_cities
+FROM ({_CARD_DAY_HOPS}) reported
+FULL JOIN ({_CARD_DAY_HOPS.replace("deleted_flg = 0", "true")}) undeleted USING (card_num, event_day)
+JOIN ({CARD_HOLDERS}) USING (card_num)
+WHERE alerts_reported != alerts_with_cities
+"""
+
 LATE_BLACKLIST_EXPOSURE = f"""
 SELECT passport_num, entry_dt, first_file_dt, count(*) AS transactions, count(DISTINCT client_id) AS holders,
        ifnull(sum(amt), 0) AS total_amt

@@ -50,7 +50,9 @@ def stream_city_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_amount_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guessing runs on a transaction stream, completed or withdrawn as late rows arrive."""
     data = Dataset(spark, data_dir)
-    return replay(GuessingMonitor(Warehouse.scratch(spark), written(data.holders, "holders")), data.staged(TRANSACTIONS))
+    return replay(
+        GuessingMonitor(Warehouse.scratch(spark), written(data.holders, "holders")), data.staged(TRANSACTIONS)
+    )
 
 
 def stream_terminal_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ _ROW = pa.struct([("row_no", pa.int64()), ("cells", _CELLS), ("numeric", pa.list
 _FILE = [("path", pa.string()), ("filename", pa.string()), ("source_name", pa.string()), ("file_dt", pa.date32())]
 _BLOCK = pa.schema([*_FILE, ("block", pa.int32()), ("header", _CELLS), ("rows", pa.list_(_ROW))])
 _MAX_COLUMNS = 16_384
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
+)
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,9 @@ from tillwatch.sources.inbox import read_inbox_folder
 from tillwatch.streaming.job import StreamJob
 from tillwatch.warehouse import Table, Warehouse, tables
 
-DELIVERIES = Table("audit", "deliveries", {"trans_id": "string", "deliveries": "bigint"}, {"load_id": "string"}, "load_id")
+DELIVERIES = Table(
+    "audit", "deliveries", {"trans_id": "string", "deliveries": "bigint"}, {"load_id": "string"}, "load_id"
+)
 
 
 class TransactionFactStream(StreamJob):
@@ -33,7 +35,8 @@ class TransactionFactStream(StreamJob):
     tables = (tables.TRANSACTION_FACT, tables.MERGE_REJECTS, DELIVERIES)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        counts = batch.groupBy("trans_id").agg(F.expr("count(*) AS deliveries"), F.lit(load_id).alias("load_id")).dropna()
+        ids = batch.select("trans_id", F.lit(load_id).alias("load_id")).dropna()
+        counts = ids.groupBy("trans_id", "load_id").agg(F.expr("count(*) AS deliveries"))
         tasks = [
             partial(merging.merge_transactions, self.warehouse, batch, load_id),
             partial(self.warehouse.replace, DELIVERIES, counts, [load_id]),
@@ -42,7 +45,8 @@ class TransactionFactStream(StreamJob):
 
     def result(self) -> DataFrame:
         counts = self.warehouse.read(DELIVERIES).groupBy("trans_id").agg(F.expr("sum(deliveries) AS deliveries"))
-        return self.warehouse.read(tables.TRANSACTION_FACT).select(*TRANSACTIONS.columns, "file_dt").join(counts, "trans_id")
+        fact = self.warehouse.read(tables.TRANSACTION_FACT).select(*TRANSACTIONS.columns, "file_dt")
+        return fact.join(counts, "trans_id")
 
 
 class TerminalHistoryStream(StreamJob):

@@ -210,7 +210,9 @@ class DocumentMonitor(StreamJob):
         concurrently(self.warehouse.spark, merges)
         fresh = checkpointed(self._findings(F.col("load_id") == load_id))
         days = distinct_days(fresh, "report_day")
-        kept = self.warehouse.read(DOCUMENT_ALERTS).where(on_days("report_day", days)).join(fresh, "trans_id", "left_anti")
+        kept = self.warehouse.read(DOCUMENT_ALERTS).where(on_days("report_day", days)).join(
+            fresh, "trans_id", "left_anti"
+        )
         self.warehouse.replace(DOCUMENT_ALERTS, kept.unionByName(fresh), days)
 
     def result(self) -> DataFrame:
@@ -219,7 +221,9 @@ class DocumentMonitor(StreamJob):
     def _findings(self, is_new: Column) -> DataFrame:
         """Judge the new transactions, and the older ones that a new blacklist entry covers."""
         fact, blacklist = self.warehouse.read(tables.TRANSACTION_FACT), self.warehouse.read(tables.BLACKLIST_FACT)
-        listed = blacklist.where(is_new).groupBy(F.expr("passport_num AS passport")).agg(F.expr("min(entry_dt) AS since"))
+        listed = blacklist.where(is_new).groupBy(F.expr("passport_num AS passport")).agg(
+            F.expr("min(entry_dt) AS since")
+        )
         cards = lookup(self.holders, listed, "passport").select("card_num", "since")
         due = fact.where(is_new)
         earliest = cards.agg(F.min("since")).first()[0]
@@ -227,4 +231,6 @@ class DocumentMonitor(StreamJob):
             older = fact.where(~is_new).where(f"event_day >= DATE '{earliest}'")
             due = due.unionByName(lookup(older, cards, "card_num", "left_semi", where=F.expr("event_day >= since")))
         findings = document_findings(due, self.holders, blacklist)
-        return findings.withColumnRenamed("trans_date", "event_dt").selectExpr(*DOCUMENT_ALERTS.columns, "event_day AS report_day")
+        return findings.withColumnRenamed("trans_date", "event_dt").selectExpr(
+            *DOCUMENT_ALERTS.columns, "event_day AS report_day"
+        )

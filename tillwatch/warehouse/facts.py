@@ -54,4 +54,6 @@ def terminal_versions(
     ``dates`` names the snapshots, which is needed only if some of them have no rows.
     """
     dates = distinct_days(staged, "file_dt") if dates is None else dates
-    return scd2.merge_snapshots(history, terminal_snapshots(staged), "terminal_id", TERMINALS.values, dates, merged_dates)
+    return scd2.merge_snapshots(
+        history, terminal_snapshots(staged), "terminal_id", TERMINALS.values, dates, merged_dates
+    )

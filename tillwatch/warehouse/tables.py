@@ -39,7 +39,9 @@ _AUDIT = {"create_dt": "timestamp_ntz", "update_dt": "timestamp_ntz"}
 _REJECT = {"reason": "string", "raw": "string"}
 
 STAGING = {feed: Table("stg", f"stg_{feed.name}", {**feed.columns, **_FILE}, _LINE, "filename") for feed in FEEDS}
-DIMENSION = {dimension: Table("dwh", f"dim_{dimension.name}", {**dimension.columns, **_AUDIT}) for dimension in DIMENSIONS}
+DIMENSION = {
+    dimension: Table("dwh", f"dim_{dimension.name}", {**dimension.columns, **_AUDIT}) for dimension in DIMENSIONS
+}
 TERMINAL_HISTORY = Table(
     "dwh",
     "dim_terminals_hist",
@@ -86,7 +88,11 @@ CORE = (
 # Dates of merged terminal snapshots. The history cannot show those that changed nothing.
 SNAPSHOTS = Table("audit", "merged_snapshots", {"file_dt": "date", **_LOAD})
 REFUSED_FILES = Table(
-    "audit", "refused_files", {"path": "string", "filename": "string", "reason": "string", "missing": "string"}, _LOAD, "load_id"
+    "audit",
+    "refused_files",
+    {"path": "string", "filename": "string", "reason": "string", "missing": "string"},
+    _LOAD,
+    "load_id",
 )
 FEED_REJECTS = Table("audit", "feed_rejects", {**_LINE, "source_name": "string", **_REJECT}, _FILE, "filename")
 MERGE_REJECTS = Table("audit", "merge_rejects", {**_REJECT, "origin": "string"}, partition="origin")
