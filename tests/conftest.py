@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Hundreds of short queries never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

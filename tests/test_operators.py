@@ -12,7 +12,7 @@ from tillwatch.operators.bags import repeat_rows
 from tillwatch.operators.hops import hops_with_first_partner, partner_pairs
 from tillwatch.operators.running import Total, earlier_totals
 from tillwatch.operators.runs import run_ends
-from tillwatch.session import checkpointed
+from tillwatch.session import written
 
 SECOND = 1_000_000
 
@@ -115,9 +115,8 @@ def test_snapshots_in_any_order_give_one_history(spark):
     history, merged = None, set()
     for days in [(2, 8), (9,), (1, 4), (8, 9), (5, 7)]:
         dates = [march(day) for day in days]
-        history = checkpointed(
-            scd2.merge_snapshots(history, snapshots.where(F.col("file_dt").isin(dates)), "id", ["city"], dates, merged)
-        )
+        arriving = snapshots.where(F.col("file_dt").isin(dates))
+        history = written(scd2.merge_snapshots(history, arriving, "id", ["city"], dates, merged), "history")
         merged.update(dates)
     assert_same_rows(history, scd2.merge_snapshots(None, snapshots, "id", ["city"], merged))
 

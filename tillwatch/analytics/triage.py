@@ -13,7 +13,7 @@ from tillwatch.operators.bags import union_all
 from tillwatch.operators.scd2 import IS_OPEN
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import REJECT
-from tillwatch.session import checkpointed
+from tillwatch.session import written
 
 
 def daily_summary(transactions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def cases(hits: DataFrame) -> DataFrame:
     on the transactions, however many of those the client has.
     """
     alerts = " + ".join(f"{name}_alerts" for name in RULE_NAMES)
-    card_days = checkpointed(
+    card_days = written(
         flagged_transactions(hits)
         .groupBy("client_id", "event_day", "card_num")
         .agg(
@@ -68,7 +68,8 @@ def cases(hits: DataFrame) -> DataFrame:
             F.expr("count(*) AS flagged"),
             F.expr(f"sum({alerts}) AS alerts"),
             total_amount("amt").alias("amt"),
-        )
+        ),
+        "card-days",
     )
     extent = [F.expr("min(opened_dt) AS opened_dt"), F.expr("max(closed_dt) AS closed_dt")]
     by_day = Window.partitionBy("client_id").orderBy("event_day")
@@ -95,7 +96,7 @@ def cases(hits: DataFrame) -> DataFrame:
 def review_sample(hits: DataFrame, per_stratum: int = 5) -> DataFrame:
     """A repeatable sample per day and rule, chosen by the ids' digests, with weights that undo it."""
     stratum = ["event_day", "rule_name"]
-    members = checkpointed(hits.select(*stratum, "trans_id"))
+    members = written(hits.select(*stratum, "trans_id"), "strata")
     draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.sha2("trans_id", 256)))
     chosen = members.withColumn("draw", draw).where(F.col("draw") <= per_stratum).drop("draw")
     sizes = members.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size"))
@@ -123,7 +124,7 @@ def terminal_risk(transactions: DataFrame, history: DataFrame, hits: DataFrame)
         )
     )
     cities = history.where(IS_OPEN).selectExpr("terminal_id AS terminal", "terminal_city AS city")
-    profiles = checkpointed(traffic.join(cities, "terminal", "left").fillna(UNKNOWN_CITY, "city"))
+    profiles = written(traffic.join(cities, "terminal", "left").fillna(UNKNOWN_CITY, "city"), "terminals")
     riskier = Window.partitionBy("city").orderBy(F.desc("flagged")).rowsBetween(Window.unboundedPreceding, -1)
     histogram = profiles.groupBy("city", "flagged").count()
     ranks = histogram.select("city", "flagged", (F.zeroifnull(F.sum("count").over(riskier)) + 1).alias("city_rank"))

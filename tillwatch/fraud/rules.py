@@ -20,8 +20,10 @@ from tillwatch.operators.bags import union_all
 from tillwatch.operators.hops import count_partners
 from tillwatch.operators.running import Total
 from tillwatch.operators.runs import Measure, run_ends, with_report_days
+from tillwatch.operators.scd2 import with_spans
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import SUCCESS
+from tillwatch.session import written
 
 # Each rule's short name, and the label under which the report shows its alerts.
 LABELS = {
@@ -56,6 +58,14 @@ class Scope:
     days: Collection[date] | None = None
     on_time_only: bool = False
 
+    @property
+    def first_day(self) -> date:
+        return min(self.days or [date.min])
+
+    @property
+    def last_day(self) -> date:
+        return max(self.days or [date.max])
+
     def attempts(self, transactions: DataFrame, lookback: timedelta | None = None) -> DataFrame:
         """The transactions with a card and a time that the days see.
 
@@ -74,26 +84,31 @@ class Scope:
         return rows.where(f"file_dt <= {day}") if self.on_time_only else rows
 
 
-def document_findings(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame | None) -> DataFrame:
+def document_findings(
+    transactions: DataFrame, holders: DataFrame, blacklist: DataFrame | None, scope: Scope = Scope()
+) -> DataFrame:
     """The transactions made on a bad document, with their holder and what was wrong on that day.
 
     That is ``account_expired``, ``passport_expired`` and the number of ``blacklist_entries`` in force.
+    The cards that can alert at all are written out first. If they prove few, no transaction is shuffled.
     """
     if blacklist is None:
-        watched = holders.withColumn("listed_from", F.lit(None).cast("array<date>"))
+        cards = holders.withColumn("listed_from", F.lit(None).cast("array<date>"))
     else:
         # A passport has at most one entry per calendar day, so this list stays short.
         entries = blacklist.groupBy(F.expr("passport_num AS passport")).agg(
-            F.expr("sort_array(collect_list(entry_dt)) AS listed_from")
+            F.expr("collect_list(entry_dt) AS listed_from")
         )
-        watched = lookup(holders, entries, "passport", "left")
-    is_bad = F.expr("event_day > least(valid_to, passport_valid_to) OR event_day >= get(listed_from, 0)")
+        cards = lookup(holders, entries, "passport", "left")
+    cards = cards.selectExpr("*", "least(valid_to, passport_valid_to, array_min(listed_from) - 1) AS last_good_day")
+    watched = written(cards.where(f"last_good_day < DATE '{scope.last_day}'"), "watched-cards")
     findings = {
         "account_expired": expired_on("event_day", "valid_to"),
         "passport_expired": expired_on("event_day", "passport_valid_to"),
         "blacklist_entries": F.expr("bigint(zeroifnull(array_size(filter(listed_from, since -> since <= event_day))))"),
     }
-    return lookup(transactions, watched, "card_num", where=is_bad).withColumns(findings).drop("listed_from")
+    bad_uses = lookup(scope.attempts(transactions), watched, "card_num", where=F.expr("event_day > last_good_day"))
+    return bad_uses.withColumns(findings).drop("listed_from", "last_good_day")
 
 
 def document_hits(
@@ -103,7 +118,7 @@ def document_hits(
 
     A passport raises one alert per blacklist entry in force, or a single one if it merely expired.
     """
-    findings = document_findings(scope.attempts(transactions), holders, blacklist)
+    findings = document_findings(transactions, holders, blacklist, scope)
     return findings.selectExpr(
         *TRANSACTION_COLUMNS,
         *holders.drop("card_num").columns,
@@ -120,7 +135,8 @@ def city_hop_hits(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Hits of the city rule: one alert per recent use of the card in another city on the same day."""
-    uses = with_terminal(scope.attempts(transactions), history).select(*TRANSACTION_COLUMNS, "city")
+    versions = with_spans(history).where(f"since <= DATE '{scope.last_day}' AND until > DATE '{scope.first_day}'")
+    uses = with_terminal(scope.attempts(transactions), versions).select(*TRANSACTION_COLUMNS, "city")
     counted = count_partners(uses, CARD_DAY, {"alerts": Total("1", within=thresholds.hop_within)}, hot=hot_cards)
     return counted.where("alerts > 0").selectExpr(*TRANSACTION_COLUMNS, "'city' AS rule_name", "alerts")
 

@@ -15,6 +15,7 @@ from tillwatch.jobs.dimensions import refresh_dimensions
 from tillwatch.jobs.loading import InboxLoad, load_id_at
 from tillwatch.jobs.reporting import missing_days, rebuild_report
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.session import concurrently, scratch_scope
 from tillwatch.sources.operational import Sources
 from tillwatch.warehouse import Warehouse
 
@@ -49,24 +50,34 @@ class DailyRun:
 
     def run(self, until: Step | None = None) -> None:
         """Do all the work, or stop as soon as the step ``until`` is done."""
-        for step in self._steps():
-            log.info("Daily run: %s.", step.value)
-            if step is until:
-                return
+        with scratch_scope(self.warehouse.spark):
+            for step in self._steps():
+                log.info("Daily run: %s.", step.value)
+                if step is until:
+                    return
 
     def _steps(self) -> Iterator[Step]:
         self.warehouse.create()
         yield Step.CREATED
+        _, load = concurrently(self.warehouse.spark, [self._refresh, self._stage])
         if self.sources is not None:
-            refresh_dimensions(self.warehouse, self.sources, self.now)
             yield Step.REFRESHED
-        if self.inbox is not None:
-            yield from self._process(self.inbox)
+        if load is not None:
+            yield Step.STAGED
+            yield from self._publish(load)
 
-    def _process(self, inbox: DataFrame) -> Iterator[Step]:
-        load = InboxLoad.begin(self.warehouse, inbox, load_id_at(self.now))
+    def _refresh(self) -> None:
+        if self.sources is not None:
+            refresh_dimensions(self.warehouse, self.sources, self.now)
+
+    def _stage(self) -> InboxLoad | None:
+        if self.inbox is None:
+            return None
+        load = InboxLoad.begin(self.warehouse, self.inbox, load_id_at(self.now))
         load.stage()
-        yield Step.STAGED
+        return load
+
+    def _publish(self, load: InboxLoad) -> Iterator[Step]:
         load.merge()
         yield Step.MERGED
         days = sorted({*load.dates(TRANSACTIONS), *missing_days(self.warehouse)})

@@ -11,7 +11,7 @@ from tillwatch.jobs.merging import as_rejects
 from tillwatch.operators import scd1
 from tillwatch.operators.bags import union_all
 from tillwatch.schemas import Dimension
-from tillwatch.session import checkpointed, concurrently
+from tillwatch.session import concurrently, written
 from tillwatch.sources.operational import Sources
 from tillwatch.warehouse import Warehouse, tables
 
@@ -26,7 +26,7 @@ def refresh_dimensions(warehouse: Warehouse, sources: Sources, now: datetime) ->
 
     def compare(dimension: Dimension) -> tuple[DataFrame, bool]:
         stored = warehouse.read(tables.DIMENSION[dimension])
-        comparison = checkpointed(scd1.compare(stored, sources[dimension], dimension))
+        comparison = written(scd1.compare(stored, sources[dimension], dimension), "comparison")
         return comparison, not comparison.where(scd1.CHANGES).isEmpty()
 
     outcomes = dict(zip(sources, concurrently(spark, [partial(compare, dimension) for dimension in sources])))

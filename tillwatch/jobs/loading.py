@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.session import checkpointed, concurrently
+from tillwatch.session import concurrently, written
 from tillwatch.sources.feeds import FeedFiles
 from tillwatch.sources.inbox import feed_of, file_name, named, new_files
 from tillwatch.warehouse import Warehouse, tables
@@ -174,7 +174,7 @@ class InboxLoad:
     def _stage(self, feed: Feed) -> None:
         filenames = [name.filename for name in self.accepted if name.feed is feed]
         rows = self.files.checked_rows(feed).where(_among(self.accepted))
-        rows = checkpointed(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")))
+        rows = written(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")), "checked-rows")
         writes = [
             partial(self.warehouse.replace, tables.STAGING[feed], rows.where("reason IS NULL"), filenames),
             partial(self.warehouse.replace, tables.FEED_REJECTS, rows.where("reason IS NOT NULL"), filenames),

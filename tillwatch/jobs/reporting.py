@@ -13,6 +13,7 @@ from tillwatch.fraud.report import report_rows
 from tillwatch.fraud.rules import Scope, Thresholds, all_hits
 from tillwatch.functions.temporal import instant, on_days
 from tillwatch.operators.skew import hot_keys
+from tillwatch.session import concurrently, written
 from tillwatch.warehouse import Warehouse, tables
 
 
@@ -24,13 +25,11 @@ def stored_evidence(warehouse: Warehouse, days: Collection[date] | None = None)
     """The warehouse as it stands, with the cards that are hot on ``days``."""
     transactions = warehouse.read(tables.TRANSACTION_FACT)
     judged = transactions if days is None else transactions.where(on_days("event_day", days))
-    return Evidence(
-        transactions=transactions,
-        terminal_history=warehouse.read(tables.TERMINAL_HISTORY),
-        blacklist=warehouse.read(tables.BLACKLIST_FACT),
-        holders=stored_holders(warehouse),
-        hot_cards=hot_keys(judged, "card_num"),
+    holders, hot_cards = concurrently(
+        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: hot_keys(judged, "card_num")]
     )
+    history, blacklist = warehouse.read(tables.TERMINAL_HISTORY), warehouse.read(tables.BLACKLIST_FACT)
+    return Evidence(transactions, history, blacklist, holders, hot_cards)
 
 
 def store_report(warehouse: Warehouse, alerts: DataFrame, days: Collection[date] | None = None) -> None:

@@ -110,15 +110,19 @@ def _with_reversals(
 
 def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     """Rows that stand in each slice for all earlier slices. Placed just before it, they are never too old."""
-    finest = sorted({column for total in totals.values() for column in total.per})
-    balances = events.groupBy(*keys, *finest, "_slice").agg(
-        *[total.combine(name).alias(name) for name, total in totals.items()]
+    grains = [per for per, _ in _by_grain(totals)]
+    finest = sorted({column for per in grains for column in per})
+    # Each grain gets its own copy of an event, holding only that grain's columns and totals.
+    owners = {column: [number for number, per in enumerate(grains) if column in per] for column in finest}
+    owners |= {name: [grains.index(total.per)] for name, total in totals.items()}
+    group = [*keys, *finest, "_grain"]
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.withColumn("_grain", F.expr(f"explode(sequence(0, {len(grains) - 1}))"))
+        .withColumns({name: F.when(F.col("_grain").isin(numbers), F.col(name)) for name, numbers in owners.items()})
+        .groupBy(*group, "_slice")
+        .agg(*[total.combine(name).alias(name) for name, total in totals.items()])
+        .withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
+        .withColumn("_at", F.expr("_slice - 1"))
+        .drop("_grain")
     )
-    for per, group in _by_grain(totals):
-        window = Window.partitionBy(*keys, *per).orderBy("_slice", *finest)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        opens_slice = F.lag("_slice").over(window) < F.col("_slice")
-        balances = balances.withColumns(
-            {name: F.when(opens_slice, total.combine(name).over(earlier)) for name, total in group.items()}
-        )
-    return balances.withColumn("_at", F.expr("_slice - 1"))

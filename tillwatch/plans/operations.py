@@ -13,7 +13,7 @@ from tillwatch.jobs.daily import DailyRun, Step
 from tillwatch.jobs.reporting import rebuild_report
 from tillwatch.plans.dataset import GIVEN_TABLES, RUN_TIME, Dataset
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.session import checkpointed
+from tillwatch.session import written
 from tillwatch.warehouse import Warehouse, tables
 
 
@@ -84,7 +84,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
     """Empty a filled and reported warehouse. Returns each table's row count before and after."""
     warehouse = Dataset(spark, data_dir).full_warehouse()
     rebuild_report(warehouse, now)
-    before = checkpointed(_row_counts(warehouse, "rows_before"))
+    before = written(_row_counts(warehouse, "rows_before"), "row-counts")
     maintenance.reset(warehouse)
     return before.join(_row_counts(warehouse, "rows_after"), "name")
 

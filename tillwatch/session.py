@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,11 +20,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Writing a month of small day partitions is slow in one task, however few bytes they hold.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A run is hundreds of similar stages; let all of them and their streams share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results never depend on them."""
@@ -46,23 +55,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive executors and their inputs."""
-    _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a scratch Parquet table, whose true size the planner can see."""
+    """Compute ``rows`` once into a scratch Parquet table on shared storage.
+
+    The result outlives executors and changes to its inputs, and the planner can see its true size.
+    """
     path = scratch_path(rows.sparkSession, label)
+    _scratch_tables.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that ``written`` made inside the block, and nothing else."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            system, location = _file_system(spark, path)
+            system.delete(location, True)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. All of them end before any failure is raised."""
     with ThreadPoolExecutor(max_workers=12) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillwatch.functions import cleaning
 from tillwatch.functions.rows import any_too_long
 from tillwatch.operators.bags import union_all
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.session import checkpointed, concurrently
+from tillwatch.session import concurrently, written
 from tillwatch.sources import delimited, workbooks
 
 LINEAGE = ("path", "row_no", "source_name", "file_dt", "filename")
@@ -41,7 +42,7 @@ class FeedFiles:
     def pinned(self) -> FeedFiles:
         """The same files, opened once for all later uses."""
         spark = next(iter(self.blocks.values())).sparkSession
-        stored = concurrently(spark, [lambda rows=rows: checkpointed(rows) for rows in self.blocks.values()])
+        stored = concurrently(spark, [partial(written, rows, "blocks") for rows in self.blocks.values()])
         return FeedFiles(self.feeds, dict(zip(self.blocks, stored)))
 
     def verdicts(self) -> DataFrame:

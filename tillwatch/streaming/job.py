@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.temporal import on_days
 from tillwatch.operators.bags import distinct_days
-from tillwatch.session import scratch_path
+from tillwatch.session import scratch_path, scratch_scope
 from tillwatch.warehouse import Table, Warehouse
 
 
@@ -43,9 +43,13 @@ class StreamJob(ABC):
         """
         self.warehouse.create(self.tables)
         stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.warehouse.spark):
+                self.apply(batch, f"{stream_id}-{number}")
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"{stream_id}-{number}"))
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def replay(job: StreamJob, rows: DataFrame, day: Column | None = None, batches: int = 3) -> DataFrame:

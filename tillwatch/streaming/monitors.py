@@ -19,7 +19,7 @@ from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.hops import hops_with_first_partner
 from tillwatch.operators.skew import hot_keys, lookup
 from tillwatch.schemas import BLACKLIST, REJECT, TRANSACTIONS, Feed
-from tillwatch.session import checkpointed, concurrently
+from tillwatch.session import concurrently, written
 from tillwatch.streaming.job import StreamJob
 from tillwatch.warehouse import Table, Warehouse, tables
 
@@ -93,7 +93,7 @@ class KeyDayMonitor(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         merging.merge_transactions(self.warehouse, batch, load_id)
         fact, unit = self.warehouse.read(tables.TRANSACTION_FACT), [self.key, "report_day"]
-        touched = checkpointed(self.assign(fact.where(F.col("load_id") == load_id)).select(*unit).distinct())
+        touched = written(self.assign(fact.where(F.col("load_id") == load_id)).select(*unit).distinct(), "touched")
         days = distinct_days(touched, "report_day")
         if days:
             fresh = self.judge(lookup(self.assign(fact, days), touched, unit, "left_semi"), days)
@@ -208,7 +208,7 @@ class DocumentMonitor(StreamJob):
             partial(merging.merge_blacklist, self.warehouse, part(BLACKLIST), load_id),
         ]
         concurrently(self.warehouse.spark, merges)
-        fresh = checkpointed(self._findings(F.col("load_id") == load_id))
+        fresh = written(self._findings(F.col("load_id") == load_id), "findings")
         days = distinct_days(fresh, "report_day")
         kept = self.warehouse.read(DOCUMENT_ALERTS).where(on_days("report_day", days)).join(
             fresh, "trans_id", "left_anti"
