@@ -5,8 +5,7 @@ import os
 import pytest
 
 from tests import hostile_bank
-from tests.helpers import settings
-from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.helpers import SPLIT_BUSY_KEYS, settings
 from tillwatch.session import build_session
 from tillwatch.warehouse import Warehouse
 
@@ -18,9 +17,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
-            # Hundreds of short queries never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "6g",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
@@ -53,6 +50,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def split_busy_keys(spark):
-    """Treat the hostile bank's busier cards as hot, so that sliced and whole keys are both exercised."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "120"}):
+    with settings(spark, SPLIT_BUSY_KEYS):
         yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,11 +15,16 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.plans.dataset import GIVEN_TABLES
 from tillwatch.schemas import DIMENSIONS, TRANSACTIONS, ddl
 
+# Makes the hostile bank's busiest card hot, so that sliced and whole keys are both exercised.
+SPLIT_BUSY_KEYS = {HOT_KEY_ROWS_SETTING: "120"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
@@ -89,6 +95,25 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Collected(list):
+    """A query's rows, with the names of its columns."""
+
+    def __init__(self, result: DataFrame) -> None:
+        super().__init__(result.collect())
+        self.columns = result.columns
+
+
+def run_side_by_side(spark, calls):
+    """Run (query, folder) calls a few at a time, and return a function that gives each one's rows or error."""
+
+    def run(query, folder):
+        return Collected(query(spark, folder))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        futures = {call: pool.submit(inheritable_thread_target(spark)(run), *call) for call in calls}
+    return lambda query, folder: futures[query, folder].result()
+
+
 def bag(rows) -> Counter:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
@@ -100,7 +125,7 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
-def assert_matches_sql(actual: DataFrame, connection, statement: str) -> int:
+def assert_matches_sql(actual: DataFrame | Collected, connection, statement: str) -> int:
     """Check column names and rows, and return how many rows there were."""
     expected = connection.execute(statement)
     assert actual.columns == [column[0] for column in expected.description]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql, connect
+from tests.helpers import SPLIT_BUSY_KEYS, assert_matches_sql, connect, run_side_by_side, settings
 from tillwatch.plans import (
     activity,
     activity_sql,
@@ -89,11 +89,22 @@ CORE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def sliced_result(spark, hostile_dir):
+    with settings(spark, SPLIT_BUSY_KEYS):
+        return run_side_by_side(spark, [(query, hostile_dir) for query in reversed(STATEMENTS)])
+
+
+@pytest.fixture(scope="module")
+def plain_result(spark, sample_dir):
+    return run_side_by_side(spark, [(query, sample_dir) for query in CORE])
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_hostile_data(spark, hostile_dir, split_busy_keys, query):
-    assert assert_matches_sql(query(spark, hostile_dir), connect(hostile_dir), STATEMENTS[query]) > 0
+def test_on_hostile_data(sliced_result, hostile_dir, query):
+    assert assert_matches_sql(sliced_result(query, hostile_dir), connect(hostile_dir), STATEMENTS[query]) > 0
 
 
 @pytest.mark.parametrize("query", CORE)
-def test_on_sample_data(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), connect(sample_dir), STATEMENTS[query]) > 0
+def test_on_sample_data(plain_result, sample_dir, query):
+    assert assert_matches_sql(plain_result(query, sample_dir), connect(sample_dir), STATEMENTS[query]) > 0

@@ -1,9 +1,11 @@
 """The inbox queries against a file-by-file reading of the same inbox."""
 
+from itertools import product
+
 import pytest
 
 from tests import plain_inbox
-from tests.helpers import assert_matches_sql, assert_same_rows, connect
+from tests.helpers import assert_matches_sql, assert_same_rows, connect, run_side_by_side
 from tillwatch.plans import ingestion
 from tillwatch.plans.facts_sql import BLACKLIST_FACT, TERMINAL_HISTORY, TRANSACTION_FACT
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
@@ -14,6 +16,26 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result(spark, hostile_dir, sample_dir):
+    on_both = [
+        ingestion.check_feed_files,
+        ingestion.read_transaction_files,
+        ingestion.read_terminal_workbooks,
+        ingestion.read_blacklist_workbooks,
+        ingestion.stage_transactions,
+        ingestion.quarantine_feed_rows,
+        ingestion.repair_terminal_history,
+    ]
+    loads = [
+        ingestion.load_transaction_files,
+        ingestion.load_terminal_files,
+        ingestion.load_blacklist_files,
+        ingestion.archive_loaded_files,
+    ]
+    return run_side_by_side(spark, [*product(loads, [hostile_dir]), *product(on_both, [hostile_dir, sample_dir])])
+
+
 def lines_of(folder, *feeds):
     files = plain_inbox.new_files(connect(folder))
     lines = [(file, line) for file in files if file.feed in feeds for line in file.lines]
@@ -21,85 +43,85 @@ def lines_of(folder, *feeds):
     return lines
 
 
-def test_file_checks(spark, folder):
+def test_file_checks(result, folder):
     files = plain_inbox.new_files(connect(folder))
     expected = [(file.path, file.name, file.verdict, file.missing, file.stale, file.accepted) for file in files]
     assert {file.verdict for file in files} == {"ok", "unreadable", "missing_columns"}
-    assert_same_rows(ingestion.check_feed_files(spark, folder), expected)
+    assert_same_rows(result(ingestion.check_feed_files, folder), expected)
 
 
-def test_raw_transaction_cells(spark, folder):
+def test_raw_transaction_cells(result, folder):
     expected = [(file.path, line.number, *line.raw, line.surplus) for file, line in lines_of(folder, TRANSACTIONS)]
-    assert_same_rows(ingestion.read_transaction_files(spark, folder), expected)
+    assert_same_rows(result(ingestion.read_transaction_files, folder), expected)
 
 
-def test_terminal_workbooks(spark, folder):
+def test_terminal_workbooks(result, folder):
     expected = [(file.path, line.number, *line.raw, file.day, file.name) for file, line in lines_of(folder, TERMINALS)]
-    assert_same_rows(ingestion.read_terminal_workbooks(spark, folder), expected)
+    assert_same_rows(result(ingestion.read_terminal_workbooks, folder), expected)
 
 
-def test_blacklist_workbooks(spark, folder):
+def test_blacklist_workbooks(result, folder):
     expected = [
         (file.path, line.number, *line.values, bool(line.raw[1] and not line.values[1]), file.day, file.name)
         for file, line in lines_of(folder, BLACKLIST)
     ]
-    assert_same_rows(ingestion.read_blacklist_workbooks(spark, folder), expected)
+    assert_same_rows(result(ingestion.read_blacklist_workbooks, folder), expected)
 
 
-def test_staged_transactions(spark, folder):
+def test_staged_transactions(result, folder):
     expected = [
         (file.path, line.number, *line.values, file.day, file.name)
         for file, line in lines_of(folder, TRANSACTIONS)
         if file.accepted and not line.reason
     ]
-    assert_same_rows(ingestion.stage_transactions(spark, folder), expected)
+    assert_same_rows(result(ingestion.stage_transactions, folder), expected)
 
 
-def test_quarantined_rows(spark, folder):
+def test_quarantined_rows(result, folder):
     expected = [
         (file.path, line.number, file.feed.name, line.reason)
         for file, line in lines_of(folder, TRANSACTIONS, TERMINALS, BLACKLIST)
         if file.accepted and line.reason
     ]
     assert len({row[-1] for row in expected}) >= 4
-    assert_same_rows(ingestion.quarantine_feed_rows(spark, folder), expected)
+    assert_same_rows(result(ingestion.quarantine_feed_rows, folder), expected)
 
 
-def test_transaction_load_adds_only_unseen_ids(spark, hostile_dir):
+def test_transaction_load_adds_only_unseen_ids(result, hostile_dir):
     connection = connect(hostile_dir)
     plain_inbox.load_accepted(connection)
     added = f"SELECT * FROM ({TRANSACTION_FACT}) ANTI JOIN earlier_fact USING (trans_id)"
-    assert assert_matches_sql(ingestion.load_transaction_files(spark, hostile_dir), connection, added) > 0
+    assert assert_matches_sql(result(ingestion.load_transaction_files, hostile_dir), connection, added) > 0
 
 
-def test_terminal_load_with_an_empty_snapshot(spark, hostile_dir):
+def test_terminal_load_with_an_empty_snapshot(result, hostile_dir):
     connection = connect(hostile_dir)
     assert any(file.feed is TERMINALS and not file.lines for file in plain_inbox.load_accepted(connection))
-    assert_matches_sql(ingestion.load_terminal_files(spark, hostile_dir), connection, TERMINAL_HISTORY)
+    assert_matches_sql(result(ingestion.load_terminal_files, hostile_dir), connection, TERMINAL_HISTORY)
 
 
-def test_blacklist_load_marks_new_entries(spark, hostile_dir):
+def test_blacklist_load_marks_new_entries(result, hostile_dir):
     connection = connect(hostile_dir)
     before = {row[:2] for row in connection.execute(BLACKLIST_FACT).fetchall()}
     plain_inbox.load_accepted(connection)
     after = {row[:2] for row in connection.execute(BLACKLIST_FACT).fetchall()}
     assert before < after
     assert_same_rows(
-        ingestion.load_blacklist_files(spark, hostile_dir), [(*entry, entry not in before) for entry in after]
+        result(ingestion.load_blacklist_files, hostile_dir), [(*entry, entry not in before) for entry in after]
     )
 
 
-def test_repair_equals_arrival_in_date_order(spark, folder):
+def test_repair_equals_arrival_in_date_order(result, folder):
     connection = connect(folder)
     delayed = [file for file in plain_inbox.new_files(connection) if file.stale and file.complete]
     assert delayed
     plain_inbox.load(connection, delayed)
-    assert_matches_sql(ingestion.repair_terminal_history(spark, folder), connection, TERMINAL_HISTORY)
+    assert_matches_sql(result(ingestion.repair_terminal_history, folder), connection, TERMINAL_HISTORY)
 
 
-def test_archive_holds_exactly_the_accepted_files(spark, hostile_dir):
+def test_archive_holds_exactly_the_accepted_files(result, hostile_dir):
     connection = connect(hostile_dir)
     accepted = [file.path for file in plain_inbox.new_files(connection) if file.accepted]
     copies = f"""SELECT path || '.backup' AS path, octet_length(content) AS size_bytes, sha256(content) AS sha256
                  FROM inbox_files WHERE path IN {accepted}"""
-    assert assert_matches_sql(ingestion.archive_loaded_files(spark, hostile_dir), connection, copies) > 0
+    assert assert_matches_sql(result(ingestion.archive_loaded_files, hostile_dir), connection, copies) > 0

@@ -1,7 +1,9 @@
 """Whole runs against a file-by-file load followed by the report's SQL."""
 
+import pytest
+
 from tests import plain_inbox
-from tests.helpers import assert_matches_sql, assert_same_rows, connect
+from tests.helpers import assert_matches_sql, assert_same_rows, connect, run_side_by_side
 from tillwatch.plans import operations, streams
 from tillwatch.plans.dataset import GIVEN_TABLES, RUN_TIME
 from tillwatch.plans.dimensions_sql import after_refresh
@@ -18,6 +20,20 @@ DERIVED = {
 }
 
 
+@pytest.fixture(scope="module")
+def result(spark, hostile_dir, sample_dir):
+    calls = [
+        (operations.daily_run, sample_dir),
+        (operations.first_run, hostile_dir),
+        (streams.stream_inbox, hostile_dir),
+        (operations.process_inbox, hostile_dir),
+        (operations.resume_stopped_run, hostile_dir),
+        (operations.init_warehouse, hostile_dir),
+        (operations.reset_warehouse, hostile_dir),
+    ]
+    return run_side_by_side(spark, calls)
+
+
 def count(connection, statement):
     return connection.execute(f"SELECT count(*) FROM ({statement})").fetchall()[0][0]
 
@@ -26,27 +42,27 @@ def given_counts(connection):
     return {table.name: count(connection, f"FROM {table.name}") for table in GIVEN_TABLES}
 
 
-def test_daily_run(spark, sample_dir):
+def test_daily_run(result, sample_dir):
     connection = connect(sample_dir)
     plain_inbox.load_accepted(connection)
-    assert assert_matches_sql(operations.daily_run(spark, sample_dir), connection, after_refresh(FRAUD_REPORT)) > 0
+    assert assert_matches_sql(result(operations.daily_run, sample_dir), connection, after_refresh(FRAUD_REPORT)) > 0
 
 
-def test_first_run(spark, hostile_dir):
+def test_first_run(result, hostile_dir):
     connection = connect(hostile_dir)
     for table in GIVEN_TABLES:
         connection.execute(f"DELETE FROM {table.name}")
     plain_inbox.load_accepted(connection)
-    assert assert_matches_sql(operations.first_run(spark, hostile_dir), connection, after_refresh(FRAUD_REPORT)) > 0
+    assert assert_matches_sql(result(operations.first_run, hostile_dir), connection, after_refresh(FRAUD_REPORT)) > 0
 
 
-def test_inbox_stream_ends_with_the_full_report(spark, hostile_dir):
+def test_inbox_stream_ends_with_the_full_report(result, hostile_dir):
     connection = connect(hostile_dir)
     plain_inbox.load_accepted(connection)
-    assert assert_matches_sql(streams.stream_inbox(spark, hostile_dir), connection, FRAUD_REPORT) > 0
+    assert assert_matches_sql(result(streams.stream_inbox, hostile_dir), connection, FRAUD_REPORT) > 0
 
 
-def test_ledger_after_processing(spark, hostile_dir):
+def test_ledger_after_processing(result, hostile_dir):
     connection = connect(hostile_dir)
     files = plain_inbox.load_accepted(connection)
     alerts = dict(connection.execute(f"SELECT event_dt::DATE, count(*) FROM ({FRAUD_REPORT}) GROUP BY 1").fetchall())
@@ -57,10 +73,10 @@ def test_ledger_after_processing(spark, hostile_dir):
         last = max(other.day for other in files if other.feed is file.feed)
         raised = alerts.get(file.day, 0) if file.feed is TRANSACTIONS else None
         expected.add((file.feed.name, file.name, file.day, RUN_TIME, "DONE", staged, last, raised))
-    assert_same_rows(operations.process_inbox(spark, hostile_dir), expected)
+    assert_same_rows(result(operations.process_inbox, hostile_dir), expected)
 
 
-def test_stopped_runs_end_like_one_whole_run(spark, hostile_dir):
+def test_stopped_runs_end_like_one_whole_run(result, hostile_dir):
     connection = connect(hostile_dir)
     files = [file for file in plain_inbox.new_files(connection) if file.accepted]
     names = sorted({file.name for file in files})
@@ -71,18 +87,18 @@ def test_stopped_runs_end_like_one_whole_run(spark, hostile_dir):
     plain_inbox.load(connection, files)
     statements = DERIVED | {table.name: f"FROM {table.name}" for table in tables.DIMENSION.values()}
     expected |= {name: count(connection, after_refresh(statement)) for name, statement in statements.items()}
-    assert dict(operations.resume_stopped_run(spark, hostile_dir).collect()) == expected
+    assert dict(result(operations.resume_stopped_run, hostile_dir)) == expected
 
 
-def test_repeated_setup_keeps_all_rows(spark, hostile_dir):
+def test_repeated_setup_keeps_all_rows(result, hostile_dir):
     given = given_counts(connect(hostile_dir))
     expected = [(table.name, table.layer, "table", given.get(table.name, 0)) for table in tables.CORE]
     assert len(expected) == 12
-    assert_same_rows(operations.init_warehouse(spark, hostile_dir), [*expected, ("v_term_current", "dwh", "view", 0)])
+    assert_same_rows(result(operations.init_warehouse, hostile_dir), [*expected, ("v_term_current", "dwh", "view", 0)])
 
 
-def test_reset_empties_every_table(spark, hostile_dir):
+def test_reset_empties_every_table(result, hostile_dir):
     connection = connect(hostile_dir)
     before = given_counts(connection) | {name: count(connection, statement) for name, statement in DERIVED.items()}
     expected = [(table.name, before.get(table.name, 0), 0) for table in tables.CORE]
-    assert_same_rows(operations.reset_warehouse(spark, hostile_dir), expected)
+    assert_same_rows(result(operations.reset_warehouse, hostile_dir), expected)

@@ -2,15 +2,20 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import march, settings
+from tests.helpers import assert_same_rows, march, settings
 from tillwatch.fraud.rules import Scope, all_hits
+from tillwatch.jobs.merging import merge_transactions, resent_keys
 from tillwatch.jobs.reporting import stored_evidence
 from tillwatch.operators.running import Total, earlier_totals
 from tillwatch.operators.skew import hot_keys, lookup
 from tillwatch.plans import ingestion
 from tillwatch.plans.dataset import Dataset
+from tillwatch.schemas import TRANSACTIONS
+from tillwatch.warehouse import Warehouse
+from tillwatch.warehouse.tables import TRANSACTION_FACT
 
 
 def executed_plan(rows):
@@ -73,3 +78,15 @@ def test_a_skewed_lookup_is_split_even_between_aggregates_on_its_key(spark):
 def test_a_lookup_never_broadcasts_its_rows(spark):
     rows, table = spark.range(10).toDF("key"), spark.range(1000).selectExpr("id AS key", "id AS value")
     assert "BuildRight" in executed_plan(lookup(rows, table, "key"))
+
+
+def test_a_bucketed_fact_is_searched_without_a_shuffle(spark, hostile_dir, tmp_path):
+    staged = Dataset(spark, hostile_dir).staged(TRANSACTIONS)
+    merge_transactions(Warehouse(spark, str(tmp_path)).create(id_buckets=3), staged.where("day(file_dt) <= 10"))
+    warehouse = Warehouse(spark, str(tmp_path), "bucketed_again").create()
+    with pytest.raises(ValueError, match="number of buckets"):
+        warehouse.create(id_buckets=5)
+    plan = executed_plan(resent_keys(warehouse, TRANSACTION_FACT, staged.select("trans_id")))
+    assert "Exchange" not in plan[: plan.index("Bucketed: true")] and "Sort" not in plan
+    merge_transactions(warehouse, staged)
+    assert_same_rows(warehouse.read(TRANSACTION_FACT).drop("load_id"), Dataset(spark, hostile_dir).transactions)

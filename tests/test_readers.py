@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, inbox, sheet_xml, workbook
+from tests.helpers import assert_same_rows, at, frame, inbox, sheet_xml, workbook
 from tillwatch.plans.dataset import Dataset
 from tillwatch.schemas import BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
 from tillwatch.sources import delimited, operational, workbooks
@@ -63,6 +63,16 @@ def test_a_name_beats_its_alias_and_its_first_place_counts(spark):
     assert_same_rows(rows.select("raw.*"), [("i", "d", "c", "o", "2,5", "r", "t")])
 
 
+def test_other_time_formats_must_be_declared(spark):
+    lines = [HEADER, "1;10.03.2024 02:30", "2;2024-03-10 02:30:00", "3;31.02.2024 02:30", "4;10.03.2024 02:30 or so"]
+    files, formats = opened(spark, TRANSACTIONS, "\n".join(lines).encode()), ["MM/dd/yyyy", "dd.MM.yyyy HH:mm"]
+    assert files.checked_rows(TRANSACTIONS).where("reason = 'bad_date'").count() == 3
+    rows = files.checked_rows(TRANSACTIONS, formats).select("trans_date", "reason")
+    assert_same_rows(rows, [(at("02:30"), None), (None, "bad_date")] * 2)
+    entries = opened(spark, BLACKLIST, workbook(sheet_xml(["passport", "date"], ["P", "03/10/2024"])))
+    assert entries.checked_rows(BLACKLIST, formats).first().entry_dt == date(2024, 3, 10)
+
+
 def test_text_verdicts(spark):
     sound = HEADER.encode()
     files = opened(

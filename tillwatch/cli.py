@@ -13,7 +13,7 @@ from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import maintenance, reporting
 from tillwatch.jobs.daily import DailyRun
 from tillwatch.jobs.loading import InboxLoad, load_id_at
-from tillwatch.session import build_session
+from tillwatch.session import build_session, scratch_scope
 from tillwatch.sources.export import export_files
 from tillwatch.sources.inbox import INBOX_SCHEMA, folder_arrivals, read_inbox_folder
 from tillwatch.sources.operational import Sources, read_source_files, read_source_tables
@@ -25,18 +25,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    options.command(Warehouse(build_session(), options.warehouse, options.name), options)
+    spark = build_session()
+    with scratch_scope(spark):
+        options.command(Warehouse(spark, options.warehouse, options.name), options)
 
 
 def run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Set up, refresh the dimensions, load the inbox and report."""
     sources, inbox = _sources(warehouse, options), _inbox(warehouse, options)
-    DailyRun(warehouse, _now(options), sources, inbox, _thresholds(options)).run()
+    DailyRun(warehouse, _now(options), sources, inbox, _thresholds(options), options.time_format).run()
 
 
 def init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the tables that are missing."""
-    warehouse.create()
+    warehouse.create(id_buckets=options.id_buckets)
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -46,7 +48,8 @@ def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def process(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the new inbox files, report their days and backfill."""
-    DailyRun(warehouse, _now(options), inbox=_inbox(warehouse, options), thresholds=_thresholds(options)).run()
+    inbox = _inbox(warehouse, options)
+    DailyRun(warehouse, _now(options), None, inbox, _thresholds(options), options.time_format).run()
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -64,7 +67,7 @@ def repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Consume the inbox as a stream and keep the report current."""
-    job = InboxStream(warehouse, lambda: _now(options), _thresholds(options), options.archive)
+    job = InboxStream(warehouse, lambda: _now(options), _thresholds(options), options.time_format, options.archive)
     if options.inbox_table:
         stream = warehouse.spark.readStream.schema(INBOX_SCHEMA).parquet(options.inbox_table)
     else:
@@ -120,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--inbox", metavar="FOLDER", help="a folder with one subfolder of files per office")
     place.add_argument("--inbox-table", metavar="PATH", help="a Parquet table of path, modified_at and content")
     inbox.add_argument("--flat", action="store_true", help="the files lie directly in the inbox folder")
+    inbox.add_argument("--time-format", action="append", default=[], help="also accept times like 'dd.MM.yyyy HH:mm'")
 
     usual = Thresholds()
     rules.add_argument("--hop-minutes", type=_minutes, default=usual.hop_within, help="longest time between two cities")
@@ -135,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(run, sources, inbox, rules)
-    add(init)
+    add(init).add_argument("--id-buckets", type=int, help="bucket a new, large transaction fact by id")
     add(refresh, sources)
     add(process, inbox, rules)
     add(report, rules).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")

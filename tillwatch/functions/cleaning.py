@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.temporal import EPOCH, instant
 from tillwatch.schemas import REJECT, SUCCESS
 
 # The characters with Unicode's White_Space property.
@@ -57,6 +61,14 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}( {_CLOCK})?\z"), text.try_cast("date"))
 
 
+def parse_declared(text: Column, formats: Sequence[str]) -> Column:
+    """Read a time by the first that fits of Spark's datetime patterns, such as ``dd.MM.yyyy HH:mm``."""
+    # Reading it as UTC keeps the session's zone, and its clock changes, out of a zoneless time.
+    readings = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in formats]
+    moment = F.coalesce(*readings, F.lit(None).cast("timestamp"))
+    return instant(EPOCH) + F.unix_micros(moment) * F.lit(timedelta(microseconds=1))
+
+
 def parse_serial_date(text: Column) -> Column:
     """Read a workbook's count of days. Its fraction is the time of day and is dropped."""
     serial = text.try_cast("double")

@@ -8,6 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def instant(moment: datetime) -> Column:
     """A wall-clock time as a ``timestamp_ntz`` literal."""
@@ -21,8 +23,8 @@ def on_days(column: str, days: Iterable[date]) -> Column:
 
 
 def micros(column: str) -> Column:
-    """Exact microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` column."""
-    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL '0.000001' SECOND")
+    """Exact microseconds from the epoch to a ``timestamp_ntz`` column."""
+    return F.expr(f"({column} - TIMESTAMP_NTZ '{EPOCH}') DIV INTERVAL '0.000001' SECOND")
 
 
 def span_micros(span: timedelta) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -46,6 +46,7 @@ class DailyRun:
     sources: Sources | None = None
     inbox: DataFrame | None = None
     thresholds: Thresholds = Thresholds()
+    time_formats: Sequence[str] = ()
     days_per_write: int = 92
 
     def run(self, until: Step | None = None) -> None:
@@ -74,7 +75,7 @@ class DailyRun:
         if self.inbox is None:
             return None
         load = InboxLoad.begin(self.warehouse, self.inbox, load_id_at(self.now))
-        load.stage()
+        load.stage(self.time_formats)
         return load
 
     def _publish(self, load: InboxLoad) -> Iterator[Step]:

@@ -81,9 +81,7 @@ class InboxLoad:
             return FeedFiles.open(new_files(inbox, warehouse.read(tables.LEDGER)), feeds).pinned()
 
         files, merged = concurrently(warehouse.spark, [open_files, partial(finished_snapshots, warehouse)])
-        verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(
-            F.expr("bool_and(verdict = 'ok')")
-        )
+        verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(F.expr("every(verdict = 'ok')"))
         feed_called, names = {feed.name: feed for feed in feeds}, []
         for source_name, filename, day, complete in verdicts.collect():
             stale = source_name == TERMINALS.name and bool(merged) and day <= merged[-1]
@@ -129,9 +127,10 @@ class InboxLoad:
         )
         self.warehouse.replace(tables.REFUSED_FILES, refused, [self.load_id])
 
-    def stage(self) -> None:
+    def stage(self, time_formats: Sequence[str] = ()) -> None:
         """Put every data row into staging or quarantine, in place of earlier rows of its file name."""
-        concurrently(self.warehouse.spark, [*[partial(self._stage, feed) for feed in self.feeds], self.list_refused])
+        tasks = [partial(self._stage, feed, time_formats) for feed in self.feeds]
+        concurrently(self.warehouse.spark, [*tasks, self.list_refused])
 
     def merge(self) -> None:
         """Merge the staged rows into the facts and the terminal history."""
@@ -171,9 +170,9 @@ class InboxLoad:
         self.merge()
         self.finish(now)
 
-    def _stage(self, feed: Feed) -> None:
+    def _stage(self, feed: Feed, time_formats: Sequence[str]) -> None:
         filenames = [name.filename for name in self.accepted if name.feed is feed]
-        rows = self.files.checked_rows(feed).where(_among(self.accepted))
+        rows = self.files.checked_rows(feed, time_formats).where(_among(self.accepted))
         rows = written(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")), "checked-rows")
         writes = [
             partial(self.warehouse.replace, tables.STAGING[feed], rows.where("reason IS NULL"), filenames),

@@ -75,14 +75,23 @@ def merge_terminals(
     concurrently(warehouse.spark, tasks)
 
 
+def resent_keys(warehouse: Warehouse, fact: Table, keys: DataFrame) -> DataFrame:
+    """Those of a load's ``keys`` that the fact already holds.
+
+    The fact is far larger than a load, so it streams past the load's keys. It escapes a shuffle if these
+    measure small enough to broadcast, or if it is bucketed and they can be sent to its buckets.
+    """
+    buckets = warehouse.buckets.get(fact)
+    sought = keys.distinct().repartition(buckets, fact.key).hint("shuffle_hash") if buckets else keys.distinct()
+    return warehouse.read(fact).select(*keys.columns).join(sought, keys.columns, "left_semi")
+
+
 def _insert_unseen(
     warehouse: Warehouse, fact: Table, feed: Feed, staged: DataFrame, candidates: DataFrame, load_id: str
 ) -> None:
     if not warehouse.is_empty(fact):
-        # Finding the resent keys first lets a small load probe the fact without shuffling it.
-        key = list(feed.key)
-        resent = warehouse.read(fact).join(staged.select(*key).distinct(), key, "left_semi")
-        candidates = candidates.join(resent, key, "left_anti")
+        resent = resent_keys(warehouse, fact, staged.select(*feed.key))
+        candidates = candidates.join(resent, list(feed.key), "left_anti")
     tasks = [
         partial(warehouse.append, fact, candidates.withColumn("load_id", F.lit(load_id))),
         partial(_quarantine, warehouse, _keyless(staged, feed), feed, load_id),

@@ -126,7 +126,7 @@ class Dataset:
 
     def full_warehouse(self) -> Warehouse:
         """A scratch warehouse as it stands before the next daily run, with no report yet."""
-        return self.warehouse(GIVEN_TABLES, FEEDS, (*tables.CORE, *tables.AUDIT))
+        return self.warehouse(GIVEN_TABLES, FEEDS, tables.ALL)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

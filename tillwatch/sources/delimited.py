@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # The delimiters in use, in the order that breaks ties.
 DELIMITERS = (";", ",", "\t", "|")
 
-LINES_PER_BLOCK = 2_000
+# Small enough that a scan can hold thousands of blocks in memory at once.
+LINES_PER_BLOCK = 250
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 

@@ -60,9 +60,17 @@ class FeedFiles:
         cells = ", ".join(f"nullif(try_element_at(cells, place.{name}), '') AS {name}" for name in feed.columns)
         return rows.selectExpr("*", f"struct({cells}) AS raw", "size(cells) > size(header) AS surplus_cells")
 
-    def checked_rows(self, feed: Feed) -> DataFrame:
-        """The raw rows with their typed columns, and the ``reason`` why a row fails, if it does."""
-        typed = _CLEANERS[feed](self.raw_rows(feed))
+    def checked_rows(self, feed: Feed, time_formats: Sequence[str] = ()) -> DataFrame:
+        """The raw rows with their typed columns, and the ``reason`` why a row fails, if it does.
+
+        Times and dates must be in ISO form or in one of ``time_formats``. A format is never guessed.
+        """
+        cleaners = {
+            TRANSACTIONS: partial(_clean_transactions, time_formats=time_formats),
+            BLACKLIST: partial(_clean_blacklist, time_formats=time_formats),
+            TERMINALS: _clean_terminals,
+        }
+        typed = cleaners[feed](self.raw_rows(feed))
         reason = F.coalesce("flaw", F.when(any_too_long(feed.columns), "too_long"))
         return typed.select(*LINEAGE, *feed.columns, "raw", reason.alias("reason"))
 
@@ -91,10 +99,11 @@ def column_places(header: str, feed: Feed) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def _clean_transactions(rows: DataFrame) -> DataFrame:
+def _clean_transactions(rows: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    time = F.col("raw.trans_date")
     cleaned = {
         "trans_id": cleaning.clean_id(F.col("raw.trans_id")),
-        "trans_date": cleaning.parse_time(F.col("raw.trans_date")),
+        "trans_date": F.coalesce(cleaning.parse_time(time), cleaning.parse_declared(time, time_formats)),
         "amt": cleaning.parse_amount(F.col("number")),
         "oper_result": cleaning.normalize_result(F.col("raw.oper_result")),
     }
@@ -113,13 +122,11 @@ def _clean_terminals(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "raw.*", "IF(raw.terminal_id IS NULL, 'missing_key', NULL) AS flaw")
 
 
-def _clean_blacklist(rows: DataFrame) -> DataFrame:
+def _clean_blacklist(rows: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     text = F.col("raw.entry_dt")
     is_serial = F.expr("try_element_at(numeric, place.entry_dt)")
-    entry_dt = F.when(is_serial, cleaning.parse_serial_date(text)).otherwise(cleaning.parse_date(text))
+    spelt_out = F.coalesce(cleaning.parse_date(text), cleaning.parse_declared(text, time_formats).cast("date"))
+    entry_dt = F.when(is_serial, cleaning.parse_serial_date(text)).otherwise(spelt_out)
     flaw = """CASE WHEN passport_num IS NULL OR raw.entry_dt IS NULL THEN 'missing_key'
                    WHEN entry_dt IS NULL THEN 'bad_date' END"""
     return rows.select("*", "raw.passport_num", entry_dt.alias("entry_dt")).withColumn("flaw", F.expr(flaw))
-
-
-_CLEANERS = {TRANSACTIONS: _clean_transactions, TERMINALS: _clean_terminals, BLACKLIST: _clean_blacklist}

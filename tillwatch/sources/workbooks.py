@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-ROWS_PER_BLOCK = 2_000
+ROWS_PER_BLOCK = 250
 
 _CELLS = pa.list_(pa.string())
 _ROW = pa.struct([("row_no", pa.int64()), ("cells", _CELLS), ("numeric", pa.list_(pa.bool_()))])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -67,24 +67,26 @@ class InboxStream(StreamJob):
     The daily run leaves a reported day alone. This job judges anew every day that a batch can have changed.
     """
 
-    tables = (*tables.CORE, *tables.AUDIT)
+    tables = tables.ALL
 
     def __init__(
         self,
         warehouse: Warehouse,
         clock: Callable[[], datetime],
         thresholds: Thresholds = Thresholds(),
+        time_formats: Sequence[str] = (),
         archive: bool = False,
     ) -> None:
         super().__init__(warehouse)
         self.clock = clock
         self.thresholds = thresholds
+        self.time_formats = time_formats
         self.archive = archive
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         now = self.clock()
         load = InboxLoad.begin(self.warehouse, batch, load_id)
-        load.stage()
+        load.stage(self.time_formats)
         load.merge()
         searches = [partial(self._days_with_new_transactions, load), partial(self._days_with_new_hindsight, load)]
         days = set(reporting.missing_days(self.warehouse)).union(*concurrently(self.warehouse.spark, searches))

@@ -33,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.root = qualified_path(spark, root)
         self.name = name or f"tillwatch_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.buckets: dict[Table, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -46,10 +47,16 @@ class Warehouse:
     def view_name(self) -> str:
         return f"{self.name}_{tables.TERMINAL_HISTORY.layer}.{tables.CURRENT_TERMINALS_VIEW}"
 
-    def create(self, wanted: Collection[Table] = (*tables.CORE, *tables.AUDIT)) -> Warehouse:
-        """Create what is missing and take in the data already under the root. No row is changed."""
+    def create(self, wanted: Collection[Table] = tables.ALL, id_buckets: int | None = None) -> Warehouse:
+        """Create what is missing and take in the data already under the root. No row is changed.
+
+        ``id_buckets`` stores a new transaction fact in that many buckets per day, for good. Loads then
+        look for resent ids without shuffling the fact, which pays once a day fills that many files.
+        """
         for layer in {table.layer for table in wanted}:
             self._create_database(layer)
+        if tables.TRANSACTION_FACT in wanted:
+            self._settle_buckets(tables.TRANSACTION_FACT, id_buckets)
         concurrently(self.spark, [partial(self._create_table, table) for table in wanted])
         if tables.TERMINAL_HISTORY in wanted:
             self.spark.sql(
@@ -89,7 +96,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[date | str] | None = None) -> None:
         """Make ``rows`` the content of the given ``partitions``, or of the whole table.
 
-        A partition that gets no rows is emptied. ``rows`` may be computed from the table itself.
+        ``rows`` must lie in these partitions, and may be computed from them. One that gets no rows is emptied.
         """
         outdated = self._partitions(table)
         if partitions is not None:
@@ -113,12 +120,29 @@ class Warehouse:
         if location not in (qualified_path(self.spark, found), qualified_path(self.spark, unquote(found))):
             raise ValueError(f"The database {database} belongs to another warehouse, at {found}.")
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def _settle_buckets(self, table: Table, wanted: int | None) -> None:
+        """The number is kept under the root, since reading the files under another would miss rows."""
+        note = f"{self.root}/_catalog/{table.name}.buckets"
+        if wanted and not path_exists(self.spark, note) and not self._exists(table):
+            self.spark.range(wanted, wanted + 1, numPartitions=1).write.parquet(note)
+        if path_exists(self.spark, note):
+            self.buckets[table] = self.spark.read.parquet(note).first()[0]
+        if wanted and wanted != self.buckets.get(table):
+            raise ValueError(f"{table.name} already exists with another number of buckets.")
+
+    def _exists(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table)) or path_exists(self.spark, self._folder(table))
+
     def _create_table(self, table: Table) -> None:
         """Create a managed table and then point it at its folder, which may already hold data."""
-        name, folder = self.full_name(table), f"{self.root}/{table.layer}/{table.name}"
+        name, folder = self.full_name(table), self._folder(table)
+        bucketing = f"CLUSTERED BY ({table.key}) INTO {self.buckets[table]} BUCKETS" if table in self.buckets else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet
-                PARTITIONED BY ({table.partition}) OPTIONS (partitionOverwriteMode 'dynamic')"""
+                PARTITIONED BY ({table.partition}) {bucketing} OPTIONS (partitionOverwriteMode 'dynamic')"""
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
         if path_exists(self.spark, folder):
@@ -131,6 +155,8 @@ class Warehouse:
         shaped = rows.selectExpr(
             *[f"CAST({fillers.get(name, name)} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
         )
+        if table in self.buckets:
+            return shaped.repartition(self.buckets[table], table.key)
         return shaped if table.partition == WHOLE else shaped.hint("rebalance", table.partition)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:

@@ -23,6 +23,10 @@ class Table:
     technical: Mapping[str, str] = field(default_factory=dict)
     partition: str = WHOLE
 
+    @property
+    def key(self) -> str:
+        return next(iter(self.columns))
+
     @property
     def stored_columns(self) -> dict[str, str]:
         """All columns in stored order, which has the partition column last."""
@@ -100,6 +104,7 @@ ARCHIVE = Table(
     "audit", "archived_files", {"path": "string", "modified_at": "timestamp_ntz", "content": "binary"}, _LOAD, "load_id"
 )
 AUDIT = (SNAPSHOTS, REFUSED_FILES, FEED_REJECTS, MERGE_REJECTS, ARCHIVE)
+ALL = (*CORE, *AUDIT)
 
 LANDING = {dimension: Table("landing", f"src_{dimension.name}", dimension.columns) for dimension in DIMENSIONS}
 
