@@ -22,8 +22,8 @@ from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.plans.dataset import GIVEN_TABLES
 from tillwatch.schemas import DIMENSIONS, TRANSACTIONS, ddl
 
-# Makes the hostile bank's busiest card hot, so that sliced and whole keys are both exercised.
-SPLIT_BUSY_KEYS = {HOT_KEY_ROWS_SETTING: "120"}
+# Makes the hostile bank's busier cards hot, so that sliced and whole keys are both exercised.
+SPLIT_BUSY_KEYS = {HOT_KEY_ROWS_SETTING: "30"}
 
 ARROW_TYPES = {
     "string": pa.string(),

@@ -21,6 +21,7 @@ from tillwatch.plans import (
     streams,
     streams_sql,
 )
+from tillwatch.plans.dataset import Dataset
 
 STATEMENTS = {
     activity.city_hop_pairs: activity_sql.CITY_HOP_PAIRS,
@@ -92,6 +93,7 @@ CORE = [
 @pytest.fixture(scope="module")
 def sliced_result(spark, hostile_dir):
     with settings(spark, SPLIT_BUSY_KEYS):
+        assert Dataset(spark, hostile_dir).hot_cards is not None
         return run_side_by_side(spark, [(query, hostile_dir) for query in reversed(STATEMENTS)])
 
 

@@ -149,6 +149,11 @@ def test_segments_are_tight_and_their_model_is_saved(spark, sample_dir, tmp_path
     )
 
 
+def test_fewer_cards_than_segments(spark, tmp_path):
+    uses = transactions(spark, *[("K", at("12:00"), 1, "SUCCESS", None)] * 10)
+    assert [row.segment for row in segments.segment_cards(uses, f"{tmp_path}/model").collect()] == [0]
+
+
 def test_card_habits(spark, hostile_dir):
     habits = f"""SELECT card_num, avg(ln(1 + abs(amt))), avg(if(oper_type = 'WITHDRAW', 1, 0)),
                         avg(if(oper_result = 'REJECT', 1, 0)), avg(if(trans_date::TIME < '06:00:00', 1, 0))

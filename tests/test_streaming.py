@@ -69,7 +69,7 @@ def test_document_monitor(spark, data, run_with_crashes):
 def test_late_rows_complete_and_then_break_a_run(spark):
     holders = frame(spark, [("K", "C")], {"card_num": "string", "client_id": "string"})
     monitor = GuessingMonitor(Warehouse.scratch(spark), holders)
-    monitor.warehouse.create(monitor.tables)
+    monitor.warehouse.create(monitor.writes)
 
     def deliver(*attempts):
         rows = [

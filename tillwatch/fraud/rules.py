@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tillwatch.operators.runs import Measure, run_ends, with_report_days
 from tillwatch.operators.scd2 import with_spans
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import SUCCESS
-from tillwatch.session import written
+from tillwatch.session import concurrently, written
 
 # Each rule's short name, and the label under which the report shows its alerts.
 LABELS = {
@@ -192,6 +193,10 @@ def behaviour_hits(
 
 def all_hits(evidence: Evidence, scope: Scope = Scope(), thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Hits of all four rules, with their holders. A card without a holder never alerts."""
-    documents = document_hits(evidence.transactions, evidence.holders, evidence.blacklist, scope)
-    behaviour = behaviour_hits(evidence.transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds)
+    transactions = evidence.transactions
+    halves = [
+        partial(document_hits, transactions, evidence.holders, evidence.blacklist, scope),
+        partial(behaviour_hits, transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds),
+    ]
+    documents, behaviour = concurrently(transactions.sparkSession, halves)
     return union_all([documents, with_holder(behaviour, evidence.holders)])

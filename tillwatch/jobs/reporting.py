@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import Evidence, card_holders
 from tillwatch.fraud.report import report_rows
-from tillwatch.fraud.rules import Scope, Thresholds, all_hits
+from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits
 from tillwatch.functions.temporal import instant, on_days
 from tillwatch.operators.skew import hot_keys
 from tillwatch.session import concurrently, written
@@ -26,7 +26,7 @@ def stored_evidence(warehouse: Warehouse, days: Collection[date] | None = None)
     transactions = warehouse.read(tables.TRANSACTION_FACT)
     judged = transactions if days is None else transactions.where(on_days("event_day", days))
     holders, hot_cards = concurrently(
-        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: hot_keys(judged, "card_num")]
+        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: hot_keys(judged, *CARD_DAY)]
     )
     history, blacklist = warehouse.read(tables.TERMINAL_HISTORY), warehouse.read(tables.BLACKLIST_FACT)
     return Evidence(transactions, history, blacklist, holders, hot_cards)

@@ -38,7 +38,11 @@ def fit(habits: DataFrame, segments: int = 4, starts: int = 3) -> PipelineModel:
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(habits)
     scaled = scaling.transform(habits)
-    trials = [KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment") for seed in range(starts)]
+    # Spark's block solver fails when there are fewer distinct cards than segments.
+    trials = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
+        for seed in range(starts)
+    ]
     models = concurrently(habits.sparkSession, [partial(trial.fit, scaled) for trial in trials])
     return PipelineModel([*scaling.stages, min(models, key=lambda model: model.summary.trainingCost)])
 

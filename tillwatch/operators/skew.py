@@ -18,20 +18,22 @@ SLICE = timedelta(minutes=1)
 _SIGHTINGS = 200
 
 
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
+def hot_keys(rows: DataFrame, key: str, *per: str) -> Column | None:
     """A predicate for the keys with too many rows for one window group, or None if there are none.
 
-    The answer only chooses how work is split, never what is computed, so an estimate is enough. A
-    key that misses the list for lack of room holds under ``1 / MAX_HOT_KEYS`` of the rows.
+    Groups are by ``key`` and ``per``. The answer only chooses how work is split, never what is computed,
+    so an estimate is enough. A group that misses the list for lack of room holds under
+    ``1 / MAX_HOT_KEYS`` of the rows.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / limit)
+    sightings = rows.select(key, *per).sample(fraction, seed=0)
     busiest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .groupBy(key)
+        sightings.groupBy(*sightings.columns)
         .count()
         .where(f"{key} IS NOT NULL AND count >= {limit * fraction}")
+        .groupBy(key)
+        .agg(F.expr("max(count) AS count"))
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

@@ -25,7 +25,7 @@ def city_hop_pairs(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 def number_attempt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's previous attempt and the number of its run of falling amounts."""
     data = Dataset(spark, data_dir)
-    numbered = number_runs(Scope().attempts(data.transactions), ["card_num"], hot=data.hot_cards)
+    numbered = number_runs(Scope().attempts(data.transactions), ["card_num"], hot=data.hot_cards_overall)
     return numbered.select("trans_id", "card_num", "trans_date", "prev_amt", "prev_result", "starts_run", "run_no")
 
 
@@ -38,7 +38,7 @@ def summarize_attempt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's recent counts and spending, as input for new rules and models."""
     data = Dataset(spark, data_dir)
-    return activity.card_velocity(data.transactions, data.hot_cards)
+    return activity.card_velocity(data.transactions, data.hot_cards_overall)
 
 
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

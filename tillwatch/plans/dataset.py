@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.analytics.chargebacks import with_fraud_label
 from tillwatch.fraud.evidence import Dimensions, Evidence, card_holders
+from tillwatch.fraud.rules import CARD_DAY
 from tillwatch.jobs.maintenance import adopt
 from tillwatch.operators import scd1
 from tillwatch.operators.bags import distinct_days
@@ -89,6 +90,12 @@ class Dataset:
 
     @cached_property
     def hot_cards(self) -> Column | None:
+        """The cards that are hot within a single day, which is how the rules group them."""
+        return hot_keys(self.staged(TRANSACTIONS).withColumn("event_day", F.to_date("trans_date")), *CARD_DAY)
+
+    @cached_property
+    def hot_cards_overall(self) -> Column | None:
+        """The cards that are hot for work that goes through a card's whole history."""
         return hot_keys(self.staged(TRANSACTIONS), "card_num")
 
     @cached_property

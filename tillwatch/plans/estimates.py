@@ -49,7 +49,7 @@ def approx_resent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_scores(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 22)) -> DataFrame:
     """Fraud scores for the payments from ``cutoff`` on, by a model that learnt from those before."""
     data = Dataset(spark, data_dir)
-    examples = scoring.examples(data.labelled_transactions, data.terminal_history, data.hot_cards)
+    examples = scoring.examples(data.labelled_transactions, data.terminal_history, data.hot_cards_overall)
     return scoring.backtest(examples, cutoff, scratch_path(spark, "chargeback-model"))
 
 

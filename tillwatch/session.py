@@ -88,7 +88,7 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
 
 
 def _file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -101,3 +101,9 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     system, location = _file_system(spark, path)
     return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder unless it exists, and tell whether it is new."""
+    system, location = _file_system(spark, path)
+    return not system.exists(location) and system.mkdirs(location)

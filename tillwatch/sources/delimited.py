@@ -15,6 +15,7 @@ DELIMITERS = (";", ",", "\t", "|")
 # Small enough that a scan can hold thousands of blocks in memory at once.
 LINES_PER_BLOCK = 250
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
@@ -24,13 +25,13 @@ def open_files(files: DataFrame) -> DataFrame:
     The header is null if the file is not UTF-8 or its first line is empty.
     """
     text = F.expr("IF(is_valid_utf8(string(content)), string(content), '')")
-    lines = F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n")
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     first_line = F.col("first_line")
     blocks = f"""transform(sequence(1, size(lines), {LINES_PER_BLOCK}), (start, block) ->
         named_struct('block', block, 'header', header, 'lines', slice(lines, start, {LINES_PER_BLOCK})))"""
     return (
         files.withColumn("lines", lines)
-        .withColumn("first_line", F.expr("lines[0]"))
+        .withColumn("first_line", F.regexp_replace(F.expr("lines[0]"), _BYTE_ORDER_MARK, ""))
         .withColumn("delimiter", _most_frequent_delimiter(first_line))
         .withColumn("header", F.when(first_line != "", _cells(first_line, F.col("delimiter"))))
         .selectExpr(*files.drop("content").columns, "delimiter", f"inline({blocks})")

@@ -17,13 +17,13 @@ from tillwatch.warehouse import Table, Warehouse
 
 
 class StreamJob(ABC):
-    """Folds micro-batches into warehouse tables.
+    """Folds micro-batches into the warehouse tables that it ``writes``.
 
     Spark may deliver a batch again after a stop. It then comes under the same ``load_id``, and
     ``apply`` must leave the tables as a single delivery would have.
     """
 
-    tables: Collection[Table]
+    writes: Collection[Table]
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -41,7 +41,7 @@ class StreamJob(ABC):
 
         The query ends once it has caught up, unless ``every`` gives an interval such as '1 minute'.
         """
-        self.warehouse.create(self.tables)
+        self.warehouse.create(self.writes)
         stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
 
         def handle(batch: DataFrame, number: int) -> None:

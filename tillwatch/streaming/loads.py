@@ -32,7 +32,7 @@ class TransactionFactStream(StreamJob):
     Counts are stored per batch, so that the fact stays insert-only and a replay cannot double them.
     """
 
-    tables = (tables.TRANSACTION_FACT, tables.MERGE_REJECTS, DELIVERIES)
+    writes = (tables.TRANSACTION_FACT, tables.MERGE_REJECTS, DELIVERIES)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         ids = batch.select("trans_id", F.lit(load_id).alias("load_id")).dropna()
@@ -52,7 +52,7 @@ class TransactionFactStream(StreamJob):
 class TerminalHistoryStream(StreamJob):
     """Merges a stream of staged terminal rows, in which each snapshot arrives whole, into the history."""
 
-    tables = (tables.TERMINAL_HISTORY, tables.SNAPSHOTS, tables.MERGE_REJECTS)
+    writes = (tables.TERMINAL_HISTORY, tables.SNAPSHOTS, tables.MERGE_REJECTS)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         merging.merge_terminals(self.warehouse, batch, load_id)
@@ -67,7 +67,7 @@ class InboxStream(StreamJob):
     The daily run leaves a reported day alone. This job judges anew every day that a batch can have changed.
     """
 
-    tables = tables.ALL
+    writes = tables.ALL
 
     def __init__(
         self,
@@ -126,7 +126,7 @@ class FolderWatch(StreamJob):
 
     def __init__(self, loader: InboxStream, folder: str, flat: bool = False) -> None:
         super().__init__(loader.warehouse)
-        self.tables = loader.tables
+        self.writes = loader.writes
         self.loader = loader
         self.folder = folder
         self.flat = flat

@@ -79,7 +79,7 @@ class KeyDayMonitor(StreamJob):
     output: Table
 
     @property
-    def tables(self) -> Collection[Table]:
+    def writes(self) -> Collection[Table]:
         return (tables.TRANSACTION_FACT, tables.MERGE_REJECTS, self.output)
 
     @abstractmethod
@@ -104,8 +104,9 @@ class KeyDayMonitor(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.rows(self.output)
 
-    def hot_keys(self, days: Collection[date]) -> Column | None:
-        return hot_keys(self.warehouse.read(tables.TRANSACTION_FACT).where(on_days("event_day", days)), self.key)
+    def _hot_keys(self, days: Collection[date]) -> Column | None:
+        judged = self.warehouse.read(tables.TRANSACTION_FACT).where(on_days("event_day", days))
+        return hot_keys(judged, self.key, "event_day")
 
 
 class CityHopMonitor(KeyDayMonitor):
@@ -126,7 +127,7 @@ class CityHopMonitor(KeyDayMonitor):
 
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
         uses = with_terminal(assigned, self.history).select(*CARD_DAY, "trans_id", "trans_date", "city")
-        hops = hops_with_first_partner(uses, CARD_DAY, self.thresholds.hop_within, hot=self.hot_keys(days))
+        hops = hops_with_first_partner(uses, CARD_DAY, self.thresholds.hop_within, hot=self._hot_keys(days))
         return with_holder(hops, self.holders).withColumnsRenamed({"trans_date": "event_dt", "event_day": "report_day"})
 
 
@@ -144,7 +145,7 @@ class GuessingMonitor(KeyDayMonitor):
         return Scope(days).attempts(transactions, self.thresholds.guessing_within)
 
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
-        fired = guessing_runs(assigned, self.hot_keys(days), self.thresholds).where("fires")
+        fired = guessing_runs(assigned, self._hot_keys(days), self.thresholds).where("fires")
         runs = fired.selectExpr("*", "trans_date AS run_end", "opening.amt AS first_amt", "amt AS last_amt")
         return with_holder(runs, self.holders)
 
@@ -187,7 +188,7 @@ class DocumentMonitor(StreamJob):
     it revisit the stored transactions of the passport's cards.
     """
 
-    tables = (tables.TRANSACTION_FACT, tables.BLACKLIST_FACT, tables.MERGE_REJECTS, DOCUMENT_ALERTS)
+    writes = (tables.TRANSACTION_FACT, tables.BLACKLIST_FACT, tables.MERGE_REJECTS, DOCUMENT_ALERTS)
 
     def __init__(self, warehouse: Warehouse, holders: DataFrame) -> None:
         super().__init__(warehouse)

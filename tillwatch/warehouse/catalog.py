@@ -16,7 +16,7 @@ from tillwatch.functions.rows import quoted
 from tillwatch.operators.quality import require_columns
 from tillwatch.operators.scd2 import in_force_at
 from tillwatch.schemas import ddl
-from tillwatch.session import concurrently, path_exists, qualified_path, scratch_path
+from tillwatch.session import concurrently, make_folder, path_exists, qualified_path, scratch_path
 from tillwatch.warehouse import tables
 from tillwatch.warehouse.tables import WHOLE, Table
 
@@ -144,8 +144,9 @@ class Warehouse:
             f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet
                 PARTITIONED BY ({table.partition}) {bucketing} OPTIONS (partitionOverwriteMode 'dynamic')"""
         )
+        is_new = make_folder(self.spark, folder)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
-        if path_exists(self.spark, folder):
+        if not is_new:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
