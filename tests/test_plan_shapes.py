@@ -10,7 +10,7 @@ from tillwatch.fraud.rules import Scope, all_hits
 from tillwatch.jobs.merging import merge_transactions, resent_keys
 from tillwatch.jobs.reporting import stored_evidence
 from tillwatch.operators.running import Total, earlier_totals
-from tillwatch.operators.skew import hot_keys, lookup
+from tillwatch.operators.skew import hot_keys, lookup, salted_lookup
 from tillwatch.plans import ingestion
 from tillwatch.plans.dataset import Dataset
 from tillwatch.schemas import TRANSACTIONS
@@ -75,6 +75,19 @@ def test_a_skewed_lookup_is_split_even_between_aggregates_on_its_key(spark):
         assert "skew=true" in executed_plan(joined)
 
 
+def test_a_salted_lookup_is_even_without_adaptive_execution(spark):
+    rows = skewed_rows(spark)
+    fixed_plan = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, fixed_plan):
+        joined = salted_lookup(rows, rows.groupBy("key").count(), "key", F.col("key") == "hot", "time")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 1.5 * 300_000 / 20
+
+
 def test_a_lookup_never_broadcasts_its_rows(spark):
     rows, table = spark.range(10).toDF("key"), spark.range(1000).selectExpr("id AS key", "id AS value")
     assert "BuildRight" in executed_plan(lookup(rows, table, "key"))

@@ -85,7 +85,7 @@ def test_amount_guessing(spark, hot):
     assert_alerts(rules.guessing_hits(transactions(spark, *attempts), hot), GUESSES)
 
 
-def test_documents(spark):
+def test_documents(spark, hot):
     holders = [
         ("last valid day", march(10), None, march(10)),
         ("both expired", march(9), None, march(9)),
@@ -96,9 +96,8 @@ def test_documents(spark):
     ]
     entries = [("today", march(10)), ("tomorrow", march(11)), *[("twice", march(day)) for day in (1, 2, 11)]]
     uses = transactions(spark, *[(holder[0], at("23:59:59.999999"), 1, "REJECT", "A") for holder in holders])
-    hits = rules.document_hits(
-        uses, frame(spark, holders, HOLDER), frame(spark, entries, tables.BLACKLIST_FACT.columns)
-    )
+    blacklist = frame(spark, entries, tables.BLACKLIST_FACT.columns)
+    hits = rules.document_hits(uses, frame(spark, holders, HOLDER), blacklist, hot)
     assert sorted(map(tuple, hits.select("card_num", "rule_name", "alerts").collect())) == [
         ("both expired", "account", 1),
         ("both expired", "passport", 1),

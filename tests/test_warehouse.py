@@ -80,8 +80,9 @@ def test_snapshots_are_repeatable_but_not_backdatable(spark, warehouse):
     merging.merge_terminals(warehouse, snapshot(spark, 5, ("a", "X")), "second")
     history = bag(warehouse.rows(tables.TERMINAL_HISTORY))
     merging.merge_terminals(warehouse, snapshot(spark, 5, ("a", "X")), "again")
-    with pytest.raises(merging.StaleSnapshotError):
-        merging.merge_terminals(warehouse, snapshot(spark, 3, ("a", "Z")), "late")
+    for day in (1, 3):
+        with pytest.raises(merging.StaleSnapshotError):
+            merging.merge_terminals(warehouse, snapshot(spark, day, ("a", "Z")), "late")
     assert bag(warehouse.rows(tables.TERMINAL_HISTORY)) == history
     assert_same_rows(spark.table(warehouse.view_name).select("terminal_id", "terminal_city"), [("a", "X")])
     assert sorted(row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()) == [

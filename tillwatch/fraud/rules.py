@@ -22,7 +22,7 @@ from tillwatch.operators.hops import count_partners
 from tillwatch.operators.running import Total
 from tillwatch.operators.runs import Measure, run_ends, with_report_days
 from tillwatch.operators.scd2 import with_spans
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, salted_lookup
 from tillwatch.schemas import SUCCESS
 from tillwatch.session import concurrently, written
 
@@ -86,7 +86,11 @@ class Scope:
 
 
 def document_findings(
-    transactions: DataFrame, holders: DataFrame, blacklist: DataFrame | None, scope: Scope = Scope()
+    transactions: DataFrame,
+    holders: DataFrame,
+    blacklist: DataFrame | None,
+    hot_cards: Column | None,
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """The transactions made on a bad document, with their holder and what was wrong on that day.
 
@@ -108,18 +112,23 @@ def document_findings(
         "passport_expired": expired_on("event_day", "passport_valid_to"),
         "blacklist_entries": F.expr("bigint(zeroifnull(array_size(filter(listed_from, since -> since <= event_day))))"),
     }
-    bad_uses = lookup(scope.attempts(transactions), watched, "card_num", where=F.expr("event_day > last_good_day"))
+    too_late = F.expr("event_day > last_good_day")
+    bad_uses = salted_lookup(scope.attempts(transactions), watched, "card_num", hot_cards, "trans_id", too_late)
     return bad_uses.withColumns(findings).drop("listed_from", "last_good_day")
 
 
 def document_hits(
-    transactions: DataFrame, holders: DataFrame, blacklist: DataFrame | None, scope: Scope = Scope()
+    transactions: DataFrame,
+    holders: DataFrame,
+    blacklist: DataFrame | None,
+    hot_cards: Column | None,
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Hits of the passport and account rules, with their holders.
 
     A passport raises one alert per blacklist entry in force, or a single one if it merely expired.
     """
-    findings = document_findings(transactions, holders, blacklist, scope)
+    findings = document_findings(transactions, holders, blacklist, hot_cards, scope)
     return findings.selectExpr(
         *TRANSACTION_COLUMNS,
         *holders.drop("card_num").columns,
@@ -195,7 +204,7 @@ def all_hits(evidence: Evidence, scope: Scope = Scope(), thresholds: Thresholds
     """Hits of all four rules, with their holders. A card without a holder never alerts."""
     transactions = evidence.transactions
     halves = [
-        partial(document_hits, transactions, evidence.holders, evidence.blacklist, scope),
+        partial(document_hits, transactions, evidence.holders, evidence.blacklist, evidence.hot_cards, scope),
         partial(behaviour_hits, transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds),
     ]
     documents, behaviour = concurrently(transactions.sparkSession, halves)

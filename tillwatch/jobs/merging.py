@@ -59,8 +59,10 @@ def merge_terminals(
         return
     merged = [] if warehouse.is_empty(tables.SNAPSHOTS) else distinct_days(warehouse.read(tables.SNAPSHOTS), "file_dt")
     unseen = sorted(dates.difference(merged))
-    if merged and unseen and unseen[0] < merged[-1] and not allow_delayed:
-        raise StaleSnapshotError(f"The snapshot of {unseen[0]} is older than the stored one of {merged[-1]}.")
+    # Repeating the last merge is no step back, however many snapshots it had.
+    oldest = min([*unseen, max(dates)])
+    if merged and oldest < merged[-1] and not allow_delayed:
+        raise StaleSnapshotError(f"The snapshot of {oldest} is older than the stored one of {merged[-1]}.")
 
     stored = None if warehouse.is_empty(tables.TERMINAL_HISTORY) else warehouse.read(tables.TERMINAL_HISTORY)
     history = facts.terminal_versions(staged, dates, stored, merged)

@@ -12,6 +12,9 @@ HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
+# Salting adds at most this many rows to a table, so one that measured small stays fit to broadcast.
+MAX_SALTED_COPIES = 20_000
+
 # Ordered operators cut a hot key's timeline into slices of this length, each its own group.
 SLICE = timedelta(minutes=1)
 
@@ -65,3 +68,18 @@ def lookup(
         return rows.join(renamed, condition, how).drop(*theirs.values())
     # In an inner join Spark may broadcast well-compressed rows instead of a table whose size it overrates.
     return rows.join(renamed, condition, "left").where(f"({equalities[-1]}) IS TRUE").drop(*theirs.values())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot: Column | None, spread_by: str, where: Column | None = None
+) -> DataFrame:
+    """An inner ``lookup`` that deals each ``hot`` key's rows out by ``spread_by``, to copies of its table rows.
+
+    Adaptive execution measures skew in bytes, so it can overlook a key whose rows compress to nothing.
+    """
+    if hot is None:
+        return lookup(rows, table, key, where=where)
+    salts = max(1, MAX_SALTED_COPIES // max(1, table.where(hot).count()))
+    dealt = rows.withColumn("_salt", F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return lookup(dealt, copied, [key, "_salt"], where=where).drop("_salt")

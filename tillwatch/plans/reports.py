@@ -34,14 +34,14 @@ def fraud_report(
 def rule_bad_passport(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Alerts for transactions made while the holder's passport was expired or blacklisted."""
     data = Dataset(spark, data_dir)
-    hits = rules.document_hits(data.transactions, data.holders, data.blacklist)
+    hits = rules.document_hits(data.transactions, data.holders, data.blacklist, data.hot_cards)
     return report.report_rows(hits.where("rule_name = 'passport'"), instant(now))
 
 
 def rule_expired_account(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Alerts for transactions made after the account's last valid day."""
     data = Dataset(spark, data_dir)
-    hits = rules.document_hits(data.transactions, data.holders, blacklist=None)
+    hits = rules.document_hits(data.transactions, data.holders, blacklist=None, hot_cards=data.hot_cards)
     return report.report_rows(hits.where("rule_name = 'account'"), instant(now))
 
 

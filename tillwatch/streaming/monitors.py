@@ -231,7 +231,7 @@ class DocumentMonitor(StreamJob):
         if earliest is not None:
             older = fact.where(~is_new).where(f"event_day >= DATE '{earliest}'")
             due = due.unionByName(lookup(older, cards, "card_num", "left_semi", where=F.expr("event_day >= since")))
-        findings = document_findings(due, self.holders, blacklist)
+        findings = document_findings(due, self.holders, blacklist, hot_keys(fact.where(is_new), "card_num"))
         return findings.withColumnRenamed("trans_date", "event_dt").selectExpr(
             *DOCUMENT_ALERTS.columns, "event_day AS report_day"
         )
