@@ -18,9 +18,16 @@ MAX_SALTED_COPIES = 20_000
 # Ordered operators cut a hot key's timeline into slices of this length, each its own group.
 SLICE = timedelta(minutes=1)
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SIGHTINGS = 200
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of narrow rows and mark it for broadcast if they are few. A larger one is shuffled as usual."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def hot_keys(rows: DataFrame, key: str, *per: str) -> Column | None:
     """A predicate for the keys with too many rows for one window group, or None if there are none.
 
