@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -67,12 +68,16 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that ``written`` made inside the block, and nothing else."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """On leaving, remove the scratch tables that ``written`` made inside the block, and nothing else.
+
+    The block is given a ``written`` of the surrounding scope, for a result that has to outlive it.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _scratch_tables.set(made)
     try:
-        yield
+        yield partial(outside.run, written)
     finally:
         _scratch_tables.reset(token)
         for path in made:
