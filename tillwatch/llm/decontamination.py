@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.llm.expressions import spare_name
 from tillwatch.llm.words import SPLIT_AT_PUNCTUATION, hash_windows, hash_words, pieces, utf8
 from tillwatch.session import written
 
-_OVERLAP = "struct<n_words:bigint,n_hit:bigint,spans:array<array<bigint>>,item_ids:array<string>>"
 _OVERLAP_IN_ARROW = pa.struct(
     {
         "n_words": pa.int64(),
@@ -32,6 +32,7 @@ _OVERLAP_IN_ARROW = pa.struct(
         "item_ids": pa.list_(pa.string()),
     }
 )
+_OVERLAP = from_arrow_type(_OVERLAP_IN_ARROW)
 
 
 class _WindowSet(NamedTuple):

@@ -7,12 +7,16 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import decontamination, mixing, pii, quality, secrets, spans
-from tillwatch.session import written
+from tillwatch.llm import decontamination, html_text, licenses, mixing, pii, quality, secrets, spans, warc
+from tillwatch.llm.html_examples import example_pages
+from tillwatch.llm.jaccard import JaccardJoin
+from tillwatch.llm.maxent import MaxEntModel
+from tillwatch.session import scratch_path, written
 
 SOURCE_SHARES = (5, 2, 1)
 TOTAL_EPOCHS, MAX_EPOCHS = 1.5, 2
@@ -42,6 +46,52 @@ def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in scratch space and read them back: each one's size, digest and kind of record."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_archives(spark, folder).withColumns(measures)
+    records = written(records.select("page_id", *measures, "record_type", "record_id", "refers_to_id"), "records")
+    return warc.resolve_revisits(records, list(measures)).select("page_id", *measures, "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, under a model trained on all but a held-out fifth of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = MaxEntModel.train(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's key license phrases, all license labels, and the confidence of its best detection."""
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    found = F.col("licenses.detections")
+    base = F.filter(found, lambda detection: detection["pinned"])
+    return licenses.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where a link is 85% similarity of four-word shingles."""
+    return JaccardJoin(width=4, threshold=0.85).groups(table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, its likeness to the well-labelled documents, and whether it is kept."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -80,6 +130,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    classifier = html_text.train_block_classifier(example_pages(spark))
+    pages = html_text.extract_main_text(table(spark, data_dir, "pages"), classifier)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     report = _span_report(F.col("pii"), ["email", "ip", "card", "phone"])
