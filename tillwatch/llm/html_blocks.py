@@ -69,7 +69,7 @@ _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _MAIN_NAMES = {"main", "content"}
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
-_IN_FURNITURE, _OUTSIDE_MARKED_PART = -2, -1
+IN_FURNITURE, _OUTSIDE_MARKED_PART = -2, -1
 
 
 class _Element(NamedTuple):
@@ -196,7 +196,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     shapes = [(0, 1.0), *((block.words, block.link_density) for block in blocks), (0, 1.0)]
     return [
         (
-            marking if inside[index] else _IN_FURNITURE if block.element.is_furniture else _OUTSIDE_MARKED_PART,
+            marking if inside[index] else IN_FURNITURE if block.element.is_furniture else _OUTSIDE_MARKED_PART,
             *shapes[index + 1],
             *shapes[index],
             *shapes[index + 2],

@@ -1,8 +1,9 @@
 """Extract the main text of web pages by classifying their text blocks.
 
 A decision tree judges each block by its own and its neighbours' word counts and link densities (Kohlschütter
-et al., "Boilerplate Detection Using Shallow Text Features", 2010), and by where the page puts it. A page is
-split, judged and joined within one task, so extraction needs no shuffle.
+et al., "Boilerplate Detection Using Shallow Text Features", 2010), and by where the page puts it. What the page
+itself calls a menu, advert, comment or the like counts only as a neighbour. A page is split, judged and joined
+within one task, so extraction needs no shuffle.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.decision_tree import DecisionTree
-from tillwatch.llm.html_blocks import FEATURES, Block, block_features, text_blocks
+from tillwatch.llm.html_blocks import FEATURES, IN_FURNITURE, Block, block_features, text_blocks
 from tillwatch.llm.words import pieces, utf8
 
 
 def _described(pages: list[bytes]) -> tuple[list[list[Block]], np.ndarray]:
     """Each page's blocks, and one matrix with the features of them all."""
-    blocks = [text_blocks(page.decode(errors="replace").removeprefix("﻿")) for page in pages]
+    blocks = [text_blocks(page.decode(errors="replace").removeprefix("\ufeff")) for page in pages]
     rows = [row for page in blocks for row in block_features(page)]
     return blocks, np.array(rows, float).reshape(-1, len(FEATURES))
 
@@ -45,11 +46,12 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 def train_block_classifier(
     pages: DataFrame, max_blocks: int = 200_000, max_depth: int = 10, min_leaf: int = 5
 ) -> DecisionTree:
-    """Fit a tree to at most ``max_blocks`` blocks, drawn at random from labelled ``pages`` (html, text).
+    """Fit a tree to at most ``max_blocks`` blocks, chosen by hash from labelled ``pages`` (html, text).
 
     A page with a null text is unlabelled. Without any labelled block, the tree keeps nothing.
     """
-    blocks = labelled_blocks(pages).withColumn("draw", F.rand(0)).orderBy("draw").limit(max_blocks).toArrow()
+    doubtful = labelled_blocks(pages).where(F.col("zone") != IN_FURNITURE)
+    blocks = doubtful.orderBy(F.xxhash64(*FEATURES), "is_main").limit(max_blocks).toArrow()
     features = np.column_stack([blocks[name].to_numpy() for name in FEATURES])
     return DecisionTree.fit(features, blocks["is_main"].to_numpy(), max_depth, min_leaf)
 
@@ -66,7 +68,8 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree) -> DataFrame:
         texts = []
         for _, piece in pieces(markup):
             blocks, features = _described(piece)
-            verdicts = iter(classifier.predict(features).tolist())
+            doubtful = features[:, FEATURES.index("zone")] != IN_FURNITURE
+            verdicts = iter((doubtful & classifier.predict(features)).tolist())
             for page in blocks:
                 texts.append("\n".join(block.text for block in compress(page, islice(verdicts, len(page)))))
         return pa.array(texts, pa.string())
