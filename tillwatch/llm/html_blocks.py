@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 FEATURES = (
@@ -60,7 +60,7 @@ _ENDED_BY = {
 # What pages call their parts in tags, classes, ids and roles.
 _FURNITURE_NAMES = set(
     """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer form gdpr
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr
     login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
     related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
@@ -71,6 +71,9 @@ _MAIN_NAMES = {"main", "content"}
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 IN_FURNITURE, _OUTSIDE_MARKED_PART = -2, -1
 
+# A part that is marked as content but has less of the page's prose than this is only a teaser.
+_MIN_MARKED_SHARE = 0.05
+
 
 class _Element(NamedTuple):
     """An open element with what holds inside it. ``box`` is the depth of the innermost block element."""
@@ -82,6 +85,7 @@ class _Element(NamedTuple):
     marking: int = _UNMARKED
     heading_level: int = _NO_HEADING
     is_furniture: bool = False
+    in_form: bool = False
     is_link: bool = False
     is_hidden: bool = False
 
@@ -92,6 +96,11 @@ class Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        """About the number of unlinked words, and never quite 0."""
+        return 1e-3 + self.words * (1 - self.link_density)
+
 
 def _opened(stack: list[_Element], tag: str, attribute_text: str, number: int) -> _Element:
     parent, attributes = stack[-1], {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
@@ -116,6 +125,7 @@ def _opened(stack: list[_Element], tag: str, attribute_text: str, number: int) -
         marking=marking,
         heading_level=_HEADING_LEVELS.get(tag, _NO_HEADING),
         is_furniture=tag != "main" and (parent.is_furniture or is_furniture),
+        in_form=parent.in_form or "form" in names,
         is_link=is_link,
         is_hidden=parent.is_hidden or is_hidden,
     )
@@ -124,7 +134,7 @@ def _opened(stack: list[_Element], tag: str, attribute_text: str, number: int) -
 def text_blocks(page: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space collapsed."""
     blocks: list[Block] = []
-    stack, open_tags, parts, linked = [_Element()], Counter(), [], 0
+    stack, open_depths, parts, linked = [_Element()], defaultdict(list), [], 0
 
     def add_text(raw: str) -> None:
         nonlocal linked
@@ -141,16 +151,16 @@ def text_blocks(page: str) -> list[Block]:
         linked = 0
 
     def close(tag: str) -> None:
-        while open_tags[tag]:
+        while open_depths[tag]:
             if stack[-1].tag in _BLOCK:
                 end_block()
-            open_tags[stack[-1].tag] -= 1
+            open_depths[stack[-1].tag].pop()
             if stack.pop().tag == tag:
                 return
 
     def close_inline(tag: str) -> None:
         """An inline end tag never ends a block, so it is ignored unless its element was opened in this one."""
-        if open_tags[tag] and any(stack[depth].tag == tag for depth in range(len(stack) - 1, stack[-1].box, -1)):
+        if open_depths[tag] and open_depths[tag][-1] > stack[-1].box:
             close(tag)
 
     place = 0
@@ -167,36 +177,48 @@ def text_blocks(page: str) -> list[Block]:
             while tag in _BLOCK and ((box := stack[stack[-1].box].tag) == "p" or box in _ENDED_BY.get(tag, ())):
                 close(box)
             if tag not in _VOID and not (tag in _UNREAD and markup[4].endswith("/")):
+                open_depths[tag].append(len(stack))
                 stack.append(_opened(stack, tag, markup[4], place))
-                open_tags[tag] += 1
     add_text(page[place:])
     end_block()
     return blocks
 
 
+def _zones(blocks: list[Block]) -> list[int]:
+    """Where the page puts each block. Forms are furniture, unless one wraps most of the page."""
+    unnamed = [block for block in blocks if not block.element.is_furniture]
+    wrapped = sum(block.prose if block.element.in_form else -block.prose for block in unnamed) > 0
+    by_marking = Counter()
+    for block in unnamed:
+        by_marking[block.element.marking] += block.prose if wrapped or not block.element.in_form else 0
+    enough = _MIN_MARKED_SHARE * by_marking.total()
+    marking = max((each for each, prose in by_marking.items() if prose > enough), default=_UNMARKED)
+
+    def zone(element: _Element) -> int:
+        if element.is_furniture or element.in_form and not wrapped:
+            return IN_FURNITURE
+        return marking if element.marking >= marking else _OUTSIDE_MARKED_PART
+
+    return [zone(block.element) for block in blocks]
+
+
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """A row of ``FEATURES`` for each of a page's blocks.
 
     ``zone`` rises from named furniture, over places outside the part that the page marks as its content, to
     unmarked pages, a main part and an article. A block's container is the parent of its element, and
-    ``container_share`` that one's share of the page's unlinked words. The core is the container with most.
+    ``container_share`` that one's share of the content's unlinked words. The core is the container with most.
     """
-    by_container, by_marking = Counter(), Counter()
-    for block in blocks:
-        if not block.element.is_furniture:
-            prose = 1e-3 + block.words * (1 - block.link_density)
-            by_container[block.element.container] += prose
-            by_marking[block.element.marking] += prose
-    total, marking = by_marking.total() or 1, max(by_marking, default=_UNMARKED)
-    inside = [not block.element.is_furniture and block.element.marking == marking for block in blocks]
-    containers = [block.element.container if kept else None for block, kept in zip(blocks, inside)]
-    fullest = max(containers, key=by_container.__getitem__, default=None)
-    core = [index for index, container in enumerate(containers) if container == fullest]
+    zones, by_container = _zones(blocks), Counter()
+    for block, zone in zip(blocks, zones):
+        by_container[block.element.container] += block.prose if zone >= _UNMARKED else 0
+    total, fullest = by_container.total() or 1, max(by_container, key=by_container.get, default=None)
+    core = [index for index, block in enumerate(blocks) if block.element.container == fullest]
 
     shapes = [(0, 1.0), *((block.words, block.link_density) for block in blocks), (0, 1.0)]
     return [
         (
-            marking if inside[index] else IN_FURNITURE if block.element.is_furniture else _OUTSIDE_MARKED_PART,
+            zones[index],
             *shapes[index + 1],
             *shapes[index],
             *shapes[index + 2],
