@@ -41,6 +41,14 @@ def constant_array(values: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 
+def sum_at(values: Sequence[float], places: Column) -> Column:
+    """The sum of ``values`` at an array of places.
+
+    The values are bound first, because Spark evaluates tables made in the program before it folds constants.
+    """
+    return let(constant_array(values), lambda table: F.aggregate(places, F.lit(0.0), lambda total, i: total + table[i]))
+
+
 def indexes(count: Column, step: int = 1) -> Column:
     """Like ``range(0, count, step)``: empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import SYMBOL, WORD, constant_array, indexes, let, matches, spare_name, text_or_empty
+from tillwatch.llm.expressions import SYMBOL, WORD, indexes, let, matches, spare_name, sum_at, text_or_empty
 from tillwatch.operators.skew import broadcast_if_small, lookup
 
 # Runs of punctuation are tokens of their own, so decoration is recognised whatever word it is stuck to.
@@ -64,11 +64,9 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams, or 0 if it has none."""
-        ratios = constant_array(self.log_ratios)
 
         def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + ratios[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+            return sum_at(self.log_ratios, buckets) / F.greatest(F.size(buckets), F.lit(1))
 
         return let(_ngram_buckets(text, len(self.log_ratios)), mean)
 
