@@ -3,7 +3,8 @@
 A line holds a label and a regular expression. Expressions match whole words of a text that has been
 lower-cased and reduced to its words with single spaces between them, and in which "licence" is spelt
 "license". So "Apache-2.0" reads ``apache 2 0``, and "GPLv2+" reads ``gplv2``. Angle brackets mark the rule's
-keywords: the expression runs only on texts that contain one of them as a word.
+keywords: the expression runs only on texts that contain one of them as a word. Expressions see UTF-8 bytes, so
+a letter outside ASCII needs a group of its own to be made optional.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ reserved            all rights <reserved>
 
 # Statements about rights that name no license.
 HINTS = r"""
-copyright           <copyright> (c |© )?©?(19|20)\d\d
+copyright           <copyright> (c |© ?)?(19|20)\d\d
 copyright           <©> (19|20)\d\d
 copyright           (is|are) protected by (international )?<copyright>
 copyright           <urheberrechtlich> geschützt
