@@ -26,6 +26,9 @@ _MIN_ASSIGNED_LENGTH = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_KEY = "[0-9a-f]{24,}"
 
+# A chain sees one step at a time, so it cannot tell that a placeholder like xxxxxxxx only repeats itself.
+_MIN_DISTINCT_CHARACTERS = 5
+
 # Common parts of names in programs, so that code counts as ordinary even where the corpus has none.
 CODE_WORDS = """
 get set add remove update delete create build parse load save read write open close find search query index
@@ -141,7 +144,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
         return F.when(F.length(value) >= _MIN_ASSIGNED_LENGTH, model.score(value))
 
     def random(match: Match) -> Column:
-        return let(model.score(match.value), lambda score: F.when(score >= min_score, score))
+        varied = F.size(F.array_distinct(matches(match.value, _IN_ALPHABET))) >= _MIN_DISTINCT_CHARACTERS
+        return let(model.score(match.value), lambda score: F.when((score >= min_score) & varied, score))
 
     text = text_or_empty()
     spans = [
