@@ -103,7 +103,7 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": _words_in_repeated_windows(F.col(windows)),
+        "n_repeat_words": let(F.col(windows), _words_in_repeated_windows),
     }
     return (
         docs.withColumn(words, matches(text, WORD))
@@ -138,5 +138,5 @@ def judge_quality(
 def keep_good_documents(docs: DataFrame, model: LikelihoodRatio, **limits: float) -> DataFrame:
     """The rows that ``judge_quality`` keeps under the same ``limits``, with their own columns only."""
     judged = judge_quality(docs.select("text", F.struct("*").alias("row")), model, **limits)
-    # A filter would be pushed below the working columns, and would then split the text anew for each word.
+    # A filter would be pushed below the working columns, and would split the text anew wherever it uses them.
     return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
