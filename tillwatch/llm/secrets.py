@@ -39,6 +39,8 @@ string number boolean abstract interface instance method function module package
 connection database transaction session authentication authorization validate initialize serialize document
 element window button layout background image width height thread queue worker job task check verify example
 project library source target output input format version application development production network proxy
+copy move local remote global map list from to by of is as at in on or with for has can all new id io db fs os ui url
+api xml json html sql http
 """.split()
 
 
@@ -84,8 +86,8 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, phrases_per_doc: int
     """Training rows (token, is_random) for a corpus that has no hand-labelled ones.
 
     Ordinary samples are short phrases from at most ``max_docs`` documents, chosen by hash, and from
-    ``CODE_WORDS``, spelt in the usual naming styles. Random samples are their digests, in the encodings
-    that keys come in.
+    ``CODE_WORDS``, spelt in the usual naming styles, and numbers grouped like dates. Random samples are the
+    phrases' digests, in the encodings that keys come in.
     """
 
     def phrases(word_lists: DataFrame, count: int) -> DataFrame:
@@ -116,6 +118,7 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, phrases_per_doc: int
         F.concat_ws("-", F.translate(phrase, " ", "-"), F.pmod(F.hash(phrase), F.lit(100))),
         F.translate(F.upper(phrase), " ", "_"),
         F.translate(F.initcap(phrase), " ", ""),
+        F.regexp_replace(F.abs(F.hash(phrase).cast("long")).cast("string"), "^(....)(..)(..)", "$1-$2-$3_"),
     ]
     hexadecimal = F.substring(digest, 1, 24)
     random = [hexadecimal, F.upper(hexadecimal), base36, F.lower(base36), base64, F.translate(base64, "+/", "-_")]
