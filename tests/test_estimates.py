@@ -170,14 +170,13 @@ def test_planted_anomalies_lead_their_day(spark):
     ]
     rows += [("owl", at("03:00", 25), None, "SUCCESS", "home"), ("traveller", at("12:00", 25), 100, "SUCCESS", "away")]
     rows += [
-        ("flagged", at("03:00", 25), 90_000, "SUCCESS", "away"), ("newcomer", at("03:00", 25), 1, "SUCCESS", "away")
+        ("flagged", at("03:00", 25), 90_000, "SUCCESS", "away"), ("newcomer", at("12:00", 25), 1, "SUCCESS", "away")
     ]
     uses = transactions(spark, *rows).withColumnRenamed("terminal", "city")
     hits = frame(spark, [("flagged", march(25))], {"card_num": "string", "event_day": "date"})
-    found = anomalies.unusual_card_days(uses, hits, per_day=3).where("day(event_day) = 25")
-    assert dict(found.select("card_num", "main_cause").collect()) == {
-        "spender": "amount", "owl": "hour", "traveller": "city"
-    }
+    found = anomalies.unusual_card_days(uses, hits).where("day(event_day) = 25").orderBy("day_rank").collect()
+    assert {row.card_num: row.main_cause for row in found[:3]} == {"spender": "amount", "owl": "hour", "traveller": "city"}
+    assert [(row.card_num, row.day_rank) for row in found[3:]] == [("newcomer", 4), ("steady", 5)]
 
 
 def test_anomalies_find_fraud_that_the_rules_miss(spark, sample_dir):
@@ -185,10 +184,12 @@ def test_anomalies_find_fraud_that_the_rules_miss(spark, sample_dir):
         (row.card_num, row.event_day): row.day_rank for row in estimates.card_day_anomalies(spark, sample_dir).collect()
     }
     unflagged = f"""SELECT card_num, trans_date::DATE, bool_or(trans_id IN (SELECT trans_id FROM chargebacks)) IS TRUE
-                    FROM ({TRANSACTION_FACT}) GROUP BY ALL"""
+                    FROM ({TRANSACTION_FACT}) WHERE card_num IS NOT NULL AND trans_date IS NOT NULL GROUP BY ALL"""
     flagged = set(fetch(sample_dir, f"SELECT card_num, trans_date::DATE FROM ({FLAGGED_TRANSACTIONS})"))
     fraud = {
         (card, day): reported for card, day, reported in fetch(sample_dir, unflagged) if (card, day) not in flagged
     }
-    assert ranks.keys() <= fraud.keys()
+    assert ranks.keys() == fraud.keys()
+    places = {(day, rank) for (_, day), rank in ranks.items()}
+    assert len(places) == len(ranks) and all(rank == 1 or (day, rank - 1) in places for day, rank in places)
     assert np.mean([fraud[key] for key, rank in ranks.items() if rank <= 5]) > 5 * np.mean(list(fraud.values()))

@@ -1,7 +1,8 @@
 """Days on which a card breaks its own habits, found without labels.
 
-A day is compared with all other days of its card, so that it cannot vouch for itself. Its surprise
-has three parts, each in nats: amounts above the usual, rare hours and rare cities.
+A day is compared with all other days of its card, so that it cannot vouch for itself. A thin history
+is filled up with the habits of all cards, and a new card is judged by those alone. A day's surprise has
+three parts, each in nats: amounts above the usual, rare hours and rare cities.
 """
 
 from __future__ import annotations
@@ -12,12 +13,20 @@ from pyspark.sql import functions as F
 from tillwatch.fraud.evidence import UNKNOWN_CITY
 from tillwatch.fraud.rules import CARD_DAY
 from tillwatch.functions.rows import total_amount
+from tillwatch.operators.skew import lookup
+from tillwatch.session import written
 
 HOURS_PER_BAND = 6
 
-# A short history is padded with this many imagined transactions whose log amounts have variance 1.
+# Every history is padded with this many imagined transactions that are typical of all cards.
 _PRIOR_WEIGHT = 3
 
+# Keeps the surprise of an amount finite where all known amounts are equal.
+_MIN_VARIANCE = 0.01
+
+# Days are ranked within narrow ranges of scores, so that no task has to sort a whole day.
+_RANGES_PER_NAT = 1000
+
 
 def _on_other_days(value: str, *alike: str) -> Column:
     """The card's total of ``value`` outside the row's day, over rows that agree on the ``alike`` columns."""
@@ -25,8 +34,8 @@ def _on_other_days(value: str, *alike: str) -> Column:
     return total.over(Window.partitionBy("card_num", *alike)) - total.over(Window.partitionBy(*CARD_DAY, *alike))
 
 
-def card_day_surprise(uses: DataFrame, min_history: int = 10) -> DataFrame:
-    """Score each day of each card that has ``min_history`` uses on other days.
+def card_day_surprise(uses: DataFrame) -> DataFrame:
+    """Score each day of each card.
 
     Uses are first summed per day, city and band of hours. A card's profile so grows with the calendar
     and the map, but not with its traffic.
@@ -42,19 +51,30 @@ def card_day_surprise(uses: DataFrame, min_history: int = 10) -> DataFrame:
             total_amount("amt").alias("amt"),
         )
     )
+    cells = written(cells, "card-cells")
+    typical_size, typical_square, all_uses = cells.selectExpr(
+        "zeroifnull(try_divide(sum(sizes), sum(sized)))",
+        "zeroifnull(try_divide(sum(squares), sum(sized)))",
+        "coalesce(sum(uses), 1)",
+    ).first()
     usual = {f"usual_{name}": _on_other_days(name) for name in ("uses", "sized", "sizes", "squares")}
     usual["usual_located"] = _on_other_days(f"IF(city = '{UNKNOWN_CITY}', 0, uses)")
     profiled = cells.withColumns(usual).withColumns(
         {"usual_in_band": _on_other_days("uses", "band"), "usual_in_city": _on_other_days("uses", "city")}
     )
-    mean = "try_divide(usual_sizes, usual_sized)"
-    variance = f"(usual_squares - usual_sizes * {mean} + {_PRIOR_WEIGHT}) / (usual_sized + {_PRIOR_WEIGHT})"
+    for column in ("band", "city"):
+        imagined = (_PRIOR_WEIGHT * F.sum("uses") / all_uses).alias(f"imagined_in_{column}")
+        profiled = lookup(profiled, cells.groupBy(column).agg(imagined), column)
+
+    sized = f"(usual_sized + {_PRIOR_WEIGHT})"
+    mean = f"(usual_sizes + {_PRIOR_WEIGHT * typical_size}D) / {sized}"
+    variance = f"(usual_squares + {_PRIOR_WEIGHT * typical_square}D) / {sized} - power({mean}, 2) + {_MIN_VARIANCE}"
     excess = f"greatest(0, try_divide(sum(sizes), sum(sized)) - max({mean}))"
-    rare_hour = "-ln((usual_in_band + 0.5) / (usual_uses + 1))"
-    rare_city = f"IF(city = '{UNKNOWN_CITY}', 0, -ln((usual_in_city + 0.5) / (usual_located + 1)))"
+    rare_hour = f"-ln((usual_in_band + imagined_in_band) / (usual_uses + {_PRIOR_WEIGHT}))"
+    in_city = f"(usual_in_city + imagined_in_city) / (usual_located + {_PRIOR_WEIGHT})"
+    rare_city = f"IF(city = '{UNKNOWN_CITY}', 0, -ln({in_city}))"
     return (
-        profiled.where(F.col("usual_uses") >= min_history)
-        .groupBy(*CARD_DAY)
+        profiled.groupBy(*CARD_DAY)
         .agg(
             F.expr("sum(uses) AS transactions"),
             total_amount("amt").alias("total_amt"),
@@ -67,10 +87,15 @@ def card_day_surprise(uses: DataFrame, min_history: int = 10) -> DataFrame:
     )
 
 
-def unusual_card_days(uses: DataFrame, hits: DataFrame, per_day: int = 20) -> DataFrame:
-    """Each day's most surprising cards among those that no rule flagged, with the ``main_cause``."""
-    missed = card_day_surprise(uses).join(hits.select(*CARD_DAY).distinct(), list(CARD_DAY), "left_anti")
-    rank = F.row_number().over(Window.partitionBy("event_day").orderBy(F.desc("score"), "card_num"))
+def unusual_card_days(uses: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every card day that no rule flagged, with its ``main_cause`` and its ``day_rank`` from the most surprising."""
     cause = """CASE greatest(amount_surprise, hour_surprise, city_surprise)
-               WHEN city_surprise THEN 'city' WHEN amount_surprise THEN 'amount' ELSE 'hour' END"""
-    return missed.withColumns({"main_cause": F.expr(cause), "day_rank": rank}).where(F.col("day_rank") <= per_day)
+               WHEN city_surprise THEN 'city' WHEN amount_surprise THEN 'amount' ELSE 'hour' END AS main_cause"""
+    missed = card_day_surprise(uses).join(hits.select(*CARD_DAY).distinct(), list(CARD_DAY), "left_anti")
+    missed = written(missed.selectExpr("*", cause, f"floor(score * {_RANGES_PER_NAT}) AS range"), "card-days")
+
+    from_the_top = F.sum("count").over(Window.partitionBy("event_day").orderBy(F.desc("range")))
+    ranges = missed.groupBy("event_day", "range").count().withColumn("ahead", from_the_top - F.col("count"))
+    place = F.row_number().over(Window.partitionBy("event_day", "range").orderBy(F.desc("score"), "card_num"))
+    ranked = lookup(missed, ranges, ["event_day", "range"]).withColumn("day_rank", F.col("ahead") + place)
+    return ranked.drop("range", "count", "ahead")

@@ -59,7 +59,7 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty cards that stray most from their usual amounts, hours and cities, yet trip no rule."""
+    """Every card day that trips no rule, ranked by how far it strays from usual amounts, hours and cities."""
     evidence = Dataset(spark, data_dir).evidence
     uses = with_terminal(Scope().attempts(evidence.transactions), evidence.terminal_history)
     return anomalies.unusual_card_days(uses, all_hits(evidence))
