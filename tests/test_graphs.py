@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import assert_same_rows, connect, march, write_dataset
+from tests.helpers import assert_same_rows, connect, frame, march, write_dataset
+from tillwatch.operators import graph
 from tillwatch.plans import investigations
 from tillwatch.plans.facts_sql import BLACKLIST_FACT, TRANSACTION_FACT
 
@@ -71,6 +73,30 @@ def test_distance_to_blacklist(spark, folder):
     assert_same_rows(investigations.blacklist_link_distance(spark, folder), expected)
 
 
+def test_a_long_branched_chain_takes_few_passes(spark, monkeypatch):
+    spine = [(step, step + 1) for step in range(1000)]
+    twigs = [(step, 2000 + step) for step in range(1000)]
+    second_rail = [(2000 + step, 2001 + step) for step in range(300, 600)]
+    edges, origins = spine + twigs + second_rail, {0: "b", 100: "a"}
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    expected = frontier = {node: (0, origin) for node, origin in origins.items()}
+    while frontier:
+        offers = [((hops + 1, origin), other) for node, (hops, origin) in frontier.items() for other in neighbours[node]]
+        frontier = {node: label for label, node in sorted(offers, reverse=True) if node not in expected}
+        expected = expected | frontier
+
+    passes = Mock(wraps=graph._hand_on)
+    monkeypatch.setattr(graph, "_hand_on", passes)
+    found = graph.nearest_origins(
+        frame(spark, edges, {"a": "int", "b": "int"}), frame(spark, origins.items(), {"node": "int", "origin": "string"})
+    )
+    assert_same_rows(found, [(node, *label) for node, label in expected.items()])
+    assert passes.call_count <= 30
+
+
 def test_risk_propagation(spark, hostile_dir):
     connection = connect(hostile_dir)
     links = connection.execute(f"SELECT DISTINCT card_num, terminal FROM ({TRANSACTION_FACT})").fetchall()

@@ -7,15 +7,21 @@ pass outlive its executors.
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators.bags import union_all
 from tillwatch.operators.skew import lookup
-from tillwatch.session import written
+from tillwatch.session import concurrently, scratch_scope, written
 
 _WALK_STEPS_PER_WRITE = 2
 
+# Bypassing a node links its neighbours to each other. Six are enough to shorten ladders, and add few edges.
+_MAX_BYPASSED_DEGREE = 6
+
 
 def _write_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """Write one pass, counting on the way the rows that meet ``condition``."""
@@ -24,10 +30,6 @@ def _write_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
     return stored, progress.get["matches"]
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``edges`` (a, b), with the lowest node of its ``component``.
 
@@ -54,57 +56,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that an origin reaches, with the least ``hops`` and the lowest ``origin`` so near.
 
-    ``origins`` has one row per starting ``node``, with the label ``origin``. Unbranched chains are
-    first bridged by single arcs, so that the search takes a pass per junction rather than per hop.
+    ``origins`` has one row per starting ``node``, with the label ``origin``. Each pass hands the labels on
+    by one arc and, beside that, bypasses a share of the nodes that have few neighbours. Chains, trees and
+    ladders so shrink geometrically, and take passes in proportion to the logarithm of their size.
     """
-    arcs = _bridge_chains(edges, origins.select("node"))
-    labels = origins.selectExpr("node", "struct(0 AS hops, origin) AS label", "true AS improved")
-    while True:
-        frontier = labels.where("improved").selectExpr("node AS target", "label")
-        offers = lookup(arcs, frontier, "target").selectExpr(
-            "node", "struct(label.hops + length AS hops, label.origin AS origin) AS offer"
-        )
-        best = union_all([labels, offers]).groupBy("node").agg(
-            F.min("label").alias("held"), F.min("offer").alias("offer")
-        )
-        labels, improved = _write_and_count(
-            best.selectExpr("node", "least(held, offer) AS label", "NOT least(held, offer) <=> held AS improved"),
-            "improved",
-        )
-        if not improved:
-            return labels.select("node", "label.*")
+    spark = edges.sparkSession
+    with scratch_scope(spark) as keep:
+        labels = written(origins.selectExpr("node", "struct(0 AS hops, origin) AS label"), "graph")
+        stops = labels.select("node")
+        steps = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, target)").distinct()
+        arcs = written(steps.selectExpr("node", "target", "1 AS length", "false AS bypassed"), "graph")
+        for seed in count():
+            tasks = [partial(_hand_on, labels, arcs), partial(_bypass_some, arcs, stops, seed)]
+            (labels, improved), arcs = concurrently(spark, tasks)
+            if not improved:
+                return keep(labels.select("node", "label.*"), "graph")
+
+
+def _hand_on(labels: DataFrame, arcs: DataFrame) -> tuple[DataFrame, int]:
+    """Give each node the best of its own and its targets' labels, and count the nodes that gain by it."""
+    offers = lookup(arcs, labels.selectExpr("node AS target", "label"), "target").selectExpr(
+        "node", "struct(label.hops + length AS hops, label.origin AS origin) AS offer"
+    )
+    best = union_all([labels, offers]).groupBy("node").agg(F.min("label").alias("held"), F.min("offer").alias("offer"))
+    chosen = best.selectExpr("node", "least(held, offer) AS label", "NOT least(held, offer) <=> held AS improved")
+    return _write_and_count(chosen, "improved")
 
 
-def _bridge_chains(edges: DataFrame, stops: DataFrame) -> DataFrame:
-    """For each node and way out of it, the next junction, dead end or stop, and the ``length`` to it.
+def _bypass_some(arcs: DataFrame, stops: DataFrame, seed: int) -> DataFrame:
+    """Draw nodes with few neighbours, no two of them adjacent, and lead all arcs to them on to their targets.
 
-    Every pass doubles the arcs that are still under way, by joining each to the arc that goes on
-    from its ``target``. On a ring without a stop no arc ever arrives, and none needs to.
+    A ``bypassed`` node keeps its own arcs, and they stay few, because its targets are then
+    all neighbours of each other. Distances to the ``stops``, which are never drawn, do not change.
     """
-    steps = _both_ways(edges.where("a != b")).distinct()
-    corridors = (
-        steps.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
-        .where("degree = 2")
+    active = arcs.where("NOT bypassed")
+    candidates = (
+        active.groupBy("node")
+        .count()
+        .where(F.col("count") <= _MAX_BYPASSED_DEGREE)
         .join(stops, "node", "left_anti")
-        .withColumnRenamed("node", "neighbour")
+        .selectExpr("node", f"struct(count, xxhash64(node, {seed}) AS luck, node) AS lot")
     )
-    first = lookup(steps, corridors, "neighbour", "left").selectExpr(
-        "node", "neighbour", "neighbour AS target", "IF(one = node, other, one) AS onward", "1 AS length"
+    rivals = lookup(active, candidates.selectExpr("node AS target", "lot AS rival"), "target")
+    lots = union_all([candidates, rivals]).groupBy("node").agg(F.min("lot").alias("lot"), F.min("rival").alias("rival"))
+    drawn = lots.where("lot <= least(lot, rival)").selectExpr("node", "true AS drawn")
+    marked = written(lookup(arcs, drawn, "node", "left"), "graph")
+    onward = marked.where("drawn").selectExpr("node AS target", "struct(target, length) AS rest")
+    redirected = lookup(marked, onward, "target", "left").selectExpr(
+        "node",
+        "coalesce(rest.target, target) AS target",
+        "length + zeroifnull(rest.length) AS length",
+        "bypassed OR drawn IS TRUE AS bypassed",
     )
-    arcs, progress = _write_and_count(first, "onward IS NOT NULL")
-    while progress:
-        ahead = arcs.selectExpr("node AS target", "neighbour AS onward", "struct(target, onward, length) AS rest")
-        doubled = lookup(arcs, ahead, ["target", "onward"], "left").selectExpr(
-            "node",
-            "neighbour",
-            "coalesce(rest.target, target) AS target",
-            "rest.onward AS onward",
-            "length + zeroifnull(rest.length) AS length",
-            "rest IS NOT NULL AS extended",
-        )
-        arcs, progress = _write_and_count(doubled, "extended AND onward IS NULL")
-    return arcs.select("node", "target", "length")
+    shortest = redirected.where("node != target").groupBy("node", "target", "bypassed").agg(F.min("length").alias("length"))
+    return written(shortest, "graph")
 
 
 def bipartite_walk(links: DataFrame, start: DataFrame, node: str, hub: str, steps: int, restart: float) -> DataFrame:
