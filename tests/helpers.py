@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.plans.dataset import GIVEN_TABLES
 from tillwatch.schemas import DIMENSIONS, TRANSACTIONS, ddl
+from tillwatch.session import concurrently
 
 # Makes the hostile bank's busier cards hot, so that sliced and whole keys are both exercised.
 SPLIT_BUSY_KEYS = {HOT_KEY_ROWS_SETTING: "30"}
@@ -119,6 +121,12 @@ def bag(rows) -> Counter:
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
 
 
+def contents(warehouse, stored_tables) -> dict[str, Counter]:
+    """All rows of the given tables, with their technical columns."""
+    bags = concurrently(warehouse.spark, [partial(bag, warehouse.read(table)) for table in stored_tables])
+    return {table.name: rows for table, rows in zip(stored_tables, bags)}
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
     unexpected, missing = list((actual - expected).items()), list((expected - actual).items())

@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.helpers import at, march, sheet_xml, workbook, write_dataset
@@ -22,6 +22,17 @@ CITIES = ["Арск", "АРСК", "Буй", "?", None]
 ENDS = [None, march(9), march(10), march(13), date(2024, 4, 2), date(2024, 5, 2), date(2024, 5, 3)]
 STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1e-6, 1, 20, 20, 59.999999, 60, 300, 300, 400, 1200, 3600)]
 
+# Both ends of the calendar, which sources use for "no date".
+PLACEHOLDER_TIMES = [datetime.min, datetime.max.replace(microsecond=0)]
+
+
+def placeholder_attempts(label: str):
+    return [
+        (f"{label}-{card}-{time.year}", time, card, "PAYMENT", Decimal(5), "SUCCESS", "T1")
+        for time in PLACEHOLDER_TIMES
+        for card in CARDS[:2]
+    ]
+
 
 def file_name(feed, day: date) -> str:
     return f"{feed.name}_{day:%d%m%Y}.{feed.extension}"
@@ -83,7 +94,7 @@ class _Bank(random.Random):
             for _ in range(self.choice([1] * 9 + [3])):
                 rows.append((*row, march(max(9, min(13, day + self.choice([0] * 9 + [-1, 1, 2]))))))
         self.shuffle(rows)
-        return rows
+        return rows + [(*row, march(11)) for row in placeholder_attempts("staged")]
 
     def snapshot(self):
         for terminal in TERMINAL_IDS:
@@ -124,7 +135,7 @@ class _Bank(random.Random):
         header = [
             self.choice([name, f" {TRANSACTIONS.aliases.get(name, name).upper()}"]) for name in TRANSACTIONS.columns
         ]
-        lines = [header, *self.attempts(20, (day - 3, day - 1, day, day))]
+        lines = [header, *self.attempts(20, (day - 3, day - 1, day, day)), *placeholder_attempts(str(day))]
         # Deliberately damaged lines: one for each reason to quarantine, and some that only need cleaning.
         lines += [(f"x{day}", "2024-02-30 10:00:00", *"abcde"), (" ", None, *"abcde"), ("y" * 129, None, *"abcde")]
         lines += [(f"\t{day}{amount}", None, "K1", "a", amount, " ok", "T1") for amount in ("1e16", "1,005", "1 000")]
@@ -135,7 +146,7 @@ class _Bank(random.Random):
 
     def inbox(self):
         files = {}
-        for office in ("north", "south"):
+        for office in ("north", "_south"):
             for day in (8, 13, 14, 15, 16):
                 files[f"{office}/{file_name(TRANSACTIONS, march(day))}"] = self.text_file(day)
             for day in (6, 8, 12, 13, 14, 15, 16):
@@ -146,7 +157,7 @@ class _Bank(random.Random):
                 rows = [(passport, since and str(since)) for passport, since in self.entries()]
                 sheet = sheet_xml(["passport", "date"], *rows, (self.choice(PASSPORTS), 45361.9), ("P3", "soon"))
                 files[f"{office}/{file_name(BLACKLIST, march(day))}"] = workbook(sheet)
-        files[f"south/{file_name(TRANSACTIONS, march(16))}"] = b""
-        files[f"south/{file_name(TERMINALS, march(16))}"] = workbook(sheet_xml(["id", "type"]))
+        files[f"_south/{file_name(TRANSACTIONS, march(16))}"] = b""
+        files[f"_south/{file_name(TERMINALS, march(16))}"] = workbook(sheet_xml(["id", "type"]))
         files["north/transactions_31022024.txt"] = files["north/old/transactions_14032024.txt"] = self.text_file(14)
         return files

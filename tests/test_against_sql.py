@@ -78,17 +78,6 @@ STATEMENTS = {
     streams.stream_terminal_rejections: streams_sql.REJECTION_BURSTS,
 }
 
-# These are also run on the sample tables, where no key is hot enough to be sliced.
-CORE = [
-    reports.fraud_report,
-    facts.merge_transactions,
-    facts.terminal_history,
-    dimensions.refresh_dimensions,
-    activity.number_attempt_runs,
-    activity.summarize_attempt_runs,
-    activity.card_velocity,
-]
-
 
 @pytest.fixture(scope="module")
 def sliced_result(spark, hostile_dir):
@@ -99,7 +88,8 @@ def sliced_result(spark, hostile_dir):
 
 @pytest.fixture(scope="module")
 def plain_result(spark, sample_dir):
-    return run_side_by_side(spark, [(query, sample_dir) for query in CORE])
+    """Under default settings no key of the sample is hot enough to be sliced."""
+    return run_side_by_side(spark, [(query, sample_dir) for query in reversed(STATEMENTS)])
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -107,6 +97,6 @@ def test_on_hostile_data(sliced_result, hostile_dir, query):
     assert assert_matches_sql(sliced_result(query, hostile_dir), connect(hostile_dir), STATEMENTS[query]) > 0
 
 
-@pytest.mark.parametrize("query", CORE)
+@pytest.mark.parametrize("query", STATEMENTS)
 def test_on_sample_data(plain_result, sample_dir, query):
     assert assert_matches_sql(plain_result(query, sample_dir), connect(sample_dir), STATEMENTS[query]) > 0

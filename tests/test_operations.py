@@ -3,13 +3,15 @@
 import pytest
 
 from tests import plain_inbox
-from tests.helpers import assert_matches_sql, assert_same_rows, connect, run_side_by_side
+from tests.helpers import assert_matches_sql, assert_same_rows, connect, contents, run_side_by_side
+from tillwatch.jobs.daily import DailyRun, Step
 from tillwatch.plans import operations, streams
-from tillwatch.plans.dataset import GIVEN_TABLES, RUN_TIME
+from tillwatch.plans.dataset import GIVEN_TABLES, RUN_TIME, Dataset
 from tillwatch.plans.dimensions_sql import after_refresh
 from tillwatch.plans.facts_sql import BLACKLIST_FACT, TERMINAL_HISTORY, TRANSACTION_FACT
 from tillwatch.plans.reports_sql import FRAUD_REPORT
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.session import concurrently
 from tillwatch.warehouse import tables
 
 DERIVED = {
@@ -90,6 +92,19 @@ def test_stopped_runs_end_like_one_whole_run(result, hostile_dir):
     assert dict(result(operations.resume_stopped_run, hostile_dir)) == expected
 
 
+def test_stopped_runs_leave_the_same_rows_in_every_table(spark, hostile_dir):
+    def stored_after(*stops):
+        data = Dataset(spark, hostile_dir)
+        warehouse = data.full_warehouse()
+        for stop in stops:
+            DailyRun(warehouse, RUN_TIME, data.sources, data.inbox, days_per_write=3).run(until=stop)
+        DailyRun(warehouse, RUN_TIME, data.sources, data.inbox).run()
+        return contents(warehouse, tables.ALL)
+
+    whole, stopped = concurrently(spark, [stored_after, lambda: stored_after(Step.MERGED, Step.REPORTED)])
+    assert [name for name in whole if whole[name] != stopped[name]] == []
+
+
 def test_repeated_setup_keeps_all_rows(result, hostile_dir):
     given = given_counts(connect(hostile_dir))
     expected = [(table.name, table.layer, "table", given.get(table.name, 0)) for table in tables.CORE]

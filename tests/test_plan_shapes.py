@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, march, settings
+from tillwatch.fraud.report import counted_alerts
 from tillwatch.fraud.rules import Scope, all_hits
-from tillwatch.jobs.merging import merge_transactions, resent_keys
-from tillwatch.jobs.reporting import stored_evidence
+from tillwatch.jobs.merging import merge_transactions, resent_ids
+from tillwatch.jobs.reporting import store_report, stored_evidence
 from tillwatch.operators.running import Total, earlier_totals
-from tillwatch.operators.skew import hot_keys, lookup, salted_lookup
-from tillwatch.plans import ingestion
+from tillwatch.operators.skew import heavy_keys, hot_keys, lookup, salted_lookup
+from tillwatch.plans import ingestion, investigations, reports
 from tillwatch.plans.dataset import Dataset
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.streaming import monitors
 from tillwatch.warehouse import Warehouse
 from tillwatch.warehouse.tables import TRANSACTION_FACT
 
@@ -47,8 +49,9 @@ def test_repeated_ids_shrink_before_the_shuffle(spark, hostile_dir):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(Dataset(spark, hostile_dir).transactions))
 
 
-def test_a_hot_key_is_found_and_spread_over_all_tasks(spark):
-    rows = skewed_rows(spark)
+@pytest.mark.parametrize(("minutes", "largest_share"), [(1440, 1.5 / 20), (1, 1.7 / 20)])
+def test_a_hot_key_is_found_and_spread_over_all_tasks(spark, minutes, largest_share):
+    rows = skewed_rows(spark).withColumn("time", F.expr(f"time * {minutes} DIV 1440"))
     hot = hot_keys(rows, "key")
     assert [row.key for row in rows.where(hot).select("key").distinct().collect()] == ["hot"]
     assert hot_keys(rows.where(~hot), "key") is None
@@ -58,7 +61,7 @@ def test_a_hot_key_is_found_and_spread_over_all_tasks(spark):
         by_task = counted.groupBy(F.spark_partition_id())
         tasks = by_task.agg(F.count("*").alias("rows"), F.max("before").alias("most")).collect()
     assert max(task.most for task in tasks) == 99_999
-    assert max(task.rows for task in tasks) < 1.5 * 300_000 / 20
+    assert max(task.rows for task in tasks) < largest_share * 300_000
 
 
 def test_a_skewed_lookup_is_split_even_between_aggregates_on_its_key(spark):
@@ -82,8 +85,9 @@ def test_a_salted_lookup_is_even_without_adaptive_execution(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
+    heavy = heavy_keys(rows, "key") | dict.fromkeys(map(str, range(500)), 40)
     with settings(spark, fixed_plan):
-        joined = salted_lookup(rows, rows.groupBy("key").count(), "key", F.col("key") == "hot", "time")
+        joined = salted_lookup(rows, rows.groupBy("key").count(), "key", heavy, "time")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 300_000 and max(sizes) < 1.5 * 300_000 / 20
 
@@ -93,13 +97,38 @@ def test_a_lookup_never_broadcasts_its_rows(spark):
     assert "BuildRight" in executed_plan(lookup(rows, table, "key"))
 
 
-def test_a_bucketed_fact_is_searched_without_a_shuffle(spark, hostile_dir, tmp_path):
+def test_stored_ids_are_searched_without_a_shuffle(spark, hostile_dir, tmp_path):
     staged = Dataset(spark, hostile_dir).staged(TRANSACTIONS)
-    merge_transactions(Warehouse(spark, str(tmp_path)).create(id_buckets=3), staged.where("day(file_dt) <= 10"))
-    warehouse = Warehouse(spark, str(tmp_path), "bucketed_again").create()
-    with pytest.raises(ValueError, match="number of buckets"):
-        warehouse.create(id_buckets=5)
-    plan = executed_plan(resent_keys(warehouse, TRANSACTION_FACT, staged.select("trans_id")))
-    assert "Exchange" not in plan[: plan.index("Bucketed: true")] and "Sort" not in plan
-    merge_transactions(warehouse, staged)
+    merge_transactions(Warehouse(spark, str(tmp_path)).create(), staged.where("day(file_dt) <= 10"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "7"}):
+        warehouse = Warehouse(spark, str(tmp_path), "bucketed_again").create()
+        with pytest.raises(ValueError, match="number of buckets"):
+            warehouse.create(id_buckets=5)
+        plan = executed_plan(resent_ids(warehouse, staged.select("trans_id").distinct()))
+        assert "Exchange" not in plan[: plan.index("Bucketed: true")] and not re.search("Sort|fact_transactions", plan)
+        merge_transactions(warehouse, staged)
     assert_same_rows(warehouse.read(TRANSACTION_FACT).drop("load_id"), Dataset(spark, hostile_dir).transactions)
+
+
+def test_a_monitor_reads_only_its_batchs_days(spark, hostile_dir, warehouse, monkeypatch):
+    staged, plans = Dataset(spark, hostile_dir).staged(TRANSACTIONS), []
+    monkeypatch.setattr(monitors, "written", lambda rows, _: plans.append(executed_plan(rows)) or rows)
+    monitor = monitors.RejectionMonitor(warehouse.create([monitors.REJECTION_BURSTS]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        monitor.apply(staged.where("date(trans_date) = '2024-03-10'"), "batch")
+    assert re.search(r"fact_transactions.*PartitionFilters: \[[^\]]*2024-03-10", plans[0])
+
+
+def test_alerts_are_multiplied_only_after_the_last_shuffle(spark, hostile_dir, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(warehouse, "_insert", lambda table, rows, overwrite: plans.append(executed_plan(rows)))
+    store_report(warehouse, counted_alerts(all_hits(Dataset(spark, hostile_dir).evidence), F.lit(None)))
+    assert plans[0].index("Generate explode(sequence") < plans[0].index("Exchange")
+    assert re.search(r"Join .*card_num.* Inner", plans[0])
+
+
+@pytest.mark.parametrize(
+    "query", [investigations.daily_alert_summary, investigations.rule_precision, reports.missing_report_days]
+)
+def test_staging_is_not_deduplicated_again(spark, hostile_dir, query):
+    assert not any("stg_transactions" in file for file in query(spark, hostile_dir).inputFiles())

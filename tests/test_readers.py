@@ -6,15 +6,19 @@ from unittest.mock import Mock
 import pytest
 
 from tests.helpers import assert_same_rows, at, frame, inbox, sheet_xml, workbook
+from tillwatch.operators.bags import union_all
 from tillwatch.plans.dataset import Dataset
 from tillwatch.schemas import BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
-from tillwatch.sources import delimited, operational, workbooks
+from tillwatch.sources import operational, workbooks
+from tillwatch.sources.database import Database
 from tillwatch.sources.export import export_files
 from tillwatch.sources.feeds import FeedFiles
+from tillwatch.sources.files import BLOCK_BYTES, BLOCKS_PER_READ, in_blocks
 from tillwatch.sources.inbox import classify_files, new_files, read_inbox_folder
 from tillwatch.warehouse.tables import LEDGER
 
 HEADER = ";".join(TRANSACTIONS.columns)
+ENDLESS_ROW = '<row r="99999999999999999999"><c><v>1</v></c></row>'
 
 
 def opened(spark, feed, *contents):
@@ -91,7 +95,7 @@ def test_text_verdicts(spark):
 
 
 def test_long_files_and_cells_are_read_whole(spark):
-    count, long_cell = 2 * delimited.LINES_PER_BLOCK + 1, 'x"' * 50_000
+    count, long_cell = BLOCK_BYTES // 2, 'x"' * 50_000
     lines = [HEADER, *map(str, range(2, count)), '"' + long_cell.replace('"', '""') + '"']
     rows = opened(spark, TRANSACTIONS, "\n".join(lines).encode()).raw_rows(TRANSACTIONS)
     expected = [*[(number, str(number)) for number in range(2, count)], (count, long_cell)]
@@ -123,21 +127,55 @@ def test_broken_workbooks_do_not_stop_others(spark):
     broken = [
         b"", workbook(header)[:-40], workbook(header + "<row>"), workbook(header + '<row><c t="s"><v>9</v></c></row>')
     ]
+    broken.append(workbook(header + ENDLESS_ROW))
     files = opened(spark, BLACKLIST, workbook(header), *broken, workbook(sheet_xml([], ["passport", "date"])))
-    assert [row.verdict for row in files.verdicts().orderBy("path").collect()] == ["ok", *["unreadable"] * 5]
+    assert [row.verdict for row in files.verdicts().orderBy("path").collect()] == ["ok", *["unreadable"] * 6]
 
 
 def test_inbox_folder_includes_empty_and_nested_files(spark, tmp_path):
     files = {"офис 1/a.txt": b"text", "офис 1/50% empty.txt": b"", "b/old/c+d.txt": b"old", "top.txt": b"top"}
-    folder = tmp_path / "in box"
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    assert dict(read_inbox_folder(spark, str(folder)).select("path", "content").collect()) == files
+    folder = folder_of(tmp_path / "in box", files)
+    assert dict(read_inbox_folder(spark, folder).select("path", "content").collect()) == files
     flat = read_inbox_folder(spark, f"{folder}/", flat=True)
     assert {row.path for row in flat.collect()} == {f"in box/{path}" for path in files}
 
 
+def folder_of(root, files):
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def test_a_folder_with_hidden_offices_reads_like_a_table(spark, tmp_path):
+    terminals = sheet_xml(list(TERMINALS.columns), ["T", "POS"])
+    files = {
+        "_hq/transactions_10032024.txt": f"{HEADER}\r\n1\r\n\r\n2".encode(),
+        ".x/transactions_10032024.txt": b"",
+        "_hq/terminals_10032024.xlsx": workbook(terminals),
+        ".x/terminals_10032024.xlsx": workbook(terminals + ENDLESS_ROW),
+    }
+    for source in (inbox(spark, files), read_inbox_folder(spark, folder_of(tmp_path, files))):
+        new = new_files(source, frame(spark, [], LEDGER.columns))
+        assert_same_rows(new.select("path", "size_bytes"), [(path, len(content)) for path, content in files.items()])
+        found = FeedFiles.open(new).pinned()
+        assert_same_rows(found.verdicts().select("path", "verdict"), zip(files, ["ok", "unreadable"] * 2))
+        assert_same_rows(found.raw_rows(TRANSACTIONS).select("row_no", "raw.trans_id"), [(2, "1"), (4, "2")])
+
+
+def test_a_large_file_is_read_in_small_blocks_and_put_together_again(spark, tmp_path):
+    one_read = BLOCK_BYTES * BLOCKS_PER_READ
+    lengths = [BLOCK_BYTES - 1, 0, 0, BLOCK_BYTES - 3, *[999] * (one_read // 900), 2 * one_read + 5, *[7] * 9000]
+    files = {"a/large": b"\n".join(b"x" * length for length in lengths), "a/even": b"y" * (BLOCK_BYTES - 1) + b"\n"}
+    blocks = in_blocks(read_inbox_folder(spark, folder_of(tmp_path / "in", files)))
+    summary = ["path", "block", "length(content) AS size", "md5(content)"]
+    found = blocks.selectExpr(*summary).collect()
+    assert_same_rows(found, in_blocks(inbox(spark, files)).selectExpr(*summary))
+    assert sorted(row.size for row in found)[-2] <= BLOCK_BYTES + 1000
+    export_files(blocks, str(tmp_path / "out"))
+    assert all((tmp_path / "out" / path).read_bytes() == content for path, content in files.items())
+
+
 def test_loaded_files_are_not_opened_again(spark, tmp_path):
     loaded, new = (tmp_path / f"transactions_{day}032024.txt" for day in (10, 11))
     loaded.write_text("old")
@@ -170,12 +208,20 @@ def test_sources_from_catalog_tables(spark, hostile_dir):
     assert_same_rows(sources[CARDS], Dataset(spark, hostile_dir).source(CARDS))
 
 
-def test_database_sources_are_requested_in_slices(spark, hostile_dir):
-    session = Mock()
-    session.read.jdbc.side_effect = lambda url, table, **_: spark.read.parquet(f"{hostile_dir}/{table}.parquet")
-    slices = {
-        "cards": ["card_num < '5'", "card_num >= '5' OR card_num IS NULL"], "accounts": ["true"], "clients": ["true"]
-    }
-    sources = operational.read_source_database(session, "jdbc:made-up", slices, "src_{name}")
-    assert [call.kwargs["predicates"] for call in session.read.jdbc.call_args_list] == list(slices.values())
-    assert sources[CARDS].columns == ["card_num", "account_num"]
+def test_a_database_is_read_once_in_even_parts(spark, hostile_dir):
+    keys = [None, "", " 1", "o'clock", "back\\slash", "я", *[f"{number:04}" for number in range(200)] * 2]
+    cards = frame(spark, [(key, "A") for key in keys], {"card_num": "string", "account": "string"})
+    cards.createOrReplaceTempView("live_cards")
+    for name in ("accounts", "clients"):
+        spark.read.parquet(f"{hostile_dir}/src_{name}.parquet").limit(0).createOrReplaceTempView(f"live_{name}")
+
+    def serve(url, table, predicates, properties):
+        parts[table] = [spark.sql(f"SELECT * FROM {table} WHERE {predicate}") for predicate in predicates]
+        return union_all(parts[table])
+
+    # Spark plays the database, and the password is made up.
+    session, parts = Mock(**{"read.jdbc.side_effect": serve}), {}
+    database = Database(session, "jdbc:made-up", {"password": "made-up"}, connections=4)
+    assert_same_rows(operational.read_source_database(database, "live_{name}")[CARDS], cards)
+    assert [round(part.count(), -1) for part in parts["(SELECT * FROM live_cards) selected"]] == [100] * 4
+    assert "made-up" not in repr(database)

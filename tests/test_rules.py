@@ -97,7 +97,8 @@ def test_documents(spark, hot):
     entries = [("today", march(10)), ("tomorrow", march(11)), *[("twice", march(day)) for day in (1, 2, 11)]]
     uses = transactions(spark, *[(holder[0], at("23:59:59.999999"), 1, "REJECT", "A") for holder in holders])
     blacklist = frame(spark, entries, tables.BLACKLIST_FACT.columns)
-    hits = rules.document_hits(uses, frame(spark, holders, HOLDER), blacklist, hot)
+    heavy = None if hot is None else {holder[0]: 1 for holder in holders}
+    hits = rules.document_hits(uses, frame(spark, holders, HOLDER), blacklist, heavy)
     assert sorted(map(tuple, hits.select("card_num", "rule_name", "alerts").collect())) == [
         ("both expired", "account", 1),
         ("both expired", "passport", 1),

@@ -10,11 +10,11 @@ from tillwatch.session import concurrently, path_exists, scratch_path, scratch_s
 
 def test_a_scope_removes_only_the_tables_written_inside_it(spark):
     before = written(spark.range(3), "before")
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         (inside,) = concurrently(spark, [partial(written, before, "inside")])
-        files = inside.inputFiles()
+        files, kept = inside.inputFiles(), keep(inside, "kept")
     assert files and not any(path_exists(spark, file) for file in files)
-    assert before.count() == 3
+    assert before.count() == kept.count() == 3
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

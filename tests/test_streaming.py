@@ -1,16 +1,32 @@
 """Streams under late rows, crashes and replayed batches."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, at, connect, frame, march
-from tillwatch.plans import facts_sql, streams_sql
-from tillwatch.plans.dataset import Dataset, with_text_end
+from tests import plain_inbox
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    connect,
+    contents,
+    frame,
+    inbox,
+    march,
+    sheet_xml,
+    workbook,
+    write_dataset,
+)
+from tillwatch.jobs.reporting import rebuild_report
+from tillwatch.plans import facts_sql, reports_sql, streams_sql
+from tillwatch.plans.dataset import RUN_TIME, Dataset, with_text_end
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
-from tillwatch.streaming.loads import TerminalHistoryStream, TransactionFactStream
-from tillwatch.streaming.monitors import DocumentMonitor, GuessingMonitor, RejectionMonitor
+from tillwatch.sources.inbox import date_in_name
+from tillwatch.streaming.loads import InboxStream, TerminalHistoryStream, TransactionFactStream
+from tillwatch.streaming.monitors import CityHopMonitor, DocumentMonitor, GuessingMonitor, RejectionMonitor
 from tillwatch.warehouse import Warehouse, tables
 
 
@@ -66,6 +82,55 @@ def test_document_monitor(spark, data, run_with_crashes):
     assert_matches_sql(found, connect(data.folder), streams_sql.DOCUMENT_ALERTS)
 
 
+def test_city_hop_monitor(spark, data, run_with_crashes):
+    monitor = CityHopMonitor(Warehouse.scratch(spark), data.holders, data.terminal_history)
+    found = run_with_crashes(monitor, data.staged(TRANSACTIONS))
+    assert_matches_sql(found, connect(data.folder), streams_sql.HOPS_WITH_FIRST_PARTNER)
+
+
+def test_guessing_monitor(spark, data, run_with_crashes):
+    found = run_with_crashes(GuessingMonitor(Warehouse.scratch(spark), data.holders), data.staged(TRANSACTIONS))
+    assert_matches_sql(found, connect(data.folder), streams_sql.GUESSING_RUNS)
+
+
+def test_inbox_stream(data, run_with_crashes):
+    files, connection = data.inbox.withColumn("file_dt", date_in_name("path")), connect(data.folder)
+    found = run_with_crashes(InboxStream(data.full_warehouse(), lambda: RUN_TIME), files)
+    plain_inbox.load_accepted(connection)
+    assert_matches_sql(found, connection, reports_sql.FRAUD_REPORT)
+
+
+def test_a_deleted_terminal_rewrites_only_its_card_days_and_a_replay_nothing(spark, tmp_path):
+    uses = [(card, day, terminal) for card in "KL" for day in (1, 2, 3) for terminal in "AB"] + [("K", 2, "C")]
+    cities = {"A": "Арск", "B": "Буй", "C": "Буй"}
+    folder = write_dataset(
+        tmp_path,
+        stg_transactions=[
+            (str(number), at(f"10:{number:02}", day), card, None, None, None, terminal, march(3), "given")
+            for number, (card, day, terminal) in enumerate(uses)
+        ],
+        stg_terminals=[(terminal, None, city, None, march(1), "given") for terminal, city in cities.items()],
+        dim_cards=[("K", "account"), ("L", "account")],
+        dim_accounts=[("account", None, "client")],
+        dim_clients=[("client",)],
+    )
+    warehouse, earlier = Dataset(spark, folder).full_warehouse(), datetime(2024, 3, 4)
+    rebuild_report(warehouse, earlier)
+    files_before = set(warehouse.read(tables.REPORT).inputFiles())
+    without_c = workbook(sheet_xml(list(TERMINALS.columns), ["A", None, "Арск"], ["B", None, "Буй"]))
+    files = {"a/terminals_03032024.xlsx": without_c, "b/terminals_03032024.xlsx": b"", "a/terminals_04032024.xlsx": without_c}
+    job = InboxStream(warehouse, lambda: RUN_TIME, archive=True)
+    job.apply(inbox(spark, files), "batch")
+
+    report = warehouse.read(tables.REPORT)
+    expected = {(card, march(day)): (earlier, 1) for card in "KL" for day in (1, 2, 3)} | {("K", march(2)): (RUN_TIME, 3)}
+    assert_same_rows(report.groupBy("card_num", "event_day", "report_dt").count(), [k + v for k, v in expected.items()])
+    assert {file.split("/")[-2] for file in files_before ^ set(report.inputFiles())} == {"event_day=2024-03-02"}
+    stored = contents(warehouse, tables.ALL)
+    job.apply(inbox(spark, files), "batch")
+    assert contents(warehouse, tables.ALL) == stored
+
+
 def test_late_rows_complete_and_then_break_a_run(spark):
     holders = frame(spark, [("K", "C")], {"card_num": "string", "client_id": "string"})
     monitor = GuessingMonitor(Warehouse.scratch(spark), holders)

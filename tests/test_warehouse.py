@@ -75,6 +75,25 @@ def test_reset_is_repeatable_and_allows_a_reload(spark, warehouse):
     assert [row.reason for row in warehouse.read(tables.MERGE_REJECTS).collect()] == ["missing_key"]
 
 
+@pytest.mark.parametrize("lost", [tables.TRANSACTION_FACT, tables.TRANSACTION_IDS])
+def test_a_merge_that_wrote_only_the_fact_or_its_index_can_be_repeated(spark, warehouse, monkeypatch, lost):
+    def staged(*ids):
+        return frame(spark, [(each, at("10:00")) for each in ids], tables.STAGING[TRANSACTIONS].columns)
+
+    def append_all_but_one(table, rows):
+        if table is lost:
+            raise OSError("disk full")
+        Warehouse.append(warehouse, table, rows)
+
+    merging.merge_transactions(warehouse, staged("1"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "append", append_all_but_one)
+        merging.merge_transactions(warehouse, staged("1", "2"))
+    restarted = Warehouse(spark, warehouse.root, f"without_{lost.name}").create()
+    merging.merge_transactions(restarted, staged("1", "2", "3"))
+    assert_same_rows(restarted.read(tables.TRANSACTION_FACT).select("trans_id"), [("1",), ("2",), ("3",)])
+
+
 def test_snapshots_are_repeatable_but_not_backdatable(spark, warehouse):
     merging.merge_terminals(warehouse, snapshot(spark, 1, ("a", "X"), ("a", "Y"), ("b", "X"), (None, "X")), "first")
     merging.merge_terminals(warehouse, snapshot(spark, 5, ("a", "X")), "second")

@@ -82,7 +82,7 @@ def ignored_corrections(staged: DataFrame) -> DataFrame:
     changes = {name: f"{name} IS DISTINCT FROM kept.{name}" for name in TRANSACTIONS.values}
     changed_names = ", ".join(f"IF(bool_or({change}), '{name}', NULL)" for name, change in changes.items())
     return (
-        lookup(keyed, corrected, "trans_id", where=F.expr(" OR ".join(changes.values())))
+        lookup(keyed, corrected, "trans_id", where=F.expr(" OR ".join(changes.values())), selective=True)
         .groupBy("trans_id", F.expr("kept.file_dt AS kept_file_dt"), F.expr("kept.amt AS kept_amt"))
         .agg(
             F.count_distinct(version).alias("other_versions"),

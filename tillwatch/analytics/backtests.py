@@ -140,10 +140,11 @@ def terminal_deletion_impact(
 def late_blacklist_exposure(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per blacklist entry, the payments that went through after its date but before it was announced."""
     late = blacklist.where("entry_dt < first_file_dt").withColumnRenamed("passport_num", "passport")
-    exposed_cards = lookup(holders, late, "passport")
+    exposed_cards = lookup(holders, late, "passport", selective=True)
     paid = transactions.where(F.col("oper_result") == SUCCESS)
+    unannounced = F.expr("entry_dt <= event_day AND event_day < first_file_dt")
     return (
-        lookup(paid, exposed_cards, "card_num", where=F.expr("entry_dt <= event_day AND event_day < first_file_dt"))
+        lookup(paid, exposed_cards, "card_num", where=unannounced, selective=True)
         .groupBy(F.expr("passport AS passport_num"), "entry_dt", "first_file_dt")
         .agg(
             F.expr("count(*) AS transactions"),

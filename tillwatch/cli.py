@@ -6,17 +6,20 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillwatch.fraud.rules import Thresholds
-from tillwatch.jobs import maintenance, reporting
+from tillwatch.jobs import compaction, delivery, maintenance, recovery, reporting, rollback
 from tillwatch.jobs.daily import DailyRun
+from tillwatch.jobs.dimensions import land_sources
 from tillwatch.jobs.loading import InboxLoad, load_id_at
 from tillwatch.session import build_session, scratch_scope
+from tillwatch.sources.database import Database
 from tillwatch.sources.export import export_files
-from tillwatch.sources.inbox import INBOX_SCHEMA, folder_arrivals, read_inbox_folder
-from tillwatch.sources.operational import Sources, read_source_files, read_source_tables
+from tillwatch.sources.inbox import INBOX_SCHEMA, read_inbox_folder
+from tillwatch.sources.operational import Sources, read_source_database, read_source_files, read_source_tables
 from tillwatch.streaming.loads import FolderWatch, InboxStream
 from tillwatch.warehouse import Warehouse, tables
 
@@ -71,10 +74,38 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.inbox_table:
         stream = warehouse.spark.readStream.schema(INBOX_SCHEMA).parquet(options.inbox_table)
     else:
-        job, stream = FolderWatch(job, options.inbox, options.flat), folder_arrivals(warehouse.spark, options.inbox)
+        job = FolderWatch(job, options.inbox, options.flat)
+        stream = job.ticks()
     job.start(stream, options.checkpoint, options.every).awaitTermination()
 
 
+def recover(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring in the missing rows of inbox files whose names were already loaded."""
+    inbox = _inbox(warehouse, options)
+    recovery.recover_skipped_files(warehouse.create(), inbox, _now(options), _thresholds(options), options.time_format)
+
+
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Roll wrongly loaded files back, so that corrected ones can be loaded."""
+    cold_store = delivery.FolderTarget(warehouse.spark, options.cold_store) if options.cold_store else None
+    rollback.roll_back(warehouse.create(), options.filenames, _now(options), _thresholds(options), cold_store)
+
+
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Move old staged rows to a cold store, and merge the transaction fact's small files."""
+    compaction.compact(warehouse.create(), options.before, delivery.FolderTarget(warehouse.spark, options.cold_store))
+
+
+def deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Copy the staged files that a database or folder has not had yet."""
+    if options.to_folder:
+        target = delivery.FolderTarget(warehouse.spark, options.to_folder)
+    else:
+        target = delivery.DatabaseTarget(_database(warehouse, options.to_database, options), options.target_tables)
+    warehouse.create(tables.STAGING.values())
+    delivery.deliver(warehouse.spark, {feed: warehouse.rows(table) for feed, table in tables.STAGING.items()}, target)
+
+
 def export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the archive of loaded files out to a folder, skipping those already there."""
     export_files(warehouse.create([tables.ARCHIVE]).rows(tables.ARCHIVE), options.folder)
@@ -93,7 +124,16 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(options.hop_minutes, options.guessing_attempts, options.guessing_minutes)
 
 
+def _database(warehouse: Warehouse, url: str, options: argparse.Namespace) -> Database:
+    lines = options.database_properties.read_text().splitlines() if options.database_properties else []
+    pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+    return Database(warehouse.spark, url, {name.strip(): value.strip() for name, value in pairs}, options.connections)
+
+
 def _sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
+    if options.source_database:
+        database = _database(warehouse, options.source_database, options)
+        return land_sources(warehouse, read_source_database(database, options.database_tables))
     if options.source_tables:
         return read_source_tables(warehouse.spark, options.source_tables)
     return read_source_files(warehouse.spark, options.source_files)
@@ -110,7 +150,7 @@ def _minutes(text: str) -> timedelta:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, sources, inbox, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, sources, database, inbox, rules = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root")
     common.add_argument("--name", help="prefix of its catalog databases (default: derived from the root)")
     common.add_argument("--now", type=datetime.fromisoformat, help="the run's clock (default: the present time)")
@@ -118,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     source = sources.add_mutually_exclusive_group(required=True)
     source.add_argument("--source-files", metavar="PATTERN", help="Parquet paths, such as /export/src_{name}.parquet")
     source.add_argument("--source-tables", metavar="PATTERN", help="catalog tables, such as bank.public.{name}")
+    source.add_argument("--source-database", metavar="URL", help="a JDBC address")
+    sources.add_argument("--database-tables", default="public.{name}", metavar="PATTERN", help="the tables there")
+
+    database.add_argument("--database-properties", type=Path, metavar="FILE", help="lines like user=... and password=...")
+    database.add_argument("--connections", type=int, default=Database.connections, help="how many to use per table")
 
     place = inbox.add_mutually_exclusive_group(required=True)
     place.add_argument("--inbox", metavar="FOLDER", help="a folder with one subfolder of files per office")
@@ -138,9 +183,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(run, sources, inbox, rules)
-    add(init).add_argument("--id-buckets", type=int, help="bucket a new, large transaction fact by id")
-    add(refresh, sources)
+    add(run, sources, database, inbox, rules)
+    add(init).add_argument("--id-buckets", type=int, help="buckets of a new warehouse's index of transaction ids")
+    add(refresh, sources, database)
     add(process, inbox, rules)
     add(report, rules).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
     add(repair, inbox)
@@ -148,6 +193,18 @@ def _parser() -> argparse.ArgumentParser:
     watcher.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream keeps its position")
     watcher.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: catch up and end)")
     watcher.add_argument("--archive", action="store_true", help="keep a copy of each loaded file")
+    add(recover, inbox, rules)
+    withdrawal = add(withdraw, rules)
+    withdrawal.add_argument("filenames", nargs="+", metavar="FILENAME")
+    withdrawal.add_argument("--cold-store", metavar="FOLDER", help="where compact has moved staged rows, if it has")
+    housekeeping = add(compact)
+    housekeeping.add_argument("--before", required=True, type=date.fromisoformat, help="the first file date to keep")
+    housekeeping.add_argument("--cold-store", required=True, metavar="FOLDER", help="where older staged rows go")
+    copier = add(deliver, database)
+    copier.add_argument("--target-tables", default="stg.{name}", metavar="PATTERN", help="the database's tables")
+    target = copier.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to-folder", metavar="FOLDER", help="a folder of Parquet tables")
+    target.add_argument("--to-database", metavar="URL", help="a JDBC address")
     add(export).add_argument("folder", metavar="FOLDER")
     add(reset).add_argument("--yes", action="store_true", required=True, help="confirm that all rows are to go")
     return parser

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ class Evidence:
     """Everything that a report is judged on.
 
     ``transactions`` has one row per id, with its ``event_day``. ``holders`` is as ``card_holders``
-    gives it, and ``hot_cards`` is the predicate for the cards whose work has to be split.
+    gives it. ``hot_cards`` is the predicate for the cards whose days have to be sliced, and ``heavy_cards``
+    has the sizes of those that are too busy for one task over all judged days.
     """
 
     transactions: DataFrame
@@ -31,6 +32,7 @@ class Evidence:
     blacklist: DataFrame
     holders: DataFrame
     hot_cards: Column | None
+    heavy_cards: Mapping[str, float] = field(default_factory=dict)
 
 
 def card_holders(dimensions: Dimensions, how: str = "inner") -> DataFrame:

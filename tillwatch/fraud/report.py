@@ -25,9 +25,14 @@ def _as_alerts(hits: DataFrame) -> DataFrame:
     return hits.selectExpr("*", "trans_date AS event_dt", f"CASE rule_name {labels} END AS event_type")
 
 
+def counted_alerts(hits: DataFrame, report_dt: Column) -> DataFrame:
+    """The report row of each hit, which must have its holder, with its ``card_num`` and its number of ``alerts``."""
+    return _as_alerts(hits).select(*_ALERT, report_dt.alias("report_dt"), "card_num", "alerts")
+
+
 def report_rows(hits: DataFrame, report_dt: Column) -> DataFrame:
-    """One report row per alert of the hits, which must have their holders. Equal rows all stay."""
-    return repeat_rows(_as_alerts(hits).select(*_ALERT, report_dt.alias("report_dt"), "alerts"), "alerts")
+    """One report row per alert of the hits. Equal rows all stay."""
+    return repeat_rows(counted_alerts(hits, report_dt).drop("card_num"), "alerts")
 
 
 def flagged_transactions(hits: DataFrame, holder_columns: Sequence[str] = ("client_id",)) -> DataFrame:

@@ -52,6 +52,11 @@ class Thresholds:
             raise ValueError("Guessing takes at least two attempts, and time limits must be positive.")
 
 
+def days_seen(lookback: timedelta) -> range:
+    """The shifts from a report day to the days whose attempts it can see."""
+    return range(-lookback.days - 1, 1)
+
+
 @dataclass(frozen=True)
 class Scope:
     """The ``days`` to judge, by default all. ``on_time_only`` hides from a day what later files brought."""
@@ -75,10 +80,7 @@ class Scope:
         rows, day = transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL"), "event_day"
         if lookback is not None:
             if self.days is not None:
-                reach = range(lookback.days + 2)
-                rows = rows.where(
-                    on_days("event_day", {each - timedelta(back) for each in self.days for back in reach})
-                )
+                rows = rows.where(on_days("event_day", self.days, days_seen(lookback)))
             rows, day = with_report_days(rows, lookback), "report_day"
         if self.days is not None:
             rows = rows.where(on_days(day, self.days))
@@ -89,7 +91,7 @@ def document_findings(
     transactions: DataFrame,
     holders: DataFrame,
     blacklist: DataFrame | None,
-    hot_cards: Column | None,
+    heavy_cards: Mapping[str, float] | None,
     scope: Scope = Scope(),
 ) -> DataFrame:
     """The transactions made on a bad document, with their holder and what was wrong on that day.
@@ -113,7 +115,7 @@ def document_findings(
         "blacklist_entries": F.expr("bigint(zeroifnull(array_size(filter(listed_from, since -> since <= event_day))))"),
     }
     too_late = F.expr("event_day > last_good_day")
-    bad_uses = salted_lookup(scope.attempts(transactions), watched, "card_num", hot_cards, "trans_id", too_late)
+    bad_uses = salted_lookup(scope.attempts(transactions), watched, "card_num", heavy_cards, "trans_id", too_late)
     return bad_uses.withColumns(findings).drop("listed_from", "last_good_day")
 
 
@@ -121,14 +123,14 @@ def document_hits(
     transactions: DataFrame,
     holders: DataFrame,
     blacklist: DataFrame | None,
-    hot_cards: Column | None,
+    heavy_cards: Mapping[str, float] | None,
     scope: Scope = Scope(),
 ) -> DataFrame:
     """Hits of the passport and account rules, with their holders.
 
     A passport raises one alert per blacklist entry in force, or a single one if it merely expired.
     """
-    findings = document_findings(transactions, holders, blacklist, hot_cards, scope)
+    findings = document_findings(transactions, holders, blacklist, heavy_cards, scope)
     return findings.selectExpr(
         *TRANSACTION_COLUMNS,
         *holders.drop("card_num").columns,
@@ -204,7 +206,7 @@ def all_hits(evidence: Evidence, scope: Scope = Scope(), thresholds: Thresholds
     """Hits of all four rules, with their holders. A card without a holder never alerts."""
     transactions = evidence.transactions
     halves = [
-        partial(document_hits, transactions, evidence.holders, evidence.blacklist, evidence.hot_cards, scope),
+        partial(document_hits, transactions, evidence.holders, evidence.blacklist, evidence.heavy_cards, scope),
         partial(behaviour_hits, transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds),
     ]
     documents, behaviour = concurrently(transactions.sparkSession, halves)

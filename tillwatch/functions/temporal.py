@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -16,10 +16,16 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def on_days(column: str, days: Iterable[date]) -> Column:
-    """Whether a date is one of ``days``. Being made of literals, this prunes a table stored by day."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+def on_days(column: str, days: Iterable[date | None], shifts: Sequence[int] = (0,)) -> Column:
+    """Whether a date is one of ``days`` moved by one of ``shifts``. This prunes a table stored by day.
+
+    Days are shifted as numbers, since Spark's calendar goes on beyond both ends of Python's. None stands for null.
+    """
+    days = set(days)
+    numbers = sorted({(day - EPOCH.date()).days + shift for day in days - {None} for shift in shifts})
+    listed = ", ".join(f"date_from_unix_date({number})" for number in numbers)
+    among = F.expr(f"{column} IN ({listed})" if listed else "false")
+    return among | F.isnull(column) if None in days else among
 
 
 def micros(column: str) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.jobs.merging import as_rejects
 from tillwatch.operators import scd1
@@ -54,6 +56,21 @@ def refresh_dimensions(warehouse: Warehouse, sources: Sources, now: datetime) ->
     return comparisons
 
 
+def refresh_summary(warehouse: Warehouse, sources: Sources, comparisons: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Per ``dimension`` of a finished refresh: the rows read, the keys with each action and the rows now stored."""
+    actions = ["inserted", "updated", "unchanged", "rejected", "absent"]
+    tallies = []
+    for dimension, comparison in comparisons.items():
+        name = f"'{dimension.name}' AS dimension"
+        tallies += [
+            sources[dimension].selectExpr(name, "count(*) AS source_rows", f"count_if({dimension.key} IS NULL) AS keyless_rows"),
+            comparison.selectExpr(name, *[f"count_if(action = '{action}') AS {action}" for action in actions]),
+            warehouse.read(tables.DIMENSION[dimension]).selectExpr(name, "count(*) AS stored_rows"),
+        ]
+    counts = union_all(tallies)
+    return counts.groupBy("dimension").agg(*[F.sum(column).alias(column) for column in counts.columns[1:]])
+
+
 def land_sources(warehouse: Warehouse, sources: Sources) -> Sources:
     """Copy the operational tables to the landing area in place of earlier copies, and return the copies.
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
-from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.schemas import FEEDS, TERMINALS, Feed
 from tillwatch.session import concurrently, written
 from tillwatch.sources.feeds import FeedFiles
+from tillwatch.sources.files import in_blocks
 from tillwatch.sources.inbox import feed_of, file_name, named, new_files
 from tillwatch.warehouse import Warehouse, tables
 
@@ -84,8 +85,12 @@ class InboxLoad:
         verdicts = files.verdicts().groupBy("source_name", "filename", "file_dt").agg(F.expr("every(verdict = 'ok')"))
         feed_called, names = {feed.name: feed for feed in feeds}, []
         for source_name, filename, day, complete in verdicts.collect():
-            stale = source_name == TERMINALS.name and bool(merged) and day <= merged[-1]
-            names.append(FileName(feed_called[source_name], filename, day, complete, stale))
+            newer = {each for each in merged if each >= day} if source_name == TERMINALS.name else set()
+            if newer and not complete:
+                # When a load is repeated, its own snapshots must not change why it refused a file.
+                own = warehouse.read(tables.SNAPSHOTS).where(F.col("load_id") == _LOAD_PREFIX + load_id)
+                newer.difference_update(distinct_days(own, "file_dt"))
+            names.append(FileName(feed_called[source_name], filename, day, complete, stale=bool(newer)))
         accepted = [name for name in names if name.complete and not name.stale]
         return cls(warehouse, inbox, _LOAD_PREFIX + load_id, files, names, accepted)
 
@@ -134,11 +139,8 @@ class InboxLoad:
 
     def merge(self) -> None:
         """Merge the staged rows into the facts and the terminal history."""
-        merges = {
-            TRANSACTIONS: merging.merge_transactions,
-            BLACKLIST: merging.merge_blacklist,
-            TERMINALS: partial(merging.merge_terminals, dates=self.dates(TERMINALS), allow_delayed=True),
-        }
+        snapshots = partial(merging.merge_terminals, dates=self.dates(TERMINALS), allow_delayed=True)
+        merges = merging.MERGES | {TERMINALS: snapshots}
         tasks = [partial(merges[feed], self.warehouse, self.staged(feed), self.load_id) for feed in self.feeds]
         concurrently(self.warehouse.spark, tasks)
 
@@ -150,8 +152,8 @@ class InboxLoad:
             .withColumns({"path": F.concat("path", F.lit(ARCHIVE_SUFFIX)), "load_id": F.lit(self.load_id)})
         )
         if not self.warehouse.is_empty(tables.ARCHIVE):
-            copies = copies.join(self.warehouse.read(tables.ARCHIVE), "path", "left_anti")
-        self.warehouse.append(tables.ARCHIVE, copies)
+            copies = copies.join(self.warehouse.read(tables.ARCHIVE).select("path").distinct(), "path", "left_anti")
+        self.warehouse.append(tables.ARCHIVE, in_blocks(copies))
 
     def finish(self, now: datetime, archive: bool = True) -> None:
         """Archive the loaded files, note each feed's last date, and then write the ledger."""

@@ -9,22 +9,16 @@ from pyspark.sql import DataFrame
 
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import union_all
-from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
+from tillwatch.schemas import Feed
 from tillwatch.session import concurrently
 from tillwatch.warehouse import Table, Warehouse, tables
 
-_MERGES = {
-    TRANSACTIONS: merging.merge_transactions,
-    TERMINALS: merging.merge_terminals,
-    BLACKLIST: merging.merge_blacklist,
-}
-
 
 def adopt(
     warehouse: Warehouse, copies: Mapping[Table, DataFrame], staged: Mapping[Feed, DataFrame] | None = None
 ) -> None:
     """Move in from another system: store ``copies`` unchanged, and build facts from ``staged`` rows."""
-    merges = [partial(_MERGES[feed], warehouse, rows) for feed, rows in (staged or {}).items()]
+    merges = [partial(merging.MERGES[feed], warehouse, rows) for feed, rows in (staged or {}).items()]
     concurrently(
         warehouse.spark, [*merges, *[partial(warehouse.replace, table, rows) for table, rows in copies.items()]]
     )
@@ -32,7 +26,7 @@ def adopt(
 
 def reset(warehouse: Warehouse) -> None:
     """Empty the business tables for a full reload. Definitions, quarantines and the archive stay."""
-    for table in (*tables.CORE, tables.SNAPSHOTS):
+    for table in (tables.TRANSACTION_IDS, *tables.CORE, tables.SNAPSHOTS):
         warehouse.truncate(table)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.rows import any_null
 from tillwatch.operators.bags import distinct_days
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.session import concurrently
-from tillwatch.warehouse import Table, Warehouse, facts, tables
+from tillwatch.session import concurrently, written
+from tillwatch.warehouse import Warehouse, facts, tables
 
 # The label of data that a warehouse was started with, rather than loaded from its inbox.
 INITIAL_LOAD = "initial"
@@ -33,13 +33,40 @@ def as_rejects(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def merge_transactions(warehouse: Warehouse, staged: DataFrame, load_id: str = INITIAL_LOAD) -> None:
-    """Insert the ids that the fact lacks on any day. A stored row is never changed."""
-    _insert_unseen(warehouse, tables.TRANSACTION_FACT, TRANSACTIONS, staged, facts.first_deliveries(staged), load_id)
+    """Insert the ids that the fact lacks on any day. A stored row is never changed.
+
+    Only the index of ids is searched. The fact itself is read just to rebuild that, if it has been emptied or
+    a merge was stopped between writing the one and the other.
+    """
+    fact, index = tables.TRANSACTION_FACT, tables.TRANSACTION_IDS
+    rows = facts.first_deliveries(staged).withColumn("load_id", F.lit(load_id))
+    ids = staged.select("trans_id").dropna().repartition(warehouse.buckets[index], "trans_id").distinct()
+    with warehouse.step("merge_transactions") as was_stopped:
+        if warehouse.is_empty(fact):
+            warehouse.truncate(index)
+        else:
+            if was_stopped or warehouse.is_empty(index):
+                warehouse.replace(index, warehouse.read(fact))
+            resent = written(resent_ids(warehouse, ids), "resent-ids")
+            rows, ids = rows.join(resent, "trans_id", "left_anti"), ids.join(resent, "trans_id", "left_anti")
+        tasks = [
+            partial(warehouse.append, fact, rows),
+            partial(warehouse.append, index, ids),
+            partial(_quarantine, warehouse, _keyless(staged, TRANSACTIONS), TRANSACTIONS, load_id),
+        ]
+        concurrently(warehouse.spark, tasks)
 
 
 def merge_blacklist(warehouse: Warehouse, staged: DataFrame, load_id: str = INITIAL_LOAD) -> None:
     """Insert the entries that the fact lacks. Nothing is ever delisted."""
-    _insert_unseen(warehouse, tables.BLACKLIST_FACT, BLACKLIST, staged, facts.blacklist_entries(staged), load_id)
+    entries = facts.blacklist_entries(staged).withColumn("load_id", F.lit(load_id))
+    if not warehouse.is_empty(tables.BLACKLIST_FACT):
+        entries = entries.join(warehouse.read(tables.BLACKLIST_FACT), list(BLACKLIST.key), "left_anti")
+    tasks = [
+        partial(warehouse.append, tables.BLACKLIST_FACT, entries),
+        partial(_quarantine, warehouse, _keyless(staged, BLACKLIST), BLACKLIST, load_id),
+    ]
+    concurrently(warehouse.spark, tasks)
 
 
 def merge_terminals(
@@ -77,28 +104,16 @@ def merge_terminals(
     concurrently(warehouse.spark, tasks)
 
 
-def resent_keys(warehouse: Warehouse, fact: Table, keys: DataFrame) -> DataFrame:
-    """Those of a load's ``keys`` that the fact already holds.
+MERGES = {TRANSACTIONS: merge_transactions, TERMINALS: merge_terminals, BLACKLIST: merge_blacklist}
 
-    The fact is far larger than a load, so it streams past the load's keys. It escapes a shuffle if these
-    measure small enough to broadcast, or if it is bucketed and they can be sent to its buckets.
-    """
-    buckets = warehouse.buckets.get(fact)
-    sought = keys.distinct().repartition(buckets, fact.key).hint("shuffle_hash") if buckets else keys.distinct()
-    return warehouse.read(fact).select(*keys.columns).join(sought, keys.columns, "left_semi")
 
+def resent_ids(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
+    """Those of a load's distinct ``ids`` that the fact already holds.
 
-def _insert_unseen(
-    warehouse: Warehouse, fact: Table, feed: Feed, staged: DataFrame, candidates: DataFrame, load_id: str
-) -> None:
-    if not warehouse.is_empty(fact):
-        resent = resent_keys(warehouse, fact, staged.select(*feed.key))
-        candidates = candidates.join(resent, list(feed.key), "left_anti")
-    tasks = [
-        partial(warehouse.append, fact, candidates.withColumn("load_id", F.lit(load_id))),
-        partial(_quarantine, warehouse, _keyless(staged, feed), feed, load_id),
-    ]
-    concurrently(warehouse.spark, tasks)
+    They are sent to the buckets of the far larger index, which streams past them unshuffled and unsorted.
+    """
+    sought = ids.repartition(warehouse.buckets[tables.TRANSACTION_IDS], "trans_id").hint("shuffle_hash")
+    return warehouse.read(tables.TRANSACTION_IDS).join(sought, "trans_id", "left_semi")
 
 
 def _keyless(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -1,20 +1,23 @@
-"""Write the stored fraud report, a whole day at a time."""
+"""Write the stored fraud report, for whole days or for single cards on them."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import Evidence, card_holders
-from tillwatch.fraud.report import report_rows
-from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits
+from tillwatch.fraud.report import counted_alerts
+from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits, days_seen
 from tillwatch.functions.temporal import instant, on_days
-from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.bags import distinct_days, union_all
+from tillwatch.operators.skew import heavy_keys, hot_keys, lookup
 from tillwatch.session import concurrently, written
 from tillwatch.warehouse import Warehouse, tables
+from tillwatch.warehouse.catalog import COPIES
 
 
 def stored_holders(warehouse: Warehouse) -> DataFrame:
@@ -24,17 +27,27 @@ def stored_holders(warehouse: Warehouse) -> DataFrame:
 def stored_evidence(warehouse: Warehouse, days: Collection[date] | None = None) -> Evidence:
     """The warehouse as it stands, with the cards that are hot on ``days``."""
     transactions = warehouse.read(tables.TRANSACTION_FACT)
-    judged = transactions if days is None else transactions.where(on_days("event_day", days))
-    holders, hot_cards = concurrently(
-        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: hot_keys(judged, *CARD_DAY)]
+    holders, busy_cards = concurrently(
+        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: _busy_cards(transactions, days)]
     )
     history, blacklist = warehouse.read(tables.TERMINAL_HISTORY), warehouse.read(tables.BLACKLIST_FACT)
-    return Evidence(transactions, history, blacklist, holders, hot_cards)
+    return Evidence(transactions, history, blacklist, holders, *busy_cards)
+
+
+def _busy_cards(transactions: DataFrame, days: Collection[date] | None) -> tuple[Column | None, dict[str, float]]:
+    """The hot and the heavy cards on ``days``. Only a heavy card can be hot."""
+    judged = transactions if days is None else transactions.where(on_days("event_day", days))
+    heavy = heavy_keys(judged, "card_num")
+    return hot_keys(judged, *CARD_DAY) if heavy else None, heavy
 
 
 def store_report(warehouse: Warehouse, alerts: DataFrame, days: Collection[date] | None = None) -> None:
-    """Make ``alerts`` the report of ``days``, or the whole report. A day without alerts is cleared."""
-    warehouse.replace(tables.REPORT, alerts.withColumn("event_day", F.to_date("event_dt")), days)
+    """Make ``alerts`` the report of ``days``, or the whole report. A day without alerts is cleared.
+
+    They are report rows, or ``counted_alerts``.
+    """
+    dated = alerts.withColumn("event_day", F.to_date("event_dt"))
+    warehouse.replace(tables.REPORT, dated.withColumnRenamed("alerts", COPIES), days)
 
 
 def rebuild_report(
@@ -47,7 +60,34 @@ def rebuild_report(
     """Judge ``days``, by default all, and replace their report. The evidence defaults to the stored one."""
     if days is None or days:
         hits = all_hits(evidence or stored_evidence(warehouse, days), Scope(days), thresholds)
-        store_report(warehouse, report_rows(hits, instant(now)), days)
+        store_report(warehouse, counted_alerts(hits, instant(now)), days)
+
+
+def revise_report(
+    warehouse: Warehouse, now: datetime, card_days: DataFrame, thresholds: Thresholds, evidence: Evidence
+) -> None:
+    """Judge only the given ``card_days`` again. Other alerts stay as they are, and other days are not written.
+
+    A day is judged whole if it has no alert yet, or one that was stored without its card.
+    """
+    touched = written(card_days.select(*CARD_DAY).distinct(), "card-days")
+    days = distinct_days(touched, "event_day")
+    if not days:
+        return
+    stored = warehouse.read(tables.REPORT).where(on_days("event_day", days))
+    attributed = stored.groupBy("event_day").agg(F.expr("every(card_num IS NOT NULL) AS complete")).where("complete")
+    if whole_days := set(days).difference(distinct_days(attributed, "event_day")):
+        everyone = Scope(whole_days).attempts(evidence.transactions).select(*CARD_DAY)
+        touched = written(touched.union(everyone).distinct(), "card-days")
+
+    shifts = F.explode(F.lit(list(days_seen(thresholds.guessing_within))))
+    seen = touched.withColumn("shift", shifts).selectExpr("card_num", "date_add(event_day, shift) AS event_day")
+    attempts = lookup(evidence.transactions, seen.distinct(), CARD_DAY, "left_semi")
+    hot, heavy = _busy_cards(evidence.transactions, days)
+    hits = all_hits(replace(evidence, transactions=attempts, hot_cards=hot, heavy_cards=heavy), Scope(days), thresholds)
+    fresh = counted_alerts(lookup(hits, touched, CARD_DAY, "left_semi"), instant(now))
+    kept = lookup(stored.dropna(subset="card_num"), touched, CARD_DAY, "left_anti").withColumn("alerts", F.lit(1))
+    store_report(warehouse, union_all([kept, fresh]), days)
 
 
 def missing_days(warehouse: Warehouse) -> list[date]:

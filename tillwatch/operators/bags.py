@@ -27,14 +27,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
+def split_counts(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Divide each row's positive count ``times`` among copies of the row that each count at ``most``."""
+    left = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-most)))
+    return rows.withColumn(times, left).withColumn(times, F.least(times, F.lit(most)))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive count ``times`` says, without building one huge array."""
-    count = F.col(times)
-    return (
-        rows.withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_ARRAY))))
-        .withColumn("_copy", F.expr(f"explode(sequence(_from, least(_from + {_COPIES_PER_ARRAY - 1}, {times})))"))
-        .drop("_from", "_copy", times)
-    )
+    copies = F.explode(F.sequence(F.lit(1), F.col(times)))
+    return split_counts(rows, times, _COPIES_PER_ARRAY).withColumn(times, copies).drop(times)
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:

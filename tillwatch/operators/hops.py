@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import floor_to, micros, span_micros
 from tillwatch.operators.running import Total, earlier_totals
-from tillwatch.operators.skew import SLICE, lookup
+from tillwatch.operators.skew import lookup
+
+_VISIT = timedelta(minutes=1)
 
 
 def count_partners(
@@ -75,12 +77,12 @@ def partner_pairs(uses: DataFrame, keys: Sequence[str], within: timedelta) -> Da
     """
     reach = span_micros(within)
     placed = uses.withColumn("_time", micros("trans_date")).withColumn(
-        "slice", floor_to(F.col("_time"), span_micros(SLICE))
+        "slice", floor_to(F.col("_time"), span_micros(_VISIT))
     )
     visits = placed.groupBy(*keys, "city", "slice").agg(F.min("_time").alias("since"), F.max("_time").alias("until"))
 
     # A visit's partners begin in its own block of time or in the one before.
-    block = reach + span_micros(SLICE)
+    block = reach + span_micros(_VISIT)
     blocked = visits.withColumn("block", floor_to(F.col("slice"), block))
 
     def visits_as(side: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,8 +22,12 @@ def continues_run(amount: str, previous_amount: str, previous_result: str) -> Co
 
 
 def with_report_days(attempts: DataFrame, lookback: timedelta) -> DataFrame:
-    """Give each attempt to its own ``report_day`` and to every later day that looks back to it."""
-    last_day = (F.col("trans_date") + F.lit(lookback)).cast("date")
+    """Give each attempt to its own ``report_day`` and to every later day that looks back to it.
+
+    No day after 9999-12-31 looks back, because none can be asked for.
+    """
+    reached = F.least((F.col("trans_date") + F.lit(lookback)).cast("date"), F.expr(f"DATE '{date.max}'"))
+    last_day = F.greatest(reached, "event_day")
     return (
         attempts.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.datediff(last_day, "event_day"))))
         .withColumn("report_day", F.date_add("event_day", "_ahead"))

@@ -63,7 +63,7 @@ def rejected_rows(comparison: DataFrame, source: DataFrame, dimension: Dimension
     """The source rows that cannot be merged, each with its ``reason``."""
     keyless = source.where(F.isnull(dimension.key)).withColumn("reason", F.lit("missing_key"))
     rejected = comparison.where("action = 'rejected'").select(dimension.key, "reason")
-    return keyless.unionByName(lookup(source, rejected, dimension.key))
+    return keyless.unionByName(lookup(source, rejected, dimension.key, selective=True))
 
 
 def changed_fields(comparison: DataFrame, dimension: Dimension) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +14,11 @@ HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
-# Salting adds at most this many rows to a table, so one that measured small stays fit to broadcast.
+# Salting adds at most about this many rows to a table, so one that measured small stays fit to broadcast.
 MAX_SALTED_COPIES = 20_000
 
 # Ordered operators cut a hot key's timeline into slices of this length, each its own group.
-SLICE = timedelta(minutes=1)
+SLICE = timedelta(seconds=1)
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -29,7 +31,13 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def hot_keys(rows: DataFrame, key: str, *per: str) -> Column | None:
-    """A predicate for the keys with too many rows for one window group, or None if there are none.
+    """A predicate for the ``heavy_keys``, or None if there are none."""
+    heavy = heavy_keys(rows, key, *per)
+    return F.col(key).isin(list(heavy)) if heavy else None
+
+
+def heavy_keys(rows: DataFrame, key: str, *per: str) -> dict[str, float]:
+    """The keys with too many rows for one group, each with the rows of its largest group.
 
     Groups are by ``key`` and ``per``. The answer only chooses how work is split, never what is computed,
     so an estimate is enough. A group that misses the list for lack of room holds under
@@ -47,7 +55,7 @@ def hot_keys(rows: DataFrame, key: str, *per: str) -> Column | None:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return F.col(key).isin([row[key] for row in busiest]) if busiest else None
+    return {row[key]: row["count"] / fraction for row in busiest}
 
 
 def lookup(
@@ -56,12 +64,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with few rows per key, under an optional extra condition.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits oversized
     partitions of ``rows``. It splits only joins that have shuffles of their own, though. Joining on
     the key's hash as well keeps neighbouring aggregates and windows from sharing these.
+
+    An inner join in which few rows match should be marked ``selective``, so that Spark may discard the
+    others before it shuffles them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
@@ -71,22 +83,31 @@ def lookup(
     if where is not None:
         condition &= where
     renamed = table.withColumnsRenamed(theirs)
-    if how != "inner":
+    if how != "inner" or selective:
         return rows.join(renamed, condition, how).drop(*theirs.values())
     # In an inner join Spark may broadcast well-compressed rows instead of a table whose size it overrates.
     return rows.join(renamed, condition, "left").where(f"({equalities[-1]}) IS TRUE").drop(*theirs.values())
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, hot: Column | None, spread_by: str, where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    heavy: Mapping[str, float] | None,
+    spread_by: str,
+    where: Column | None = None,
 ) -> DataFrame:
-    """An inner ``lookup`` that deals each ``hot`` key's rows out by ``spread_by``, to copies of its table rows.
+    """A selective ``lookup`` that deals the rows of ``heavy_keys`` out by ``spread_by``, to copies of their table rows.
 
-    Adaptive execution measures skew in bytes, so it can overlook a key whose rows compress to nothing.
+    The heavier a key, the more copies it gets. Adaptive execution measures skew in bytes, so it can overlook
+    a key whose rows compress to nothing.
     """
-    if hot is None:
-        return lookup(rows, table, key, where=where)
-    salts = max(1, MAX_SALTED_COPIES // max(1, table.where(hot).count()))
-    dealt = rows.withColumn("_salt", F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return lookup(dealt, copied, [key, "_salt"], where=where).drop("_salt")
+    if not heavy:
+        return lookup(rows, table, key, where=where, selective=True)
+    rows_per_salt, keys_by_salts = sum(heavy.values()) / MAX_SALTED_COPIES, defaultdict(list)
+    for value, size in heavy.items():
+        keys_by_salts[2 ** max(0, math.floor(math.log2(size / rows_per_salt)))].append(value)
+    salts = F.coalesce(*[F.when(F.col(key).isin(keys), count) for count, keys in keys_by_salts.items()], F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [key, "_salt"], where=where, selective=True).drop("_salt")

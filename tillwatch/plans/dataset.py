@@ -15,7 +15,7 @@ from tillwatch.fraud.rules import CARD_DAY
 from tillwatch.jobs.maintenance import adopt
 from tillwatch.operators import scd1
 from tillwatch.operators.bags import distinct_days
-from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.skew import heavy_keys, hot_keys
 from tillwatch.schemas import BLACKLIST, DIMENSIONS, FEEDS, TERMINALS, TRANSACTIONS, Dimension, Feed, ddl
 from tillwatch.session import concurrently, written
 from tillwatch.sources.inbox import INBOX_SCHEMA
@@ -72,9 +72,13 @@ class Dataset:
     def transactions(self) -> DataFrame:
         return facts.first_deliveries(self.staged(TRANSACTIONS))
 
+    @cached_property
+    def chargebacks(self) -> DataFrame:
+        return self._read("chargebacks", "trans_id string, reported_dt date")
+
     @cached_property
     def labelled_transactions(self) -> DataFrame:
-        return with_fraud_label(self.transactions, self._read("chargebacks", "trans_id string, reported_dt date"))
+        return with_fraud_label(self.transactions, self.chargebacks)
 
     @cached_property
     def terminal_history(self) -> DataFrame:
@@ -98,6 +102,11 @@ class Dataset:
         """The cards that are hot for work that goes through a card's whole history."""
         return hot_keys(self.staged(TRANSACTIONS), "card_num")
 
+    @cached_property
+    def heavy_cards(self) -> dict[str, float]:
+        """The same cards with their sizes, for joins on the card alone."""
+        return heavy_keys(self.staged(TRANSACTIONS), "card_num")
+
     @cached_property
     def run_days(self) -> list[date]:
         """The days on which a daily run took place: those with a staged transaction file."""
@@ -112,6 +121,7 @@ class Dataset:
             lambda: written(self.blacklist, "blacklist"),
             lambda: written(self.holders, "holders"),
             lambda: self.hot_cards,
+            lambda: self.heavy_cards,
         ]
         return Evidence(*concurrently(self.spark, parts))
 

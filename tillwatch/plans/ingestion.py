@@ -12,10 +12,11 @@ from tillwatch.jobs.loading import InboxLoad, load_id_at
 from tillwatch.jobs.merging import INITIAL_LOAD
 from tillwatch.plans.dataset import RUN_TIME, Dataset, with_text_end
 from tillwatch.schemas import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.session import path_exists, scratch_path
+from tillwatch.session import make_folder, scratch_path
 from tillwatch.sources import inbox
 from tillwatch.sources.export import export_files
 from tillwatch.sources.feeds import FeedFiles
+from tillwatch.sources.files import list_folder, with_sha256
 from tillwatch.warehouse import Warehouse, tables
 
 
@@ -104,11 +105,11 @@ def archive_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _trial_load(Dataset(spark, data_dir), FEEDS)
     load.warehouse.create([tables.ARCHIVE])
     load.archive()
-    files, folder = load.warehouse.rows(tables.ARCHIVE), scratch_path(spark, "archive")
-    export_files(files, folder)
-    if path_exists(spark, folder):
-        files = inbox.read_inbox_folder(spark, folder)
-    return files.selectExpr("path", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+    folder = scratch_path(spark, "archive")
+    make_folder(spark, folder)
+    export_files(load.warehouse.rows(tables.ARCHIVE), folder)
+    listed = list_folder(spark, folder).repartition(spark.sparkContext.defaultParallelism, "path")
+    return with_sha256(listed).select("path", "size_bytes", "sha256")
 
 
 def _new_files(spark: SparkSession, data_dir: str) -> DataFrame:

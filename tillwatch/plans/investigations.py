@@ -15,7 +15,7 @@ from tillwatch.warehouse import tables
 def daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard per day and rule: alerts, transactions, clients, money at risk and share of traffic."""
     data = Dataset(spark, data_dir)
-    return triage.daily_summary(data.transactions, all_hits(data.evidence))
+    return triage.daily_summary(data.evidence.transactions, all_hits(data.evidence))
 
 
 def top_flagged_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def late_blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against the fraud that holders reported."""
     data = Dataset(spark, data_dir)
-    return chargebacks.rule_precision(data.labelled_transactions, all_hits(data.evidence))
+    labelled = chargebacks.with_fraud_label(data.evidence.transactions, data.chargebacks)
+    return chargebacks.rule_precision(labelled, all_hits(data.evidence))
 
 
 def compromised_terminals(spark: SparkSession, data_dir: str) -> DataFrame:

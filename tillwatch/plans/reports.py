@@ -14,6 +14,7 @@ from tillwatch.functions.temporal import instant
 from tillwatch.jobs import reporting
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import FEEDS
+from tillwatch.session import scratch_scope
 from tillwatch.warehouse import tables
 
 
@@ -27,21 +28,22 @@ def fraud_report(
     """Judge ``days``, by default all, by the four rules. Stores the alerts by day and returns them."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(empty=[tables.REPORT])
-    reporting.rebuild_report(warehouse, now, days, thresholds, data.evidence)
+    with scratch_scope(spark):
+        reporting.rebuild_report(warehouse, now, days, thresholds, data.evidence)
     return warehouse.rows(tables.REPORT)
 
 
 def rule_bad_passport(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Alerts for transactions made while the holder's passport was expired or blacklisted."""
     data = Dataset(spark, data_dir)
-    hits = rules.document_hits(data.transactions, data.holders, data.blacklist, data.hot_cards)
+    hits = rules.document_hits(data.transactions, data.holders, data.blacklist, data.heavy_cards)
     return report.report_rows(hits.where("rule_name = 'passport'"), instant(now))
 
 
 def rule_expired_account(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Alerts for transactions made after the account's last valid day."""
     data = Dataset(spark, data_dir)
-    hits = rules.document_hits(data.transactions, data.holders, blacklist=None, hot_cards=data.hot_cards)
+    hits = rules.document_hits(data.transactions, data.holders, blacklist=None, heavy_cards=data.heavy_cards)
     return report.report_rows(hits.where("rule_name = 'account'"), instant(now))
 
 
@@ -79,7 +81,7 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for a backfill: days with transactions but no alert in the published report."""
     data = Dataset(spark, data_dir)
-    return report.unreported_days(data.transactions, report.published_hits(data.evidence, data.run_days))
+    return report.unreported_days(data.evidence.transactions, report.published_hits(data.evidence, data.run_days))
 
 
 def backfill_reports(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

@@ -108,6 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder, or none if it does not exist."""
+    system, location = _file_system(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder unless it exists, and tell whether it is new."""
     system, location = _file_system(spark, path)

@@ -1,57 +1,77 @@
 """Delimited text files that each have their own delimiter and column order.
 
 Spark's CSV reader takes one layout for all files of a scan. Here the layout is a column, so any
-number of layouts is read in one pass, with built-in functions only.
+number of layouts is read in one pass, with built-in functions only. Files are handled in small blocks
+of whole lines, so none is ever decoded or parsed as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.sources.files import in_blocks
+
 # The delimiters in use, in the order that breaks ties.
 DELIMITERS = (";", ",", "\t", "|")
 
-# Small enough that a scan can hold thousands of blocks in memory at once.
-LINES_PER_BLOCK = 250
-
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Cut each file into blocks of ``lines``, numbered by ``block``, that all carry its ``header``.
-
-    The header is null if the file is not UTF-8 or its first line is empty.
-    """
-    text = F.expr("IF(is_valid_utf8(string(content)), string(content), '')")
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    first_line = F.col("first_line")
-    blocks = f"""transform(sequence(1, size(lines), {LINES_PER_BLOCK}), (start, block) ->
-        named_struct('block', block, 'header', header, 'lines', slice(lines, start, {LINES_PER_BLOCK})))"""
+    """Cut each file into blocks of ``text``, which is null in a block that is not UTF-8."""
     return (
-        files.withColumn("lines", lines)
-        .withColumn("first_line", F.regexp_replace(F.expr("lines[0]"), _BYTE_ORDER_MARK, ""))
-        .withColumn("delimiter", _most_frequent_delimiter(first_line))
-        .withColumn("header", F.when(first_line != "", _cells(first_line, F.col("delimiter"))))
-        .selectExpr(*files.drop("content").columns, "delimiter", f"inline({blocks})")
+        in_blocks(files)
+        .withColumn("text", F.expr("try_validate_utf8(string(content))"))
+        .selectExpr(
+            "* EXCEPT (content)",
+            "text IS NOT NULL AS is_text",
+            r"octet_length(text) - octet_length(replace(text, '\n')) AS line_ends",
+            r"IF(block = 0, split(text, '\r?\n', 2)[0], NULL) AS first_line",
+        )
     )
 
 
-def read_rows(blocks: DataFrame) -> DataFrame:
-    """One row per non-empty data line, with its ``row_no`` in the file and its ``cells``.
+def headers(blocks: DataFrame) -> DataFrame:
+    """One row per file, with its ``header``. That is null if the file is not UTF-8 or its first line is empty."""
+    return _layouts(blocks).where("block = 0")
+
+
+def with_headers(blocks: DataFrame) -> DataFrame:
+    """The blocks with their layouts, spread over the cluster so that one huge file is parsed by many tasks."""
+    texts = blocks.select("path", "block", "text").repartition("path", "block")
+    return texts.join(_layouts(blocks).hint("shuffle_hash"), ["path", "block"])
+
 
-    Blocks are spread over the cluster first, so one huge file is parsed by many tasks.
-    """
+def read_rows(blocks: DataFrame) -> DataFrame:
+    """One row per non-empty data line of blocks ``with_headers``, with its ``row_no`` in the file and its ``cells``."""
+    lines = r"posexplode(split(replace(text, '\r\n', '\n'), '\n')) AS (offset, line)"
     return (
-        blocks.repartition("path", "block")
-        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)")
-        .withColumn("row_no", F.expr(f"bigint(block) * {LINES_PER_BLOCK} + offset + 1"))
+        blocks.selectExpr("* EXCEPT (text)", lines)
+        .withColumn("row_no", F.expr("lines_before + offset + 1"))
         .where("row_no > 1 AND line != ''")
         .withColumn("cells", _cells(F.col("line"), F.col("delimiter")))
     )
 
 
+def _layouts(blocks: DataFrame) -> DataFrame:
+    """Each block's ``header``, ``delimiter`` and ``lines_before``. Only a few numbers per block meet in one task."""
+    in_order = Window.partitionBy("path").orderBy("block")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = {
+        "first_line": F.when(F.every("is_text").over(whole_file), F.max("first_line").over(whole_file)),
+        "lines_before": F.sum("line_ends").over(in_order) - F.col("line_ends"),
+    }
+    first_line = F.regexp_replace("first_line", _BYTE_ORDER_MARK, "")
+    return (
+        blocks.withColumns(shared)
+        .withColumn("delimiter", _most_frequent_delimiter(first_line))
+        .withColumn("header", F.when(first_line != "", _cells(first_line, F.col("delimiter"))))
+        .drop("text", "is_text", "line_ends", "first_line")
+    )
+
+
 def _most_frequent_delimiter(line: Column) -> Column:
     """The delimiter, escaped for use in a regular expression."""
     escaped = [F.lit("\\" + delimiter) for delimiter in DELIMITERS]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,31 +23,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def export_files(files: DataFrame, folder: str) -> int:
     """Have the executors write each row's ``content`` to ``folder/path``. Returns the number written.
 
-    A file that exists is left as it is. ``folder`` may be on any file system that pyarrow knows.
+    Rows with a ``block`` are the parts of one file, in that order. A file that exists is left as it is.
+    ``folder`` may be on any file system that pyarrow knows.
     """
     write = partial(_write_files, qualified_path(files.sparkSession, folder))
+    if "block" in files.columns:
+        files = files.repartition("path").sortWithinPartitions("path", "block")
     return files.select("path", "content").mapInArrow(write, "path string").count()
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(folder.removeprefix("file:"))
-    for batch in batches:
-        done = []
-        for file in batch.to_pylist():
-            if {"", ".", ".."} & set(file["path"].split("/")):
-                raise ValueError(f"The path {file['path']!r} does not name a file inside the folder.")
-            target = f"{root}/{file['path']}"
-            if system.get_file_info(target).type == fs.FileType.NotFound:
-                _write_whole(system, target, file["content"])
-                done.append(file["path"])
-        yield pa.record_batch({"path": pa.array(done, pa.string())})
-
-
-def _write_whole(system: fs.FileSystem, target: str, content: bytes) -> None:
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, parts in groupby(rows, lambda row: row[0]):
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"The path {path!r} does not name a file inside the folder.")
+        target = f"{root}/{path}"
+        if system.get_file_info(target).type == fs.FileType.NotFound:
+            _write_whole(system, target, (content.as_py() for _, content in parts))
+            yield pa.record_batch({"path": [path]})
+
+
+def _write_whole(system: fs.FileSystem, target: str, parts: Iterable[bytes]) -> None:
     """Write under a hidden name first, so that a lost executor leaves no half file under the real one."""
     parent = posixpath.dirname(target)
     draft = f"{parent}/.{uuid.uuid4().hex}"
     system.create_dir(parent)
     with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        stream.writelines(parts)
     system.move(draft, target)

@@ -35,8 +35,7 @@ class FeedFiles:
         for extension, reader in _FORMATS.items():
             names = [feed.name for feed in feeds if feed.extension == extension]
             if names:
-                opened = reader.open_files(files.where(F.col("source_name").isin(names)))
-                blocks[extension] = opened.withColumn("header", normalize_header("header"))
+                blocks[extension] = reader.open_files(files.where(F.col("source_name").isin(names)))
         return cls(feeds, blocks)
 
     def pinned(self) -> FeedFiles:
@@ -47,16 +46,15 @@ class FeedFiles:
 
     def verdicts(self) -> DataFrame:
         """One row per file, with the ``verdict`` 'unreadable', 'missing_columns' or 'ok'."""
-        headers = union_all(
-            self._blocks_of(feed).where("block = 0").select("path", "filename", "source_name", "file_dt", "missing")
-            for feed in self.feeds
-        )
+        matched = (_match_header(_FORMATS[feed.extension].headers(self._blocks_of(feed)), feed) for feed in self.feeds)
+        headers = union_all(each.select("path", "filename", "source_name", "file_dt", "missing") for each in matched)
         verdict = "CASE WHEN missing IS NULL THEN 'unreadable' WHEN missing = '' THEN 'ok' ELSE 'missing_columns' END"
         return headers.withColumns({"verdict": F.expr(verdict), "missing": F.expr("nullif(missing, '')")})
 
     def raw_rows(self, feed: Feed) -> DataFrame:
         """The data rows of the feed's sound files, with the required cells as text in the struct ``raw``."""
-        rows = _FORMATS[feed.extension].read_rows(self._blocks_of(feed).where("missing = ''"))
+        reader = _FORMATS[feed.extension]
+        rows = reader.read_rows(_match_header(reader.with_headers(self._blocks_of(feed)), feed).where("missing = ''"))
         cells = ", ".join(f"nullif(try_element_at(cells, place.{name}), '') AS {name}" for name in feed.columns)
         return rows.selectExpr("*", f"struct({cells}) AS raw", "size(cells) > size(header) AS surplus_cells")
 
@@ -75,14 +73,18 @@ class FeedFiles:
         return typed.select(*LINEAGE, *feed.columns, "raw", reason.alias("reason"))
 
     def _blocks_of(self, feed: Feed) -> DataFrame:
-        """The feed's blocks, with each required column's ``place`` and the list of ``missing`` ones."""
-        absent = ", ".join(f"IF(place.{name} IS NULL, '{name}', NULL)" for name in feed.columns)
-        return (
-            self.blocks[feed.extension]
-            .where(F.col("source_name") == feed.name)
-            .withColumn("place", column_places("header", feed))
-            .withColumn("missing", F.expr(f"IF(header IS NULL, NULL, concat_ws(',', {absent}))"))
-        )
+        return self.blocks[feed.extension].where(F.col("source_name") == feed.name)
+
+
+def _match_header(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add each required column's ``place`` in the ``header``, and the list of ``missing`` ones."""
+    absent = ", ".join(f"IF(place.{name} IS NULL, '{name}', NULL)" for name in feed.columns)
+    # Stepping through generators keeps a filter on the result from being given a copy of each step per use.
+    return (
+        rows.withColumn("header", F.explode(F.array(normalize_header("header"))))
+        .withColumn("place", F.explode(F.array(column_places("header", feed))))
+        .withColumn("missing", F.expr(f"IF(header IS NULL, NULL, concat_ws(',', {absent}))"))
+    )
 
 
 def normalize_header(header: str) -> Column:

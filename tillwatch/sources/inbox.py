@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,39 +15,20 @@ from tillwatch.functions.cleaning import parse_date
 from tillwatch.functions.rows import quoted
 from tillwatch.schemas import FEEDS, TRANSACTIONS
 from tillwatch.session import qualified_path
+from tillwatch.sources.files import list_folder, size_bytes
 
 INBOX_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 _NAMING_RULES = {feed.name: rf"{feed.name}_\d{{8}}\.{feed.extension}" for feed in FEEDS}
 
 
 def read_inbox_folder(spark: SparkSession, folder: str, flat: bool = False) -> DataFrame:
     """The files under ``folder``, which has a subfolder per office or, if ``flat``, is the one office.
 
-    Paths come from the listing's metadata, so a file that a filter on its path rules out is never opened.
+    A file that a filter on its path rules out is never opened.
     """
-    root = qualified_path(spark, folder).rstrip("/")
-    prefix = F.regexp_replace(F.lit(root.rpartition("/")[0] if flat else root), _SCHEME_AND_HOST, "")
-
-    def relative(uri: str) -> Column:
-        absolute = F.regexp_replace(F.expr(f"url_decode(replace({uri}, '+', '%2B'))"), _SCHEME_AND_HOST, "")
-        return F.substr(absolute, F.length(prefix) + 2).alias("path")
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    scanned = files.select(relative("_metadata.file_path"), modified_at, "content")
-    # A scan passes over files of no bytes, but an office's empty file has to hold its name back.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(relative("uri")).join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
-    return scanned.unionByName(empty, allowMissingColumns=True)
-
-
-def folder_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with one row for each file that appears under ``folder``. No file is opened."""
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return files.load(folder).select("path")
+    office = qualified_path(spark, folder).rpartition("/")[2] + "/" if flat else ""
+    return list_folder(spark, folder).withColumn("path", F.concat(F.lit(office), "path"))
 
 
 def file_name(path: str) -> Column:
@@ -89,7 +69,7 @@ def classify_files(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         inbox.withColumns({"filename": file_name("path"), "source_name": feed_of("path")})
         .withColumn("file_dt", F.when(F.isnotnull("source_name"), date_in_name("path")))
-        .withColumns({"state": state, "size_bytes": F.length("content").cast("bigint")})
+        .withColumns({"state": state, "size_bytes": size_bytes(inbox)})
     )
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.quality import require_columns
 from tillwatch.schemas import DIMENSIONS, SOURCE_RENAMES, Dimension
+from tillwatch.sources.database import Database
 
 Sources = Mapping[Dimension, DataFrame]
 
+# Keys that read the same inside quotes in every SQL dialect.
+_QUOTABLE = re.compile(r"[A-Za-z0-9 _.-]+")
+
 
 def conform(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """An operational table under the warehouse's column names and types. No value is cleaned."""
@@ -30,25 +36,26 @@ def read_source_tables(spark: SparkSession, pattern: str) -> Sources:
     return {dimension: conform(spark.table(_named(pattern, dimension)), dimension) for dimension in DIMENSIONS}
 
 
-def read_source_database(
-    spark: SparkSession,
-    url: str,
-    slices: Mapping[str, Sequence[str]],
-    pattern: str = "public.{name}",
-    properties: Mapping[str, str] | None = None,
-) -> Sources:
-    """Read the three tables over JDBC, one task per slice.
-
-    The keys are text, which Spark cannot split by itself. So ``slices`` gives for each of cards,
-    accounts and clients the SQL conditions that together select every row once.
-    """
-    tables = {}
+def read_source_database(database: Database, pattern: str = "public.{name}") -> Sources:
+    """Read the three tables from a database, each in about as many even parts as it allows connections."""
+    sources = {}
     for dimension in DIMENSIONS:
-        rows = spark.read.jdbc(
-            url, _named(pattern, dimension), predicates=list(slices[dimension.name]), properties=dict(properties or {})
-        )
-        tables[dimension] = conform(rows, dimension)
-    return tables
+        table = _named(pattern, dimension)
+        key = next((old for old, new in SOURCE_RENAMES.items() if new == dimension.key), dimension.key)
+        rows = database.select(f"SELECT * FROM {table}", _key_ranges(database, table, key))
+        sources[dimension] = conform(rows, dimension)
+    return sources
+
+
+def _key_ranges(database: Database, table: str, key: str) -> list[str]:
+    """Conditions that together select every row once. The database picks the bounds, so they follow its collation."""
+    tiles = f"SELECT {key}, NTILE({database.connections}) OVER (ORDER BY {key}) AS tile FROM {table}"
+    firsts = sorted(database.select(f"SELECT tile, MIN({key}) AS bound FROM ({tiles}) tiles GROUP BY tile").collect())
+    bounds = [f"'{bound}'" for _, bound in firsts[1:] if bound is not None and _QUOTABLE.fullmatch(str(bound))]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+    return [f"({key} < {bounds[0]} OR {key} IS NULL)", *between, f"{key} >= {bounds[-1]}"]
 
 
 def _named(pattern: str, dimension: Dimension) -> str:

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ _CELLS = pa.list_(pa.string())
 _ROW = pa.struct([("row_no", pa.int64()), ("cells", _CELLS), ("numeric", pa.list_(pa.bool_()))])
 _FILE = [("path", pa.string()), ("filename", pa.string()), ("source_name", pa.string()), ("file_dt", pa.date32())]
 _BLOCK = pa.schema([*_FILE, ("block", pa.int32()), ("header", _CELLS), ("rows", pa.list_(_ROW))])
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
 )
@@ -42,10 +43,20 @@ def open_files(files: DataFrame) -> DataFrame:
     """
     # Workbooks are small but slow to unpack, so they are dealt out by number rather than by size.
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select(*dict(_FILE), "content").repartition(tasks, "path")
+    spread = files.repartition(tasks, "path").select(*dict(_FILE), "content")
     return spread.mapInArrow(_unpack, from_arrow_schema(_BLOCK))
 
 
+def headers(blocks: DataFrame) -> DataFrame:
+    """One row per file, with its ``header``."""
+    return blocks.where("block = 0")
+
+
+def with_headers(blocks: DataFrame) -> DataFrame:
+    """The blocks as they are, since each already has its ``header``."""
+    return blocks
+
+
 def read_rows(blocks: DataFrame) -> DataFrame:
     """One row per non-empty data row: its ``row_no``, its ``cells`` and which of them are ``numeric``."""
     return blocks.selectExpr("* EXCEPT (rows)", "inline(rows)")
@@ -53,15 +64,21 @@ def read_rows(blocks: DataFrame) -> DataFrame:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file in batch.to_pylist():
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             try:
-                rows = list(_first_sheet_rows(file.pop("content")))
+                blocks = list(_blocks(file, _first_sheet_rows(content.as_py())))
             except _DAMAGE:
-                rows = []
-            header, body = (rows[0]["cells"], rows[1:]) if rows and rows[0]["row_no"] == 1 else (None, [])
-            for block, start in enumerate(range(0, len(body) or 1, ROWS_PER_BLOCK)):
-                part = {**file, "block": block, "header": header, "rows": body[start : start + ROWS_PER_BLOCK]}
-                yield pa.RecordBatch.from_pylist([part], _BLOCK)
+                blocks = _blocks(file, iter(()))
+            yield from blocks
+
+
+def _blocks(file: dict, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    first = next(rows, None)
+    header = first["cells"] if first and first["row_no"] == 1 else None
+    block = 0
+    while (body := list(islice(rows, ROWS_PER_BLOCK if header else 0))) or block == 0:
+        yield pa.RecordBatch.from_pylist([{**file, "block": block, "header": header, "rows": body}], _BLOCK)
+        block += 1
 
 
 def _first_sheet_rows(content: bytes) -> Iterator[dict]:
@@ -80,6 +97,8 @@ def _first_sheet_rows(content: bytes) -> Iterator[dict]:
         row_no = 0
         for row in _elements(archive, sheets[0], "row"):
             row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no <= _MAX_ROWS:
+                raise ValueError(f"No such row: {row_no}")
             filled, column = {}, 0
             for cell in row.iterfind("{*}c"):
                 column = _column_number(cell.get("r", "")) or column + 1

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fraud.rules import Scope, Thresholds
+from tillwatch.fraud import impact
+from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds
 from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging, reporting
 from tillwatch.jobs.loading import InboxLoad
-from tillwatch.operators.bags import distinct_days, union_all
-from tillwatch.operators.scd2 import with_spans
-from tillwatch.schemas import BLACKLIST, CLIENTS, TERMINALS, TRANSACTIONS
+from tillwatch.operators.bags import union_all
+from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
 from tillwatch.session import concurrently
 from tillwatch.sources.inbox import read_inbox_folder
 from tillwatch.streaming.job import StreamJob
@@ -64,7 +64,7 @@ class TerminalHistoryStream(StreamJob):
 class InboxStream(StreamJob):
     """Loads a stream of inbox files, in which the files of one name arrive together, and keeps the report true.
 
-    The daily run leaves a reported day alone. This job judges anew every day that a batch can have changed.
+    The daily run leaves a reported day alone. This job judges anew every card day that a batch can have changed.
     """
 
     writes = tables.ALL
@@ -88,40 +88,30 @@ class InboxStream(StreamJob):
         load = InboxLoad.begin(self.warehouse, batch, load_id)
         load.stage(self.time_formats)
         load.merge()
-        searches = [partial(self._days_with_new_transactions, load), partial(self._days_with_new_hindsight, load)]
-        days = set(reporting.missing_days(self.warehouse)).union(*concurrently(self.warehouse.spark, searches))
-        reporting.rebuild_report(self.warehouse, now, days, self.thresholds)
+        self._revise_report(load, now)
         load.finish(now, archive=self.archive)
 
     def result(self) -> DataFrame:
         return self.warehouse.rows(tables.REPORT)
 
-    def _days_with_new_transactions(self, load: InboxLoad) -> list[date]:
-        if TRANSACTIONS not in load.feeds:
-            return []
-        staged = load.staged(TRANSACTIONS).withColumn("event_day", F.to_date("trans_date"))
-        return distinct_days(Scope().attempts(staged, self.thresholds.guessing_within), "report_day")
-
-    def _days_with_new_hindsight(self, load: InboxLoad) -> list[date]:
-        """The days from the earliest that a new blacklist entry or terminal snapshot reaches back to."""
-        read, starts = self.warehouse.read, []
+    def _revise_report(self, load: InboxLoad, now: datetime) -> None:
+        evidence = reporting.stored_evidence(self.warehouse, days=())
+        searches = [partial(Scope(reporting.missing_days(self.warehouse)).attempts, evidence.transactions)]
+        if TRANSACTIONS in load.feeds:
+            searches.append(partial(impact.of_transactions, load.staged(TRANSACTIONS), self.thresholds))
         if BLACKLIST in load.feeds:
-            entries = read(tables.BLACKLIST_FACT).where(on_days("first_file_dt", load.dates(BLACKLIST)))
-            passports = read(tables.DIMENSION[CLIENTS]).select("passport_num").distinct()
-            starts.append(entries.join(passports, "passport_num", "left_semi").selectExpr("min(entry_dt) AS start"))
+            entries = evidence.blacklist.where(on_days("first_file_dt", load.dates(BLACKLIST)))
+            searches.append(partial(impact.of_blacklist_entries, entries, evidence))
         if TERMINALS in load.feeds:
-            # A snapshot ends versions on the eve of its date, and a deletion voids a version's whole past.
-            eve = f"date_sub(DATE '{load.dates(TERMINALS)[0]}', 1)"
-            voided = with_spans(read(tables.TERMINAL_HISTORY)).where(f"deleted_flg = 1 AND until > {eve}")
-            starts.append(voided.selectExpr(f"least(min(since), {eve}) AS start"))
-        found = distinct_days(union_all(starts), "start") if starts else []
-        return [day for day in self.warehouse.days(tables.TRANSACTION_FACT) if found and day >= found[0]]
+            searches.append(partial(impact.of_snapshots, load.dates(TERMINALS)[0], evidence))
+        card_days = union_all(found.select(*CARD_DAY) for found in concurrently(self.warehouse.spark, searches))
+        reporting.revise_report(self.warehouse, now, card_days, self.thresholds, evidence)
 
 
 class FolderWatch(StreamJob):
-    """Hands an inbox folder to an ``InboxStream`` whenever the stream of its arrivals reports any.
+    """Lists an inbox folder at every one of its ``ticks``, and hands it to an ``InboxStream`` if it has changed.
 
-    A name is then judged with all its files, including earlier and empty ones, which a file stream omits.
+    A name is so judged with all its files. A file stream would omit earlier, empty and hidden ones.
     """
 
     def __init__(self, loader: InboxStream, folder: str, flat: bool = False) -> None:
@@ -130,9 +120,18 @@ class FolderWatch(StreamJob):
         self.loader = loader
         self.folder = folder
         self.flat = flat
+        self._last_seen = None
+
+    def ticks(self) -> DataFrame:
+        """The stream to start this job on. It has one batch for every trigger."""
+        return self.warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        self.loader.apply(read_inbox_folder(self.warehouse.spark, self.folder, self.flat), load_id)
+        files = read_inbox_folder(self.warehouse.spark, self.folder, self.flat)
+        fingerprint = files.selectExpr("count(*)", "bit_xor(xxhash64(path, modified_at, size_bytes))").first()
+        if fingerprint != self._last_seen:
+            self.loader.apply(files, load_id)
+            self._last_seen = fingerprint
 
     def result(self) -> DataFrame:
         return self.loader.result()

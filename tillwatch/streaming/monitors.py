@@ -17,7 +17,7 @@ from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.hops import hops_with_first_partner
-from tillwatch.operators.skew import hot_keys, lookup
+from tillwatch.operators.skew import heavy_keys, hot_keys, lookup
 from tillwatch.schemas import BLACKLIST, REJECT, TRANSACTIONS, Feed
 from tillwatch.session import concurrently, written
 from tillwatch.streaming.job import StreamJob
@@ -68,6 +68,12 @@ DOCUMENT_ALERTS = _alert_table(
 )
 
 
+def _added_by(batch: DataFrame, load_id: str) -> Column:
+    """Whether the merge of ``batch`` added a row of the fact. Only the batch's own days have to be read for that."""
+    days = distinct_days(batch.selectExpr("to_date(trans_date) AS event_day"), "event_day")
+    return on_days("event_day", days) & (F.col("load_id") == load_id)
+
+
 class KeyDayMonitor(StreamJob):
     """A monitor whose alerts for one ``key`` and ``report_day`` depend only on the rows assigned to those.
 
@@ -93,7 +99,7 @@ class KeyDayMonitor(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         merging.merge_transactions(self.warehouse, batch, load_id)
         fact, unit = self.warehouse.read(tables.TRANSACTION_FACT), [self.key, "report_day"]
-        touched = written(self.assign(fact.where(F.col("load_id") == load_id)).select(*unit).distinct(), "touched")
+        touched = written(self.assign(fact.where(_added_by(batch, load_id))).select(*unit).distinct(), "touched")
         days = distinct_days(touched, "report_day")
         if days:
             fresh = self.judge(lookup(self.assign(fact, days), touched, unit, "left_semi"), days)
@@ -165,9 +171,11 @@ class RejectionMonitor(KeyDayMonitor):
         rows = transactions.dropna(subset=["terminal", "trans_date"])
         if days is not None:
             reach = range(timedelta(minutes=self.minutes).days + 2)
-            rows = rows.where(on_days("event_day", {day + timedelta(ahead) for day in days for ahead in reach}))
+            rows = rows.where(on_days("event_day", days, reach))
         window = F.window("trans_date", f"{self.minutes} minutes", f"{self.slide_minutes} minutes")
-        return rows.withColumn("window_start", window["start"]).withColumn("report_day", F.to_date("window_start"))
+        # A window that starts before the first day of the year 1 is filed under that day.
+        report_day = F.expr(f"greatest(to_date(window_start), DATE '{date.min}')")
+        return rows.withColumn("window_start", window["start"]).withColumn("report_day", report_day)
 
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
         return (
@@ -209,7 +217,7 @@ class DocumentMonitor(StreamJob):
             partial(merging.merge_blacklist, self.warehouse, part(BLACKLIST), load_id),
         ]
         concurrently(self.warehouse.spark, merges)
-        fresh = written(self._findings(F.col("load_id") == load_id), "findings")
+        fresh = written(self._findings(_added_by(batch, load_id), load_id), "findings")
         days = distinct_days(fresh, "report_day")
         kept = self.warehouse.read(DOCUMENT_ALERTS).where(on_days("report_day", days)).join(
             fresh, "trans_id", "left_anti"
@@ -219,19 +227,19 @@ class DocumentMonitor(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.rows(DOCUMENT_ALERTS)
 
-    def _findings(self, is_new: Column) -> DataFrame:
+    def _findings(self, is_new: Column, load_id: str) -> DataFrame:
         """Judge the new transactions, and the older ones that a new blacklist entry covers."""
         fact, blacklist = self.warehouse.read(tables.TRANSACTION_FACT), self.warehouse.read(tables.BLACKLIST_FACT)
-        listed = blacklist.where(is_new).groupBy(F.expr("passport_num AS passport")).agg(
+        listed = blacklist.where(F.col("load_id") == load_id).groupBy(F.expr("passport_num AS passport")).agg(
             F.expr("min(entry_dt) AS since")
         )
-        cards = lookup(self.holders, listed, "passport").select("card_num", "since")
+        cards = lookup(self.holders, listed, "passport", selective=True).select("card_num", "since")
         due = fact.where(is_new)
         earliest = cards.agg(F.min("since")).first()[0]
         if earliest is not None:
             older = fact.where(~is_new).where(f"event_day >= DATE '{earliest}'")
             due = due.unionByName(lookup(older, cards, "card_num", "left_semi", where=F.expr("event_day >= since")))
-        findings = document_findings(due, self.holders, blacklist, hot_keys(fact.where(is_new), "card_num"))
+        findings = document_findings(due, self.holders, blacklist, heavy_keys(fact.where(is_new), "card_num"))
         return findings.withColumnRenamed("trans_date", "event_dt").selectExpr(
             *DOCUMENT_ALERTS.columns, "event_day AS report_day"
         )

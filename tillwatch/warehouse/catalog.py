@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -13,14 +14,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rows import quoted
+from tillwatch.operators.bags import repeat_rows, split_counts
 from tillwatch.operators.quality import require_columns
 from tillwatch.operators.scd2 import in_force_at
 from tillwatch.schemas import ddl
-from tillwatch.session import concurrently, make_folder, path_exists, qualified_path, scratch_path
+from tillwatch.session import concurrently, make_folder, names_in, qualified_path, scratch_path
 from tillwatch.warehouse import tables
 from tillwatch.warehouse.tables import WHOLE, Table
 
+# A row that has this column is stored so many times. It is multiplied only after it has been shuffled.
+COPIES = "copies"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COPIES_PER_SHUFFLED_ROW = 100
 
 
 class Warehouse:
@@ -50,13 +56,14 @@ class Warehouse:
     def create(self, wanted: Collection[Table] = tables.ALL, id_buckets: int | None = None) -> Warehouse:
         """Create what is missing and take in the data already under the root. No row is changed.
 
-        ``id_buckets`` stores a new transaction fact in that many buckets per day, for good. Loads then
-        look for resent ids without shuffling the fact, which pays once a day fills that many files.
+        The transaction fact comes with an index of its ids in ``id_buckets`` buckets, by default as many as
+        the session has shuffle partitions. The number is for good, and that many tasks search the index.
         """
+        if tables.TRANSACTION_FACT in wanted:
+            wanted = {*wanted, tables.TRANSACTION_IDS, tables.OPEN_STEPS}
+            self._settle_buckets(tables.TRANSACTION_IDS, id_buckets)
         for layer in {table.layer for table in wanted}:
             self._create_database(layer)
-        if tables.TRANSACTION_FACT in wanted:
-            self._settle_buckets(tables.TRANSACTION_FACT, id_buckets)
         concurrently(self.spark, [partial(self._create_table, table) for table in wanted])
         if tables.TERMINAL_HISTORY in wanted:
             self.spark.sql(
@@ -90,18 +97,19 @@ class Warehouse:
         """The days that a table partitioned by day holds, from the catalog alone."""
         return sorted(date.fromisoformat(day) for day in self._partitions(table) - {_NULL_PARTITION})
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._insert(table, self._arranged(table, rows), overwrite=False)
+    def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows. They are shuffled into few files, unless ``regroup`` is off and their own partitions make the files."""
+        self._insert(table, self._arranged(table, rows, regroup), overwrite=False)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[date | str] | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[date | str | None] | None = None, regroup: bool = True
+    ) -> None:
         """Make ``rows`` the content of the given ``partitions``, or of the whole table.
 
         ``rows`` must lie in these partitions, and may be computed from them. One that gets no rows is emptied.
         """
-        outdated = self._partitions(table)
-        if partitions is not None:
-            outdated &= set(map(str, partitions))
-        arranged, filled = self._arranged(table, rows), Observation()
+        outdated = self._partitions(table, partitions)
+        arranged, filled = self._arranged(table, rows, regroup), Observation()
         if outdated:
             values = f"collect_set(coalesce(string({table.partition}), '{_NULL_PARTITION}')) AS partitions"
             arranged = arranged.observe(filled, F.expr(values))
@@ -109,9 +117,18 @@ class Warehouse:
         if outdated:
             self._drop_partitions(table, outdated - set(filled.get["partitions"]))
 
-    def truncate(self, table: Table) -> None:
-        """Empty a table and keep its definition."""
-        self._drop_partitions(table, self._partitions(table))
+    def truncate(self, table: Table, partitions: Iterable[date | str | None] | None = None) -> None:
+        """Empty the given ``partitions``, or the whole table, and keep its definition."""
+        self._drop_partitions(table, self._partitions(table, partitions))
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[bool]:
+        """Keep a mark in the warehouse until the block succeeds. Tells whether an earlier attempt left one."""
+        was_open = bool(self._partitions(tables.OPEN_STEPS, [name]))
+        if not was_open:
+            self.spark.sql(f"ALTER TABLE {self.full_name(tables.OPEN_STEPS)} ADD PARTITION (step = {quoted(name)})")
+        yield was_open
+        self._drop_partitions(tables.OPEN_STEPS, [name])
 
     def _create_database(self, layer: str) -> None:
         database, location = f"{self.name}_{layer}", f"{self.root}/_catalog/{layer}"
@@ -126,16 +143,12 @@ class Warehouse:
     def _settle_buckets(self, table: Table, wanted: int | None) -> None:
         """The number is kept under the root, since reading the files under another would miss rows."""
         note = f"{self.root}/_catalog/{table.name}.buckets"
-        if wanted and not path_exists(self.spark, note) and not self._exists(table):
-            self.spark.range(wanted, wanted + 1, numPartitions=1).write.parquet(note)
-        if path_exists(self.spark, note):
-            self.buckets[table] = self.spark.read.parquet(note).first()[0]
-        if wanted and wanted != self.buckets.get(table):
+        choices = [*names_in(self.spark, note), wanted or self.spark.conf.get("spark.sql.shuffle.partitions")]
+        self.buckets[table] = int(choices[0])
+        make_folder(self.spark, f"{note}/{self.buckets[table]}")
+        if wanted and wanted != self.buckets[table]:
             raise ValueError(f"{table.name} already exists with another number of buckets.")
 
-    def _exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.full_name(table)) or path_exists(self.spark, self._folder(table))
-
     def _create_table(self, table: Table) -> None:
         """Create a managed table and then point it at its folder, which may already hold data."""
         name, folder = self.full_name(table), self._folder(table)
@@ -149,16 +162,19 @@ class Warehouse:
         if not is_new:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows in the table's shape, grouped for few files while a large partition stays split."""
+    def _arranged(self, table: Table, rows: DataFrame, regroup: bool) -> DataFrame:
+        """Rows in the table's shape, regrouped for few files while a large partition stays split."""
         given = set(rows.columns)
         fillers = {name: "NULL" for name in table.technical if name not in given} | {WHOLE: "0"}
-        shaped = rows.selectExpr(
-            *[f"CAST({fillers.get(name, name)} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
-        )
-        if table in self.buckets:
-            return shaped.repartition(self.buckets[table], table.key)
-        return shaped if table.partition == WHOLE else shaped.hint("rebalance", table.partition)
+        columns = [f"CAST({fillers.get(name, name)} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
+        if COPIES in given:
+            rows, columns = split_counts(rows, COPIES, _COPIES_PER_SHUFFLED_ROW), [*columns, COPIES]
+        shaped = rows.selectExpr(*columns)
+        if regroup and table in self.buckets:
+            shaped = shaped.repartition(self.buckets[table], table.key)
+        elif regroup and table.partition != WHOLE:
+            shaped = shaped.hint("rebalance", table.partition)
+        return repeat_rows(shaped, COPIES) if COPIES in given else shaped
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         rows.write.insertInto(self.full_name(table), overwrite=overwrite)
@@ -166,9 +182,10 @@ class Warehouse:
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.full_name(table))
 
-    def _partitions(self, table: Table) -> set[str]:
+    def _partitions(self, table: Table, among: Iterable[date | str | None] | None = None) -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
-        return {unquote(row[0].partition("=")[2]) for row in listed}
+        stored = {unquote(row[0].partition("=")[2]) for row in listed}
+        return stored if among is None else stored & {_NULL_PARTITION if each is None else str(each) for each in among}
 
     def _drop_partitions(self, table: Table, values: Collection[str]) -> None:
         if values:

@@ -73,7 +73,7 @@ REPORT = Table(
         "event_type": "string",
         "report_dt": "timestamp_ntz",
     },
-    _DAY,
+    {"card_num": "string", **_DAY},
     "event_day",
 )
 
@@ -101,11 +101,21 @@ REFUSED_FILES = Table(
 FEED_REJECTS = Table("audit", "feed_rejects", {**_LINE, "source_name": "string", **_REJECT}, _FILE, "filename")
 MERGE_REJECTS = Table("audit", "merge_rejects", {**_REJECT, "origin": "string"}, partition="origin")
 ARCHIVE = Table(
-    "audit", "archived_files", {"path": "string", "modified_at": "timestamp_ntz", "content": "binary"}, _LOAD, "load_id"
+    "audit",
+    "archived_files",
+    {"path": "string", "modified_at": "timestamp_ntz", "block": "bigint", "content": "binary"},
+    _LOAD,
+    "load_id",
 )
 AUDIT = (SNAPSHOTS, REFUSED_FILES, FEED_REJECTS, MERGE_REJECTS, ARCHIVE)
 ALL = (*CORE, *AUDIT)
 
+# The fact's ids, bucketed so that a load can look for its own among them without shuffling any.
+TRANSACTION_IDS = Table("dwh", "fact_transaction_ids", {"trans_id": "string"})
+
+# An empty partition for each step that must write several tables and has not finished.
+OPEN_STEPS = Table("dwh", "open_steps", {"note": "string", "step": "string"}, partition="step")
+
 LANDING = {dimension: Table("landing", f"src_{dimension.name}", dimension.columns) for dimension in DIMENSIONS}
 
 CURRENT_TERMINALS_VIEW = "v_term_current"
