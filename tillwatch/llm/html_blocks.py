@@ -60,7 +60,7 @@ _ENDED_BY = {
 # What pages call their parts in tags, classes, ids and roles.
 _FURNITURE_NAMES = set(
     """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer form gdpr
     login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
     related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
@@ -76,7 +76,11 @@ _MIN_MARKED_SHARE = 0.05
 
 
 class _Element(NamedTuple):
-    """An open element with what holds inside it. ``box`` is the depth of the innermost block element."""
+    """An open element with what holds inside it.
+
+    ``box`` is the depth of the innermost block element, and ``furniture`` the tag and number of the innermost
+    one that is named as a menu, advert or the like.
+    """
 
     tag: str = ""
     number: int = 0
@@ -84,8 +88,7 @@ class _Element(NamedTuple):
     container: int = 0
     marking: int = _UNMARKED
     heading_level: int = _NO_HEADING
-    is_furniture: bool = False
-    in_form: bool = False
+    furniture: tuple[str, int] | None = None
     is_link: bool = False
     is_hidden: bool = False
 
@@ -114,7 +117,9 @@ def _opened(stack: list[_Element], tag: str, attribute_text: str, number: int) -
     is_hidden = tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
     is_link = parent.is_link or tag == "a" and "href" in attributes
     if tag not in _BLOCK:
-        return parent._replace(tag=tag, is_link=is_link, is_hidden=parent.is_hidden or is_hidden or is_furniture)
+        # In running text a name only styles its words, as with a comment in a code listing.
+        is_hidden |= is_furniture and stack[parent.box].tag not in ("p", "pre")
+        return parent._replace(tag=tag, is_link=is_link, is_hidden=parent.is_hidden or is_hidden)
     marking = max(parent.marking, _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else _UNMARKED)
     is_furniture |= "header" in names and marking != _ARTICLE
     return _Element(
@@ -124,8 +129,7 @@ def _opened(stack: list[_Element], tag: str, attribute_text: str, number: int) -
         container=parent.number,
         marking=marking,
         heading_level=_HEADING_LEVELS.get(tag, _NO_HEADING),
-        is_furniture=tag != "main" and (parent.is_furniture or is_furniture),
-        in_form=parent.in_form or "form" in names,
+        furniture=None if tag == "main" else (tag, number) if is_furniture else parent.furniture,
         is_link=is_link,
         is_hidden=parent.is_hidden or is_hidden,
     )
@@ -184,18 +188,28 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _wrapper(blocks: list[Block]) -> tuple[str, int] | None:
+    """The element, if any, that is named like furniture but holds a headline and most of the prose."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.element.furniture] += block.prose
+    largest = max(prose, key=prose.get, default=None)
+    if largest is None or largest[0] in _FURNITURE_NAMES - {"form"} or 2 * prose[largest] < prose.total():
+        return None
+    has_headline = any(block.element.heading_level == 1 for block in blocks if block.element.furniture == largest)
+    return largest if has_headline else None
+
+
 def _zones(blocks: list[Block]) -> list[int]:
-    """Where the page puts each block. Forms are furniture, unless one wraps most of the page."""
-    unnamed = [block for block in blocks if not block.element.is_furniture]
-    wrapped = sum(block.prose if block.element.in_form else -block.prose for block in unnamed) > 0
-    by_marking = Counter()
-    for block in unnamed:
-        by_marking[block.element.marking] += block.prose if wrapped or not block.element.in_form else 0
+    """Where the page puts each block."""
+    content, by_marking = {None, _wrapper(blocks)}, Counter()
+    for block in blocks:
+        by_marking[block.element.marking] += block.prose if block.element.furniture in content else 0
     enough = _MIN_MARKED_SHARE * by_marking.total()
     marking = max((each for each, prose in by_marking.items() if prose > enough), default=_UNMARKED)
 
     def zone(element: _Element) -> int:
-        if element.is_furniture or element.in_form and not wrapped:
+        if element.furniture not in content:
             return IN_FURNITURE
         return marking if element.marking >= marking else _OUTSIDE_MARKED_PART
 
