@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, spaced_words, with_clashing_columns, write_corpus
-from tillwatch.llm import queries
-from tillwatch.llm.mixing import allot_targets, mix_sources, source_sizes
+from tillwatch.llm import mixing, queries
+from tillwatch.llm.mixing import allot_targets, apply_mix, plan_mix, source_sizes
+
+
+def mix_sources(docs, targets, seed=0):
+    return apply_mix(docs, plan_mix(docs, targets, seed))
 
 
 def plain_targets(sizes):
@@ -45,7 +49,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, tmp_path):
 @pytest.fixture(scope="module")
 def weighted(spark):
     return spark.range(6000).selectExpr(
-        "id AS doc_id", "'s' AS source", "id % 7 + 1 AS size", "element_at(array(4D, 1D, NULL), int(id % 3 + 1)) AS weight"
+        "id AS doc_id", "'s' AS source", "id % 7 + 1 AS size", "array(4D, 1D, NULL)[id % 3] AS weight"
     )
 
 
@@ -56,10 +60,11 @@ def test_whole_epochs_come_first_and_the_rest_follows_the_weights(weighted):
     assert 2.8 < copies[4, 2] / copies[1, 2] < 4.8
 
 
-def test_the_sample_depends_on_the_seed_alone(weighted):
+def test_the_sample_depends_on_the_seed_alone(weighted, monkeypatch):
     targets = source_sizes(weighted).withColumn("target", 0.4 * F.col("source_size"))
     mixed = mix_sources(weighted, targets).select("doc_id", "copies", F.lit("mine")).collect()
-    finely = mix_sources(with_clashing_columns(weighted).repartition(7), targets, words_per_range=50)
+    monkeypatch.setattr(mixing, "_WORDS_FOR_ONE_RANGE", 0.1)
+    finely = mix_sources(with_clashing_columns(weighted).repartition(7), targets)
     assert_same_rows(finely.select("doc_id", "copies", "plan"), mixed)
     assert set(mix_sources(weighted, targets, seed=1).select("doc_id", "copies", F.lit("mine")).collect()) != set(mixed)
 

@@ -5,7 +5,8 @@ without replacement (Efraimidis and Spirakis, "Weighted Random Sampling with a R
 get exponential keys divided by their weights, and are taken in key order until the budget is spent.
 
 No source is sorted in one task. Sizes are summed per range of keys, and only the one range in which the
-budget runs out is ordered key by key. That leaves one cut-off key per source, so the texts stay where they are.
+budget runs out is ordered key by key; both steps grow with the square root of a source's size. That leaves one
+cut-off key per source, so the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tillwatch.session import written
 
 _MIN_WEIGHT, _MAX_WEIGHT = 1e-12, 1e12
 
+# A source of so many words has one range per power of e in the keys, and one four times as large has two.
+_WORDS_FOR_ONE_RANGE = 1000
+
 
 def with_size_and_weight(docs: DataFrame) -> DataFrame:
     """Add ``size``, the words in ``text`` (0 for null), and a quality ``weight`` that falls from 1 with symbols."""
@@ -59,9 +63,9 @@ def allot_targets(sources: DataFrame, total_epochs: float, max_epochs: float) ->
         per_share = raised
 
 
-def _sampling_key(seed: int) -> Column:
+def _sampling_key(seed: Column) -> Column:
     """An exponential variate with the document's weight as its rate, fixed by the seed, its id and its size."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12)
+    bits = F.shiftrightunsigned(F.xxhash64(seed, "doc_id", "size"), 12)
     weight = F.least(F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(_MIN_WEIGHT)), F.lit(_MAX_WEIGHT))
     return -F.log((bits + 0.5) / float(1 << 52)) / weight
 
@@ -72,7 +76,7 @@ def _with_source_row(rows: DataFrame, per_source: DataFrame, name: str) -> DataF
     return rows.join(packed, F.col("source").eqNullSafe(F.col(name)["source"]), "left")
 
 
-def _cutoffs(docs: DataFrame, targets: DataFrame, seed: int, words_per_range: int) -> DataFrame:
+def _cutoffs(docs: DataFrame, targets: DataFrame, seed: Column) -> DataFrame:
     """Per source, the highest key that the partial epoch takes. A source that takes none has no row."""
 
     def size_before(order: str) -> Column:
@@ -83,7 +87,7 @@ def _cutoffs(docs: DataFrame, targets: DataFrame, seed: int, words_per_range: in
         "source",
         "size",
         "key",
-        F.floor(F.log("key") * F.ceil(F.col("plan.source_size") / words_per_range)).alias("range"),
+        F.floor(F.log("key") * F.ceil(F.sqrt(F.col("plan.source_size") / _WORDS_FOR_ONE_RANGE))).alias("range"),
         F.try_mod("plan.target", "plan.source_size").alias("budget"),
     )
     last_ranges = (
@@ -104,24 +108,28 @@ def _cutoffs(docs: DataFrame, targets: DataFrame, seed: int, words_per_range: in
     )
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, words_per_range: int = 10_000_000) -> DataFrame:
-    """Add ``copies``, how often the mix takes each document, with its ``source_size`` and ``target``.
+def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+    """Add to ``targets`` (source, source_size, target) the ``seed`` and ``cutoff`` that settle each source's sample.
 
-    ``docs`` has doc_id, source, size and weight; ``targets`` has one source, source_size and target per row.
-    Documents are taken whole, so a source misses its target by at most half of one. ``words_per_range`` only
-    sets how finely the work is split. Results depend on the ``seed`` and not on partitioning.
+    ``docs`` has doc_id, source, size and weight. Documents are taken whole, so a source misses its target by at
+    most half of one. The plan depends on the ``seed`` and not on partitioning.
 
-    Null is a source of its own, and one without a target gives no copies. A null size counts as 0, and a
-    weight that is null or not positive goes last. Rows with equal keys, such as repeated ones, are taken or
-    left together. An empty table stays empty. Other columns pass through unless a result has their name.
+    Null is a source of its own. A null size counts as 0, and a weight that is null or not positive goes last.
+    Rows with equal keys, such as repeated ones, are taken or left together. Other columns are ignored.
     """
-    plan, cut = spare_name(docs, "plan"), spare_name(docs, "cut")
-    cutoffs = _cutoffs(docs, targets, seed, words_per_range)
-    source_size, target = F.col(plan)["source_size"], F.col(plan)["target"]
+    planned = _with_source_row(targets, _cutoffs(docs, targets, F.lit(seed)), "cut")
+    return planned.select("source", "source_size", "target", "cut.cutoff", F.lit(seed).alias("seed"))
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``copies``, how often the ``plan`` takes each document, with its ``source_size`` and ``target``.
+
+    A source that is not in the plan gives no copies, and an empty table stays empty. Other columns pass through
+    unless a result has their name.
+    """
+    name = spare_name(docs, "plan")
+    source_size, target, cutoff, seed = (F.col(name)[field] for field in ("source_size", "target", "cutoff", "seed"))
     epochs = F.zeroifnull(F.floor(F.try_divide(target, source_size)))
-    sampled = F.when(_sampling_key(seed) <= F.col(cut)["cutoff"], 1).otherwise(0)
-    return (
-        _with_source_row(_with_source_row(docs, targets, plan), cutoffs, cut)
-        .withColumns({"source_size": source_size, "target": target, "copies": epochs + sampled})
-        .drop(plan, cut)
-    )
+    sampled = F.when(_sampling_key(seed) <= cutoff, 1).otherwise(0)
+    added = {"source_size": source_size, "target": target, "copies": epochs + sampled}
+    return _with_source_row(docs, plan, name).withColumns(added).drop(name)

@@ -31,10 +31,15 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
-def standard_targets(sized_docs: DataFrame) -> DataFrame:
-    """The sources' targets under the standard recipe."""
+def sizes_and_weights(docs: DataFrame) -> DataFrame:
+    """All that planning a mix needs to know of the documents, measured once."""
+    return written(mixing.with_size_and_weight(docs).select("doc_id", "source", "size", "weight"), "sizes")
+
+
+def standard_plan(sized_docs: DataFrame) -> DataFrame:
+    """The mix in which the sources, by name, get ``SOURCE_SHARES`` in turn."""
     sources = mixing.with_cycled_shares(mixing.source_sizes(sized_docs), SOURCE_SHARES)
-    return mixing.allot_targets(sources, TOTAL_EPOCHS, MAX_EPOCHS)
+    return mixing.plan_mix(sized_docs, mixing.allot_targets(sources, TOTAL_EPOCHS, MAX_EPOCHS))
 
 
 def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:
@@ -110,9 +115,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, repeats counted."""
-    docs = mixing.with_size_and_weight(table(spark, data_dir, "documents"))
-    sized = written(docs.select("doc_id", "source", "size", "weight"), "sizes")
-    return mixing.mix_sources(sized, standard_targets(sized)).selectExpr(
+    sized = sizes_and_weights(table(spark, data_dir, "documents"))
+    return mixing.apply_mix(sized, standard_plan(sized)).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
     )
 
