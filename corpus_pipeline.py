@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import decontamination, mixing, quality, secrets, spans
 from tillwatch.llm.expressions import indexes
 from tillwatch.llm.jaccard import JaccardJoin
-from tillwatch.llm.queries import standard_targets, table, trusted_ids
+from tillwatch.llm.queries import sizes_and_weights, standard_plan, table, trusted_ids
 from tillwatch.session import scratch_scope, written
 
 
@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by their kind in brackets and update ``n_chars``. Other rows, null texts too, stay as they are."""
+    """Replace secrets by their kind in brackets and update ``n_chars``. Other rows and null texts are unchanged."""
     model = secrets.RandomnessModel.train(secrets.labelled_samples(docs))
     scanned = secrets.find_secrets(docs.select("text", F.struct("*").alias("row")), model)
     redacted = scanned.withColumn("text", spans.redact(F.col("text"), F.col("secrets")))
@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source of its own, a null text has size 0, and repeated rows are taken together.
     """
     sized = mixing.with_size_and_weight(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
-    mixed = mixing.mix_sources(sized, standard_targets(sized))
+    mixed = mixing.apply_mix(sized, standard_plan(sizes_and_weights(docs)))
     taken = mixed.select("row", F.explode(indexes(F.col("copies"))).alias("epoch"))
     return taken.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
 
