@@ -55,7 +55,8 @@ def write_corpus(folder: Path, **tables) -> str:
 
 
 def read_rows(folder: str, table: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=[*TABLES[table]]).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=[*TABLES[table]])
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -45,7 +45,8 @@ def test_overlap_equals_a_plain_search_however_the_benchmark_is_cut(spark, block
 
 def test_spans_or_documents_are_removed(spark):
     benchmark = frame(spark, [(1, "Quel âge")], TABLES["benchmark"])
-    rows = [(1, "Été: quel, âge? Quel âge"), (2, "quel âge" + " x" * 38), (3, "quel âge" + " x" * 39), (4, None), (5, "")]
+    rows = [(1, "Été: quel, âge? Quel âge"), (2, "quel âge" + " x" * 38), (3, "quel âge" + " x" * 39)]
+    rows += [(4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
     assert_same_rows(remove_documents(docs, benchmark), docs.where("doc_id > 2"))
     cut = [(1, "Été: "), (2, " x" * 38), (3, " x" * 39), (4, None), (5, "")]

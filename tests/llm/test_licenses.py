@@ -19,7 +19,7 @@ def plain_findings(doc_id, text):
 
 def test_key_phrases_equal_a_plain_search(spark, sample_dir, tmp_path):
     random = Random(1)
-    parts = ["CC", "by", "-", " ", " ", "_", "\n", "é", "General Public ", "licence", "License", "all rights ", "reserved"]
+    parts = [*"-  _\né", "CC", "by", "General Public ", "licence", "License", "all rights ", "reserved"]
     rows = [row[:2] for row in read_rows(sample_dir, "documents")[:300]] + ODD_ROWS + [(9100, "CC BY-SA " * 20_000)]
     rows += [(10_000 + number, "".join(random.choices(parts, k=60))) for number in range(300)]
     report = queries.license_findings(spark, write_corpus(tmp_path, documents=rows)).collect()
@@ -36,6 +36,7 @@ def labels(spark, texts, rules=RULES):
 
 
 def test_the_most_telling_rule_wins(spark):
+    notice = "GNU General Public License as published by the Free Software Foundation; either version 2"
     bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted."
     expected = {
         "Licensed under the Apache Licence, Version 2.0": ["apache-2.0"],
@@ -44,7 +45,7 @@ def test_the_most_telling_rule_wins(spark):
         "the GNU Lesser General Public License": ["lgpl"],
         "the GNU Lesser General Public License, version 3": ["lgpl-3.0"],
         "GNU Affero General Public License v3.0": ["agpl-3.0"],
-        "GNU General Public License as published by the Free Software Foundation; either version 2": ["gpl-2.0-or-later"],
+        notice: ["gpl-2.0-or-later"],
         "CC BY-NC-SA 4.0, or GPLv3": ["cc-by-nc-sa", "gpl-3.0"],
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
         "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"],

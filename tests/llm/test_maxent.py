@@ -14,7 +14,8 @@ SMALL = Design(width=8, spellings=8, feature_rows=4096)
 
 def in_order(rows):
     """All values of the sorted rows as numbers, with -1 for a null id."""
-    return [value for row in sorted([-1 if each is None else float(each) for each in row] for row in rows) for value in row]
+    numbers = sorted([-1 if each is None else float(each) for each in row] for row in rows)
+    return [value for row in numbers for value in row]
 
 
 def test_counts_and_unigram_scores_are_exact_and_the_model_beats_them(spark, sample_dir, tmp_path):

@@ -65,7 +65,7 @@ def jumbles(parts):
 
 
 def test_personal_data_equals_plain_matching(spark, sample_dir, tmp_path):
-    parts = [*"@.+-_ ()\n😀é", "a@b.c", "1.2.", "255", "256", "0", "+1 555", "4111 1111 1111 1111", "00000000000007", "x"]
+    parts = [*"@.+-_ ()\n😀éx0", "a@b.c", "1.2.", "255", "256", "+1 555", "4111 1111 1111 1111", "00000000000007"]
     long = [(1, "1 " * 50_000), (2, "a@b" + ".c" * 50_000), (3, "😀 1.2.3.4 " * 3000), (4, "+1" + "(" * 50_000)]
     rows = [*read_rows(sample_dir, "documents")[:300], *ODD_ROWS, *jumbles(parts), *long]
     report = queries.personal_data_findings(spark, write_corpus(tmp_path, documents=rows))

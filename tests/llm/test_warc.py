@@ -26,7 +26,8 @@ ODD_PAGES = [
 
 def test_the_report_equals_sql(spark, sample_dir, tmp_path):
     folder = write_corpus(tmp_path, pages=read_rows(sample_dir, "pages") + ODD_PAGES)
-    assert assert_matches_sql(queries.archive_round_trip(spark, folder), connect(folder), queries_sql.ARCHIVED_PAGES) > 0
+    report = queries.archive_round_trip(spark, folder)
+    assert assert_matches_sql(report, connect(folder), queries_sql.ARCHIVED_PAGES) > 0
 
 
 def test_payloads_survive_tiny_chunks_and_segments(spark, tmp_path):

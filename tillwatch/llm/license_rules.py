@@ -296,7 +296,7 @@ artistic-or-gpl     under the same terms as <perl> itself
 beerware            you can buy me a <beer> in return
 bsd-2-clause        <redistribution> and use in source and binary forms
 bsd-3-clause        redistribution and use in source and binary forms (\S+ ){1,130}?<endorse> or promote products
-bsd-4-clause        redistribution and use in source (\S+ ){1,110}?all <advertising> materials (\S+ ){1,70}?products derived
+bsd-4-clause        redistribution and use (\S+ ){1,110}?all <advertising> materials (\S+ ){1,70}?products derived
 bsl-1.0             to any person or <organization> obtaining a copy of the software and accompanying documentation
 fsfap               are permitted in any medium without <royalty> provided the copyright notice
 isc                 distribute this software for any purpose with or without <fee> is hereby granted provided

@@ -70,7 +70,7 @@ def describe(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each of its ordered spans replaced by ``[kind]``. Overlapping spans go under the first one's kind."""
+    """``text`` with each of its ordered spans replaced by ``[kind]``. Overlapping ones go under the first's kind."""
 
     def state(done: Column, reached: Column) -> Column:
         return F.struct(done.alias("done"), reached.alias("reached"))

@@ -202,7 +202,7 @@ def _read_record(path: str, stream: io.BufferedIOBase) -> dict:
     length = int(fields.get(b"content-length", -1))
     if not 0 <= length <= _MAX_BLOCK_BYTES or len(block := stream.read(length)) < length:
         raise ValueError("a record lacks its stated length")
-    named = {column: fields[name].strip().decode(errors="replace") for name, column in _FIELDS.items() if name in fields}
+    named = {_FIELDS[name]: fields[name].strip().decode(errors="replace") for name in fields if name in _FIELDS}
     return {"path": path, "block": block, **named}
 
 
