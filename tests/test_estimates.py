@@ -175,7 +175,8 @@ def test_planted_anomalies_lead_their_day(spark):
     uses = transactions(spark, *rows).withColumnRenamed("terminal", "city")
     hits = frame(spark, [("flagged", march(25))], {"card_num": "string", "event_day": "date"})
     found = anomalies.unusual_card_days(uses, hits).where("day(event_day) = 25").orderBy("day_rank").collect()
-    assert {row.card_num: row.main_cause for row in found[:3]} == {"spender": "amount", "owl": "hour", "traveller": "city"}
+    causes = {row.card_num: row.main_cause for row in found[:3]}
+    assert causes == {"spender": "amount", "owl": "hour", "traveller": "city"}
     assert [(row.card_num, row.day_rank) for row in found[3:]] == [("newcomer", 4), ("steady", 5)]
 
 

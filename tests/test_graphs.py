@@ -84,14 +84,15 @@ def test_a_long_branched_chain_takes_few_passes(spark, monkeypatch):
         neighbours[b].add(a)
     expected = frontier = {node: (0, origin) for node, origin in origins.items()}
     while frontier:
-        offers = [((hops + 1, origin), other) for node, (hops, origin) in frontier.items() for other in neighbours[node]]
+        offers = [((hops + 1, first), other) for node, (hops, first) in frontier.items() for other in neighbours[node]]
         frontier = {node: label for label, node in sorted(offers, reverse=True) if node not in expected}
         expected = expected | frontier
 
     passes = Mock(wraps=graph._hand_on)
     monkeypatch.setattr(graph, "_hand_on", passes)
     found = graph.nearest_origins(
-        frame(spark, edges, {"a": "int", "b": "int"}), frame(spark, origins.items(), {"node": "int", "origin": "string"})
+        frame(spark, edges, {"a": "int", "b": "int"}),
+        frame(spark, origins.items(), {"node": "int", "origin": "string"}),
     )
     assert_same_rows(found, [(node, *label) for node, label in expected.items()])
     assert passes.call_count <= 30

@@ -118,12 +118,13 @@ def test_a_deleted_terminal_rewrites_only_its_card_days_and_a_replay_nothing(spa
     rebuild_report(warehouse, earlier)
     files_before = set(warehouse.read(tables.REPORT).inputFiles())
     without_c = workbook(sheet_xml(list(TERMINALS.columns), ["A", None, "Арск"], ["B", None, "Буй"]))
-    files = {"a/terminals_03032024.xlsx": without_c, "b/terminals_03032024.xlsx": b"", "a/terminals_04032024.xlsx": without_c}
+    files = {f"a/terminals_0{day}032024.xlsx": without_c for day in (3, 4)} | {"b/terminals_03032024.xlsx": b""}
     job = InboxStream(warehouse, lambda: RUN_TIME, archive=True)
     job.apply(inbox(spark, files), "batch")
 
     report = warehouse.read(tables.REPORT)
-    expected = {(card, march(day)): (earlier, 1) for card in "KL" for day in (1, 2, 3)} | {("K", march(2)): (RUN_TIME, 3)}
+    expected = {(card, march(day)): (earlier, 1) for card in "KL" for day in (1, 2, 3)}
+    expected["K", march(2)] = (RUN_TIME, 3)
     assert_same_rows(report.groupBy("card_num", "event_day", "report_dt").count(), [k + v for k, v in expected.items()])
     assert {file.split("/")[-2] for file in files_before ^ set(report.inputFiles())} == {"event_day=2024-03-02"}
     stored = contents(warehouse, tables.ALL)

@@ -68,7 +68,7 @@ def recover_plainly(connection):
     connection.execute("BEGIN; DELETE FROM meta_load_files")
     files = [file for file in plain_inbox.new_files(connection) if file.name in loaded]
     connection.execute("ROLLBACK")
-    known = {row for name in STAGING for row in connection.execute(f"SELECT * EXCLUDE (file_dt) FROM {name}").fetchall()}
+    known = {(*row[:-2], row[-1]) for name in STAGING for row in connection.execute(f"FROM {name}").fetchall()}
     missing = [replace(f, lines=[line for line in f.lines if (*line.values, f.name) not in known]) for f in files]
     plain_inbox.load(connection, missing)
     connection.execute("DELETE FROM stg_terminals WHERE filename IS NULL")
@@ -144,7 +144,8 @@ def test_a_stopped_rollback_is_finished_and_frees_its_ids(data, connection):
 
 def test_compaction_figures(result, connection):
     recorded = "filename IN (SELECT filename FROM meta_load_files)"
-    figures = [f"SELECT '{name}', file_dt, count_if(NOT {recorded}), count_if({recorded}) FROM {name}" for name in STAGING]
+    counts = f"count_if(NOT {recorded}), count_if({recorded})"
+    figures = [f"SELECT '{name}', file_dt, {counts} FROM {name}" for name in STAGING]
     figures.append(f"SELECT 'fact_transactions', trans_date::DATE, count(*), 0 FROM ({TRANSACTION_FACT})")
     found = result(COMPACT)
     expected = [row for statement in figures for row in connection.execute(f"{statement} GROUP BY 2").fetchall()]
@@ -170,7 +171,8 @@ def test_a_stopped_compaction_neither_loses_nor_doubles(spark, data, tmp_path):
 def test_export_totals(result, connection):
     totals = [
         f"""SELECT '{table.name}' AS table_name, filename, file_dt, IF(day(file_dt) <= 10, 1, 2) AS export_no,
-                   count(*) AS total_rows, {" + ".join(f"count_if({name} IS NULL)" for name in table.columns)} AS null_cells,
+                   count(*) AS total_rows,
+                   {" + ".join(f"count_if({name} IS NULL)" for name in table.columns)} AS null_cells,
                    {"coalesce(sum(amt), 0)" if "amt" in table.columns else "NULL"} AS total_amt
             FROM {table.name} GROUP BY ALL"""
         for table in tables.STAGING.values()

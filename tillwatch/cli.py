@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source-database", metavar="URL", help="a JDBC address")
     sources.add_argument("--database-tables", default="public.{name}", metavar="PATTERN", help="the tables there")
 
-    database.add_argument("--database-properties", type=Path, metavar="FILE", help="lines like user=... and password=...")
+    database.add_argument("--database-properties", type=Path, metavar="FILE", help="lines such as user=NAME")
     database.add_argument("--connections", type=int, default=Database.connections, help="how many to use per table")
 
     place = inbox.add_mutually_exclusive_group(required=True)

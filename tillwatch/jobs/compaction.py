@@ -27,7 +27,7 @@ def compact(warehouse: Warehouse, before: date, cold_store: Target, rows_per_fil
 
 
 def footprint(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The ``rows`` and data ``files`` of each ``row_day``: the event day in the fact, and the file's date in staging."""
+    """The ``rows`` and data ``files`` of each ``row_day``: the fact's event day, or the file date in staging."""
     day = "event_day" if table is tables.TRANSACTION_FACT else "file_dt"
     located = warehouse.read(table).selectExpr(f"{day} AS row_day", "input_file_name() AS file")
     return located.groupBy("row_day").agg(F.count("*").alias("rows"), F.countDistinct("file").alias("files"))
@@ -35,7 +35,8 @@ def footprint(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def _expire(warehouse: Warehouse, table: Table, before: date, cold_store: Target) -> None:
     staged, is_old = warehouse.read(table), F.expr(f"file_dt < DATE '{before}'")
-    recorded = staged.where(is_old).select("filename").distinct().join(warehouse.read(tables.LEDGER), "filename", "semi")
+    old_names = staged.where(is_old).select("filename").distinct()
+    recorded = old_names.join(warehouse.read(tables.LEDGER), "filename", "left_semi")
     if names := [row.filename for row in recorded.collect()]:
         send_files(cold_store, table, staged.where(named(names) & is_old))
         warehouse.replace(table, staged.where(named(names) & ~is_old), names)

@@ -74,7 +74,7 @@ class DatabaseTarget:
 
 
 def file_totals(rows: DataFrame, table: Table) -> DataFrame:
-    """Per file: ``total_rows``, ``null_cells``, ``total_amt`` if the table has amounts, and a ``checksum`` of all values."""
+    """Per file: ``total_rows``, ``null_cells``, ``total_amt`` if there are amounts, and a ``checksum`` of it all."""
     amount = total_amount("amt") if "amt" in table.columns else F.lit(None).cast("decimal(38,2)")
     return rows.groupBy(F.lit(table.name).alias("table_name"), *FILE).agg(
         F.count("*").alias("total_rows"),

@@ -61,9 +61,9 @@ def refresh_summary(warehouse: Warehouse, sources: Sources, comparisons: Mapping
     actions = ["inserted", "updated", "unchanged", "rejected", "absent"]
     tallies = []
     for dimension, comparison in comparisons.items():
-        name = f"'{dimension.name}' AS dimension"
+        name, keyless = f"'{dimension.name}' AS dimension", f"count_if({dimension.key} IS NULL) AS keyless_rows"
         tallies += [
-            sources[dimension].selectExpr(name, "count(*) AS source_rows", f"count_if({dimension.key} IS NULL) AS keyless_rows"),
+            sources[dimension].selectExpr(name, "count(*) AS source_rows", keyless),
             comparison.selectExpr(name, *[f"count_if(action = '{action}') AS {action}" for action in actions]),
             warehouse.read(tables.DIMENSION[dimension]).selectExpr(name, "count(*) AS stored_rows"),
         ]

@@ -28,7 +28,8 @@ def stored_evidence(warehouse: Warehouse, days: Collection[date] | None = None)
     """The warehouse as it stands, with the cards that are hot on ``days``."""
     transactions = warehouse.read(tables.TRANSACTION_FACT)
     holders, busy_cards = concurrently(
-        warehouse.spark, [lambda: written(stored_holders(warehouse), "holders"), lambda: _busy_cards(transactions, days)]
+        warehouse.spark,
+        [lambda: written(stored_holders(warehouse), "holders"), lambda: _busy_cards(transactions, days)],
     )
     history, blacklist = warehouse.read(tables.TERMINAL_HISTORY), warehouse.read(tables.BLACKLIST_FACT)
     return Evidence(transactions, history, blacklist, holders, *busy_cards)

@@ -55,7 +55,8 @@ def roll_back(
         others = lookup(staged(feed).where(~is_withdrawn), keys, feed.key, "left_semi")
         survivors = written(_FACT_ROWS[feed](others).withColumn("load_id", F.lit(ROLLBACK_LOAD)), "survivors")
         touched = lookup(warehouse.read(fact), keys, feed.key, "left_semi").unionByName(survivors)
-        return lookup(warehouse.read(fact), keys, feed.key, "left_anti").unionByName(survivors), written(touched, "touched")
+        untouched = lookup(warehouse.read(fact), keys, feed.key, "left_anti")
+        return untouched.unionByName(survivors), written(touched, "touched")
 
     with scratch_scope(warehouse.spark):
         ledger, snapshots = warehouse.read(tables.LEDGER), warehouse.read(tables.SNAPSHOTS)
@@ -98,7 +99,8 @@ def _history_without(warehouse: Warehouse, unsent: set[date]) -> DataFrame:
 
     That snapshot is read back from the history, so it need not be in staging any more.
     """
-    history, merged = warehouse.read(tables.TERMINAL_HISTORY), distinct_days(warehouse.read(tables.SNAPSHOTS), "file_dt")
+    history = warehouse.read(tables.TERMINAL_HISTORY)
+    merged = distinct_days(warehouse.read(tables.SNAPSHOTS), "file_dt")
     kept = [day for day in merged if day not in unsent]
     earlier = {day: max((each for each in kept if each < day), default=None) for day in unsent.intersection(merged)}
     if not earlier:

@@ -108,8 +108,8 @@ def _bypass_some(arcs: DataFrame, stops: DataFrame, seed: int) -> DataFrame:
         "length + zeroifnull(rest.length) AS length",
         "bypassed OR drawn IS TRUE AS bypassed",
     )
-    shortest = redirected.where("node != target").groupBy("node", "target", "bypassed").agg(F.min("length").alias("length"))
-    return written(shortest, "graph")
+    parallel = redirected.where("node != target").groupBy("node", "target", "bypassed")
+    return written(parallel.agg(F.min("length").alias("length")), "graph")
 
 
 def bipartite_walk(links: DataFrame, start: DataFrame, node: str, hub: str, steps: int, restart: float) -> DataFrame:

@@ -94,12 +94,12 @@ def compact_warehouse(
         for table in staging
     ]
     figures = union_all([at_first, footprints("rows AS rows_kept", "files AS files_after"), *moved])
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_kept", "rows_moved", "files_before", "files_after")]
-    return figures.groupBy("table_name", "row_day").agg(*sums)
+    names = ("rows_kept", "rows_moved", "files_before", "files_after")
+    return figures.groupBy("table_name", "row_day").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in names])
 
 
 def export_staging(spark: SparkSession, data_dir: str, first_until: date = date(2024, 3, 20)) -> DataFrame:
-    """Deliver staging to a folder as it stood on one day, and again as it stands. Returns the folder's totals by file."""
+    """Deliver staging to a folder as it stood on one day, and then all of it. Returns the folder's totals by file."""
     data, target = Dataset(spark, data_dir), delivery.FolderTarget(spark, scratch_path(spark, "export"))
     for staged_by_then in (f"file_dt <= DATE '{first_until}'", "true"):
         delivery.deliver(spark, {feed: data.staged(feed).where(staged_by_then) for feed in FEEDS}, target)

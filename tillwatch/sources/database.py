@@ -12,7 +12,7 @@ _ROWS_PER_INSERT = 5000
 
 @dataclass(frozen=True, repr=False)
 class Database:
-    """At most ``connections`` are used per table. The ``url`` and ``properties`` may hold secrets and are never shown."""
+    """Uses up to ``connections`` per table. The ``url`` and ``properties`` may hold secrets and are never shown."""
 
     spark: SparkSession
     url: str

@@ -98,7 +98,7 @@ class Warehouse:
         return sorted(date.fromisoformat(day) for day in self._partitions(table) - {_NULL_PARTITION})
 
     def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows. They are shuffled into few files, unless ``regroup`` is off and their own partitions make the files."""
+        """Add rows. They are shuffled into few files, unless ``regroup`` is off and their partitions are to stay."""
         self._insert(table, self._arranged(table, rows, regroup), overwrite=False)
 
     def replace(
@@ -166,7 +166,7 @@ class Warehouse:
         """Rows in the table's shape, regrouped for few files while a large partition stays split."""
         given = set(rows.columns)
         fillers = {name: "NULL" for name in table.technical if name not in given} | {WHOLE: "0"}
-        columns = [f"CAST({fillers.get(name, name)} AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
+        columns = [f"CAST({fillers.get(name, name)} AS {kind}) {name}" for name, kind in table.stored_columns.items()]
         if COPIES in given:
             rows, columns = split_counts(rows, COPIES, _COPIES_PER_SHUFFLED_ROW), [*columns, COPIES]
         shaped = rows.selectExpr(*columns)
