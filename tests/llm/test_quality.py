@@ -43,7 +43,7 @@ def test_measures_equal_plain_counting(spark, tmp_path):
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     docs = documents(spark, [(1, "good good"), (2, "good bad"), (3, None)])
-    model = LikelihoodRatio.fit(docs, documents(spark, [(1,), (1,), (None,)]), buckets=1000, prior=0.001)
+    model = LikelihoodRatio.fit(docs, documents(spark, [(1,), (1,), (None,)]), buckets=1024, prior=1 / 1024)
 
     def ratio(in_target, in_raw):
         return math.log((in_target + in_raw / 6) / (3 + 1) / (in_raw / 6))

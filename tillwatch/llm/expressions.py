@@ -37,16 +37,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant_array(values: Sequence[float]) -> Column:
-    """A long array of doubles that reaches the JVM as one string and is folded into a literal there."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
+    """A long array of doubles that reaches the JVM as one string and is folded into a literal there.
 
-def sum_at(values: Sequence[float], places: Column) -> Column:
-    """The sum of ``values`` at an array of places.
-
-    The values are bound first, because Spark evaluates tables made in the program before it folds constants.
+    Bind it with ``let`` before using it in a lambda: Spark evaluates tables made in the program before it folds.
     """
-    return let(constant_array(values), lambda table: F.aggregate(places, F.lit(0.0), lambda total, i: total + table[i]))
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 
 def indexes(count: Column, step: int = 1) -> Column:

@@ -10,27 +10,28 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import SYMBOL, WORD, indexes, let, matches, spare_name, sum_at, text_or_empty
+from tillwatch.llm.expressions import SYMBOL, WORD, constant_array, indexes, let, matches, spare_name, text_or_empty
 from tillwatch.operators.skew import broadcast_if_small, lookup
 
 # Runs of punctuation are tokens of their own, so decoration is recognised whatever word it is stuck to.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
 _WINDOW = 3
+_ODD_MULTIPLIER = 40503
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(token, F.lit(buckets)))
-        bigrams = F.transform(
-            indexes(F.size(tokens) - 1), lambda i: F.pmod(F.hash(tokens[i], tokens[i + 1]), F.lit(buckets))
-        )
-        return F.concat(unigrams, bigrams)
+def _bucket(token: Column, buckets: int) -> Column:
+    return F.xxhash64(token).bitwiseAND(buckets - 1)
+
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.hash(token)), hashed)
+def _pair_bucket(first: Column, second: Column, buckets: int) -> Column:
+    """A bigram's bucket from those of its tokens, or null at the end of a text."""
+    return (first * _ODD_MULTIPLIER).bitwiseXOR(second).bitwiseAND(buckets - 1)
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,16 @@ class LikelihoodRatio:
         The target is shrunk towards the raw corpus by ``prior`` n-grams per bucket, so that a small target
         condemns little and an empty one nothing. Null and repeated trusted ids add nothing.
         """
+        if buckets < 1 or buckets & (buckets - 1):
+            raise ValueError("The number of buckets must be a power of two.")
+        own, following = (F.when(F.isnotnull(name), _bucket(F.col(name), buckets)) for name in ("tokens", "next"))
         ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
         counts = (
             lookup(docs.select("doc_id", "text"), broadcast_if_small(ids), "doc_id", "left")
-            .select("is_trusted", F.explode(_ngram_buckets(text_or_empty(), buckets)).alias("bucket"))
+            .select("is_trusted", matches(text_or_empty(), _TOKEN).alias("tokens"))
+            .select("is_trusted", F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")).alias("next"))))
+            .select("is_trusted", F.explode(F.array(own, _pair_bucket(own, following, buckets))).alias("bucket"))
+            .where("bucket IS NOT NULL")
             .groupBy("bucket")
             .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
             .collect()
@@ -64,20 +71,23 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams, or 0 if it has none."""
+        size = len(self.log_ratios)
 
-        def mean(buckets: Column) -> Column:
-            return sum_at(self.log_ratios, buckets) / F.greatest(F.size(buckets), F.lit(1))
-
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        def mean(tokens: Column, ratios: Column) -> Column:
+            def with_next(own: Column, place: Column) -> Column:
+                return ratios[own] + F.coalesce(ratios[_pair_bucket(own, F.get(tokens, place + 1), size)], F.lit(0.0))
 
+            total = F.aggregate(F.transform(tokens, with_next), F.lit(0.0), lambda so_far, each: so_far + each)
+            return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window's hash and start, sorted so that equal windows are neighbours."""
+        hashed = F.transform(matches(text, _TOKEN), lambda token: _bucket(token, size))
+        return let(hashed, lambda tokens: let(constant_array(self.log_ratios), lambda ratios: mean(tokens, ratios)))
 
-    def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[start + n] for n in range(_WINDOW))).alias("hash"), start.alias("start"))
 
-    return F.sort_array(F.transform(indexes(F.size(words) - (_WINDOW - 1)), window))
+def _sorted_windows(words: Column) -> Column:
+    """Every window's word hashes and start, with equal windows as neighbours. The last are padded with nulls."""
+    shifted = [F.slice(words, place + 1, F.size(words)).alias(f"word{place}") for place in range(_WINDOW)]
+    return F.sort_array(F.arrays_zip(*shifted, indexes(F.size(words)).alias("start")))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
@@ -85,7 +95,10 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, each: total + each)
 
-    twins = F.filter(indexes(F.size(windows) - 1), lambda i: windows[i]["hash"] == windows[i + 1]["hash"])
+    def equals_next(i: Column) -> Column:
+        return reduce(and_, (windows[i][f"word{n}"] == windows[i + 1][f"word{n}"] for n in reversed(range(_WINDOW))))
+
+    twins = F.filter(indexes(F.size(windows) - 1), equals_next)
     starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i]["start"], windows[i + 1]["start"])))
     return let(F.sort_array(starts), covered)
 
@@ -98,16 +111,19 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     """
     text, words, windows = text_or_empty(), spare_name(docs, "words"), spare_name(docs, "windows")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Used twice, the windows stay a column of their own, which generated code sorts several times faster.
+    repeated = F.when(F.size(windows) > _WINDOW, let(F.col(windows), _words_in_repeated_windows)).otherwise(0)
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": let(F.col(windows), _words_in_repeated_windows),
+        "n_repeat_words": repeated,
     }
     return (
         docs.withColumn(words, matches(text, WORD))
-        .withColumn(windows, _sorted_windows(F.col(words)))
+        .withColumn(windows, F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn(windows, _sorted_windows(F.col(windows)))
         .withColumns({name: measure.cast("long") for name, measure in measures.items()})
         .drop(words, windows)
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import indexes, let, matches, sum_at, text_or_empty
+from tillwatch.llm.expressions import constant_array, indexes, let, matches, text_or_empty
 from tillwatch.llm.spans import Match, find_spans, in_text_order
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -79,7 +79,11 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The token's log-likelihood ratio per transition. Above 0, it is more like a random string."""
-        return sum_at(self.log_ratios, _transitions(token)) / F.greatest(F.length(token) - 1, F.lit(1))
+
+        def total(ratios: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, cell: so_far + ratios[cell])
+
+        return let(constant_array(self.log_ratios), total) / F.greatest(F.length(token) - 1, F.lit(1))
 
 
 def labelled_samples(docs: DataFrame, max_docs: int = 2000, phrases_per_doc: int = 8) -> DataFrame:
