@@ -55,12 +55,28 @@ def test_run_repair_report_and_reset(tillwatch, hostile_dir, inbox, connection):
     assert sorted(inbox.rglob("*")) == files
 
 
-def test_watching_a_folder(tillwatch, hostile_dir, inbox, connection):
+def test_watching_a_folder_and_looking_after_the_warehouse(spark, tillwatch, hostile_dir, inbox, connection):
     assert tillwatch("init").isEmpty()
     tillwatch("refresh", "--source-files", f"{hostile_dir}/src_{{name}}.parquet")
-    report = tillwatch("watch", "--inbox", inbox, "--checkpoint", inbox.parent / "checkpoint")
+    watch = ("watch", "--inbox", inbox, "--checkpoint", inbox.parent / "checkpoint")
+    latecomers = sorted(inbox.glob("*/transactions_15032024.txt"))
+    for file in latecomers:
+        file.rename(file.with_suffix(".part"))
+    tillwatch(*watch)
+    for file in latecomers:
+        file.with_suffix(".part").rename(file)
     plain_inbox.load_accepted(connection)
+    assert assert_matches_sql(tillwatch(*watch), connection, after_refresh(FRAUD_REPORT)) > 0
+
+    cold_store = ("--cold-store", inbox.parent / "cold")
+    tillwatch("compact", "--before", "2024-03-14", *cold_store)
+    tillwatch("recover", "--inbox", inbox, *cold_store)
+    report = tillwatch("withdraw", "transactions_15032024.txt", *cold_store)
+    connection.execute("DELETE FROM stg_transactions WHERE file_dt = '2024-03-15'")
     assert assert_matches_sql(report, connection, after_refresh(FRAUD_REPORT)) > 0
+    tillwatch("deliver", "--to-folder", inbox.parent / "copy")
+    delivered = spark.read.parquet(f"{inbox.parent}/copy/stg_transactions")
+    assert {row.filename for row in delivered.collect()} == {"transactions_14032024.txt"}
 
 
 def test_reset_needs_confirmation(tillwatch):

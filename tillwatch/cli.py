@@ -81,19 +81,21 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def recover(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring in the missing rows of inbox files whose names were already loaded."""
-    inbox = _inbox(warehouse, options)
-    recovery.recover_skipped_files(warehouse.create(), inbox, _now(options), _thresholds(options), options.time_format)
+    inbox, cold_store = _inbox(warehouse, options), _cold_store(warehouse, options)
+    recovery.recover_skipped_files(
+        warehouse.create(), inbox, _now(options), _thresholds(options), options.time_format, cold_store
+    )
 
 
 def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Roll wrongly loaded files back, so that corrected ones can be loaded."""
-    cold_store = delivery.FolderTarget(warehouse.spark, options.cold_store) if options.cold_store else None
+    cold_store = _cold_store(warehouse, options)
     rollback.roll_back(warehouse.create(), options.filenames, _now(options), _thresholds(options), cold_store)
 
 
 def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Move old staged rows to a cold store, and merge the transaction fact's small files."""
-    compaction.compact(warehouse.create(), options.before, delivery.FolderTarget(warehouse.spark, options.cold_store))
+    compaction.compact(warehouse.create(), options.before, _cold_store(warehouse, options))
 
 
 def deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -124,6 +126,10 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(options.hop_minutes, options.guessing_attempts, options.guessing_minutes)
 
 
+def _cold_store(warehouse: Warehouse, options: argparse.Namespace) -> delivery.Target | None:
+    return delivery.FolderTarget(warehouse.spark, options.cold_store) if options.cold_store else None
+
+
 def _database(warehouse: Warehouse, url: str, options: argparse.Namespace) -> Database:
     lines = options.database_properties.read_text().splitlines() if options.database_properties else []
     pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
@@ -193,10 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     watcher.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the stream keeps its position")
     watcher.add_argument("--every", metavar="INTERVAL", help="such as '1 minute' (default: catch up and end)")
     watcher.add_argument("--archive", action="store_true", help="keep a copy of each loaded file")
-    add(recover, inbox, rules)
-    withdrawal = add(withdraw, rules)
+    recoverer, withdrawal = add(recover, inbox, rules), add(withdraw, rules)
     withdrawal.add_argument("filenames", nargs="+", metavar="FILENAME")
-    withdrawal.add_argument("--cold-store", metavar="FOLDER", help="where compact has moved staged rows, if it has")
+    for command in (recoverer, withdrawal):
+        command.add_argument("--cold-store", metavar="FOLDER", help="where compact has moved staged rows, if it has")
     housekeeping = add(compact)
     housekeeping.add_argument("--before", required=True, type=date.fromisoformat, help="the first file date to keep")
     housekeeping.add_argument("--cold-store", required=True, metavar="FOLDER", help="where older staged rows go")

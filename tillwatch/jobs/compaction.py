@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import on_days
 from tillwatch.jobs.delivery import Target, send_files
+from tillwatch.schemas import Feed
 from tillwatch.session import concurrently, written
 from tillwatch.sources.inbox import named
 from tillwatch.warehouse import Table, Warehouse, tables
@@ -26,6 +27,14 @@ def compact(warehouse: Warehouse, before: date, cold_store: Target, rows_per_fil
     concurrently(warehouse.spark, [*moves, partial(_merge_files, warehouse, rows_per_file)])
 
 
+def ever_staged(warehouse: Warehouse, cold_store: Target | None) -> dict[Feed, DataFrame]:
+    """Each feed's staged rows, together with those that compaction has moved to the ``cold_store``."""
+    return {
+        feed: warehouse.rows(table).unionByName(cold_store.read(table)) if cold_store else warehouse.rows(table)
+        for feed, table in tables.STAGING.items()
+    }
+
+
 def footprint(warehouse: Warehouse, table: Table) -> DataFrame:
     """The ``rows`` and data ``files`` of each ``row_day``: the fact's event day, or the file date in staging."""
     day = "event_day" if table is tables.TRANSACTION_FACT else "file_dt"

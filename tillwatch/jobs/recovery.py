@@ -17,6 +17,8 @@ from tillwatch.fraud import impact
 from tillwatch.fraud.rules import Thresholds
 from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging, reporting
+from tillwatch.jobs.compaction import ever_staged
+from tillwatch.jobs.delivery import Target
 from tillwatch.jobs.loading import load_id_at
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.skew import lookup
@@ -43,14 +45,18 @@ def recover_skipped_files(
     now: datetime,
     thresholds: Thresholds = Thresholds(),
     time_formats: Sequence[str] = (),
+    cold_store: Target | None = None,
 ) -> None:
-    """Bring the missing rows into staging, facts, history and report, and store ``OUTCOMES``. The ledger stays."""
-    spark, read = warehouse.spark, warehouse.create([OUTCOMES]).read
+    """Bring the missing rows into staging, facts, history and report, and store ``OUTCOMES``. The ledger stays.
+
+    If staging has been compacted, give the ``cold_store``, so that its rows count as known.
+    """
+    spark, read, staged = warehouse.spark, warehouse.create([OUTCOMES]).read, ever_staged(warehouse, cold_store)
 
     def judged(feed: Feed) -> DataFrame:
         cells = F.struct("filename", *feed.columns).alias("cells")
-        staged = read(tables.STAGING[feed]).where(named(names)).select(cells, F.lit("known").alias("outcome"))
-        rows = lookup(files.checked_rows(feed, time_formats).select("*", cells), staged.distinct(), "cells", "left")
+        known = staged[feed].where(named(names)).select(cells, F.lit("known").alias("outcome"))
+        rows = lookup(files.checked_rows(feed, time_formats).select("*", cells), known.distinct(), "cells", "left")
         fates = {
             "outcome": F.expr("IF(reason IS NULL, coalesce(outcome, 'recovered'), 'quarantined')"),
             "raw": F.expr("IF(reason IS NULL, NULL, to_json(raw))"),
@@ -68,7 +74,7 @@ def recover_skipped_files(
         rows = dict(zip(FEEDS, concurrently(spark, [partial(judged, feed) for feed in FEEDS])))
         missing = {feed: each.where("outcome = 'recovered'") for feed, each in rows.items()}
         missing = {feed: each for feed, each in missing.items() if not each.isEmpty()}
-        _merge_and_report(warehouse, missing, now, thresholds)
+        _merge_and_report(warehouse, staged, missing, now, thresholds)
 
         refused = verdicts.where("verdict != 'ok'").selectExpr(
             "*", "verdict AS reason", f"'{RECOVERY_LOAD}' AS load_id", "0L AS row_no", "'refused' AS outcome"
@@ -86,7 +92,11 @@ def recover_skipped_files(
 
 
 def _merge_and_report(
-    warehouse: Warehouse, missing: Mapping[Feed, DataFrame], now: datetime, thresholds: Thresholds
+    warehouse: Warehouse,
+    staged: Mapping[Feed, DataFrame],
+    missing: Mapping[Feed, DataFrame],
+    now: datetime,
+    thresholds: Thresholds,
 ) -> None:
     if not missing:
         return
@@ -95,8 +105,7 @@ def _merge_and_report(
     merged = dict(rows)
     if TERMINALS in rows:
         dates = distinct_days(rows[TERMINALS], "file_dt")
-        earlier = warehouse.rows(tables.STAGING[TERMINALS]).where(on_days("file_dt", dates))
-        merged[TERMINALS] = earlier.unionByName(rows[TERMINALS])
+        merged[TERMINALS] = staged[TERMINALS].where(on_days("file_dt", dates)).unionByName(rows[TERMINALS])
     merges = merging.MERGES | {TERMINALS: partial(merging.merge_terminals, allow_delayed=True)}
     concurrently(warehouse.spark, [partial(merges[feed], warehouse, each, load_id) for feed, each in merged.items()])
 

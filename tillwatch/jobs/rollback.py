@@ -17,6 +17,7 @@ from tillwatch.fraud import impact
 from tillwatch.fraud.rules import Thresholds
 from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import reporting
+from tillwatch.jobs.compaction import ever_staged
 from tillwatch.jobs.delivery import Target
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.scd2 import with_spans
@@ -43,16 +44,12 @@ def roll_back(
     A key that other files carried too survives with their values. If staging has been compacted, give the
     ``cold_store``, which is read but not changed.
     """
-    is_withdrawn = named(filenames)
-
-    def staged(feed: Feed) -> DataFrame:
-        rows = warehouse.rows(tables.STAGING[feed])
-        return rows.unionByName(cold_store.read(tables.STAGING[feed])) if cold_store else rows
+    is_withdrawn, staged = named(filenames), ever_staged(warehouse, cold_store)
 
     def corrected(fact: Table, feed: Feed) -> tuple[DataFrame, DataFrame]:
         """The fact without the files, and the old and new rows of all keys that they carried."""
-        keys = written(staged(feed).where(is_withdrawn).select(*feed.key).distinct(), "withdrawn")
-        others = lookup(staged(feed).where(~is_withdrawn), keys, feed.key, "left_semi")
+        keys = written(staged[feed].where(is_withdrawn).select(*feed.key).distinct(), "withdrawn")
+        others = lookup(staged[feed].where(~is_withdrawn), keys, feed.key, "left_semi")
         survivors = written(_FACT_ROWS[feed](others).withColumn("load_id", F.lit(ROLLBACK_LOAD)), "survivors")
         touched = lookup(warehouse.read(fact), keys, feed.key, "left_semi").unionByName(survivors)
         untouched = lookup(warehouse.read(fact), keys, feed.key, "left_anti")
@@ -60,7 +57,7 @@ def roll_back(
 
     with scratch_scope(warehouse.spark):
         ledger, snapshots = warehouse.read(tables.LEDGER), warehouse.read(tables.SNAPSHOTS)
-        sent = union_all([staged(TERMINALS), ledger.where(f"source_name = '{TERMINALS.name}' AND rows_staged = 0")])
+        sent = union_all([staged[TERMINALS], ledger.where(f"source_name = '{TERMINALS.name}' AND rows_staged = 0")])
         unsent = set(distinct_days(sent.where(is_withdrawn), "file_dt"))
         unsent -= set(distinct_days(sent.where(~is_withdrawn & on_days("file_dt", unsent)), "file_dt"))
         (fact, transactions), (blacklist, entries), history, stored = concurrently(
