@@ -7,7 +7,6 @@ from pathlib import Path
 from random import Random
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ ODD_ROWS = [
     (9003, "the same row twice"),
     (9004, "one id"),
     (9004, "with two different texts"),
-    (9005, "É é İ K \U0001f600 no break next\u0085line zero\x00byte  "),
+    (9005, "É é İ K \U0001f600 no\u00a0break next\u0085line zero\x00byte \u2028"),
     (9006, "x" * 100_000),
 ]
 

@@ -31,7 +31,7 @@ def plain_measures(doc_id, text):
 
 
 def test_measures_equal_plain_counting(spark, tmp_path):
-    random, parts = Random(1), ["a", "A", "b", "é", "😀", "#", "<", " ", " ", "\n", "\r", "\t", " "]
+    random, parts = Random(1), ["a", "A", "b", "é", "😀", "#", "<", " ", " ", "\n", "\r", "\t", "\u00a0"]
     rows = [(number, "".join(random.choices(parts, k=random.randint(0, 400)))) for number in range(300)]
     half_repeated = " ".join(map(str, [*range(15), *range(100, 130), *range(15)]))
     rows += [*ODD_ROWS, (300, prose(random, 60_000)), (301, "a b " * 30_000), (302, half_repeated), (303, "a a a")]

@@ -49,12 +49,13 @@ class LikelihoodRatio:
         """
         if buckets < 1 or buckets & (buckets - 1):
             raise ValueError("The number of buckets must be a power of two.")
+        neighbours = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")).alias("next"))
         own, following = (F.when(F.isnotnull(name), _bucket(F.col(name), buckets)) for name in ("tokens", "next"))
         ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
         counts = (
             lookup(docs.select("doc_id", "text"), broadcast_if_small(ids), "doc_id", "left")
             .select("is_trusted", matches(text_or_empty(), _TOKEN).alias("tokens"))
-            .select("is_trusted", F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")).alias("next"))))
+            .select("is_trusted", F.inline(neighbours))
             .select("is_trusted", F.explode(F.array(own, _pair_bucket(own, following, buckets))).alias("bucket"))
             .where("bucket IS NOT NULL")
             .groupBy("bucket")
