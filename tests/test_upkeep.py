@@ -8,7 +8,15 @@ from unittest.mock import Mock
 import pytest
 
 from tests import plain_inbox
-from tests.helpers import assert_matches_sql, assert_same_rows, connect, contents, march, run_side_by_side
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    contents,
+    march,
+    run_side_by_side,
+    write_dataset,
+)
 from tillwatch.jobs import compaction, delivery, merging, recovery, rollback
 from tillwatch.jobs.reporting import rebuild_report
 from tillwatch.plans import upkeep
@@ -142,6 +150,16 @@ def test_a_stopped_rollback_is_finished_and_frees_its_ids(data, connection):
     assert_same_rows(warehouse.read(tables.TRANSACTION_FACT).select("trans_id"), data.transactions.select("trans_id"))
 
 
+def test_a_snapshot_keeps_what_other_files_gave_it(spark, tmp_path):
+    files = {(1, "first"): "AB", (2, "wrong"): "A", (2, "right"): "B", (3, "wrong"): "C", (4, "last"): "AB"}
+    rows = [(terminal, None, None, None, march(day), name) for (day, name), ids in files.items() for terminal in ids]
+    folder = write_dataset(tmp_path, stg_terminals=rows)
+    warehouse, connection = Dataset(spark, folder).full_warehouse(), connect(folder)
+    rollback.roll_back(warehouse, ["wrong"], RUN_TIME)
+    connection.execute("DELETE FROM stg_terminals WHERE filename = 'wrong'")
+    assert_follows_from_staging(warehouse, connection)
+
+
 def test_compaction_figures(result, connection):
     recorded = "filename IN (SELECT filename FROM meta_load_files)"
     counts = f"count_if(NOT {recorded}), count_if({recorded})"

@@ -58,14 +58,15 @@ def roll_back(
     with scratch_scope(warehouse.spark):
         ledger, snapshots = warehouse.read(tables.LEDGER), warehouse.read(tables.SNAPSHOTS)
         sent = union_all([staged[TERMINALS], ledger.where(f"source_name = '{TERMINALS.name}' AND rows_staged = 0")])
-        unsent = set(distinct_days(sent.where(is_withdrawn), "file_dt"))
-        unsent -= set(distinct_days(sent.where(~is_withdrawn & on_days("file_dt", unsent)), "file_dt"))
+        dates = set(distinct_days(sent.where(is_withdrawn), "file_dt"))
+        remaining = staged[TERMINALS].where(~is_withdrawn & on_days("file_dt", dates))
+        unsent = dates.difference(distinct_days(remaining, "file_dt"))
         (fact, transactions), (blacklist, entries), history, stored = concurrently(
             warehouse.spark,
             [
                 lambda: corrected(tables.TRANSACTION_FACT, TRANSACTIONS),
                 lambda: corrected(tables.BLACKLIST_FACT, BLACKLIST),
-                lambda: written(_history_without(warehouse, unsent), "terminal-history"),
+                lambda: written(_history_without(warehouse, unsent, dates - unsent, remaining), "history"),
                 lambda: reporting.stored_evidence(warehouse),
             ],
         )
@@ -83,7 +84,7 @@ def roll_back(
             warehouse.replace(tables.TRANSACTION_FACT, fact.where(on_days("event_day", days)), days)
         if not entries.isEmpty():
             warehouse.replace(tables.BLACKLIST_FACT, blacklist)
-        if unsent:
+        if dates:
             warehouse.replace(tables.TERMINAL_HISTORY, history)
             warehouse.replace(tables.SNAPSHOTS, snapshots.where(~on_days("file_dt", unsent)))
         for table in (*tables.STAGING.values(), tables.FEED_REJECTS):
@@ -91,13 +92,16 @@ def roll_back(
         warehouse.replace(tables.LEDGER, ledger.where(~is_withdrawn))
 
 
-def _history_without(warehouse: Warehouse, unsent: set[date]) -> DataFrame:
+def _history_without(warehouse: Warehouse, unsent: set[date], reduced: set[date], remaining: DataFrame) -> DataFrame:
     """The history in which the snapshot before each ``unsent`` one also speaks for that one's days.
 
-    That snapshot is read back from the history, so it need not be in staging any more.
+    That snapshot is read back from the history, so it need not be in staging any more. A ``reduced`` snapshot,
+    which other files contributed to, is merged again from its ``remaining`` rows.
     """
     history = warehouse.read(tables.TERMINAL_HISTORY)
     merged = distinct_days(warehouse.read(tables.SNAPSHOTS), "file_dt")
+    if reduced:
+        history = facts.terminal_versions(remaining, reduced, history, merged)
     kept = [day for day in merged if day not in unsent]
     earlier = {day: max((each for each in kept if each < day), default=None) for day in unsent.intersection(merged)}
     if not earlier:
