@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -34,12 +34,13 @@ def test_active_cards(spark, folder):
     cards = defaultdict(list)
     for day, city, card in fetch(folder, f"SELECT trans_date::DATE, city, card_num FROM ({LOCATED_TRANSACTIONS})"):
         if day and card is not None:
-            cards[day, city].append(card)
+            cards[day.toordinal(), city].append(card)
     found = estimates.approx_active_cards(spark, folder).collect()
-    assert_same_rows([row[:3] for row in found], [(*key, len(uses)) for key, uses in cards.items()])
+    counted = [(day.toordinal(), city, uses) for day, city, uses, *_ in found]
+    assert_same_rows(counted, [(*key, len(uses)) for key, uses in cards.items()])
     for day, city, _, *guesses in found:
         for guess, days in zip(guesses, (1, 7)):
-            exact = len({card for back in range(days) for card in cards[day - timedelta(back), city]})
+            exact = len({card for back in range(days) for card in cards[day.toordinal() - back, city]})
             assert abs(guess - exact) <= max(2, 0.05 * exact)
 
 
