@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, connect, documents, edited, prose, spaced_words, with_clashing_columns
-from tillwatch.llm import queries, queries_sql
+from tillwatch.llm import jaccard, queries, queries_sql
 from tillwatch.llm.count_tree import CountTree, count_vectors
 from tillwatch.llm.jaccard import JaccardJoin
 
@@ -52,6 +52,38 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width, percent, block_shi
     assert_same_rows(groups, all_pairs_groups(rows, width, percent))
 
 
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """The number of texts that each search sends to its tiles."""
+    counts, search = [], jaccard._search
+    monkeypatch.setattr(jaccard, "_search", lambda *given: counts.append(given[-1].count()) or search(*given))
+    return counts
+
+
+def crowded_corpus(words, edits):
+    """600 different near copies of a text, more of them around the threshold, and a chain that leads away."""
+    random = Random(4)
+    drifting = original = prose(random, words)
+    texts = [original, original] + [f"{edited(random, original, edits)} copy{number}" for number in range(600)]
+    texts += [edited(random, original, words // 30) for _ in range(8)]
+    texts += [drifting := edited(random, drifting, words // 60) for _ in range(8)]
+    random.shuffle(texts)
+    return list(enumerate(texts))
+
+
+def test_the_links_in_a_crowd_are_counted_without_comparing_its_members(spark, seats_taken):
+    rows = crowded_corpus(words=240, edits=1)
+    assert_same_rows(JaccardJoin(4, 0.85, 8000).groups(documents(spark, rows)), all_pairs_groups(rows, 4, 85))
+    assert sum(seats_taken) < 10 * len(rows)
+
+
+def test_a_loose_crowd_is_deduplicated_without_comparing_its_members(spark, seats_taken):
+    rows = crowded_corpus(words=120, edits=2)
+    firsts = {(component,) for _, _, component, _ in all_pairs_groups(rows, 5, 80)}
+    assert_same_rows(JaccardJoin(5, 0.8, 8000).deduplicate(documents(spark, rows)).select("doc_id"), list(firsts))
+    assert sum(seats_taken) < 10 * len(rows)
+
+
 def test_the_report_equals_sql(spark, sample_dir):
     report = queries.near_duplicate_groups(spark, sample_dir)
     assert assert_matches_sql(report, connect(sample_dir), queries_sql.NEAR_DUPLICATE_GROUPS) > 0

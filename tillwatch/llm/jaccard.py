@@ -6,14 +6,16 @@ the full sets. The rest of this module deals the sets out to many small trees wi
 1. Documents with equal sets become one node, so any number of copies costs as much as one.
 2. Similar sets must share some of their rarest shingles, their prefix. Nodes are indexed in blocks of bounded
    size, next to those with which they share their most popular prefix shingle.
-3. A node searches its own block's tree, and that of every other block with which it shares enough prefix.
-4. A task returns a label and a number of links per node, never the pairs. Labels are then connected.
+3. A family too large for one block first searches the tree of its most typical member. The nodes close to that
+   centre are a crowd: they are known to belong together, and are never compared with each other.
+4. A node searches its own block's tree, and that of every other block with which it shares enough prefix.
+5. A task returns a label and a number of links per node, never the pairs. Labels are then connected.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -42,6 +44,7 @@ _LEVEL_SLOTS = 1 << 23
 
 # What a node weighs in a block besides its shingles. It bounds the number of short texts in one task.
 _NODE_WEIGHT = 512
+_WEIGHT = f"sum(size + {_NODE_WEIGHT})"
 
 
 def _shingle_sets(texts: Sequence[bytes], width: int, levels: np.ndarray | None = None) -> list[np.ndarray]:
@@ -116,7 +119,7 @@ def _profiles(
 
 
 def _join_tile(width: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Index one block, search it for a shard of its visitors, and verify. Shard 0 also joins the block to itself."""
+    """Build the tree of a tile's ``indexed`` nodes, search it for the ``searching`` ones, and verify."""
     tile = tile.sort_by([("indexed", "descending"), ("node", "ascending")])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     sets = [each for _, texts in pieces(tile["text"]) for each in _shingle_sets(texts, width)]
@@ -124,8 +127,7 @@ def _join_tile(width: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
     vocabulary, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     firsts = np.cumsum(sizes) - sizes
 
-    indexed = np.flatnonzero(tile["indexed"].to_numpy())
-    queries = np.arange(len(indexed) if tile["shard"][0].as_py() else 0, len(sets))
+    indexed, queries = np.flatnonzero(tile["indexed"].to_numpy()), np.flatnonzero(tile["searching"].to_numpy())
     labels, links, held = nodes.copy(), np.zeros(len(sets), np.int64), np.zeros(len(vocabulary), bool)
     for point, others in CountTree.build(points, indexed).search(queries, points[queries], sizes[queries], threshold):
         own, counts = tokens[firsts[point] : firsts[point] + sizes[point]], sizes[others]
@@ -138,7 +140,7 @@ def _join_tile(width: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
         if (labels[linked] != labels[point]).any():
             merged = np.append(labels[linked], labels[point])
             labels[np.isin(labels, merged)] = merged.min()
-    return pa.table({"node": nodes, "label": labels, "links": links}).filter(links > 0)
+    return pa.table({"node": nodes, "label": labels, "links": links, "block": tile["block"]}).filter(links > 0)
 
 
 def _row_key() -> Column:
@@ -170,12 +172,15 @@ class JaccardJoin:
         Repeated rows are copies that link to each other. An empty table gives an empty result, and other
         columns are ignored.
         """
-        return self._classified(docs).selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
+        # Jaccard distance is a metric, so sets within half the allowed distance of a centre all link to each other.
+        classified = self._classified(docs, closeness=(1 + self._ratio) / 2)
+        return classified.selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest doc_id of each component, with all its columns. Of repeated rows one stays."""
         key = spare_name(docs, "key")
-        fates = self._classified(docs).groupBy(F.col("key").alias(key)).agg(
+        # Links need no counting here, so a crowd may take in everything that links to its centre.
+        fates = self._classified(docs, closeness=self._ratio).groupBy(F.col("key").alias(key)).agg(
             F.bool_or("is_first").alias("stays"), F.count("*").alias("rows")
         )
         exceptions = written(fates.where("NOT stays OR rows > 1"), "duplicates")
@@ -188,7 +193,18 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
+    @property
+    def _shares_enough(self) -> str:
+        """Whether a ``count`` of shared prefix shingles allows a set of this ``size`` a link."""
+        return f"count >= {_SHARED_PREFIX} OR {self._ratio.denominator} * count >= {self._ratio.numerator} * size"
+
+    @property
+    def _parts(self) -> Column:
+        """The number of blocks or shards that a group of nodes fills."""
+        return F.ceil(F.expr(_WEIGHT) / self.block_shingles)
+
+    def _classified(self, docs: DataFrame, closeness: Fraction) -> DataFrame:
+        """Each row's component and links. Sets with a similarity of ``closeness`` to one centre count as linked."""
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("key"), utf8().alias("text"))
         with scratch_scope(docs.sparkSession) as keep:
             levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(texts, self.width))
@@ -197,7 +213,7 @@ class JaccardJoin:
             profiles = written(texts.mapInArrow(profile, schema), "profiles")
             levels.unpersist()
             nodes = written(_distinct_sets(profiles), "nodes")
-            linked = written(self._search(texts, nodes, self._seats(nodes)), "links")
+            linked = written(self._links(texts, nodes, closeness), "links")
             rows = lookup(profiles.drop("prefix"), _classes(nodes, linked), "digest", "left").selectExpr(
                 "doc_id",
                 "key",
@@ -208,60 +224,118 @@ class JaccardJoin:
             )
             return keep(rows, "components")
 
-    def _seats(self, nodes: DataFrame) -> DataFrame:
-        """The tiles (block, shard) that each node goes to, either to be ``indexed`` or to search."""
-        low, high = self._ratio.numerator, self._ratio.denominator
-        shares_enough = f"count >= {_SHARED_PREFIX} OR {high} * count >= {low} * size"
-        weight = F.sum(F.col("size") + _NODE_WEIGHT)
-        parts = F.ceil(weight / self.block_shingles)
+    def _links(self, texts: DataFrame, nodes: DataFrame, closeness: Fraction) -> DataFrame:
+        """Rows that tie a node to a ``label`` in its component, and whose ``links`` add up to the node's own."""
+        search = partial(_search, texts, nodes, self.width)
+        postings = written(_shared_prefixes(nodes), "postings")
+        homes = written(self._homes(postings), "homes")
+        crowds = self._crowds(postings, homes, partial(search, closeness))
+        members = written(self._blocks(homes, crowds), "blocks")
+        found = search(self._ratio, self._seats(members, self._meetings(postings, members)))
+        return found.drop("block").union(_links_within(crowds, nodes))
+
+    def _homes(self, postings: DataFrame) -> DataFrame:
+        """The ``family`` of each node that may have links, and the ``popularity`` of its prefix."""
+        return (
+            postings.groupBy("node", "size")
+            .agg(
+                F.count("*").alias("count"),
+                F.sum("holders").alias("popularity"),
+                F.expr("min(struct(-holders, token)).token AS token"),
+            )
+            .where(self._shares_enough)
+            .selectExpr("node", "size", "popularity", "xxhash64(token, floor(log2(size))) AS family")
+        )
 
-        prefixes = nodes.select("node", "size", F.explode("prefix").alias("token"))
-        popular = prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        postings = written(lookup(prefixes, popular, "token"), "postings")
+    def _crowds(self, postings: DataFrame, homes: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The nodes that ``search`` finds close to the centre of a large family, with that centre as ``crowd``.
 
-        homes = (
-            postings.groupBy("node", "size")
-            .agg(F.count("*").alias("count"), F.expr("min(struct(-holders, token)).token AS token"))
-            .where(shares_enough)
-            .selectExpr("node", "size", "xxhash64(token, floor(log2(size))) AS family")
+        Of several centres a node follows the one with most followers, so that a crowd does not fall apart.
+        """
+        centre = F.expr("max(struct(popularity, node)).node AS node")
+        large = homes.groupBy("family").agg(centre, self._parts.alias("blocks")).where("blocks > 1")
+        centres = written(large.selectExpr("node", "node AS crowd", "node AS block"), "centres")
+        if centres.isEmpty():
+            return centres.drop("block")
+        hosts = written(postings.join(broadcast_if_small(centres), "node").select("token", "block"), "centre-prefixes")
+        close = written(search(self._seats(centres, lookup(postings, broadcast_if_small(hosts), "token"))), "close")
+        choices = lookup(close, close.groupBy("block").agg(F.count("*").alias("followers")), "block")
+        return written(choices.groupBy("node").agg(F.expr("max(struct(followers, block)).block AS crowd")), "crowds")
+
+    def _blocks(self, homes: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Each node's ``block``, its family's ``weight`` and its ``crowd``, if any. A crowd is a family of its own."""
+        homes = homes.join(crowds, "node", "left").selectExpr(
+            "node", "size", "crowd", "IF(crowd IS NULL, family, xxhash64(crowd)) AS family"
         )
-        families = homes.groupBy("family").agg(weight.alias("weight"), parts.alias("blocks"))
-        members = lookup(homes, families, "family").selectExpr(
-            "node", "weight", "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
+        families = homes.groupBy("family").agg(F.expr(_WEIGHT).alias("weight"), self._parts.alias("blocks"))
+        return lookup(homes, families, "family").selectExpr(
+            "node", "weight", "crowd", "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
         )
-        members = written(members, "blocks")
 
-        # Of two blocks, that of the lighter family visits the other, so every pair meets exactly once.
-        placed = postings.drop("holders").join(members, "node")
-        hosts = placed.groupBy("token", F.col("weight").alias("host_weight"), F.col("block").alias("host")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest")
-        )
+    def _meetings(self, postings: DataFrame, members: DataFrame) -> DataFrame:
+        """A row for each prefix shingle that a node shares with a ``block`` outside its own block and crowd.
+
+        Of two blocks, that of the lighter family visits the other, so every pair meets exactly once.
+        """
+        low, high = self._ratio.numerator, self._ratio.denominator
         may_visit = F.expr(
             "(weight < host_weight OR weight = host_weight AND block < host)"
             f" AND {high} * size >= {low} * smallest AND {high} * largest >= {low} * size"
         )
-        visits = lookup(placed, hosts, "token", where=may_visit).groupBy("node", "size", F.col("host").alias("block"))
-        visits = written(visits.count().where(shares_enough), "visits")
-
-        shards = visits.groupBy("block").agg(parts.alias("shards"))
-        searching = lookup(visits, shards, "block").selectExpr(
-            "node", "block", "pmod(xxhash64(node, block), shards) AS shard", "false AS indexed"
+        placed = postings.drop("holders").join(members, "node")
+        hosts = (
+            placed.withColumnsRenamed({"block": "host", "weight": "host_weight", "crowd": "host_crowd"})
+            .groupBy("token", "host", "host_weight", "host_crowd")
+            .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
         )
-        indexed = lookup(members, shards, "block", "left").selectExpr(
-            "node", "block", "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard", "true AS indexed"
+        loose, crowded = placed.where("crowd IS NULL"), placed.where("crowd IS NOT NULL")
+        # A crowd's own blocks are struck out once for all of it, before its members are joined to any.
+        crowd_tokens = crowded.select("token", "crowd").distinct()
+        strangers = lookup(hosts, crowd_tokens, "token", where=F.expr("crowd IS DISTINCT FROM host_crowd"))
+        return (
+            lookup(loose, hosts, "token", where=may_visit)
+            .unionByName(lookup(crowded, strangers, ["token", "crowd"], where=may_visit))
+            .selectExpr("node", "size", "host AS block")
         )
-        return written(indexed.union(searching), "seats")
 
-    def _search(self, texts: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
-        """Per tile and linked node, the lowest node that it is connected to there, and its links to documents."""
-        wanted = written(nodes.join(seats, "node", "left_semi").select("node", "copies", "first.key"), "wanted")
-        fetched = lookup(texts.drop("doc_id"), broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
-        width, ratio = self.width, self._ratio
-        return (
-            fetched.join(seats, "node")
-            .groupBy("block", "shard")
-            .applyInArrow(lambda tile: _join_tile(width, ratio, tile), "node long, label long, links long")
+    def _seats(self, members: DataFrame, meetings: DataFrame) -> DataFrame:
+        """The tiles (block, shard) that each node goes to, where it is ``indexed``, ``searching`` or both."""
+        visits = written(meetings.groupBy("node", "size", "block").count().where(self._shares_enough), "visits")
+        shards = visits.groupBy("block").agg(self._parts.alias("shards"))
+        visitors = lookup(visits, shards, "block").selectExpr(
+            "node", "block", "pmod(xxhash64(node, block), shards) AS shard", "false AS indexed", "true AS searching"
+        )
+        residents = (
+            lookup(members, shards, "block", "left")
+            .where("crowd IS NULL OR shards IS NOT NULL")
+            .selectExpr("*", "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard")
+            .selectExpr("node", "block", "shard", "true AS indexed", "crowd IS NULL AND shard = 0 AS searching")
         )
+        return written(residents.union(visitors), "seats")
+
+
+def _search(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, seats: DataFrame) -> DataFrame:
+    """Per tile and linked node, the lowest node that it is connected to there, and its links to documents."""
+    wanted = written(nodes.join(seats, "node", "left_semi").select("node", "copies", "first.key"), "wanted")
+    fetched = lookup(texts.drop("doc_id"), broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
+    return (
+        fetched.join(seats, "node")
+        .groupBy("block", "shard")
+        .applyInArrow(lambda tile: _join_tile(width, threshold, tile), "node long, label long, links long, block long")
+    )
+
+
+def _shared_prefixes(nodes: DataFrame) -> DataFrame:
+    """Each node's prefix shingles that others have too, as ``token``, with their number of ``holders``."""
+    prefixes = nodes.select("node", "size", F.explode("prefix").alias("token"))
+    return lookup(prefixes, prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "token")
+
+
+def _links_within(crowds: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each member of a crowd, labelled with its centre and linked to the documents of all other members."""
+    members = crowds.join(nodes.select("node", "copies"), "node")
+    totals = members.groupBy("crowd").agg(F.sum("copies").alias("total"))
+    return lookup(members, totals, "crowd").selectExpr("node", "crowd AS label", "total - copies AS links")
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
