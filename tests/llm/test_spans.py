@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+import time
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
 from tillwatch.llm import queries
 from tillwatch.llm.pii import find_personal_data
 from tillwatch.llm.secrets import RandomnessModel, find_secrets, labelled_samples
-from tillwatch.llm.spans import redact
+from tillwatch.llm.spans import SPANS, redact
 
 
 def digits(match):
@@ -113,6 +114,7 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
         "é a@b.org, 10.0.0.1@host.org!": "é [email], [email]!",
         "+4111111111119 ": "[phone] ",
         "clean": "clean",
+        "\ufeff1.2.3.4\ufeff\ufffe 1.2.3.4\ufffe": "\ufeff[ip]\ufeff\ufffe [ip]\ufffe",
         "😀 1.2.3.4" * 600: "😀 [ip]" * 600,
         None: None,
     }
@@ -120,6 +122,34 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     assert dict(found.select("text", redact(F.col("text"), F.col("pii"))).collect()) == texts
 
 
+def plain_redaction(text, spans):
+    done, reached = "", 0
+    for start, end, kind, _ in spans:
+        done += f"{text[reached:start]}[{kind}]" if start >= reached else ""
+        reached = max(reached, end)
+    return done + text[reached:]
+
+
+def test_nested_touching_and_chained_spans_are_redacted_like_one_by_one(spark):
+    random, text = Random(3), "aé😀 \n" * 8
+    starts = [sorted(random.choices(range(30), k=random.randint(0, 8))) for _ in range(300)]
+    cases = [[(start, start + random.randint(1, 10), random.choice("xyz"), 1.0) for start in each] for each in starts]
+    rows = spark.createDataFrame([(text, spans) for spans in cases], f"text string, spans {SPANS}")
+    redacted = rows.select(redact(F.col("text"), F.col("spans")))
+    assert [row[0] for row in redacted.collect()] == [plain_redaction(text, spans) for spans in cases]
+
+
+def test_redacting_a_long_log_is_not_quadratic(spark):
+    log = spark.range(1).selectExpr(
+        "repeat('é 1.2.3.4 sent a request\\n', 100000 + id) AS text",
+        f"CAST(transform(sequence(id, 99999), i -> (25 * i + 2, 25 * i + 9, 'ip', 1D)) AS {SPANS}) AS spans",
+    )
+    started = time.monotonic()
+    redacted = log.select(redact(F.col("text"), F.col("spans"))).first()[0]
+    assert time.monotonic() - started < 60
+    assert redacted.splitlines() == ["é [ip] sent a request"] * 100_000
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     return RandomnessModel.train(labelled_samples(queries.table(spark, sample_dir, "documents")))

@@ -6,6 +6,7 @@ end is exclusive.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -70,20 +71,25 @@ def describe(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each of its ordered spans replaced by ``[kind]``. Overlapping ones go under the first's kind."""
-
-    def state(done: Column, reached: Column) -> Column:
-        return F.struct(done.alias("done"), reached.alias("reached"))
-
-    def replace(so_far: Column, span: Column) -> Column:
-        reached = so_far["reached"]
-        piece = F.concat(F.substring(text, reached + 1, span["start"] - reached), F.lit("["), span["kind"], F.lit("]"))
-        done = F.when(span["start"] >= reached, F.concat(so_far["done"], piece)).otherwise(so_far["done"])
-        return state(done, F.greatest(reached, span["end"]))
-
-    return F.aggregate(
-        spans,
-        state(F.lit(""), F.lit(0)),
-        replace,
-        lambda so_far: F.concat(so_far["done"], F.substr(text, so_far["reached"] + 1)),
-    )
+    """``text`` with each of its ordered spans replaced by ``[kind]``. Overlapping ones go under the first's kind.
+
+    Pieces are cut from a copy with four bytes per code point, since cutting a string scans it from its start.
+    """
+
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        # Decoding swallows one leading byte-order mark, which must not be the text's own.
+        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+        return F.decode(marked, "UTF-32")
+
+    def replaced(wide: Column, ends: Column) -> Column:
+        def up_to(span: Column, index: Column) -> Column:
+            """A span overlaps none before it if as many spans end by its start as come before it."""
+            label = F.concat(F.lit("["), span["kind"], F.lit("]"))
+            return F.when(ends[index] <= span["start"], F.concat(piece(wide, ends[index], span["start"]), label))
+
+        rest = piece(wide, F.element_at(ends, -1), F.shiftright(F.length(wide), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    sorted_ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    redacted = let(F.encode(text, "UTF-32"), lambda wide: let(sorted_ends, lambda ends: replaced(wide, ends)))
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
