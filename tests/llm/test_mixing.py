@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 from tests.llm.corpus import ODD_ROWS, spaced_words, with_clashing_columns, write_corpus
 from tillwatch.llm import mixing, queries
 from tillwatch.llm.mixing import allot_targets, apply_mix, plan_mix, source_sizes
@@ -69,6 +69,16 @@ def test_the_sample_depends_on_the_seed_alone(weighted, monkeypatch):
     assert set(mix_sources(weighted, targets, seed=1).select("doc_id", "copies", F.lit("mine")).collect()) != set(mixed)
 
 
+def test_shares_cycle_across_the_partitions_of_many_sources(spark):
+    sources = spark.range(5000).selectExpr("IF(id > 0, concat('host', id), NULL) AS source", "'mine' AS part")
+    seven_tasks = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, seven_tasks):
+        shared = mixing.with_cycled_shares(sources, (5, 2, 1))
+    order = [*sorted(f"host{number}" for number in range(1, 5000)), None]
+    assert_same_rows(shared, [(source, "mine", (5.0, 2.0, 1.0)[place % 3]) for place, source in enumerate(order)])
+    assert len(shared.inputFiles()) == 7
+
+
 def test_a_budget_beyond_all_limits_is_left_over(spark):
     sources = spark.sql("VALUES ('a', 10L, 1D), ('b', 30L, 9D), ('c', 5L, NULL) AS sources(source, source_size, share)")
     assert dict(allot_targets(sources, 9, 2).select("source", "target").collect()) == {"a": 20, "b": 60, "c": 0}

@@ -39,9 +39,21 @@ def source_sizes(docs: DataFrame) -> DataFrame:
 
 
 def with_cycled_shares(sources: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Give the sources, by code point and with null last, each ``share`` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("share", F.lit([float(share) for share in shares])[place % len(shares)])
+    """Give the sources, by code point and with null last, each ``share`` in turn.
+
+    Sources may be as many as web hosts, so each sorted partition numbers its own, after those of earlier ones.
+    """
+    # The upper bits of such an id are the partition's number, and the lower 33 count its rows.
+    within = F.monotonically_increasing_id() % (1 << 33)
+    numbered = sources.orderBy(F.asc_nulls_last("source")).select(
+        F.struct("*").alias("row"), F.spark_partition_id().alias("part"), within.alias("within")
+    )
+    numbered = written(numbered, "sorted-sources")
+    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = numbered.groupBy("part").count().select("part", earlier.alias("earlier"))
+    share = F.lit([float(share) for share in shares])[(F.col("earlier") + F.col("within")) % len(shares)]
+    placed = numbered.join(broadcast_if_small(parts), "part")
+    return placed.select(F.col("row").withField("share", share).alias("row")).select("row.*")
 
 
 def allot_targets(sources: DataFrame, total_epochs: float, max_epochs: float) -> DataFrame:
