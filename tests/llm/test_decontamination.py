@@ -1,11 +1,15 @@
+import pickle
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
 from tests.llm.corpus import ODD_ROWS, TABLES, connect, documents, plain_words, prose, with_clashing_columns
-from tillwatch.llm import queries, queries_sql
+from tillwatch.llm import decontamination, queries, queries_sql
 from tillwatch.llm.decontamination import find_overlap, remove_documents, remove_spans
+from tillwatch.llm.words import hash_windows
 
 
 def plain_overlap(text, items):
@@ -43,6 +47,32 @@ def test_overlap_equals_a_plain_search_however_the_benchmark_is_cut(spark, block
     assert_same_rows(found, [(doc_id, *plain_overlap(text, items)) for doc_id, text in rows])
 
 
+def window_set(texts):
+    items = {"item_id": [str(number) for number in range(len(texts))], "text": [text.encode() for text in texts]}
+    return decontamination._WindowSet.of(pa.table(items), 13)
+
+
+def scanned(windows, texts):
+    found = windows.scan([text.encode() for text in texts], [None] * len(texts))
+    return [(each["n_words"], each["n_hit"], ",".join(each["item_ids"])) for each in found]
+
+
+def test_colliding_hashes_hit_nothing(monkeypatch):
+    monkeypatch.setattr(decontamination, "hash_windows", lambda *given: hash_windows(*given) % np.uint64(3))
+    random = Random(2)
+    items = [prose(random, size, 6) for size in (0, 2, 3, 4, 13, 20, 40)]
+    texts = [f"{prose(random, 20, 6)} {random.choice(items)[3:]}" for _ in range(50)]
+    assert scanned(window_set(items), texts) == [plain_overlap(text, enumerate(items)) for text in texts]
+
+
+def test_a_large_benchmark_is_broadcast_in_a_few_times_its_size():
+    random = Random(3)
+    items = [prose(random, 150) for _ in range(3000)]
+    windows = window_set(items)
+    assert len(pickle.dumps(tuple(windows))) < 6 * sum(map(len, items))
+    assert scanned(windows, items[::299]) == [(150, 150, str(number)) for number in range(0, 3000, 299)]
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = frame(spark, [(1, "Quel âge")], TABLES["benchmark"])
     rows = [(1, "Été: quel, âge? Quel âge"), (2, "quel âge" + " x" * 38), (3, "quel âge" + " x" * 39)]

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.llm.expressions import spare_name
-from tillwatch.llm.words import SPLIT_AT_PUNCTUATION, hash_windows, hash_words, pieces, utf8
+from tillwatch.llm.words import SPLIT_AT_PUNCTUATION, hash_windows, hash_words, pieces, ranges, utf8
 from tillwatch.session import written
 
 _OVERLAP_IN_ARROW = pa.struct(
@@ -36,58 +37,87 @@ _OVERLAP = from_arrow_type(_OVERLAP_IN_ARROW)
 
 
 class _WindowSet(NamedTuple):
-    """Benchmark windows: a bit screen and the sorted hashes to probe, and their words to verify against."""
+    """Benchmark items with their ``texts`` normalised, and about 20 bytes for each of their windows.
 
-    widths: list[int]
+    A bit ``screen`` and the sorted ``hashes`` are there to be probed. ``places`` has the item and the first byte
+    that go with each hash, so that a hit can be verified on the words themselves.
+    """
+
+    item_ids: list[str | None]
+    texts: list[bytes]
+    widths: np.ndarray
     screen: np.ndarray
     hashes: np.ndarray
-    items: dict[bytes, list[str | None]]
+    places: np.ndarray
 
     @classmethod
-    def of(cls, benchmark: Iterable[tuple[str | None, bytes]], width: int) -> _WindowSet:
-        items, widths, hashes = defaultdict(list), set(), [np.empty(0, np.uint64)]
-        for item_id, text in benchmark:
-            words = bytes(text).translate(SPLIT_AT_PUNCTUATION).split()
-            if size := min(width, len(words)):
-                widths.add(size)
-                hashes.append(hash_windows(hash_words(words, SPLIT_AT_PUNCTUATION).hashes, size))
-                for window in {b" ".join(words[start : start + size]) for start in range(len(words) - size + 1)}:
-                    items[window].append(item_id)
-        distinct = np.unique(np.concatenate(hashes))
-        screen = np.zeros(1 << (16 * len(distinct)).bit_length(), bool)
-        screen[distinct.view(np.int64) & (len(screen) - 1)] = True
-        return cls(sorted(widths), screen, distinct, dict(items))
+    def of(cls, benchmark: pa.Table, width: int) -> _WindowSet:
+        texts, widths = [], np.zeros(len(benchmark), np.int32)
+        hashes, places = [np.empty(0, np.uint64)], [np.empty((0, 2), np.uint32)]
+        for rows, piece in pieces(benchmark["text"]):
+            texts += [b" ".join([*text.translate(SPLIT_AT_PUNCTUATION).split(), b""]) for text in piece]
+            first_bytes = np.flatnonzero(np.frombuffer(b"".join([b" ", *texts[rows]]), np.uint8) == ord(" "))
+            words = hash_words(piece, SPLIT_AT_PUNCTUATION)
+            widths[rows] = np.minimum(words.counts, width)
+            for size in set(widths[rows].tolist()) - {0}:
+                starts = ranges(words.offsets[:-1], np.where(widths[rows] == size, words.counts - size + 1, 0))
+                owners = words.owners(starts)
+                within = first_bytes[starts] - first_bytes[words.offsets[owners]]
+                hashes.append(hash_windows(words.hashes, size)[starts])
+                places.append(np.column_stack([rows.start + owners, within]).astype(np.uint32))
+        hashes, places = np.concatenate(hashes), np.concatenate(places)
+        screen, order = np.zeros(1 << (2 * len(hashes)).bit_length(), np.uint8), np.argsort(hashes)
+        np.bitwise_or.at(screen, *_screen_bits(hashes, len(screen)))
+        return cls(benchmark["item_id"].to_pylist(), texts, widths, screen, hashes[order], places[order])
 
     def probe(self, windows: np.ndarray) -> np.ndarray:
         """The places of the window hashes that are in the set."""
-        places = np.flatnonzero(self.screen[windows.view(np.int64) & (len(self.screen) - 1)])
+        slots, bits = _screen_bits(windows, len(self.screen))
+        places = np.flatnonzero(self.screen[slots] & bits)
         return places[self.hashes.take(np.searchsorted(self.hashes, windows[places]), mode="clip") == windows[places]]
 
+    def items_with(self, window: bytes, hashed: np.uint64) -> list[str | None]:
+        """The ids of the items that really have this ``window``, in which a space follows each word."""
+        places = self.places[self.hashes.searchsorted(hashed) : self.hashes.searchsorted(hashed, "right")]
+        return [
+            self.item_ids[item]
+            for item, first_byte in places.tolist()
+            if self.texts[item].startswith(window, first_byte) and self.widths[item] == window.count(b" ")
+        ]
+
     def scan(self, texts: Sequence[bytes], earlier: Sequence[dict | None]) -> Iterator[dict]:
         """Each text's overlap with these windows, added to its overlap with ``earlier`` blocks of the benchmark."""
-        words = hash_words(texts, SPLIT_AT_PUNCTUATION)
+        words, items_with = hash_words(texts, SPLIT_AT_PUNCTUATION), cache(self.items_with)
         suspects = defaultdict(list)
-        for width in self.widths:
-            places = self.probe(hash_windows(words.hashes, width))
+        for width in np.flatnonzero(np.bincount(self.widths[self.widths > 0])).tolist():
+            windows = hash_windows(words.hashes, width)
+            places = self.probe(windows)
+            places = places[places + width <= words.offsets[words.owners(places) + 1]]
             owners = words.owners(places)
-            whole = places + width <= words.offsets[owners + 1]
-            for owner, start in zip(owners[whole].tolist(), (places - words.offsets[owners])[whole].tolist()):
-                suspects[owner].append((start, start + width))
+            starts = places - words.offsets[owners]
+            for owner, start, hashed in zip(owners.tolist(), starts.tolist(), windows[places]):
+                suspects[owner].append((start, start + width, hashed))
 
         for index, (count, before) in enumerate(zip(words.counts.tolist(), earlier)):
             spans, item_ids = (before["spans"], set(before["item_ids"])) if before else ([], set())
             if index in suspects:
-                spelt, found = texts[index].translate(SPLIT_AT_PUNCTUATION).split(), set()
-                for start, end in suspects[index]:
-                    if (window := b" ".join(spelt[start:end])) in self.items:
+                spelt, found = texts[index].translate(SPLIT_AT_PUNCTUATION).split(), {}
+                for start, end, hashed in suspects[index]:
+                    window = b" ".join([*spelt[start:end], b""])
+                    if items := items_with(window, hashed):
                         spans.append([start, end])
-                        found.add(window)
-                item_ids.update(*(self.items[window] for window in found))
+                        found[window] = items
+                item_ids.update(*found.values())
                 spans = _merged(spans)
             n_hit = sum(end - start for start, end in spans)
             yield {"n_words": count, "n_hit": n_hit, "spans": spans, "item_ids": sorted(item_ids - {None})}
 
 
+def _screen_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the bit of each hash in a screen of ``size`` bytes, a power of two."""
+    return hashes.view(np.int64) & (size - 1), np.uint8(1) << (hashes >> np.uint64(61)).astype(np.uint8)
+
+
 def _merged(spans: list[list[int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, end in sorted(spans):
@@ -110,7 +140,7 @@ def _overlap(block: Broadcast, earlier: Column) -> Column:
 
 
 def find_overlap(
-    docs: DataFrame, benchmark: DataFrame, width: int = 13, block_bytes: int = 4 << 20, name: str = "overlap"
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, block_bytes: int = 32 << 20, name: str = "overlap"
 ) -> DataFrame:
     """Add the struct ``name``, which tells where each whole ``text`` repeats the ``benchmark`` (item_id, text).
 
@@ -129,7 +159,7 @@ def find_overlap(
     docs = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        windows = docs.sparkSession.sparkContext.broadcast(tuple(_WindowSet.of(block.collect(), width)))
+        windows = docs.sparkSession.sparkContext.broadcast(tuple(_WindowSet.of(block.toArrow(), width)))
         docs = docs.withColumn(name, _overlap(windows, F.col(name)))
         if number < blocks - 1:
             docs = written(docs, "overlap")
