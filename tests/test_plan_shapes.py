@@ -1,6 +1,7 @@
 """Properties of the physical plans on which scale depends."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def test_a_days_report_prunes_partitions_and_stays_in_the_jvm(spark, hostile_dir
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan)
 
 
+def test_evidence_for_some_days_holds_only_the_transactions_that_they_see(spark, hostile_dir):
+    data = Dataset(spark, hostile_dir)
+    seen = data.transactions.where(F.col("event_day").isin(march(4), march(5), march(9), march(10)))
+    assert 0 < seen.count() < data.transactions.count()
+    assert_same_rows(data.evidence_for([march(5), march(10)], timedelta(minutes=20)).transactions, seen)
+
+
 def test_text_files_are_parsed_in_the_jvm(spark, hostile_dir):
     assert not re.search("Python|Arrow", executed_plan(ingestion.read_transaction_files(spark, hostile_dir)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.analytics.chargebacks import with_fraud_label
 from tillwatch.fraud.evidence import Dimensions, Evidence, card_holders
-from tillwatch.fraud.rules import CARD_DAY
+from tillwatch.fraud.rules import CARD_DAY, days_seen
+from tillwatch.functions.temporal import on_days
 from tillwatch.jobs.maintenance import adopt
 from tillwatch.operators import scd1
 from tillwatch.operators.bags import distinct_days
-from tillwatch.operators.skew import heavy_keys, hot_keys
+from tillwatch.operators.skew import broadcast_if_small, heavy_keys, hot_keys, lookup
 from tillwatch.schemas import BLACKLIST, DIMENSIONS, FEEDS, TERMINALS, TRANSACTIONS, Dimension, Feed, ddl
 from tillwatch.session import concurrently, written
 from tillwatch.sources.inbox import INBOX_SCHEMA
@@ -115,8 +116,22 @@ class Dataset:
     @cached_property
     def evidence(self) -> Evidence:
         """The rules' inputs, written out because several rules read each of them."""
+        return self._evidence_with(self.transactions)
+
+    def evidence_for(self, days: Collection[date], lookback: timedelta) -> Evidence:
+        """The same with only the transactions that ``days`` can see, so that no others are sorted or written.
+
+        Each id seen then still competes with its deliveries under other dates, since one of those may have won.
+        """
+        staged, shifts = self.staged(TRANSACTIONS), days_seen(lookback)
+        seen = staged.where(on_days("to_date(trans_date)", days, shifts))
+        ids = broadcast_if_small(written(seen.select("trans_id").distinct(), "seen-ids"))
+        winners = facts.first_deliveries(lookup(staged, ids, "trans_id", "left_semi"))
+        return self._evidence_with(winners.where(on_days("event_day", days, shifts)))
+
+    def _evidence_with(self, transactions: DataFrame) -> Evidence:
         parts = [
-            lambda: written(self.transactions, "transactions"),
+            lambda: written(transactions, "transactions"),
             lambda: written(self.terminal_history, "terminal-history"),
             lambda: written(self.blacklist, "blacklist"),
             lambda: written(self.holders, "holders"),

@@ -29,7 +29,8 @@ def fraud_report(
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(empty=[tables.REPORT])
     with scratch_scope(spark):
-        reporting.rebuild_report(warehouse, now, days, thresholds, data.evidence)
+        evidence = data.evidence if days is None else data.evidence_for(days, thresholds.guessing_within)
+        reporting.rebuild_report(warehouse, now, days, thresholds, evidence)
     return warehouse.rows(tables.REPORT)
 
 
