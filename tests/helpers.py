@@ -173,12 +173,12 @@ def sheet_xml(*rows) -> str:
     )
 
 
-def workbook(sheet: str, shared_strings: str = "") -> bytes:
+def workbook(sheet: str, shared_strings: str = "", properties: str = "") -> bytes:
     """A workbook whose first tab has the given rows. That tab is stored second, behind a decoy."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets>'
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}">{properties}<sheets>'
         '<sheet name="data" sheetId="2" r:id="b"/><sheet name="decoy" sheetId="1" r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
         f'<Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'

@@ -122,6 +122,28 @@ def test_long_workbooks_are_read_whole(spark):
     )
 
 
+def test_each_workbook_counts_days_in_its_own_date_system(spark):
+    sheet = sheet_xml(["passport", "date"], [7, 0], [7, 43899.99], [7, 2_957_003], [7, 2_957_004], [7, "2024-03-10"])
+    from_1899 = [date(1899, 12, 30), date(2020, 3, 9), date(9995, 12, 30), date(9995, 12, 31), date(2024, 3, 10)]
+    from_1904 = [date(1904, 1, 1), date(2024, 3, 10), date.max, None, date(2024, 3, 10)]
+    days = {
+        "": from_1899,
+        "<workbookPr/>": from_1899,
+        '<workbookPr date1904="0"/>': from_1899,
+        '<workbookPr date1904="false"/>': from_1899,
+        '<workbookPr date1904="1"/>': from_1904,
+        '<workbookPr date1904="true"/><extLst><ext><workbookPr xmlns="urn:extension"/></ext></extLst>': from_1904,
+    }
+    files = opened(spark, BLACKLIST, *[workbook(sheet, properties=properties) for properties in days])
+    expected = [
+        (str(office), row_no, "7", day, None if day else "bad_date")
+        for office, column in enumerate(days.values())
+        for row_no, day in enumerate(column, 2)
+    ]
+    rows = files.checked_rows(BLACKLIST).selectExpr("left(path, 1)", "row_no", *BLACKLIST.columns, "reason")
+    assert_same_rows(rows, expected)
+
+
 def test_broken_workbooks_do_not_stop_others(spark):
     header = sheet_xml(["passport", "date"])
     broken = [

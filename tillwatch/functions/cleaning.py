@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +22,8 @@ WHITE_SPACE = (
 SUCCESS_SYNONYMS = ("APPROVED", "ACCEPTED", "OK")
 REJECT_SYNONYMS = ("DECLINED", "DENIED", "FAILED")
 
-# Workbooks count days from this date; the bounds are 0001-01-01 and 9999-12-31.
-SERIAL_EPOCH = "1899-12-30"
-FIRST_SERIAL, LAST_SERIAL = -693_593, 2_958_465
+# Workbooks count days from the first of these dates, unless they declare the 1904 date system.
+SERIAL_EPOCH, SERIAL_EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -69,11 +68,11 @@ def parse_declared(text: Column, formats: Sequence[str]) -> Column:
     return instant(EPOCH) + F.unix_micros(moment) * F.lit(timedelta(microseconds=1))
 
 
-def parse_serial_date(text: Column) -> Column:
-    """Read a workbook's count of days. Its fraction is the time of day and is dropped."""
+def parse_serial_date(text: Column, epoch: date = SERIAL_EPOCH) -> Column:
+    """Read a workbook's count of days since ``epoch``. Its fraction is the time of day and is dropped."""
     serial = text.try_cast("double")
-    day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(serial).cast("int"))
-    return F.when((serial >= FIRST_SERIAL) & (serial < LAST_SERIAL + 1), day)
+    day = F.date_add(F.lit(epoch.isoformat()).cast("date"), F.floor(serial).cast("int"))
+    return F.when((serial >= (date.min - epoch).days) & (serial < (date.max - epoch).days + 1), day)
 
 
 def number_text(text: Column) -> Column:

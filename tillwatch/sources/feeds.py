@@ -128,7 +128,11 @@ def _clean_blacklist(rows: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     text = F.col("raw.entry_dt")
     is_serial = F.expr("try_element_at(numeric, place.entry_dt)")
     spelt_out = F.coalesce(cleaning.parse_date(text), cleaning.parse_declared(text, time_formats).cast("date"))
-    entry_dt = F.when(is_serial, cleaning.parse_serial_date(text)).otherwise(spelt_out)
+    entry_dt = (
+        F.when(is_serial & F.col("counts_from_1904"), cleaning.parse_serial_date(text, cleaning.SERIAL_EPOCH_1904))
+        .when(is_serial, cleaning.parse_serial_date(text))
+        .otherwise(spelt_out)
+    )
     flaw = """CASE WHEN passport_num IS NULL OR raw.entry_dt IS NULL THEN 'missing_key'
                    WHEN entry_dt IS NULL THEN 'bad_date' END"""
     return rows.select("*", "raw.passport_num", entry_dt.alias("entry_dt")).withColumn("flaw", F.expr(flaw))

@@ -26,7 +26,8 @@ ROWS_PER_BLOCK = 250
 _CELLS = pa.list_(pa.string())
 _ROW = pa.struct([("row_no", pa.int64()), ("cells", _CELLS), ("numeric", pa.list_(pa.bool_()))])
 _FILE = [("path", pa.string()), ("filename", pa.string()), ("source_name", pa.string()), ("file_dt", pa.date32())]
-_BLOCK = pa.schema([*_FILE, ("block", pa.int32()), ("header", _CELLS), ("rows", pa.list_(_ROW))])
+_SHEET = [("header", _CELLS), ("counts_from_1904", pa.bool_())]
+_BLOCK = pa.schema([*_FILE, *_SHEET, ("block", pa.int32()), ("rows", pa.list_(_ROW))])
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
@@ -39,7 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def open_files(files: DataFrame) -> DataFrame:
     """Cut each first sheet into blocks of ``rows``, numbered by ``block``, that all carry its ``header``.
 
-    The header is null if the workbook is broken or its first row is empty.
+    The header is null if the workbook is broken or its first row is empty. ``counts_from_1904`` tells which of the
+    two date systems the workbook's numeric dates are in.
     """
     # Workbooks are small but slow to unpack, so they are dealt out by number rather than by size.
     tasks = files.sparkSession.sparkContext.defaultParallelism
@@ -66,7 +68,9 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             try:
-                blocks = list(_blocks(file, _first_sheet_rows(content.as_py())))
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                    dated = {**file, "counts_from_1904": _counts_from_1904(archive)}
+                    blocks = list(_blocks(dated, _first_sheet_rows(archive)))
             except _DAMAGE:
                 blocks = _blocks(file, iter(()))
             yield from blocks
@@ -81,33 +85,37 @@ def _blocks(file: dict, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def _first_sheet_rows(content: bytes) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts, strings = {}, []
-        for link in _elements(archive, "_rels/workbook.xml.rels", "Relationship"):
-            parts[link.attrib["Id"]] = link.attrib["Target"]
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                strings = [_whole_text(item) for item in _elements(archive, link.attrib["Target"], "si")]
-        sheets = [
-            parts[value]
-            for sheet in _elements(archive, "workbook.xml", "sheet")
-            for attribute, value in sheet.items()
-            if attribute.endswith("}id")
-        ]
-        row_no = 0
-        for row in _elements(archive, sheets[0], "row"):
-            row_no = int(row.get("r", row_no + 1))
-            if not 0 < row_no <= _MAX_ROWS:
-                raise ValueError(f"No such row: {row_no}")
-            filled, column = {}, 0
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                text, numeric = _cell_value(cell, strings)
-                if text:
-                    filled[column] = (text, numeric)
-            if filled:
-                cells, numeric = zip(*[filled.get(column, (None, False)) for column in range(1, max(filled) + 1)])
-                yield {"row_no": row_no, "cells": cells, "numeric": numeric}
+def _counts_from_1904(archive: zipfile.ZipFile) -> bool:
+    properties = _elements(archive, "workbook.xml", "workbookPr")
+    return any(each.get("date1904", "").strip() in ("1", "true") for each in properties)
+
+
+def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[dict]:
+    parts, strings = {}, []
+    for link in _elements(archive, "_rels/workbook.xml.rels", "Relationship"):
+        parts[link.attrib["Id"]] = link.attrib["Target"]
+        if link.attrib["Type"].endswith("/sharedStrings"):
+            strings = [_whole_text(item) for item in _elements(archive, link.attrib["Target"], "si")]
+    sheets = [
+        parts[value]
+        for sheet in _elements(archive, "workbook.xml", "sheet")
+        for attribute, value in sheet.items()
+        if attribute.endswith("}id")
+    ]
+    row_no = 0
+    for row in _elements(archive, sheets[0], "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no <= _MAX_ROWS:
+            raise ValueError(f"No such row: {row_no}")
+        filled, column = {}, 0
+        for cell in row.iterfind("{*}c"):
+            column = _column_number(cell.get("r", "")) or column + 1
+            text, numeric = _cell_value(cell, strings)
+            if text:
+                filled[column] = (text, numeric)
+        if filled:
+            cells, numeric = zip(*[filled.get(column, (None, False)) for column in range(1, max(filled) + 1)])
+            yield {"row_no": row_no, "cells": cells, "numeric": numeric}
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
