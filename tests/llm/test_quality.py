@@ -9,6 +9,7 @@ from tests.llm.corpus import (
     ODD_ROWS,
     assert_one_projection_in_the_jvm,
     documents,
+    edited,
     prose,
     read_rows,
     spaced_words,
@@ -65,6 +66,29 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert outcomes[0, False] > 4 * outcomes[0, True]
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_a_crowd_of_unlabelled_copies_is_kept_and_changes_no_other_verdict(spark, sample_dir, edits):
+    def kept_ids(rows):
+        docs = documents(spark, rows)
+        model = LikelihoodRatio.fit(docs, queries.trusted_ids(spark, sample_dir))
+        return {row.doc_id for row in keep_good_documents(docs, model).select("doc_id").collect()}
+
+    random, rows = Random(3), read_rows(sample_dir, "documents")
+    kept = kept_ids(rows)
+    original = next(text for doc_id, text, *_ in rows if doc_id in kept and 180 < len(text.split()) < 220)
+    crowd = {-number: edited(random, original, edits) for number in range(1, len(rows) // 2)}
+    assert kept_ids([*rows, *crowd.items()]) == kept | set(crowd)
+
+
+def test_a_footer_on_every_document_does_not_make_them_copies(spark):
+    random, footer = Random(4), "\nThank you for reading this far, and do come back for more next week"
+    good = [(number, prose(random, 600).replace(" w1 ", ". ") + footer) for number in range(200)]
+    junk = [(-number, prose(random, 300).replace(" w1 ", ".").replace(" ", " ### ") + footer) for number in range(1, 9)]
+    docs = documents(spark, good + junk)
+    model = LikelihoodRatio.fit(docs, documents(spark, good[::2]))
+    assert_same_rows(keep_good_documents(docs, model).select("doc_id", "text"), good)
+
+
 def test_filtering_keeps_the_callers_columns_and_takes_empty_tables(spark):
     good = prose(Random(2), 80)
     docs = with_clashing_columns(documents(spark, [(1, good), (1, good), (None, good), (2, "short"), (3, None)]))

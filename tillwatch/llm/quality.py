@@ -3,7 +3,10 @@
 Unigrams and bigrams are hashed into a fixed number of buckets, and a multinomial is fitted to the trusted
 documents and another to all of them (Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023). A document's score is its mean log-likelihood ratio. Only SQL functions are used; texts
-are read twice, and what reaches the model is two counts per bucket.
+are read three times, and what reaches the model is two counts per bucket.
+
+A crowd of copies shares the weight of one document. Counted in full, it would make its own n-grams typical of
+the raw corpus, so that a good text is rejected for being popular and all other texts look better than they are.
 """
 
 from __future__ import annotations
@@ -18,12 +21,23 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import SYMBOL, WORD, constant_array, indexes, let, matches, spare_name, text_or_empty
 from tillwatch.operators.skew import broadcast_if_small, lookup
+from tillwatch.session import scratch_scope, written
 
 # Runs of punctuation are tokens of their own, so decoration is recognised whatever word it is stuck to.
 _TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
 _WINDOW = 3
 _ODD_MULTIPLIER = 40503
 
+_CLAUSE_END = r"[.!?,;\n。，]"
+_MIN_CLAUSE_BYTES = 24
+_LANDMARKS = 8
+
+# A smaller crowd cannot sway the counts. At most so many times ``_LANDMARKS`` clauses can be this common.
+_CROWD_ONE_IN = 10_000
+
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 1 << 16
+
 
 def _bucket(token: Column, buckets: int) -> Column:
     return F.xxhash64(token).bitwiseAND(buckets - 1)
@@ -34,6 +48,26 @@ def _pair_bucket(first: Column, second: Column, buckets: int) -> Column:
     return (first * _ODD_MULTIPLIER).bitwiseXOR(second).bitwiseAND(buckets - 1)
 
 
+def _landmarks(text: Column) -> Column:
+    """The lowest hashes of the text and its longer clauses. Near copies have most of them in common."""
+    clauses = F.filter(F.split(text, _CLAUSE_END), lambda clause: F.octet_length(clause) >= _MIN_CLAUSE_BYTES)
+    hashes = F.array_append(F.transform(clauses, lambda clause: F.xxhash64(F.trim(clause))), F.xxhash64(text))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _LANDMARKS)
+
+
+def _with_crowd_weights(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id, text and ``weight``, divided by how many rows share over a third of its landmarks."""
+    marked = docs.select("doc_id", "text", _landmarks(text_or_empty()).alias("landmarks"))
+    holders = docs.select(F.explode(_landmarks(text_or_empty())).alias("landmark")).groupBy("landmark").count()
+    common = written(holders.where(F.col("count") > max(1, docs.count() // _CROWD_ONE_IN)), "landmarks")
+    counts = [f"count{place}" for place in range(_LANDMARKS)]
+    for place, count in enumerate(counts):
+        marked = marked.withColumn("landmark", F.get("landmarks", place))
+        marked = marked.join(F.broadcast(common), "landmark", "left").withColumnRenamed("count", count)
+    crowd = F.sort_array(F.array(*counts), asc=False)[(F.size("landmarks") / 3).cast("int")]
+    return marked.select("doc_id", "text", F.ceil(_FULL_WEIGHT / F.coalesce(crowd, F.lit(1))).alias("weight"))
+
+
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """For each bucket of n-grams, the log of how much likelier it is in the target than in the raw corpus."""
@@ -45,24 +79,28 @@ class LikelihoodRatio:
         """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is among the ``trusted`` ones.
 
         The target is shrunk towards the raw corpus by ``prior`` n-grams per bucket, so that a small target
-        condemns little and an empty one nothing. Null and repeated trusted ids add nothing.
+        condemns little and an empty one nothing. Null and repeated trusted ids add nothing. Exact copies, and near
+        copies that have whole clauses in common, count as about one document in both multinomials.
         """
         if buckets < 1 or buckets & (buckets - 1):
             raise ValueError("The number of buckets must be a power of two.")
         neighbours = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")).alias("next"))
         own, following = (F.when(F.isnotnull(name), _bucket(F.col(name), buckets)) for name in ("tokens", "next"))
         ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-        counts = (
-            lookup(docs.select("doc_id", "text"), broadcast_if_small(ids), "doc_id", "left")
-            .select("is_trusted", matches(text_or_empty(), _TOKEN).alias("tokens"))
-            .select("is_trusted", F.inline(neighbours))
-            .select("is_trusted", F.explode(F.array(own, _pair_bucket(own, following, buckets))).alias("bucket"))
-            .where("bucket IS NOT NULL")
-            .groupBy("bucket")
-            .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
-            .collect()
-        )
-        raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
+        n_grams = F.array(own, _pair_bucket(own, following, buckets))
+        with scratch_scope(docs.sparkSession):
+            counts = (
+                lookup(_with_crowd_weights(docs), broadcast_if_small(ids), "doc_id", "left")
+                .selectExpr("weight AS raw", "IF(is_trusted, weight, 0) AS target", "text")
+                .select("raw", "target", matches(text_or_empty(), _TOKEN).alias("tokens"))
+                .select("raw", "target", F.inline(neighbours))
+                .select("raw", "target", F.explode(n_grams).alias("bucket"))
+                .where("bucket IS NOT NULL")
+                .groupBy("bucket")
+                .agg(*[(F.sum(name) / _FULL_WEIGHT).alias(name) for name in ("raw", "target")])
+                .collect()
+            )
+        raw_total, target_total = math.fsum(row.raw for row in counts), math.fsum(row.target for row in counts)
         ratios = [0.0] * buckets
         for bucket, raw, target in counts:
             in_raw = raw / raw_total
