@@ -42,6 +42,7 @@ project library source target output input format version application developmen
 copy move local remote global map list from to by of is as at in on or with for has can all new id io db fs os ui url
 api xml json html sql http
 """.split()
+_CODE_PHRASES = 4000
 
 
 def _transitions(token: Column) -> Column:
@@ -94,23 +95,27 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, phrases_per_doc: int
     phrases' digests, in the encodings that keys come in.
     """
 
-    def phrases(word_lists: DataFrame, count: int) -> DataFrame:
-        def word(draw: Column, place: int) -> Column:
-            return F.col("words")[F.pmod(F.hash("seed", draw, F.lit(place)), F.size("words"))]
+    def phrases(words: Column, count: int) -> Column:
+        def drawn(words: Column) -> Column:
+            def phrase(draw: Column) -> Column:
+                places = (F.pmod(F.hash("seed", draw, F.lit(place)), F.size(words)) for place in range(3))
+                return F.concat_ws(" ", *(words[place] for place in places))
 
-        drawn = F.transform(indexes(F.lit(count)), lambda draw: F.concat_ws(" ", *(word(draw, n) for n in range(3))))
-        return word_lists.select(F.explode(F.when(F.size("words") > 0, drawn)).alias("phrase"))
+            return F.when(F.size(words) > 0, F.transform(indexes(F.lit(count)), phrase))
+
+        return let(words, drawn).alias("phrases")
 
     share = min(1.0, 2 * max_docs / max(1, docs.count()))
-    chosen = (
+    plain_words = matches(F.col("text"), r"(?<![\w+/-])[A-Za-z][a-z]{1,19}+(?![\w+/-])")
+    # Phrases are drawn where the texts lie, so the task that gathers the sample never holds a text.
+    prose = (
         docs.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)).alias("seed"))
         .where(F.col("seed") <= share * (1 << 62))
-        .orderBy("seed", "text")
+        .select("seed", phrases(plain_words, phrases_per_doc))
+        .orderBy("seed", "phrases")
         .limit(max_docs)
     )
-    plain_words = matches(F.col("text"), r"(?<![\w+/-])[A-Za-z][a-z]{1,19}+(?![\w+/-])")
-    prose = phrases(chosen.select("seed", plain_words.alias("words")), phrases_per_doc)
-    code = phrases(docs.sparkSession.range(1).select(F.col("id").alias("seed"), F.lit(CODE_WORDS).alias("words")), 4000)
+    code = docs.sparkSession.range(1).toDF("seed").select("seed", phrases(F.lit(CODE_WORDS), _CODE_PHRASES))
 
     phrase, digest = F.lower("phrase"), F.sha2("phrase", 256)
     base64 = F.base64(F.unhex(digest))
@@ -131,7 +136,7 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, phrases_per_doc: int
         for is_random, tokens in ((False, ordinary), (True, random))
         for token in tokens
     ]
-    return prose.union(code).select(F.inline(F.array(*samples)))
+    return prose.union(code).select(F.explode("phrases").alias("phrase")).select(F.inline(F.array(*samples)))
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_score: float = 0.5) -> DataFrame:
