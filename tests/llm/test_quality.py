@@ -3,6 +3,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import (
@@ -17,7 +18,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tillwatch.llm import queries
-from tillwatch.llm.quality import LikelihoodRatio, judge_quality, keep_good_documents
+from tillwatch.llm.quality import LikelihoodRatio, judge_quality, keep_good_documents, with_text_measures
 
 
 def plain_measures(doc_id, text):
@@ -42,6 +43,14 @@ def test_measures_equal_plain_counting(spark, tmp_path):
     assert_one_projection_in_the_jvm(verdicts)
 
 
+def test_windows_that_share_only_their_hash_are_not_repeats(spark):
+    words = spark.range(300_000).selectExpr("md5(string(id)) AS word")
+    alike = words.groupBy(F.hash("word", F.lit("a"), F.lit("b"))).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where("size(words) = 2").first().words
+    docs = documents(spark, [(1, f"{one} a b {other} a b"), (2, f"{one} a b x {other} a b y {one} a b")])
+    assert_same_rows(with_text_measures(docs).select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     docs = documents(spark, [(1, "good good"), (2, "good bad"), (3, None)])
     model = LikelihoodRatio.fit(docs, documents(spark, [(1,), (1,), (None,)]), buckets=1024, prior=1 / 1024)

@@ -12,9 +12,8 @@ the raw corpus, so that a good text is rejected for being popular and all other
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +25,10 @@ from tillwatch.session import scratch_scope, written
 # Runs of punctuation are tokens of their own, so decoration is recognised whatever word it is stuck to.
 _TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
 _WINDOW = 3
+_START_BITS = 32
 _ODD_MULTIPLIER = 40503
 
-_CLAUSE_END = r"[.!?,;\n。，]"
+_CLAUSE_END = r"[.!?,;\n]"
 _MIN_CLAUSE_BYTES = 24
 _LANDMARKS = 8
 
@@ -113,33 +113,55 @@ class LikelihoodRatio:
         size = len(self.log_ratios)
 
         def mean(tokens: Column, ratios: Column) -> Column:
-            def with_next(own: Column, place: Column) -> Column:
-                return ratios[own] + F.coalesce(ratios[_pair_bucket(own, F.get(tokens, place + 1), size)], F.lit(0.0))
+            def with_next(own: Column, following: Column) -> Column:
+                return ratios[own] + F.coalesce(ratios[_pair_bucket(own, following, size)], F.lit(0.0))
 
-            total = F.aggregate(F.transform(tokens, with_next), F.lit(0.0), lambda so_far, each: so_far + each)
+            terms = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), with_next)
+            total = F.aggregate(terms, F.lit(0.0), lambda so_far, each: so_far + each)
             return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
 
         hashed = F.transform(matches(text, _TOKEN), lambda token: _bucket(token, size))
         return let(hashed, lambda tokens: let(constant_array(self.log_ratios), lambda ratios: mean(tokens, ratios)))
 
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + place if place else start) for place in range(_WINDOW)]
+
+
 def _sorted_windows(words: Column) -> Column:
-    """Every window's word hashes and start, with equal windows as neighbours. The last are padded with nulls."""
-    shifted = [F.slice(words, place + 1, F.size(words)).alias(f"word{place}") for place in range(_WINDOW)]
-    return F.sort_array(F.arrays_zip(*shifted, indexes(F.size(words)).alias("start")))
+    """Every window as one number, its hash above its start. Numbers sort many times faster than structs."""
+
+    def packed(bound: Column) -> Column:
+        return F.transform(
+            indexes(F.size(bound) - (_WINDOW - 1)),
+            lambda start: F.shiftleft(F.hash(*_window(bound, start)).cast("long"), _START_BITS).bitwiseOR(start),
+        )
+
+    return F.sort_array(let(words, packed))
+
 
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The elements that are ``alike`` with a neighbour."""
+    firsts = F.filter(indexes(F.size(ordered) - 1), lambda i: alike(F.get(ordered, i), F.get(ordered, i + 1)))
+    places = F.array_distinct(F.flatten(F.transform(firsts, lambda i: F.array(i, i + 1))))
+    return F.transform(places, lambda i: ordered[i])
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Windows that share a hash are only suspects, and are compared on their words."""
+
+    def spelt(window: Column) -> Column:
+        start = window.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("words"), start.alias("start"))
 
-def _words_in_repeated_windows(windows: Column) -> Column:
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, each: total + each)
 
-    def equals_next(i: Column) -> Column:
-        return reduce(and_, (windows[i][f"word{n}"] == windows[i + 1][f"word{n}"] for n in reversed(range(_WINDOW))))
-
-    twins = F.filter(indexes(F.size(windows) - 1), equals_next)
-    starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i]["start"], windows[i + 1]["start"])))
-    return let(F.sort_array(starts), covered)
+    suspects = _twins(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), _START_BITS) == 0)
+    by_words = F.sort_array(F.transform(suspects, spelt))
+    repeated = let(by_words, lambda ordered: _twins(ordered, lambda a, b: a["words"] == b["words"]))
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def with_text_measures(docs: DataFrame) -> DataFrame:
@@ -150,19 +172,18 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     """
     text, words, windows = text_or_empty(), spare_name(docs, "words"), spare_name(docs, "windows")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    # Used twice, the windows stay a column of their own, which generated code sorts several times faster.
-    repeated = F.when(F.size(windows) > _WINDOW, let(F.col(windows), _words_in_repeated_windows)).otherwise(0)
+    repeated = let(F.col(words), lambda w: let(F.col(windows), lambda packed: _words_in_repeated_windows(w, packed)))
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": repeated,
+        # Used twice, the windows stay a column of their own, which generated code sorts several times faster.
+        "n_repeat_words": F.when(F.size(windows) > 1, repeated).otherwise(0),
     }
     return (
         docs.withColumn(words, matches(text, WORD))
-        .withColumn(windows, F.transform(words, lambda word: F.xxhash64(word)))
-        .withColumn(windows, _sorted_windows(F.col(windows)))
+        .withColumn(windows, _sorted_windows(F.col(words)))
         .withColumns({name: measure.cast("long") for name, measure in measures.items()})
         .drop(words, windows)
     )
