@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import floor_to, span_micros
 from tillwatch.operators.bags import union_all
+from tillwatch.operators.sizing import spread, tasks_for
 from tillwatch.operators.skew import SLICE
 
+# So many totals take about as much memory as the row that they are added to.
+_TOTALS_PER_ROW = 12
+
 
 @dataclass(frozen=True)
 class Total:
@@ -56,16 +60,17 @@ def earlier_totals(
     if tiebreak and any(total.within for total in totals.values()):
         raise ValueError("A total that is limited in time cannot order simultaneous rows.")
     values = {name: F.expr(total.value) for name, total in totals.items()}
-    events = rows.withColumns({"_at": position, **values})
+    tasks = tasks_for(rows, weight=1 + len(totals) // _TOTALS_PER_ROW)
     if hot is None:
+        events = spread(rows, *keys, tasks=tasks).withColumns({"_at": position, **values})
         return _accumulate(events, keys, totals, tiebreak).drop("_at")
 
     spans = sorted({total.within for total in totals.values() if total.within})
     width = span_micros(min([SLICE, *spans]))
-    events = _with_reversals(events, totals, spans, hot)
+    events = _with_reversals(rows.withColumns({"_at": position, **values}), totals, spans, hot)
     events = events.withColumn("_slice", F.when(hot, floor_to(F.col("_at"), width)))
-    openings = _opening_balances(events.where(hot), keys, totals)
-    sliced = union_all([events, openings]).repartition(*keys, "_slice")
+    openings = _opening_balances(spread(events.where(hot), *keys, "_slice", tasks=tasks), keys, totals, tasks)
+    sliced = spread(union_all([events, openings]), *keys, "_slice", tasks=tasks)
     accumulated = _accumulate(sliced, [*keys, "_slice"], totals, tiebreak)
     return accumulated.where("_delay = 0").drop("_at", "_delay", "_slice")
 
@@ -108,7 +113,7 @@ def _with_reversals(
     return events.withColumn("_delay", F.explode(delays)).withColumns(entries)
 
 
-def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], tasks: int) -> DataFrame:
     """Rows that stand in each slice for all earlier slices. Placed just before it, they are never too old."""
     grains = [per for per, _ in _by_grain(totals)]
     finest = sorted({column for per in grains for column in per})
@@ -117,11 +122,14 @@ def _opening_balances(events: DataFrame, keys: Sequence[str], totals: Mapping[st
     owners |= {name: [grains.index(total.per)] for name, total in totals.items()}
     group = [*keys, *finest, "_grain"]
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    slices = (
         events.withColumn("_grain", F.expr(f"explode(sequence(0, {len(grains) - 1}))"))
         .withColumns({name: F.when(F.col("_grain").isin(numbers), F.col(name)) for name, numbers in owners.items()})
         .groupBy(*group, "_slice")
         .agg(*[total.combine(name).alias(name) for name, total in totals.items()])
+    )
+    return (
+        spread(slices, *group, tasks=tasks)
         .withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
         .withColumn("_at", F.expr("_slice - 1"))
         .drop("_grain")

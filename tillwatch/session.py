@@ -31,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark puts an input that it cannot measure at several exabytes.
+_UNKNOWN_SIZE = 1 << 56
+
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
@@ -85,6 +88,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
             system.delete(location, True)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the inputs that ``rows`` is computed from. No job runs, and an input of unknown size counts as 0."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. All of them end before any failure is raised."""
     with ThreadPoolExecutor(max_workers=12) as pool:

@@ -78,7 +78,9 @@ class Warehouse:
         """The table with its technical columns."""
         rows = self.spark.table(self.full_name(table))
         # Naming the partition makes the planner measure its files instead of assuming a huge table.
-        return rows.where(f"{WHOLE} = 0").drop(WHOLE) if table.partition == WHOLE else rows
+        if table.partition == WHOLE:
+            return rows.where(f"{WHOLE} = 0").drop(WHOLE)
+        return rows.where(f"{table.partition} IS NULL OR {table.partition} IS NOT NULL")
 
     def rows(self, table: Table) -> DataFrame:
         """The table's business columns."""
