@@ -7,8 +7,13 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, march, settings, write_dataset
+from tillwatch.fraud.rules import Thresholds
+from tillwatch.jobs import reporting
+from tillwatch.operators import screen
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
 from tillwatch.plans import investigations
+from tillwatch.plans.dataset import RUN_TIME, Dataset
+from tillwatch.warehouse import tables
 
 ROWS = 20_000
 CARDS = 500
@@ -58,6 +63,11 @@ def with_stages(spark, work):
     return result, [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
+def rows_shuffled(spark, work):
+    with as_large(spark):
+        return sum(stage.shuffleWriteRecords() for stage in with_stages(spark, work)[1])
+
+
 def assert_tasks_grow(spark, query, folder):
     expected = bag(query(spark, folder))
     with as_large(spark):
@@ -71,3 +81,25 @@ def assert_tasks_grow(spark, query, folder):
 def test_the_sweep_gets_more_tasks_for_more_input(spark, bank_dir, slicing):
     with settings(spark, slicing):
         assert_tasks_grow(spark, investigations.city_hop_sweep, bank_dir)
+
+
+@pytest.mark.parametrize("most_words", [3, 1_000_000])
+def test_a_screen_loses_no_match_however_full_it_is(spark, monkeypatch, most_words):
+    monkeypatch.setattr(screen, "MAX_BROADCAST_ROWS", most_words)
+    rows = spark.range(5000).selectExpr("string(nullif(id % 2500, 0)) AS key")
+    wanted = rows.where("key IS NULL OR key LIKE '%7'")
+    keys = screen.KeyScreen.of(wanted, ["key"])
+    possible = bag(keys.possible(rows))
+    assert bag(wanted) <= possible and possible + bag(keys.ruled_out(rows)) == bag(rows)
+
+
+def test_revising_one_card_does_not_shuffle_the_fact(spark, bank_dir):
+    warehouse = Dataset(spark, bank_dir).full_warehouse()
+    reporting.rebuild_report(warehouse, RUN_TIME)
+    expected, evidence = bag(warehouse.read(tables.REPORT)), reporting.stored_evidence(warehouse)
+    card_days = evidence.transactions.where("card_num = 'K397'")
+    moved = rows_shuffled(
+        spark, lambda: reporting.revise_report(warehouse, RUN_TIME, card_days, Thresholds(), evidence)
+    )
+    assert expected and bag(warehouse.read(tables.REPORT)) == expected
+    assert moved < ROWS / 2

@@ -14,6 +14,7 @@ from tillwatch.fraud.report import counted_alerts
 from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits, days_seen
 from tillwatch.functions.temporal import instant, on_days
 from tillwatch.operators.bags import distinct_days, union_all
+from tillwatch.operators.screen import KeyScreen
 from tillwatch.operators.skew import heavy_keys, hot_keys, lookup
 from tillwatch.session import concurrently, written
 from tillwatch.warehouse import Warehouse, tables
@@ -65,28 +66,40 @@ def rebuild_report(
 
 
 def revise_report(
-    warehouse: Warehouse, now: datetime, card_days: DataFrame, thresholds: Thresholds, evidence: Evidence
+    warehouse: Warehouse,
+    now: datetime,
+    card_days: DataFrame,
+    thresholds: Thresholds,
+    evidence: Evidence,
+    whole_days: Collection[date] = (),
 ) -> None:
     """Judge only the given ``card_days`` again. Other alerts stay as they are, and other days are not written.
 
-    A day is judged whole if it has no alert yet, or one that was stored without its card.
+    A day is judged whole if it is among ``whole_days``, has no alert yet, or has one that was stored without its card.
     """
-    touched = written(card_days.select(*CARD_DAY).distinct(), "card-days")
-    days = distinct_days(touched, "event_day")
+    touched = written(card_days.where(~on_days("event_day", whole_days)).select(*CARD_DAY).distinct(), "card-days")
+    days = sorted({*whole_days, *distinct_days(touched, "event_day")})
     if not days:
         return
     stored = warehouse.read(tables.REPORT).where(on_days("event_day", days))
     attributed = stored.groupBy("event_day").agg(F.expr("every(card_num IS NOT NULL) AS complete")).where("complete")
-    if whole_days := set(days).difference(distinct_days(attributed, "event_day")):
-        everyone = Scope(whole_days).attempts(evidence.transactions).select(*CARD_DAY)
-        touched = written(touched.union(everyone).distinct(), "card-days")
-
-    shifts = F.explode(F.lit(list(days_seen(thresholds.guessing_within))))
-    seen = touched.withColumn("shift", shifts).selectExpr("card_num", "date_add(event_day, shift) AS event_day")
-    attempts = lookup(evidence.transactions, seen.distinct(), CARD_DAY, "left_semi")
+    partial_days = set(distinct_days(attributed, "event_day")).difference(whole_days)
+    whole_days, is_partial = set(days) - partial_days, on_days("event_day", partial_days)
+    touched, stored = touched.where(is_partial), stored.where(is_partial)
+
+    shifts = days_seen(thresholds.guessing_within)
+    seen_whole = on_days("event_day", whole_days, shifts)
+    attempts = evidence.transactions.where(seen_whole)
+    if partial_days:
+        shifted = touched.withColumn("shift", F.explode(F.lit(list(shifts))))
+        seen = KeyScreen.of(shifted.selectExpr("card_num", "date_add(event_day, shift) AS event_day"), CARD_DAY)
+        others = evidence.transactions.where(on_days("event_day", partial_days, shifts) & ~seen_whole)
+        attempts = attempts.unionByName(seen.possible(others))
     hot, heavy = _busy_cards(evidence.transactions, days)
     hits = all_hits(replace(evidence, transactions=attempts, hot_cards=hot, heavy_cards=heavy), Scope(days), thresholds)
-    fresh = counted_alerts(lookup(hits, touched, CARD_DAY, "left_semi"), instant(now))
+    # The screen lets some other card days through. Their hits go here.
+    marked = lookup(hits, touched.withColumn("is_touched", F.lit(True)), CARD_DAY, "left")
+    fresh = counted_alerts(marked.where(~is_partial | F.col("is_touched")), instant(now))
     kept = lookup(stored.dropna(subset="card_num"), touched, CARD_DAY, "left_anti").withColumn("alerts", F.lit(1))
     store_report(warehouse, union_all([kept, fresh]), days)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fraud import impact
-from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds
+from tillwatch.fraud.rules import CARD_DAY, Thresholds
 from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging, reporting
 from tillwatch.jobs.loading import InboxLoad
@@ -96,16 +96,15 @@ class InboxStream(StreamJob):
 
     def _revise_report(self, load: InboxLoad, now: datetime) -> None:
         evidence = reporting.stored_evidence(self.warehouse, days=())
-        searches = [partial(Scope(reporting.missing_days(self.warehouse)).attempts, evidence.transactions)]
-        if TRANSACTIONS in load.feeds:
-            searches.append(partial(impact.of_transactions, load.staged(TRANSACTIONS), self.thresholds))
+        searches = [partial(impact.of_transactions, load.staged(TRANSACTIONS), self.thresholds)]
         if BLACKLIST in load.feeds:
             entries = evidence.blacklist.where(on_days("first_file_dt", load.dates(BLACKLIST)))
             searches.append(partial(impact.of_blacklist_entries, entries, evidence))
         if TERMINALS in load.feeds:
             searches.append(partial(impact.of_snapshots, load.dates(TERMINALS)[0], evidence))
         card_days = union_all(found.select(*CARD_DAY) for found in concurrently(self.warehouse.spark, searches))
-        reporting.revise_report(self.warehouse, now, card_days, self.thresholds, evidence)
+        unreported = reporting.missing_days(self.warehouse)
+        reporting.revise_report(self.warehouse, now, card_days, self.thresholds, evidence, whole_days=unreported)
 
 
 class FolderWatch(StreamJob):
