@@ -11,7 +11,7 @@ from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import reporting
 from tillwatch.operators import screen
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
-from tillwatch.plans import investigations
+from tillwatch.plans import estimates, investigations
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.warehouse import tables
 
@@ -103,3 +103,7 @@ def test_revising_one_card_does_not_shuffle_the_fact(spark, bank_dir):
     )
     assert expected and bag(warehouse.read(tables.REPORT)) == expected
     assert moved < ROWS / 2
+
+
+def test_anomalies_get_more_tasks_for_more_input(spark, bank_dir):
+    assert_tasks_grow(spark, estimates.card_day_anomalies, bank_dir)

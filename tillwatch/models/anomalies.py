@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillwatch.fraud.evidence import UNKNOWN_CITY
 from tillwatch.fraud.rules import CARD_DAY
 from tillwatch.functions.rows import total_amount
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.sizing import spread, tasks_for
+from tillwatch.operators.skew import broadcast_if_small, lookup
 from tillwatch.session import written
 
 HOURS_PER_BAND = 6
@@ -27,6 +28,9 @@ _MIN_VARIANCE = 0.01
 # Days are ranked within narrow ranges of scores, so that no task has to sort a whole day.
 _RANGES_PER_NAT = 1000
 
+# A task holds a card's cells in several orders at once, one for each kind of total.
+_PROFILE_WEIGHT = 3
+
 
 def _on_other_days(value: str, *alike: str) -> Column:
     """The card's total of ``value`` outside the row's day, over rows that agree on the ``alike`` columns."""
@@ -59,12 +63,14 @@ def card_day_surprise(uses: DataFrame) -> DataFrame:
     ).first()
     usual = {f"usual_{name}": _on_other_days(name) for name in ("uses", "sized", "sizes", "squares")}
     usual["usual_located"] = _on_other_days(f"IF(city = '{UNKNOWN_CITY}', 0, uses)")
-    profiled = cells.withColumns(usual).withColumns(
+    by_card = spread(cells, "card_num", tasks=tasks_for(cells, _PROFILE_WEIGHT))
+    profiled = by_card.withColumns(usual).withColumns(
         {"usual_in_band": _on_other_days("uses", "band"), "usual_in_city": _on_other_days("uses", "city")}
     )
     for column in ("band", "city"):
         imagined = (_PRIOR_WEIGHT * F.sum("uses") / all_uses).alias(f"imagined_in_{column}")
-        profiled = lookup(profiled, cells.groupBy(column).agg(imagined), column)
+        habits = written(cells.groupBy(column).agg(imagined), "habits")
+        profiled = lookup(profiled, broadcast_if_small(habits), column)
 
     sized = f"(usual_sized + {_PRIOR_WEIGHT})"
     mean = f"(usual_sizes + {_PRIOR_WEIGHT * typical_size}D) / {sized}"
@@ -91,11 +97,13 @@ def unusual_card_days(uses: DataFrame, hits: DataFrame) -> DataFrame:
     """Every card day that no rule flagged, with its ``main_cause`` and its ``day_rank`` from the most surprising."""
     cause = """CASE greatest(amount_surprise, hour_surprise, city_surprise)
                WHEN city_surprise THEN 'city' WHEN amount_surprise THEN 'amount' ELSE 'hour' END AS main_cause"""
-    missed = card_day_surprise(uses).join(hits.select(*CARD_DAY).distinct(), list(CARD_DAY), "left_anti")
+    flagged = broadcast_if_small(written(hits.select(*CARD_DAY).distinct(), "flagged"))
+    missed = card_day_surprise(uses).join(flagged, list(CARD_DAY), "left_anti")
     missed = written(missed.selectExpr("*", cause, f"floor(score * {_RANGES_PER_NAT}) AS range"), "card-days")
 
     from_the_top = F.sum("count").over(Window.partitionBy("event_day").orderBy(F.desc("range")))
     ranges = missed.groupBy("event_day", "range").count().withColumn("ahead", from_the_top - F.col("count"))
     place = F.row_number().over(Window.partitionBy("event_day", "range").orderBy(F.desc("score"), "card_num"))
-    ranked = lookup(missed, ranges, ["event_day", "range"]).withColumn("day_rank", F.col("ahead") + place)
+    by_range = spread(lookup(missed, ranges, ["event_day", "range"]), "event_day", "range", tasks=tasks_for(missed))
+    ranked = by_range.withColumn("day_rank", F.col("ahead") + place)
     return ranked.drop("range", "count", "ahead")

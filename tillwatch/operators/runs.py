@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import floor_to, micros, span_micros
 from tillwatch.operators.running import Total, earlier_totals
+from tillwatch.operators.sizing import spread
 from tillwatch.operators.skew import SLICE
 from tillwatch.schemas import REJECT
 
@@ -70,10 +71,10 @@ def run_ends(
     opening = F.struct("trans_date", "trans_id", "amt")
     measures = {"opening": (F.min, opening), "attempts": (F.sum, F.lit(1)), **(measures or {})}
     if hot is None:
-        ends = _scan(attempts, keys, measures, keep_edges=F.lit(False))
+        ends = _scan(spread(attempts, *keys), keys, measures, keep_edges=F.lit(False))
     else:
         time_slice = F.when(hot, floor_to(micros("trans_date"), span_micros(SLICE)))
-        sliced = attempts.withColumn("_slice", time_slice).repartition(*keys, "_slice")
+        sliced = spread(attempts.withColumn("_slice", time_slice), *keys, "_slice")
         ends = _stitch(_scan(sliced, [*keys, "_slice"], measures, keep_edges=hot), keys, measures)
     of_runs = [f"IF(attempts > 1, {name}, NULL) AS {name}" for name in measures]
     return ends.where("attempts > 1 OR _tied").selectExpr(*attempts.columns, *of_runs)
@@ -113,7 +114,7 @@ def _stitch(pieces: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
     window = _in_order(group)
     continues = F.expr("_inside IS NULL AND _run = 1") & continues_run("opening.amt", "_last_amt", "_last_result")
     marked = (
-        pieces.withColumn("_inside", F.expr("IF(_edge, NULL, _slice)"))
+        spread(pieces.withColumn("_inside", F.expr("IF(_edge, NULL, _slice)")), *group)
         .withColumns({"_last_amt": F.lag("amt").over(window), "_last_result": F.lag("oper_result").over(window)})
         .withColumn("_continues", continues)
         .withColumn("_goes_on", F.lead("_continues", default=False).over(window))
