@@ -11,7 +11,7 @@ from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import reporting
 from tillwatch.operators import screen
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
-from tillwatch.plans import estimates, investigations
+from tillwatch.plans import estimates, investigations, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.warehouse import tables
 
@@ -107,3 +107,15 @@ def test_revising_one_card_does_not_shuffle_the_fact(spark, bank_dir):
 
 def test_anomalies_get_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, estimates.card_day_anomalies, bank_dir)
+
+
+def test_a_rollback_shuffles_only_what_it_changes(spark, bank_dir, monkeypatch):
+    warehouse, changes = upkeep._reported_warehouse(Dataset(spark, bank_dir), RUN_TIME), []
+    before = bag(warehouse.rows(tables.TRANSACTION_FACT))
+    monkeypatch.setattr(upkeep, "_reported_warehouse", lambda *_: warehouse)
+    moved = rows_shuffled(spark, lambda: changes.extend(upkeep.roll_back_loads(spark, bank_dir).collect()))
+    after = bag(warehouse.rows(tables.TRANSACTION_FACT))
+    of_fact = [row for row in changes if row.table_name == tables.TRANSACTION_FACT.name]
+    assert sum(row.rows_removed for row in of_fact) == (before - after).total() == 1000
+    assert sum(row.rows_added for row in of_fact) == (after - before).total() == 10
+    assert moved < 2 * ROWS

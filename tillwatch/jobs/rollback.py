@@ -21,6 +21,8 @@ from tillwatch.jobs.compaction import ever_staged
 from tillwatch.jobs.delivery import Target
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.scd2 import with_spans
+from tillwatch.operators.screen import KeyScreen
+from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.session import concurrently, scratch_scope, written
@@ -49,11 +51,13 @@ def roll_back(
     def corrected(fact: Table, feed: Feed) -> tuple[DataFrame, DataFrame]:
         """The fact without the files, and the old and new rows of all keys that they carried."""
         keys = written(staged[feed].where(is_withdrawn).select(*feed.key).distinct(), "withdrawn")
-        others = lookup(staged[feed].where(~is_withdrawn), keys, feed.key, "left_semi")
+        screen = KeyScreen.of(keys, feed.key)
+        others = lookup(screen.possible(staged[feed].where(~is_withdrawn)), keys, feed.key, "left_semi")
         survivors = written(_FACT_ROWS[feed](others).withColumn("load_id", F.lit(ROLLBACK_LOAD)), "survivors")
-        touched = lookup(warehouse.read(fact), keys, feed.key, "left_semi").unionByName(survivors)
-        untouched = lookup(warehouse.read(fact), keys, feed.key, "left_anti")
-        return untouched.unionByName(survivors), written(touched, "touched")
+        marked = lookup(screen.possible(warehouse.read(fact)), keys.selectExpr("*", "true AS gone"), feed.key, "left")
+        marked = written(marked, "touched")
+        touched, spared = (marked.where(f"gone IS {state}").drop("gone") for state in ("TRUE", "NULL"))
+        return union_all([screen.ruled_out(warehouse.read(fact)), spared, survivors]), touched.unionByName(survivors)
 
     with scratch_scope(warehouse.spark):
         ledger, snapshots = warehouse.read(tables.LEDGER), warehouse.read(tables.SNAPSHOTS)
@@ -81,7 +85,8 @@ def roll_back(
 
         if days := [row.event_day for row in transactions.select("event_day").distinct().collect()]:
             warehouse.truncate(tables.TRANSACTION_IDS)
-            warehouse.replace(tables.TRANSACTION_FACT, fact.where(on_days("event_day", days)), days)
+            rewritten = fact.where(on_days("event_day", days))
+            warehouse.replace(tables.TRANSACTION_FACT, rewritten, days, regroup=is_small(rewritten))
         if not entries.isEmpty():
             warehouse.replace(tables.BLACKLIST_FACT, blacklist)
         if dates:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from tillwatch.fraud.rules import Scope, all_hits
 from tillwatch.jobs import compaction, delivery, recovery, rollback
 from tillwatch.jobs.reporting import rebuild_report, stored_evidence
 from tillwatch.operators.bags import distinct_days, union_all
+from tillwatch.operators.sizing import spread, tasks_for
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import FEEDS
-from tillwatch.session import scratch_path, scratch_scope, written
-from tillwatch.warehouse import Warehouse, tables
+from tillwatch.session import concurrently, scratch_path, scratch_scope, written
+from tillwatch.warehouse import Table, Warehouse, tables
 
 WITHDRAWN_FILES = ("transactions_09032024.txt", "terminals_20032024.xlsx", "passport_blacklist_28032024.xlsx")
 
@@ -48,21 +50,18 @@ def roll_back_loads(
     """Withdraw files from a reported warehouse. Returns how many rows each table and day lost and gained."""
     warehouse = _reported_warehouse(Dataset(spark, data_dir), now)
 
-    def stock(sign: int) -> DataFrame:
-        return union_all(
-            warehouse.rows(table).selectExpr(
-                f"'{table.name}' AS table_name",
-                f"date({day}) AS row_day",
-                f"to_json(array({', '.join(f'string({name})' for name in table.columns)})) AS cells",
-                f"{sign} AS change",
-            )
-            for table, day in _DATED_BY.items()
-        )
+    def stock(table: Table) -> DataFrame:
+        return warehouse.read(table).selectExpr(*table.columns, "_metadata.file_path AS stored_in")
 
-    before = written(stock(-1), "stock")
+    copies = concurrently(spark, [partial(written, stock(table), "stock") for table in _DATED_BY])
     rollback.roll_back(warehouse, filenames, now)
+    entries = union_all(
+        _rows_of_other_files(table, rows, other, sign)
+        for table, before in zip(_DATED_BY, copies)
+        for rows, other, sign in ((before, stock(table), -1), (stock(table), before, 1))
+    )
     return (
-        before.union(stock(1))
+        spread(entries, "table_name", "row_day", "cells", tasks=tasks_for(union_all(copies)))
         .groupBy("table_name", "row_day", "cells")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
@@ -107,6 +106,17 @@ def export_staging(spark: SparkSession, data_dir: str, first_until: date = date(
     return target.read(delivery.DELIVERED).join(totals.drop("checksum"), ["table_name", *delivery.FILE])
 
 
+def _rows_of_other_files(table: Table, rows: DataFrame, other: DataFrame, sign: int) -> DataFrame:
+    """The rows in files that the ``other`` state of a table lacks. No stored file is altered, so the rest cancels."""
+    files = F.broadcast(other.select("stored_in").distinct())
+    return rows.join(files, "stored_in", "left_anti").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"date({_DATED_BY[table]}) AS row_day",
+        f"to_json(array({', '.join(f'string({name})' for name in table.columns)})) AS cells",
+        f"{sign} AS change",
+    )
+
+
 def _reported_warehouse(data: Dataset, now: datetime) -> Warehouse:
     with scratch_scope(data.spark):
         warehouse = data.full_warehouse()
