@@ -119,3 +119,7 @@ def test_a_rollback_shuffles_only_what_it_changes(spark, bank_dir, monkeypatch):
     assert sum(row.rows_removed for row in of_fact) == (before - after).total() == 1000
     assert sum(row.rows_added for row in of_fact) == (after - before).total() == 10
     assert moved < 2 * ROWS
+
+
+def test_deletion_impact_gets_more_tasks_for_more_input(spark, bank_dir):
+    assert_tasks_grow(spark, investigations.terminal_deletion_impact, bank_dir)
