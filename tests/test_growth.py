@@ -11,7 +11,7 @@ from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import reporting
 from tillwatch.operators import screen
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
-from tillwatch.plans import estimates, investigations, upkeep
+from tillwatch.plans import estimates, investigations, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.warehouse import tables
 
@@ -123,3 +123,7 @@ def test_a_rollback_shuffles_only_what_it_changes(spark, bank_dir, monkeypatch):
 
 def test_deletion_impact_gets_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, investigations.terminal_deletion_impact, bank_dir)
+
+
+def test_the_streamed_fact_gets_more_tasks_for_more_input(spark, bank_dir):
+    assert_tasks_grow(spark, streams.stream_transaction_fact, bank_dir)

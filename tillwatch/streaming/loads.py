@@ -15,6 +15,7 @@ from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging, reporting
 from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators.bags import union_all
+from tillwatch.operators.sizing import spread, tasks_for
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
 from tillwatch.session import concurrently
 from tillwatch.sources.inbox import read_inbox_folder
@@ -36,7 +37,7 @@ class TransactionFactStream(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         ids = batch.select("trans_id", F.lit(load_id).alias("load_id")).dropna()
-        counts = ids.groupBy("trans_id", "load_id").agg(F.expr("count(*) AS deliveries"))
+        counts = spread(ids, "trans_id").groupBy("trans_id", "load_id").agg(F.expr("count(*) AS deliveries"))
         tasks = [
             partial(merging.merge_transactions, self.warehouse, batch, load_id),
             partial(self.warehouse.replace, DELIVERIES, counts, [load_id]),
@@ -44,9 +45,11 @@ class TransactionFactStream(StreamJob):
         concurrently(self.warehouse.spark, tasks)
 
     def result(self) -> DataFrame:
-        counts = self.warehouse.read(DELIVERIES).groupBy("trans_id").agg(F.expr("sum(deliveries) AS deliveries"))
         fact = self.warehouse.read(tables.TRANSACTION_FACT).select(*TRANSACTIONS.columns, "file_dt")
-        return fact.join(counts, "trans_id")
+        by_id = partial(spread, tasks=tasks_for(fact))
+        deliveries = by_id(self.warehouse.read(DELIVERIES), "trans_id")
+        counts = deliveries.groupBy("trans_id").agg(F.expr("sum(deliveries) AS deliveries"))
+        return by_id(fact, "trans_id").join(counts.hint("merge"), "trans_id")
 
 
 class TerminalHistoryStream(StreamJob):
