@@ -5,14 +5,17 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, march, settings, write_dataset
 from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import reporting
 from tillwatch.operators import screen
+from tillwatch.operators.hops import hops_with_first_partner
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
 from tillwatch.plans import estimates, investigations, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
+from tillwatch.session import written
 from tillwatch.warehouse import tables
 
 ROWS = 20_000
@@ -43,6 +46,12 @@ def bank_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def uses(spark, bank_dir):
+    rows = Dataset(spark, bank_dir).transactions
+    return written(rows.selectExpr("trans_id", "card_num", "trans_date", "terminal AS city"), "uses")
+
+
 def as_large(spark):
     """Settings under which these tables count as large, and none is broadcast unasked."""
     share = 60_000 // max(4, spark.sparkContext.defaultParallelism)
@@ -127,3 +136,12 @@ def test_deletion_impact_gets_more_tasks_for_more_input(spark, bank_dir):
 
 def test_the_streamed_fact_gets_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, streams.stream_transaction_fact, bank_dir)
+
+
+def test_one_hot_card_does_not_make_the_others_shuffle_twice(spark, uses):
+    def hops(hot):
+        return hops_with_first_partner(uses, ["card_num"], timedelta(hours=1), hot=hot).collect()
+
+    found = []
+    assert rows_shuffled(spark, lambda: found.extend(hops(F.col("card_num") == "K397"))) < 1.5 * ROWS
+    assert found and bag(found) == bag(hops(None))

@@ -42,7 +42,16 @@ def hops_with_first_partner(
     Go to the first instant of the use's span at which the card was used. If it was in another city
     then, that is the first partner. If not, it is the card's next move to a new city. A backward scan
     finds both for a probe placed at the start of the span, again without forming pairs.
+
+    Keys that are not hot go apart from the others, since one shuffle then serves both of their scans.
     """
+    if hot is None:
+        return _scan_for_first_partners(uses, keys, within, None)
+    whole = _scan_for_first_partners(uses.where(~hot.eqNullSafe(True)), keys, within, None)
+    return whole.unionByName(_scan_for_first_partners(uses.where(hot), keys, within, hot))
+
+
+def _scan_for_first_partners(uses: DataFrame, keys: Sequence[str], within: timedelta, hot: Column | None) -> DataFrame:
     forward = {
         "_recent": Total("1", within=within),
         "_at_home": Total("1", within=within, per=("city",)),

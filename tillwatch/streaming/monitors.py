@@ -17,6 +17,7 @@ from tillwatch.functions.temporal import on_days
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.hops import hops_with_first_partner
+from tillwatch.operators.screen import KeyScreen
 from tillwatch.operators.skew import heavy_keys, hot_keys, lookup
 from tillwatch.schemas import BLACKLIST, REJECT, TRANSACTIONS, Feed
 from tillwatch.session import concurrently, written
@@ -102,7 +103,10 @@ class KeyDayMonitor(StreamJob):
         touched = written(self.assign(fact.where(_added_by(batch, load_id))).select(*unit).distinct(), "touched")
         days = distinct_days(touched, "report_day")
         if days:
-            fresh = self.judge(lookup(self.assign(fact, days), touched, unit, "left_semi"), days)
+            judged = self.judge(KeyScreen.of(touched, unit).possible(self.assign(fact, days)), days)
+            # Spark would move a semi join below the judging, and shuffle transactions for it instead of alerts.
+            marked = lookup(judged, touched.withColumn("is_touched", F.lit(True)), unit, "left")
+            fresh = marked.where("is_touched IS TRUE")
             stored = self.warehouse.read(self.output).where(on_days("report_day", days))
             kept = lookup(stored, touched, unit, "left_anti")
             self.warehouse.replace(self.output, kept.unionByName(fresh.select(*kept.columns)), days)
