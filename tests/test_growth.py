@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, march, settings, write_dataset
 from tillwatch.fraud.rules import Thresholds
-from tillwatch.jobs import reporting
+from tillwatch.jobs import merging, reporting
 from tillwatch.operators import screen
 from tillwatch.operators.hops import hops_with_first_partner
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
 from tillwatch.plans import estimates, investigations, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
+from tillwatch.schemas import TRANSACTIONS
 from tillwatch.session import written
 from tillwatch.warehouse import tables
 
@@ -145,3 +146,17 @@ def test_one_hot_card_does_not_make_the_others_shuffle_twice(spark, uses):
     found = []
     assert rows_shuffled(spark, lambda: found.extend(hops(F.col("card_num") == "K397"))) < 1.5 * ROWS
     assert found and bag(found) == bag(hops(None))
+
+
+def test_a_large_merge_shuffles_little_but_ids(spark, bank_dir, warehouse):
+    data = Dataset(spark, bank_dir)
+    assert rows_shuffled(spark, lambda: merging.merge_transactions(warehouse, data.staged(TRANSACTIONS))) < 2.5 * ROWS
+    assert bag(warehouse.read(tables.TRANSACTION_FACT).drop("load_id")) == bag(data.transactions)
+
+
+def test_large_merges_keep_the_first_delivery_of_dirty_rows(spark, hostile_dir, warehouse):
+    data = Dataset(spark, hostile_dir)
+    with settings(spark, {TASK_BYTES_SETTING: "4000"}):
+        for due in ("day(file_dt) <= 10", "true"):
+            merging.merge_transactions(warehouse, data.staged(TRANSACTIONS).where(due))
+    assert bag(warehouse.read(tables.TRANSACTION_FACT).drop("load_id")) == bag(data.transactions)

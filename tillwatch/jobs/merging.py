@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rows import any_null
-from tillwatch.operators.bags import distinct_days
+from tillwatch.operators.bags import distinct_days, repeated_keys
+from tillwatch.operators.screen import KeyScreen
+from tillwatch.operators.sizing import is_small
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.session import concurrently, written
 from tillwatch.warehouse import Warehouse, facts, tables
@@ -39,7 +41,7 @@ def merge_transactions(warehouse: Warehouse, staged: DataFrame, load_id: str = I
     a merge was stopped between writing the one and the other.
     """
     fact, index = tables.TRANSACTION_FACT, tables.TRANSACTION_IDS
-    rows = facts.first_deliveries(staged).withColumn("load_id", F.lit(load_id))
+    resent = None
     ids = staged.select("trans_id").dropna().repartition(warehouse.buckets[index], "trans_id").distinct()
     with warehouse.step("merge_transactions") as was_stopped:
         if warehouse.is_empty(fact):
@@ -48,9 +50,13 @@ def merge_transactions(warehouse: Warehouse, staged: DataFrame, load_id: str = I
             if was_stopped or warehouse.is_empty(index):
                 warehouse.replace(index, warehouse.read(fact))
             resent = written(resent_ids(warehouse, ids), "resent-ids")
-            rows, ids = rows.join(resent, "trans_id", "left_anti"), ids.join(resent, "trans_id", "left_anti")
+            ids = ids.join(resent, "trans_id", "left_anti")
+        if is_small(staged):
+            rows, insert = _unseen_rows(staged, resent), warehouse.append
+        else:
+            rows, insert = _unseen_rows_in_place(staged, resent), partial(warehouse.append, regroup=False)
         tasks = [
-            partial(warehouse.append, fact, rows),
+            partial(insert, fact, rows.withColumn("load_id", F.lit(load_id))),
             partial(warehouse.append, index, ids),
             partial(_quarantine, warehouse, _keyless(staged, TRANSACTIONS), TRANSACTIONS, load_id),
         ]
@@ -116,6 +122,19 @@ def resent_ids(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     return warehouse.read(tables.TRANSACTION_IDS).join(sought, "trans_id", "left_semi")
 
 
+def _unseen_rows(staged: DataFrame, resent: DataFrame | None) -> DataFrame:
+    rows = facts.first_deliveries(staged)
+    return rows if resent is None else rows.join(resent, "trans_id", "left_anti")
+
+
+def _unseen_rows_in_place(staged: DataFrame, resent: DataFrame | None) -> DataFrame:
+    """The same rows. One whose id is neither repeated nor resent has no rival, and is not shuffled at all."""
+    repeated = written(repeated_keys(staged, TRANSACTIONS.key), "repeated-ids")
+    rivals = KeyScreen.of(repeated if resent is None else repeated.unionByName(resent), TRANSACTIONS.key)
+    winners = _unseen_rows(rivals.possible(staged), resent).hint("rebalance", "event_day")
+    return facts.deliveries(rivals.ruled_out(staged)).unionByName(winners)
+
+
 def _keyless(staged: DataFrame, feed: Feed) -> DataFrame:
     return staged.where(any_null(feed.key)).withColumn("reason", F.lit("missing_key"))
 

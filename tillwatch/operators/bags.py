@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sizing import spread
+
 _COPIES_PER_ARRAY = 10_000
 
 
@@ -27,6 +29,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys that come more than once. Nothing but keys is shuffled."""
+    return spread(rows.select(*keys).dropna(), *keys).groupBy(*keys).count().where("count > 1").drop("count")
+
+
 def split_counts(rows: DataFrame, times: str, most: int) -> DataFrame:
     """Divide each row's positive count ``times`` among copies of the row that each count at ``most``."""
     left = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-most)))

@@ -19,10 +19,16 @@ DELIVERY_ORDER = ("file_dt", *TRANSACTIONS.values)
 _SNAPSHOT_KEY = ["terminal_id", "file_dt"]
 
 
+def deliveries(staged: DataFrame) -> DataFrame:
+    """The staged transactions that have an id, in the fact's shape."""
+    keyed = staged.dropna(subset="trans_id")
+    return keyed.select(*TRANSACTIONS.columns, "file_dt", F.to_date("trans_date").alias("event_day"))
+
+
 def first_deliveries(staged: DataFrame) -> DataFrame:
     """One row per transaction id, as first delivered, with its ``file_dt`` and ``event_day``."""
     keyed = staged.dropna(subset="trans_id").select(*TRANSACTIONS.columns, "file_dt")
-    return first_per_key(keyed, TRANSACTIONS.key, DELIVERY_ORDER).withColumn("event_day", F.to_date("trans_date"))
+    return deliveries(first_per_key(keyed, TRANSACTIONS.key, DELIVERY_ORDER))
 
 
 def blacklist_entries(staged: DataFrame) -> DataFrame:
