@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import SPLIT_BUSY_KEYS, at, bag, march, settings, write_dataset
+from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
 from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import merging, reporting
+from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
 from tillwatch.operators.hops import hops_with_first_partner
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
@@ -160,3 +161,11 @@ def test_large_merges_keep_the_first_delivery_of_dirty_rows(spark, hostile_dir,
         for due in ("day(file_dt) <= 10", "true"):
             merging.merge_transactions(warehouse, data.staged(TRANSACTIONS).where(due))
     assert bag(warehouse.read(tables.TRANSACTION_FACT).drop("load_id")) == bag(data.transactions)
+
+
+def test_a_large_file_is_staged_without_shuffling_its_rows(spark, warehouse):
+    lines = [f"{number};2024-03-10 10:00:00;K1;PAYMENT;1.00;SUCCESS;T1" for number in range(ROWS)]
+    content = "\n".join([";".join(TRANSACTIONS.columns), *lines]).encode()
+    load = InboxLoad.begin(warehouse, inbox(spark, {"office/transactions_10032024.txt": content}), "large")
+    assert rows_shuffled(spark, load.stage) < ROWS / 10
+    assert load.staged(TRANSACTIONS).count() == ROWS

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import distinct_days, union_all
+from tillwatch.operators.sizing import is_small
 from tillwatch.schemas import FEEDS, TERMINALS, Feed
 from tillwatch.session import concurrently, written
 from tillwatch.sources.feeds import FeedFiles
@@ -153,7 +154,7 @@ class InboxLoad:
         )
         if not self.warehouse.is_empty(tables.ARCHIVE):
             copies = copies.join(self.warehouse.read(tables.ARCHIVE).select("path").distinct(), "path", "left_anti")
-        self.warehouse.append(tables.ARCHIVE, in_blocks(copies))
+        self.warehouse.append(tables.ARCHIVE, in_blocks(copies), **_write_options(self.inbox))
 
     def finish(self, now: datetime, archive: bool = True) -> None:
         """Archive the loaded files, note each feed's last date, and then write the ledger."""
@@ -176,8 +177,9 @@ class InboxLoad:
         filenames = [name.filename for name in self.accepted if name.feed is feed]
         rows = self.files.checked_rows(feed, time_formats).where(_among(self.accepted))
         rows = written(rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, to_json(raw))")), "checked-rows")
+        valid = rows.where("reason IS NULL")
         writes = [
-            partial(self.warehouse.replace, tables.STAGING[feed], rows.where("reason IS NULL"), filenames),
+            partial(self.warehouse.replace, tables.STAGING[feed], valid, filenames, **_write_options(valid)),
             partial(self.warehouse.replace, tables.FEED_REJECTS, rows.where("reason IS NOT NULL"), filenames),
         ]
         concurrently(self.warehouse.spark, writes)
@@ -196,5 +198,10 @@ class InboxLoad:
         )
 
 
+def _write_options(rows: DataFrame) -> dict[str, bool]:
+    """A large load is written by the tasks that read it. A small one is regrouped into few files, as usual."""
+    return {} if is_small(rows) else {"regroup": False}
+
+
 def _among(names: Iterable[FileName]) -> Column:
     return named(name.filename for name in names)
