@@ -14,7 +14,7 @@ from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
 from tillwatch.operators.hops import hops_with_first_partner
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
-from tillwatch.plans import estimates, investigations, streams, upkeep
+from tillwatch.plans import estimates, investigations, reports, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.session import written
@@ -169,3 +169,7 @@ def test_a_large_file_is_staged_without_shuffling_its_rows(spark, warehouse):
     load = InboxLoad.begin(warehouse, inbox(spark, {"office/transactions_10032024.txt": content}), "large")
     assert rows_shuffled(spark, load.stage) < ROWS / 10
     assert load.staged(TRANSACTIONS).count() == ROWS
+
+
+def test_the_city_rule_gets_more_tasks_for_more_input(spark, bank_dir):
+    assert_tasks_grow(spark, reports.rule_city_hop, bank_dir)
