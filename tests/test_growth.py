@@ -18,7 +18,7 @@ from tillwatch.plans import estimates, investigations, reports, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.session import written
-from tillwatch.warehouse import tables
+from tillwatch.warehouse import facts, tables
 
 ROWS = 20_000
 CARDS = 500
@@ -173,3 +173,16 @@ def test_a_large_file_is_staged_without_shuffling_its_rows(spark, warehouse):
 
 def test_the_city_rule_gets_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, reports.rule_city_hop, bank_dir)
+
+
+def test_only_repeated_terminals_are_searched_for_conflicts(spark):
+    rows = spark.range(ROWS + 5).selectExpr(
+        f"string(id % {ROWS}) AS terminal_id",
+        "'POS' AS terminal_type",
+        f"IF(id < {ROWS + 2}, 'a', 'b') AS terminal_city",
+        "string(NULL) AS terminal_address",
+        "DATE '2024-03-01' AS file_dt",
+    )
+    staged, losers = written(rows, "terminals"), []
+    assert rows_shuffled(spark, lambda: losers.extend(facts.overruled_terminal_rows(staged).collect())) < 1.5 * ROWS
+    assert sorted((row.terminal_id, row.terminal_city) for row in losers) == [("2", "b"), ("3", "b"), ("4", "b")]

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators import scd2
-from tillwatch.operators.bags import distinct_days, first_per_key
+from tillwatch.operators.bags import distinct_days, first_per_key, repeated_keys
+from tillwatch.operators.screen import KeyScreen
+from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
+from tillwatch.session import written
 
 # Among the rows with one id, the earliest file wins and the lowest values break ties.
 DELIVERY_ORDER = ("file_dt", *TRANSACTIONS.values)
@@ -44,6 +47,9 @@ def terminal_snapshots(staged: DataFrame) -> DataFrame:
 
 def overruled_terminal_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that lost against another row for the same terminal and snapshot."""
+    if not is_small(staged):
+        repeated = written(repeated_keys(staged, _SNAPSHOT_KEY), "repeated-terminals")
+        staged = KeyScreen.of(repeated, _SNAPSHOT_KEY).possible(staged)
     values = F.struct(*TERMINALS.values)
     winners = terminal_snapshots(staged).select(*_SNAPSHOT_KEY, values.alias("_winner"))
     return lookup(staged, winners, _SNAPSHOT_KEY, "left_semi", where=values != F.col("_winner"))
