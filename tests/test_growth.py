@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
 from tillwatch.fraud.rules import Thresholds
-from tillwatch.jobs import merging, reporting
+from tillwatch.jobs import maintenance, merging, reporting
 from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
 from tillwatch.operators.hops import hops_with_first_partner
@@ -186,3 +186,9 @@ def test_only_repeated_terminals_are_searched_for_conflicts(spark):
     staged, losers = written(rows, "terminals"), []
     assert rows_shuffled(spark, lambda: losers.extend(facts.overruled_terminal_rows(staged).collect())) < 1.5 * ROWS
     assert sorted((row.terminal_id, row.terminal_city) for row in losers) == [("2", "b"), ("3", "b"), ("4", "b")]
+
+
+def test_a_large_table_is_adopted_without_a_shuffle(spark, bank_dir, warehouse):
+    table, rows = tables.STAGING[TRANSACTIONS], Dataset(spark, bank_dir).staged(TRANSACTIONS)
+    assert rows_shuffled(spark, lambda: maintenance.adopt(warehouse, {table: rows})) == 0
+    assert bag(warehouse.rows(table)) == bag(rows)

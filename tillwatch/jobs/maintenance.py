@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.jobs import merging
 from tillwatch.operators.bags import union_all
+from tillwatch.operators.sizing import is_small
 from tillwatch.schemas import Feed
 from tillwatch.session import concurrently
 from tillwatch.warehouse import Table, Warehouse, tables
@@ -19,9 +20,8 @@ def adopt(
 ) -> None:
     """Move in from another system: store ``copies`` unchanged, and build facts from ``staged`` rows."""
     merges = [partial(merging.MERGES[feed], warehouse, rows) for feed, rows in (staged or {}).items()]
-    concurrently(
-        warehouse.spark, [*merges, *[partial(warehouse.replace, table, rows) for table, rows in copies.items()]]
-    )
+    writes = [partial(warehouse.replace, table, rows, regroup=is_small(rows)) for table, rows in copies.items()]
+    concurrently(warehouse.spark, [*merges, *writes])
 
 
 def reset(warehouse: Warehouse) -> None:
