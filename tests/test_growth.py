@@ -12,7 +12,7 @@ from tillwatch.fraud.rules import Thresholds
 from tillwatch.jobs import maintenance, merging, reporting
 from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
-from tillwatch.operators.hops import hops_with_first_partner
+from tillwatch.operators.hops import hops_with_first_partner, partner_pairs
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
 from tillwatch.plans import estimates, investigations, reports, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
@@ -192,3 +192,10 @@ def test_a_large_table_is_adopted_without_a_shuffle(spark, bank_dir, warehouse):
     table, rows = tables.STAGING[TRANSACTIONS], Dataset(spark, bank_dir).staged(TRANSACTIONS)
     assert rows_shuffled(spark, lambda: maintenance.adopt(warehouse, {table: rows})) == 0
     assert bag(warehouse.rows(table)) == bag(rows)
+
+
+def test_cards_that_stay_in_one_city_are_not_paired(spark, uses):
+    within, pairs = timedelta(hours=1), []
+    assert rows_shuffled(spark, lambda: pairs.extend(partner_pairs(uses, ["card_num"], within).collect())) < ROWS
+    hops = hops_with_first_partner(uses, ["card_num"], within, hot=None).collect()
+    assert pairs and bag((pair.second_id,) for pair in pairs) == {(hop.trans_id,): hop.partners for hop in hops}

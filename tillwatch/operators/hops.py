@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.temporal import floor_to, micros, span_micros
 from tillwatch.operators.running import Total, earlier_totals
+from tillwatch.operators.screen import KeyScreen
 from tillwatch.operators.skew import lookup
+from tillwatch.session import written
 
 _VISIT = timedelta(minutes=1)
 
+# Keys that stay in one city are looked for in stretches of this many time limits.
+_LIMITS_PER_STRETCH = 12
+
 
 def count_partners(
     uses: DataFrame, keys: Sequence[str], counts: Mapping[str, Total], *, hot: Column | None
@@ -85,7 +90,7 @@ def partner_pairs(uses: DataFrame, keys: Sequence[str], within: timedelta) -> Da
     visits that do hold partners are expanded. A busy card that stays in one city so costs nothing.
     """
     reach = span_micros(within)
-    placed = uses.withColumn("_time", micros("trans_date")).withColumn(
+    placed = _near_other_cities(uses, keys, reach).withColumn("_time", micros("trans_date")).withColumn(
         "slice", floor_to(F.col("_time"), span_micros(_VISIT))
     )
     visits = placed.groupBy(*keys, "city", "slice").agg(F.min("_time").alias("since"), F.max("_time").alias("until"))
@@ -116,3 +121,23 @@ def partner_pairs(uses: DataFrame, keys: Sequence[str], within: timedelta) -> Da
         .where((first < second) & (second - first <= F.lit(within)))
         .select("first_id", "second_id", *keys, "first_dt", "second_dt", "first_city", "second_city")
     )
+
+
+def _near_other_cities(uses: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Leave out most uses that are in no pair, and none that is in one.
+
+    A pair lies within the stretch of its second use, once that is extended backwards by ``reach``. So only
+    stretches that then hold two cities matter, and the ones that they reach into.
+    """
+    length, time = _LIMITS_PER_STRETCH * max(reach, span_micros(_VISIT)), micros("trans_date")
+    stored = written(uses.select(*keys, "trans_id", "trans_date", "city"), "uses")
+    placed = stored.withColumn("_stretch", floor_to(time, length))
+    mixed = (
+        placed.withColumn("_seen_in", F.explode(F.array_distinct(F.array("_stretch", floor_to(time + reach, length)))))
+        .groupBy(*keys, "_seen_in")
+        .agg(F.expr("min(city) != max(city) AS _mixed"), F.expr("min(_stretch) AS _earliest"))
+        .where("_mixed")
+        .selectExpr(*keys, "explode(array_distinct(array(_earliest, _seen_in))) AS _stretch")
+    )
+    screen = KeyScreen.of(written(mixed, "mixed-stretches"), [*keys, "_stretch"])
+    return screen.possible(placed).drop("_stretch")
