@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
-from tillwatch.fraud.rules import Thresholds
+from tillwatch.fraud.rules import Thresholds, all_hits
 from tillwatch.jobs import maintenance, merging, reporting
 from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
@@ -199,3 +199,17 @@ def test_cards_that_stay_in_one_city_are_not_paired(spark, uses):
     assert rows_shuffled(spark, lambda: pairs.extend(partner_pairs(uses, ["card_num"], within).collect())) < ROWS
     hops = hops_with_first_partner(uses, ["card_num"], within, hot=None).collect()
     assert pairs and bag((pair.second_id,) for pair in pairs) == {(hop.trans_id,): hop.partners for hop in hops}
+
+
+def test_card_days_without_rejections_are_not_sorted_for_guessing(spark, bank_dir):
+    evidence = Dataset(spark, bank_dir).evidence
+    # The document join, the terminal join and the city rule shuffle the fact once each. Guessing would be the fourth.
+    assert rows_shuffled(spark, lambda: all_hits(evidence).collect()) < 3.5 * ROWS
+
+
+def test_a_large_fact_gives_the_same_hits_on_dirty_rows(spark, hostile_dir):
+    evidence = Dataset(spark, hostile_dir).evidence
+    expected = all_hits(evidence).collect()
+    assert any(hit.rule_name == "guessing" for hit in expected)
+    with settings(spark, {TASK_BYTES_SETTING: "4000"}):
+        assert bag(all_hits(evidence)) == bag(expected)

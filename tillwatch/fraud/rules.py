@@ -22,8 +22,10 @@ from tillwatch.operators.hops import count_partners
 from tillwatch.operators.running import Total
 from tillwatch.operators.runs import Measure, run_ends, with_report_days
 from tillwatch.operators.scd2 import with_spans
+from tillwatch.operators.screen import KeyScreen
+from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import lookup, salted_lookup
-from tillwatch.schemas import SUCCESS
+from tillwatch.schemas import REJECT, SUCCESS
 from tillwatch.session import concurrently, written
 
 # Each rule's short name, and the label under which the report shows its alerts.
@@ -190,6 +192,25 @@ def guessing_hits(
     )
 
 
+def _guessing_suspects(transactions: DataFrame, scope: Scope, thresholds: Thresholds) -> DataFrame:
+    """Leave out most card days that no firing run can touch: all but the last of a run's attempts are rejections.
+
+    A report day with enough rejections keeps every day that it sees. On any other, no part of the rows can fire.
+    """
+    attempts = scope.attempts(transactions, thresholds.guessing_within)
+    if is_small(attempts):
+        return transactions
+    seen = (
+        attempts.where(F.col("oper_result") == REJECT)
+        .groupBy("card_num", "report_day")
+        .count()
+        .where(F.col("count") >= thresholds.guessing_attempts - 1)
+        .withColumn("shift", F.explode(F.lit(list(days_seen(thresholds.guessing_within)))))
+        .selectExpr("card_num", "date_add(report_day, shift) AS event_day")
+    )
+    return KeyScreen.of(written(seen, "suspects"), CARD_DAY).possible(transactions)
+
+
 def behaviour_hits(
     transactions: DataFrame,
     history: DataFrame,
@@ -205,9 +226,11 @@ def behaviour_hits(
 def all_hits(evidence: Evidence, scope: Scope = Scope(), thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Hits of all four rules, with their holders. A card without a holder never alerts."""
     transactions = evidence.transactions
-    halves = [
+    searches = [
         partial(document_hits, transactions, evidence.holders, evidence.blacklist, evidence.heavy_cards, scope),
-        partial(behaviour_hits, transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds),
+        partial(city_hop_hits, transactions, evidence.terminal_history, evidence.hot_cards, scope, thresholds),
+        partial(_guessing_suspects, transactions, scope, thresholds),
     ]
-    documents, behaviour = concurrently(transactions.sparkSession, halves)
+    documents, hops, suspects = concurrently(transactions.sparkSession, searches)
+    behaviour = hops.unionByName(guessing_hits(suspects, evidence.hot_cards, scope, thresholds))
     return union_all([documents, with_holder(behaviour, evidence.holders)])
