@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
+from tillwatch.fraud.evidence import with_terminal
 from tillwatch.fraud.rules import Thresholds, all_hits
 from tillwatch.jobs import maintenance, merging, reporting
 from tillwatch.jobs.loading import InboxLoad
 from tillwatch.operators import screen
 from tillwatch.operators.hops import hops_with_first_partner, partner_pairs
 from tillwatch.operators.sizing import TASK_BYTES_SETTING
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.plans import estimates, investigations, reports, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import TRANSACTIONS
@@ -48,6 +50,32 @@ def bank_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """A third of the rows are one card's at one terminal, a sixth have no terminal, and one id is resent very often."""
+
+    def line(number, delay=0):
+        day, card = 1 + number * 4 // ROWS, 0 if number % 3 == 0 else number % CARDS
+        terminal = None if number % 6 == 1 else f"T{(card + (number % 97 == 0)) % 50}"
+        time = at("08:00", day) + timedelta(seconds=number % 5000 // 20 * 100)
+        values = (str(number), time, f"K{card}", "PAYMENT", Decimal(number + delay), "SUCCESS", terminal)
+        return (*values, march(day + delay), f"transactions_{day + delay:02}032024.txt")
+
+    return write_dataset(
+        tmp_path_factory.mktemp("crowded"),
+        stg_transactions=[*(line(97, 1 + copy % 9) for copy in range(ROWS // 4)), *map(line, range(ROWS))],
+        stg_terminals=[
+            (f"T{number}", "POS", f"city {number // 2 % 5}", "street", march(day), f"terminals_{day:02}032024.xlsx")
+            for day in (1, 19, 20)
+            for number in range(50)
+            if day == 1 or number % 4 != 1
+        ],
+        dim_cards=[(f"K{card}", f"A{card}") for card in range(CARDS)],
+        dim_accounts=[(f"A{card}", None, f"C{card}") for card in range(CARDS)],
+        dim_clients=[(f"C{card}", "Last", "First", None, None, f"P{card}") for card in range(CARDS)],
+    )
+
+
 @pytest.fixture(scope="module")
 def uses(spark, bank_dir):
     rows = Dataset(spark, bank_dir).transactions
@@ -88,6 +116,20 @@ def assert_tasks_grow(spark, query, folder):
     assert widest > 2 * max(4, spark.sparkContext.defaultParallelism)
 
 
+def assert_tasks_stay_small(spark, result, hot_rows=ROWS // 20):
+    """Treated as large, ``result()`` has the same rows, and no stage with most of ``ROWS`` gives a task an eighth."""
+    expected = bag(result())
+    with as_large(spark), settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_rows)}):
+        rows, stages = with_stages(spark, lambda: bag(result()))
+    assert expected and rows == expected
+    store, received = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in (stage for stage in stages if stage.shuffleReadRecords() > ROWS / 2):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        received += [each.get().shuffleReadMetrics().recordsRead() for each in metrics if each.isDefined()]
+    assert 0 < max(received) < ROWS / 8
+
+
 @pytest.mark.parametrize("slicing", [{}, SPLIT_BUSY_KEYS])
 def test_the_sweep_gets_more_tasks_for_more_input(spark, bank_dir, slicing):
     with settings(spark, slicing):
@@ -213,3 +255,41 @@ def test_a_large_fact_gives_the_same_hits_on_dirty_rows(spark, hostile_dir):
     assert any(hit.rule_name == "guessing" for hit in expected)
     with settings(spark, {TASK_BYTES_SETTING: "4000"}):
         assert bag(all_hits(evidence)) == bag(expected)
+
+
+@pytest.mark.parametrize("hot_rows", [1000, 3000])
+def test_no_task_of_the_deletion_impact_gets_a_large_share(spark, crowded_dir, hot_rows):
+    assert_tasks_stay_small(spark, lambda: investigations.terminal_deletion_impact(spark, crowded_dir), hot_rows)
+
+
+def test_no_task_of_a_large_history_gets_a_large_share(spark):
+    rows = spark.range(ROWS).selectExpr(
+        "string(id DIV 10) AS terminal_id",
+        "'POS' AS terminal_type",
+        "'a' AS terminal_city",
+        "sha1(string(id DIV 2)) AS terminal_address",
+        "date_add(DATE '2024-03-01', int(id % 10)) AS file_dt",
+    )
+    staged = written(rows, "terminals")
+    assert_tasks_stay_small(spark, lambda: facts.terminal_versions(staged))
+
+
+@pytest.mark.parametrize("hot_rows", ["2", "30", "50000"])
+def test_large_inputs_get_the_same_terminals_on_dirty_rows(spark, hostile_dir, hot_rows):
+    def located():
+        data = Dataset(spark, hostile_dir)
+        return bag(with_terminal(data.transactions, data.terminal_history))
+
+    expected = located()
+    with as_large(spark), settings(spark, {TASK_BYTES_SETTING: "1000", HOT_KEY_ROWS_SETTING: hot_rows}):
+        assert located() == expected
+
+
+def test_a_history_that_can_be_broadcast_moves_no_transaction(spark, bank_dir):
+    evidence = Dataset(spark, bank_dir).evidence
+
+    def locate():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            with_terminal(evidence.transactions, evidence.terminal_history).collect()
+
+    assert rows_shuffled(spark, locate) == 0

@@ -125,7 +125,7 @@ def terminal_deletion_impact(
     uses = with_terminal(Scope().attempts(transactions), undeleted).selectExpr(*CARD_DAY, "trans_date", readings)
     counts = {"alerts": Total("1", within=Thresholds().hop_within)}
     card_days = (
-        count_partners(uses, [*CARD_DAY, "as_reported"], counts, hot=hot_cards)
+        count_partners(uses, [*CARD_DAY, "as_reported"], counts, hot=hot_cards, copies=2)
         .where("alerts > 0")
         .groupBy(*CARD_DAY)
         .agg(

@@ -61,5 +61,5 @@ def with_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
 def with_terminal(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Add the terminal version in force at each transaction's time, and a ``city`` that is never null."""
     versions = history.withColumnRenamed("terminal_id", "terminal")
-    located = point_in_time_join(transactions, versions, "terminal", "trans_date")
+    located = point_in_time_join(transactions, versions, "terminal", "trans_date", "trans_id")
     return located.withColumn("city", F.coalesce("terminal_city", F.lit(UNKNOWN_CITY)))

@@ -150,7 +150,8 @@ def city_hop_hits(
 ) -> DataFrame:
     """Hits of the city rule: one alert per recent use of the card in another city on the same day."""
     versions = with_spans(history).where(f"since <= DATE '{scope.last_day}' AND until > DATE '{scope.first_day}'")
-    uses = with_terminal(scope.attempts(transactions), versions).select(*TRANSACTION_COLUMNS, "city")
+    cities = versions.select("terminal_id", "terminal_city", "effective_from", "effective_to", "deleted_flg")
+    uses = with_terminal(scope.attempts(transactions), cities).select(*TRANSACTION_COLUMNS, "city")
     counted = count_partners(uses, CARD_DAY, {"alerts": Total("1", within=thresholds.hop_within)}, hot=hot_cards)
     return counted.where("alerts > 0").selectExpr(*TRANSACTION_COLUMNS, "'city' AS rule_name", "alerts")
 

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sizing import spread
+from tillwatch.operators.sizing import is_large, spread
+from tillwatch.operators.skew import hot_keys
 
 _COPIES_PER_ARRAY = 10_000
 
@@ -22,9 +23,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's lowest row by ``order``, with nulls last.
 
-    Spark keeps one row per key in every input partition before it shuffles, so a key that is
-    repeated a billion times costs no more than any other.
+    Left to itself, Spark keeps one row per key in every input partition before it shuffles, but it sorts whole
+    partitions for that and then fills a fixed number of tasks. Of a large input only the hot keys go that way,
+    so that one repeated a billion times is not piled up. The others are sorted once, in tasks of bounded size.
     """
+    if not is_large(rows):
+        return _lowest(rows, keys, order)
+    hot = hot_keys(rows, *keys)
+    if hot is None:
+        return _lowest(spread(rows, *keys), keys, order)
+    others = spread(rows.where(~hot.eqNullSafe(True)), *keys)
+    return _lowest(others, keys, order).unionByName(_lowest(rows.where(hot), keys, order))
+
+
+def _lowest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 

@@ -25,17 +25,17 @@ _LIMITS_PER_STRETCH = 12
 
 
 def count_partners(
-    uses: DataFrame, keys: Sequence[str], counts: Mapping[str, Total], *, hot: Column | None
+    uses: DataFrame, keys: Sequence[str], counts: Mapping[str, Total], *, hot: Column | None, copies: int = 1
 ) -> DataFrame:
     """Add each trailing sum in ``counts``, taken over partners only.
 
     No pair is formed: the sum over partners is that over all recent uses, less that over recent uses
-    in the same city.
+    in the same city. ``hot`` and ``copies`` are as for ``earlier_totals``.
     """
     at_home = {
         f"_home_{name}": Total(total.value, within=total.within, per=("city",)) for name, total in counts.items()
     }
-    summed = earlier_totals(uses, keys, micros("trans_date"), {**counts, **at_home}, hot=hot)
+    summed = earlier_totals(uses, keys, micros("trans_date"), {**counts, **at_home}, hot=hot, copies=copies)
     return summed.withColumns({name: F.expr(f"{name} - _home_{name}") for name in counts}).drop(*at_home)
 
 

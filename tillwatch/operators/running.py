@@ -50,17 +50,19 @@ def earlier_totals(
     *,
     hot: Column | None,
     tiebreak: Sequence[str] = (),
+    copies: int = 1,
 ) -> DataFrame:
     """Add one column per total, taken over the strictly earlier rows with the same ``keys``.
 
     ``position`` is a non-null time in microseconds. Simultaneous rows do not precede each other,
     unless ``tiebreak`` columns put them in order. Without predecessors a sum is 0, and a minimum or
-    maximum is null. ``hot`` is a predicate on the keys, as ``hot_keys`` gives it.
+    maximum is null. ``hot`` is a predicate on the keys, as ``hot_keys`` gives it. If ``rows`` has
+    several ``copies`` of each stored row, it gets as many times the tasks.
     """
     if tiebreak and any(total.within for total in totals.values()):
         raise ValueError("A total that is limited in time cannot order simultaneous rows.")
     values = {name: F.expr(total.value) for name, total in totals.items()}
-    tasks = tasks_for(rows, weight=1 + len(totals) // _TOTALS_PER_ROW)
+    tasks = tasks_for(rows, weight=copies * (1 + len(totals) // _TOTALS_PER_ROW))
     if hot is None:
         events = spread(rows, *keys, tasks=tasks).withColumns({"_at": position, **values})
         return _accumulate(events, keys, totals, tiebreak).drop("_at")

@@ -13,7 +13,8 @@ from itertools import groupby, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.sizing import spread
+from tillwatch.operators.skew import sized_lookup
 
 # An open version ends one second before this day, at 5999-12-31 23:59:59.
 END_OF_TIME = date(6000, 1, 1)
@@ -82,7 +83,8 @@ def _fuse(spans: DataFrame, key: str) -> DataFrame:
     span = F.struct("since", "until", "state")
     begins = F.expr("IF(before.until = since AND before.state = state, NULL, since)")
     return (
-        spans.withColumns({"before": F.lag(span).over(window), "after": F.lead(span).over(window)})
+        spread(spans, key)
+        .withColumns({"before": F.lag(span).over(window), "after": F.lead(span).over(window)})
         .withColumn("began", F.max(begins).over(window))
         .where("NOT (after.since <=> until AND after.state <=> state)")
         .selectExpr(
@@ -120,6 +122,9 @@ def in_force_at(moment: str) -> str:
     return f"deleted_flg = 0 AND effective_from <= {moment} AND {moment} <= effective_to"
 
 
-def point_in_time_join(events: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
-    """Add to every event the version in force at its time, or nulls if there is none."""
-    return lookup(events, history, key, "left", where=F.expr(in_force_at(moment)))
+def point_in_time_join(events: DataFrame, history: DataFrame, key: str, moment: str, event_id: str) -> DataFrame:
+    """Add to every event the version in force at its time, or nulls if there is none.
+
+    The events of a busy key are dealt out to several tasks by their ``event_id``.
+    """
+    return sized_lookup(events, history, key, event_id, where=F.expr(in_force_at(moment)))

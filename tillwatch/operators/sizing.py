@@ -28,6 +28,11 @@ def is_small(rows: DataFrame) -> bool:
     return tasks_for(rows) == 1
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` call for more than one task a core, so that their number cannot be left to Spark."""
+    return tasks_for(rows) > rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str | Column, tasks: int | None = None) -> DataFrame:
     """Shuffle by ``keys`` into ``tasks``, by default ``tasks_for`` the rows. Up to one a core, Spark decides."""
     tasks = tasks or tasks_for(rows)

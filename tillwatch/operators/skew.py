@@ -10,6 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sizing import is_large, spread, tasks_for
+from tillwatch.session import fits_broadcast
+
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
@@ -36,16 +39,21 @@ def hot_keys(rows: DataFrame, key: str, *per: str) -> Column | None:
     return F.col(key).isin(list(heavy)) if heavy else None
 
 
-def heavy_keys(rows: DataFrame, key: str, *per: str) -> dict[str, float]:
+def heavy_keys(rows: DataFrame, key: str, *per: str, sample_by: str | None = None) -> dict[str, float]:
     """The keys with too many rows for one group, each with the rows of its largest group.
 
     Groups are by ``key`` and ``per``. The answer only chooses how work is split, never what is computed,
     so an estimate is enough. A group that misses the list for lack of room holds under
     ``1 / MAX_HOT_KEYS`` of the rows.
+
+    ``sample_by`` names an id of the rows. Spark can draw a sample by that before it deduplicates them.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / limit)
-    sightings = rows.select(key, *per).sample(fraction, seed=0)
+    if sample_by is None:
+        sightings = rows.select(key, *per).sample(fraction, seed=0)
+    else:
+        sightings = rows.where(f"pmod(xxhash64({sample_by}), {limit}) < {_SIGHTINGS}").select(key, *per)
     busiest = (
         sightings.groupBy(*sightings.columns)
         .count()
@@ -65,6 +73,7 @@ def lookup(
     how: str = "inner",
     where: Column | None = None,
     selective: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with few rows per key, under an optional extra condition.
 
@@ -73,7 +82,7 @@ def lookup(
     the key's hash as well keeps neighbouring aggregates and windows from sharing these.
 
     An inner join in which few rows match should be marked ``selective``, so that Spark may discard the
-    others before it shuffles them.
+    others before it shuffles them. A given number of ``tasks`` is never split, so no key may then be heavy.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
@@ -83,6 +92,9 @@ def lookup(
     if where is not None:
         condition &= where
     renamed = table.withColumnsRenamed(theirs)
+    if tasks:
+        rows = spread(rows, F.xxhash64(*keys), *keys, tasks=tasks)
+        renamed = spread(renamed, F.xxhash64(*theirs.values()), *theirs.values(), tasks=tasks)
     if how != "inner" or selective:
         return rows.join(renamed, condition, how).drop(*theirs.values())
     # In an inner join Spark may broadcast well-compressed rows instead of a table whose size it overrates.
@@ -104,10 +116,29 @@ def salted_lookup(
     """
     if not heavy:
         return lookup(rows, table, key, where=where, selective=True)
+    dealt, copied = _salted(rows, table, key, heavy, spread_by)
+    return lookup(dealt, copied, [key, "_salt"], where=where, selective=True).drop("_salt")
+
+
+def sized_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, where: Column | None = None) -> DataFrame:
+    """A left ``lookup`` whose tasks grow in number rather than in size, even if most rows have one key or none.
+
+    Adaptive execution splits only a partition that is several times the usual size, never all of them.
+    """
+    if not (is_large(rows) or is_large(table)) or fits_broadcast(table):
+        return lookup(rows, table, key, "left", where)
+    dealt, copied = _salted(rows, table, key, heavy_keys(rows, key, sample_by=row_id), row_id)
+    return lookup(dealt, copied, [key, "_salt"], "left", where, tasks=tasks_for(rows) + tasks_for(table)).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: str, heavy: Mapping[str, float], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` to join on. A row without a key matches nothing, so it may go anywhere."""
     rows_per_salt, keys_by_salts = sum(heavy.values()) / MAX_SALTED_COPIES, defaultdict(list)
     for value, size in heavy.items():
         keys_by_salts[2 ** max(0, math.floor(math.log2(size / rows_per_salt)))].append(value)
     salts = F.coalesce(*[F.when(F.col(key).isin(keys), count) for count, keys in keys_by_salts.items()], F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [key, "_salt"], where=where, selective=True).drop("_salt")
+    hashed = F.hash(spread_by)
+    dealt = rows.withColumn("_salt", F.when(F.isnull(key), hashed).otherwise(F.pmod(hashed, salts)))
+    return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

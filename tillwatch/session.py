@@ -95,6 +95,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes ``table`` to be within the session's limit for a broadcast. No job runs."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. All of them end before any failure is raised."""
     with ThreadPoolExecutor(max_workers=12) as pool:
