@@ -293,3 +293,8 @@ def test_a_history_that_can_be_broadcast_moves_no_transaction(spark, bank_dir):
             with_terminal(evidence.transactions, evidence.terminal_history).collect()
 
     assert rows_shuffled(spark, locate) == 0
+
+
+@pytest.mark.parametrize("hot_rows", [1000, 3000])
+def test_no_task_of_the_city_rule_gets_a_large_share(spark, crowded_dir, hot_rows):
+    assert_tasks_stay_small(spark, lambda: reports.rule_city_hop(spark, crowded_dir), hot_rows)
