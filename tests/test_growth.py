@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
-from tillwatch.fraud.evidence import with_terminal
+from tillwatch.fraud.evidence import card_holders, with_terminal
 from tillwatch.fraud.rules import Thresholds, all_hits
 from tillwatch.jobs import maintenance, merging, reporting
 from tillwatch.jobs.loading import InboxLoad
@@ -18,6 +18,7 @@ from tillwatch.operators.sizing import TASK_BYTES_SETTING
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.plans import estimates, investigations, reports, streams, upkeep
 from tillwatch.plans.dataset import RUN_TIME, Dataset
+from tillwatch.plans.facts import transactions_with_holder
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.session import written
 from tillwatch.warehouse import facts, tables
@@ -76,6 +77,30 @@ def crowded_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def travelling_dir(tmp_path_factory):
+    """One card has most rows and begins each day in another city, so nearly all of them alert. Some have no holder."""
+
+    def line(number):
+        day, card = 1 + number * 4 // ROWS, 0 if number % 4 else number % CARDS
+        terminal = (card + (number % 5000 == 1 if card == 0 else number % 7 == 0)) % 50
+        time = at("08:00", day) + timedelta(seconds=number % 5000 // 50 * 30)
+        values = (str(number), time, f"K{card}", "PAYMENT", Decimal(number), "SUCCESS", f"T{terminal}")
+        return (*values, march(day), f"transactions_{day:02}032024.txt")
+
+    return write_dataset(
+        tmp_path_factory.mktemp("travelling"),
+        stg_transactions=list(map(line, range(ROWS))),
+        stg_terminals=[
+            (f"T{number}", "POS", f"city {number % 5}", "street", march(1), "terminals_01032024.xlsx")
+            for number in range(50)
+        ],
+        dim_cards=[(f"K{card}", f"A{card}") for card in range(CARDS) if card % 3 != 1],
+        dim_accounts=[(f"A{card}", None, f"C{card}") for card in range(CARDS)],
+        dim_clients=[(f"C{card}", "Last", "First", None, None, f"P{card}") for card in range(CARDS)],
+    )
+
+
 @pytest.fixture(scope="module")
 def uses(spark, bank_dir):
     rows = Dataset(spark, bank_dir).transactions
@@ -298,3 +323,34 @@ def test_a_history_that_can_be_broadcast_moves_no_transaction(spark, bank_dir):
 @pytest.mark.parametrize("hot_rows", [1000, 3000])
 def test_no_task_of_the_city_rule_gets_a_large_share(spark, crowded_dir, hot_rows):
     assert_tasks_stay_small(spark, lambda: reports.rule_city_hop(spark, crowded_dir), hot_rows)
+
+
+@pytest.mark.parametrize("query", [reports.rule_city_hop, investigations.city_hop_sweep, transactions_with_holder])
+def test_no_task_joins_a_whole_busy_card_to_its_holder(spark, travelling_dir, query):
+    assert_tasks_stay_small(spark, lambda: query(spark, travelling_dir))
+
+
+def test_no_task_gets_a_large_share_of_snapshots_that_compress_well(spark):
+    rows = spark.range(ROWS, numPartitions=1).selectExpr(
+        "string(id DIV 100) AS terminal_id",
+        "'POS' AS terminal_type",
+        "string(id DIV 50 % 2) AS terminal_city",
+        "'street' AS terminal_address",
+        "date_add(DATE '2024-03-01', int(id % 100)) AS file_dt",
+    )
+    staged = written(rows, "terminals")
+    assert_tasks_stay_small(spark, lambda: facts.terminal_versions(staged))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_no_task_links_a_large_share_of_the_cards(spark, tmp_path, how):
+    """One account has a third of the cards. Many others are missing or have no client."""
+    folder = write_dataset(
+        tmp_path,
+        dim_cards=[(f"K{card}", f"A{card if card % 3 else 0}") for card in range(ROWS)],
+        dim_accounts=[
+            (f"A{card}", None, None if card % 2 else f"C{card}") for card in range(ROWS) if card % 10 != 4
+        ],
+        dim_clients=[(f"C{card}", "Last", "First", None, None, f"P{card}") for card in range(ROWS // 2)],
+    )
+    assert_tasks_stay_small(spark, lambda: card_holders(Dataset(spark, folder).dimensions, how))

@@ -38,7 +38,7 @@ def city_hop_sweep(
         f"{limit}, all_{limit}, IF(city = '{UNKNOWN_CITY}', all_{limit}, unknown_{limit})" for limit in minutes
     )
     totals = (
-        with_holder(hops, holders)
+        with_holder(hops, holders, transactions)
         .selectExpr("card_num", f"stack({len(minutes)}, {limits}) AS (within_minutes, alerts, with_unknown)")
         .where("alerts > 0")
         .groupBy("within_minutes")
@@ -80,7 +80,7 @@ def guessing_sweep(
         .where(ends_guessing(F.col("min_attempts"), F.expr("within_minutes * INTERVAL 1 MINUTE")))
     )
     totals = (
-        with_holder(fired, holders)
+        with_holder(fired, holders, transactions)
         .groupBy("min_attempts", "within_minutes")
         .agg(F.expr("count(*) AS runs"), F.expr("sum(alerts) AS alerts"), F.expr("count(DISTINCT card_num) AS cards"))
     )
@@ -134,7 +134,8 @@ def terminal_deletion_impact(
         )
         .where("alerts_reported != alerts_with_cities")
     )
-    return with_holder(card_days, holders).select(*CARD_DAY, "client_id", "alerts_reported", "alerts_with_cities")
+    held = with_holder(card_days, holders, transactions, spread_by="event_day")
+    return held.select(*CARD_DAY, "client_id", "alerts_reported", "alerts_with_cities")
 
 
 def late_blacklist_exposure(transactions: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rows import full_name
 from tillwatch.operators.scd2 import point_in_time_join
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import heavy_keys, lookup, sized_lookup
 from tillwatch.schemas import ACCOUNTS, CARDS, CLIENTS, Dimension
 
 UNKNOWN_CITY = "?"
@@ -50,12 +51,22 @@ def card_holders(dimensions: Dimensions, how: str = "inner") -> DataFrame:
         "phone",
         F.expr("true AS has_client"),
     )
-    return lookup(lookup(cards, accounts, "account_num", how), clients, "client_id", how)
+    with_account = sized_lookup(cards, accounts, "account_num", "card_num", how=how)
+    return sized_lookup(with_account, clients, "client_id", "card_num", how=how)
 
 
-def with_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
-    """The rows whose card has a holder, with the holder's columns."""
-    return lookup(rows, holders, "card_num")
+def with_holder(
+    rows: DataFrame, holders: DataFrame, transactions: DataFrame | None = None, spread_by: str = "trans_date"
+) -> DataFrame:
+    """The rows whose card has a holder, with the holder's columns.
+
+    The ``transactions`` that the rows stem from tell which cards are busy, without the rows being computed twice.
+    Those cards' rows are dealt out by ``spread_by``. Without them, the join is left to adaptive execution.
+    """
+    if transactions is None:
+        return lookup(rows, holders, "card_num")
+    busy_cards = partial(heavy_keys, transactions, "card_num", sample_by="trans_id")
+    return sized_lookup(rows, holders, "card_num", spread_by, how="inner", find_heavy=busy_cards)
 
 
 def with_terminal(transactions: DataFrame, history: DataFrame) -> DataFrame:

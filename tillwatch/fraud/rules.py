@@ -234,4 +234,4 @@ def all_hits(evidence: Evidence, scope: Scope = Scope(), thresholds: Thresholds
     ]
     documents, hops, suspects = concurrently(transactions.sparkSession, searches)
     behaviour = hops.unionByName(guessing_hits(suspects, evidence.hot_cards, scope, thresholds))
-    return union_all([documents, with_holder(behaviour, evidence.holders)])
+    return union_all([documents, with_holder(behaviour, evidence.holders, scope.attempts(transactions))])

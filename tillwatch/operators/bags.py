@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sizing import is_large, spread
+from tillwatch.operators.sizing import is_large, spread, tasks_for
 from tillwatch.operators.skew import hot_keys
 
 _COPIES_PER_ARRAY = 10_000
@@ -20,19 +20,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's lowest row by ``order``, with nulls last.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 0) -> DataFrame:
+    """Each key's lowest row by ``order``, with nulls last. ``count`` is as for ``tasks_for``.
 
     Left to itself, Spark keeps one row per key in every input partition before it shuffles, but it sorts whole
     partitions for that and then fills a fixed number of tasks. Of a large input only the hot keys go that way,
     so that one repeated a billion times is not piled up. The others are sorted once, in tasks of bounded size.
     """
-    if not is_large(rows):
+    if not is_large(rows, count):
         return _lowest(rows, keys, order)
-    hot = hot_keys(rows, *keys)
+    hot, tasks = hot_keys(rows, *keys), tasks_for(rows, count=count)
     if hot is None:
-        return _lowest(spread(rows, *keys), keys, order)
-    others = spread(rows.where(~hot.eqNullSafe(True)), *keys)
+        return _lowest(spread(rows, *keys, tasks=tasks), keys, order)
+    others = spread(rows.where(~hot.eqNullSafe(True)), *keys, tasks=tasks)
     return _lowest(others, keys, order).unionByName(_lowest(rows.where(hot), keys, order))
 
 

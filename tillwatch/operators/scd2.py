@@ -13,7 +13,7 @@ from itertools import groupby, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sizing import spread
+from tillwatch.operators.sizing import spread, tasks_for
 from tillwatch.operators.skew import sized_lookup
 
 # An open version ends one second before this day, at 5999-12-31 23:59:59.
@@ -36,11 +36,13 @@ def merge_snapshots(
     tracked: Sequence[str],
     dates: Collection[date],
     merged_dates: Collection[date] = (),
+    count: int = 0,
 ) -> DataFrame:
     """The history after the snapshots of ``dates``, as if all snapshots had come in date order.
 
     ``snapshots`` has at most one row per key and ``file_dt``; a date without rows is an empty
-    snapshot. ``merged_dates`` are the snapshots that ``history`` was built from.
+    snapshot. ``merged_dates`` are the snapshots that ``history`` was built from. The ``count`` of
+    snapshot rows only sizes the work, so an estimate is enough.
 
     A snapshot speaks for the days up to the next one. Those days are cut out of the stored versions,
     the snapshot's rows take their place, and equal neighbours are fused. New, delayed and repeated
@@ -50,7 +52,7 @@ def merge_snapshots(
     state = F.struct(*tracked).alias("state")
     spans = snapshots.select(key, state, F.col("file_dt").alias("since"), _next_snapshot(periods[1:]).alias("until"))
     if history is None:
-        return _fuse(spans, key)
+        return _fuse(spans, key, count)
 
     stored = with_spans(history)
     settled = F.expr(f"until < DATE '{min(dates, default=date.max)}'")
@@ -60,7 +62,7 @@ def merge_snapshots(
         .selectExpr(key, "state", "greatest(since, start) AS since", "least(until, stop) AS until")
         .where("since < until")
     )
-    revised = _fuse(spans.unionByName(remains), key)
+    revised = _fuse(spans.unionByName(remains), key, count)
     return revised.unionByName(stored.where(settled).select(*revised.columns))
 
 
@@ -77,13 +79,13 @@ def _untouched_periods(periods: Sequence[tuple[date, date]], dates: Collection[d
     return F.expr(f"array({bounds})")
 
 
-def _fuse(spans: DataFrame, key: str) -> DataFrame:
+def _fuse(spans: DataFrame, key: str, count: int) -> DataFrame:
     """Fuse touching spans with equal values into versions. A key has at most one span per snapshot."""
     window = Window.partitionBy(key).orderBy("since")
     span = F.struct("since", "until", "state")
     begins = F.expr("IF(before.until = since AND before.state = state, NULL, since)")
     return (
-        spread(spans, key)
+        spread(spans, key, tasks=tasks_for(spans, count=count))
         .withColumns({"before": F.lag(span).over(window), "after": F.lead(span).over(window)})
         .withColumn("began", F.max(begins).over(window))
         .where("NOT (after.since <=> until AND after.state <=> state)")

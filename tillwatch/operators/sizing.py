@@ -16,11 +16,18 @@ TASK_BYTES_SETTING = "spark.tillwatch.taskBytes"
 DEFAULT_TASK_BYTES = 8 << 20
 MAX_TASKS = 100_000
 
+# A counted row weighs at least as much as this many bytes of a file, however well it compresses.
+_MIN_ROW_BYTES = 32
 
-def tasks_for(rows: DataFrame, weight: float = 1) -> int:
-    """The number of tasks that the files behind ``rows`` call for, if the work makes them ``weight`` times as big."""
+
+def tasks_for(rows: DataFrame, weight: float = 1, count: int = 0) -> int:
+    """The number of tasks that the files behind ``rows`` call for, if the work makes them ``weight`` times as big.
+
+    Give the ``count`` of rows that mostly repeat each other, since their files say little about their size.
+    """
     share = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    return min(MAX_TASKS, max(1, math.ceil(input_bytes(rows) * weight / share)))
+    size = max(input_bytes(rows), count * _MIN_ROW_BYTES)
+    return min(MAX_TASKS, max(1, math.ceil(size * weight / share)))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -28,9 +35,9 @@ def is_small(rows: DataFrame) -> bool:
     return tasks_for(rows) == 1
 
 
-def is_large(rows: DataFrame) -> bool:
+def is_large(rows: DataFrame, count: int = 0) -> bool:
     """Whether ``rows`` call for more than one task a core, so that their number cannot be left to Spark."""
-    return tasks_for(rows) > rows.sparkSession.sparkContext.defaultParallelism
+    return tasks_for(rows, count=count) > rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: str | Column, tasks: int | None = None) -> DataFrame:

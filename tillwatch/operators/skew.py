@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -120,15 +120,25 @@ def salted_lookup(
     return lookup(dealt, copied, [key, "_salt"], where=where, selective=True).drop("_salt")
 
 
-def sized_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, where: Column | None = None) -> DataFrame:
-    """A left ``lookup`` whose tasks grow in number rather than in size, even if most rows have one key or none.
+def sized_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: str,
+    where: Column | None = None,
+    how: str = "left",
+    find_heavy: Callable[[], Mapping[str, float]] | None = None,
+) -> DataFrame:
+    """A ``lookup`` whose tasks grow in number rather than in size, even if most rows have one key or none.
 
     Adaptive execution splits only a partition that is several times the usual size, never all of them.
+    A large join samples ``rows`` for ``heavy_keys``. If they are costly to compute, give another way to ``find_heavy``.
     """
     if not (is_large(rows) or is_large(table)) or fits_broadcast(table):
-        return lookup(rows, table, key, "left", where)
-    dealt, copied = _salted(rows, table, key, heavy_keys(rows, key, sample_by=row_id), row_id)
-    return lookup(dealt, copied, [key, "_salt"], "left", where, tasks=tasks_for(rows) + tasks_for(table)).drop("_salt")
+        return lookup(rows, table, key, how, where)
+    heavy = find_heavy() if find_heavy else heavy_keys(rows, key, sample_by=row_id)
+    dealt, copied = _salted(rows, table, key, heavy, row_id)
+    return lookup(dealt, copied, [key, "_salt"], how, where, tasks=tasks_for(rows) + tasks_for(table)).drop("_salt")
 
 
 def _salted(

@@ -73,7 +73,8 @@ def transactions_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its account and client, if card, account and client can all be found."""
     data = Dataset(spark, data_dir)
     holder = ["account_num", "valid_to", "client_id", "passport", "passport_valid_to", "fio", "phone"]
-    return with_holder(data.transactions, data.holders).select("trans_id", "trans_date", "card_num", *holder)
+    held = with_holder(data.transactions, data.holders, data.transactions, spread_by="trans_id")
+    return held.select("trans_id", "trans_date", "card_num", *holder)
 
 
 def transactions_with_terminal(spark: SparkSession, data_dir: str) -> DataFrame:

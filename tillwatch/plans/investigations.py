@@ -36,7 +36,8 @@ def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals ranked within their city by the city-hop and guessing alerts raised at them."""
     data = Dataset(spark, data_dir)
-    hits = with_holder(behaviour_hits(data.transactions, data.terminal_history, data.hot_cards), data.holders)
+    behaviour = behaviour_hits(data.transactions, data.terminal_history, data.hot_cards)
+    hits = with_holder(behaviour, data.holders, data.transactions)
     return triage.terminal_risk(data.transactions, data.terminal_history, hits)
 
 

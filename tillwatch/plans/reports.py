@@ -52,14 +52,14 @@ def rule_city_hop(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     """Alerts for uses of one card in different cities within an hour of one day, one per pair."""
     data = Dataset(spark, data_dir)
     hits = rules.city_hop_hits(data.transactions, data.terminal_history, data.hot_cards)
-    return report.report_rows(with_holder(hits, data.holders), instant(now))
+    return report.report_rows(with_holder(hits, data.holders, data.transactions), instant(now))
 
 
 def rule_amount_guessing(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Alerts for quick runs of rejected, falling amounts that end in a success."""
     data = Dataset(spark, data_dir)
     hits = rules.guessing_hits(data.transactions, data.hot_cards)
-    return report.report_rows(with_holder(hits, data.holders), instant(now))
+    return report.report_rows(with_holder(hits, data.holders, data.transactions), instant(now))
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,8 @@ class CityHopMonitor(KeyDayMonitor):
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
         uses = with_terminal(assigned, self.history).select(*CARD_DAY, "trans_id", "trans_date", "city")
         hops = hops_with_first_partner(uses, CARD_DAY, self.thresholds.hop_within, hot=self._hot_keys(days))
-        return with_holder(hops, self.holders).withColumnsRenamed({"trans_date": "event_dt", "event_day": "report_day"})
+        held = with_holder(hops, self.holders, assigned)
+        return held.withColumnsRenamed({"trans_date": "event_dt", "event_day": "report_day"})
 
 
 class GuessingMonitor(KeyDayMonitor):
@@ -157,7 +158,7 @@ class GuessingMonitor(KeyDayMonitor):
     def judge(self, assigned: DataFrame, days: Collection[date]) -> DataFrame:
         fired = guessing_runs(assigned, self._hot_keys(days), self.thresholds).where("fires")
         runs = fired.selectExpr("*", "trans_date AS run_end", "opening.amt AS first_amt", "amt AS last_amt")
-        return with_holder(runs, self.holders)
+        return with_holder(runs, self.holders, assigned)
 
 
 class RejectionMonitor(KeyDayMonitor):

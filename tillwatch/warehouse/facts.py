@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators import scd2
-from tillwatch.operators.bags import distinct_days, first_per_key, repeated_keys
+from tillwatch.operators.bags import first_per_key, repeated_keys
 from tillwatch.operators.screen import KeyScreen
 from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import lookup
@@ -39,10 +39,10 @@ def blacklist_entries(staged: DataFrame) -> DataFrame:
     return staged.dropna(subset=BLACKLIST.key).groupBy(*BLACKLIST.key).agg(F.min("file_dt").alias("first_file_dt"))
 
 
-def terminal_snapshots(staged: DataFrame) -> DataFrame:
-    """One row per terminal and snapshot. Of conflicting rows, the lowest counts."""
+def terminal_snapshots(staged: DataFrame, count: int = 0) -> DataFrame:
+    """One row per terminal and snapshot. Of conflicting rows, the lowest counts. ``count`` is as for ``tasks_for``."""
     keyed = staged.dropna(subset="terminal_id").select(*TERMINALS.columns, "file_dt")
-    return first_per_key(keyed, _SNAPSHOT_KEY, TERMINALS.values)
+    return first_per_key(keyed, _SNAPSHOT_KEY, TERMINALS.values, count)
 
 
 def overruled_terminal_rows(staged: DataFrame) -> DataFrame:
@@ -63,9 +63,12 @@ def terminal_versions(
 ) -> DataFrame:
     """The terminal history that the staged snapshots give, alone or on top of a stored ``history``.
 
-    ``dates`` names the snapshots, which is needed only if some of them have no rows.
+    ``dates`` names the snapshots, which is needed only if some of them have no rows. Each snapshot
+    mostly repeats the one before and so compresses to almost nothing, which is why rows are counted.
     """
-    dates = distinct_days(staged, "file_dt") if dates is None else dates
+    sizes = dict(staged.groupBy("file_dt").count().collect())
+    dates = sorted(sizes.keys() - {None}) if dates is None else dates
+    count = sum(sizes.values())
     return scd2.merge_snapshots(
-        history, terminal_snapshots(staged), "terminal_id", TERMINALS.values, dates, merged_dates
+        history, terminal_snapshots(staged, count), "terminal_id", TERMINALS.values, dates, merged_dates, count
     )
