@@ -132,6 +132,11 @@ def rows_shuffled(spark, work):
         return sum(stage.shuffleWriteRecords() for stage in with_stages(spark, work)[1])
 
 
+def rows_read(spark, work):
+    with as_large(spark):
+        return sum(stage.inputRecords() for stage in with_stages(spark, work)[1])
+
+
 def assert_tasks_grow(spark, query, folder):
     expected = bag(query(spark, folder))
     with as_large(spark):
@@ -183,6 +188,28 @@ def test_revising_one_card_does_not_shuffle_the_fact(spark, bank_dir):
     assert moved < ROWS / 2
 
 
+def test_revising_one_card_reads_the_fact_once(spark, bank_dir):
+    warehouse = Dataset(spark, bank_dir).full_warehouse()
+    evidence = reporting.stored_evidence(warehouse)
+    reporting.rebuild_report(warehouse, RUN_TIME, evidence=evidence)
+    card_days = written(warehouse.read(tables.REPORT).selectExpr("'K397' AS card_num", "event_day"), "card-days")
+    read = rows_read(spark, lambda: reporting.revise_report(warehouse, RUN_TIME, card_days, Thresholds(), evidence))
+    assert read < 2 * ROWS
+
+
+def test_a_revision_of_dirty_rows_gives_the_rebuilt_report(spark, hostile_dir):
+    warehouse = Dataset(spark, hostile_dir).full_warehouse()
+    evidence = reporting.stored_evidence(warehouse)
+    reporting.rebuild_report(warehouse, RUN_TIME, evidence=evidence)
+    expected = bag(warehouse.read(tables.REPORT))
+    warehouse.replace(tables.REPORT, warehouse.read(tables.REPORT).dropDuplicates(["event_day"]))
+    assert not evidence.transactions.where("card_num IS NULL OR event_day IS NULL").isEmpty()
+    for card_days in (evidence.transactions, evidence.transactions.limit(0)):
+        with settings(spark, SPLIT_BUSY_KEYS):
+            reporting.revise_report(warehouse, RUN_TIME, card_days, Thresholds(), evidence)
+        assert bag(warehouse.read(tables.REPORT)) == expected
+
+
 def test_anomalies_get_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, estimates.card_day_anomalies, bank_dir)
 

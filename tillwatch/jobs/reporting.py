stream_inbox: pick revised card days out of the fact once

Symptom: A batch that changed a few old card days read nearly the whole transaction fact again for every rule and every search for busy keys.
Evidence: On the small input (sf0.1) the profiler's event log shows 22 scans of the fact, 4,229k of 7,354,847 rows read. revise_report handed the rules a lazy filter over the fact.
Fix: The screened transactions are written to scratch once, with only the columns that the rules use, and busy cards are sought among them. Days judged whole are still read in place. Rollback and recovery share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3475 -> 3578 s, shuffle 5.57 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 13.86 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 14561 -> 13424 s, shuffle 47.45 -> 46.95 GB, spill 0.51 -> 0.51 GB, read 136.03 -> 92.75 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.fraud.evidence import Evidence, card_holders
 from tillwatch.fraud.report import counted_alerts
-from tillwatch.fraud.rules import CARD_DAY, Scope, Thresholds, all_hits, days_seen
+from tillwatch.fraud.rules import CARD_DAY, TRANSACTION_COLUMNS, Scope, Thresholds, all_hits, days_seen
 from tillwatch.functions.temporal import instant, on_days
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.screen import KeyScreen
@@ -89,13 +89,15 @@ def revise_report(
 
     shifts = days_seen(thresholds.guessing_within)
     seen_whole = on_days("event_day", whole_days, shifts)
-    attempts = evidence.transactions.where(seen_whole)
+    transactions = evidence.transactions.select(*TRANSACTION_COLUMNS, "oper_result")
+    attempts = transactions.where(seen_whole)
     if partial_days:
         shifted = touched.withColumn("shift", F.explode(F.lit(list(shifts))))
         seen = KeyScreen.of(shifted.selectExpr("card_num", "date_add(event_day, shift) AS event_day"), CARD_DAY)
-        others = evidence.transactions.where(on_days("event_day", partial_days, shifts) & ~seen_whole)
-        attempts = attempts.unionByName(seen.possible(others))
-    hot, heavy = _busy_cards(evidence.transactions, days)
+        others = transactions.where(on_days("event_day", partial_days, shifts) & ~seen_whole)
+        # Every rule and every search for busy keys reads the attempts, so they are picked out of the fact only once.
+        attempts = attempts.unionByName(written(seen.possible(others), "attempts"))
+    hot, heavy = _busy_cards(attempts, days)
     hits = all_hits(replace(evidence, transactions=attempts, hot_cards=hot, heavy_cards=heavy), Scope(days), thresholds)
     # The screen lets some other card days through. Their hits go here.
     marked = lookup(hits, touched.withColumn("is_touched", F.lit(True)), CARD_DAY, "left")
