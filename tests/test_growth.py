@@ -226,6 +226,15 @@ def test_a_rollback_shuffles_only_what_it_changes(spark, bank_dir, monkeypatch):
     assert moved < 2 * ROWS
 
 
+def test_a_rollback_compares_only_what_it_rewrote(spark, bank_dir, monkeypatch):
+    warehouse = upkeep._reported_warehouse(Dataset(spark, bank_dir), RUN_TIME)
+    monkeypatch.setattr(upkeep, "_reported_warehouse", lambda *_: warehouse)
+    with as_large(spark):
+        changes, stages = with_stages(spark, lambda: upkeep.roll_back_loads(spark, bank_dir))
+    assert sum(stage.inputRecords() for stage in stages) < 5 * ROWS
+    assert 0 < rows_read(spark, changes.collect) < ROWS / 4
+
+
 def test_deletion_impact_gets_more_tasks_for_more_input(spark, bank_dir):
     assert_tasks_grow(spark, investigations.terminal_deletion_impact, bank_dir)
 

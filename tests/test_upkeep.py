@@ -11,6 +11,7 @@ from tests import plain_inbox
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    at,
     connect,
     contents,
     march,
@@ -138,6 +139,22 @@ def test_rollback_differences(result, connection):
     assert_same_rows(result(ROLL_BACK), [(*key, removed[key], added[key]) for key in removed | added])
 
 
+def test_rollback_differences_of_repeated_undated_and_moved_rows(spark, tmp_path):
+    def line(key, time, day, name):
+        return (key, time, "K", None, None, None, None, march(day), name)
+
+    wrong = "it's 100% wrong.txt"
+    withdrawn = [("moved", at("10:00", 1)), ("moved", at("10:00", 1)), ("undated", None), (None, None)]
+    withdrawn += [("late", at("11:00", 1))]
+    kept = [("moved", at("10:00", 2)), ("late", at("11:00", 3)), ("other", at("12:00", 2)), ("alone", at("12:00", 4))]
+    rows = [line(*row, 5, wrong) for row in withdrawn] + [line(*row, 6, "right.txt") for row in kept]
+    folder = write_dataset(tmp_path, stg_transactions=rows)
+    of_fact = [(None, 1, 0), (march(1), 2, 0), (march(2), 0, 1), (march(3), 0, 1)]
+    expected = [("stg_transactions", march(5), 5, 0), *(("fact_transactions", *change) for change in of_fact)]
+    assert_same_rows(upkeep.roll_back_loads(spark, folder, [wrong]), expected)
+    assert upkeep.roll_back_loads(spark, folder, ["unknown.txt"]).collect() == []
+
+
 def test_a_stopped_rollback_is_finished_and_frees_its_ids(data, connection):
     warehouse = data.full_warehouse()
     rebuild_report(warehouse, RUN_TIME)

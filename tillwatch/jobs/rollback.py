roll_back_loads: stop rereading rows that a rollback leaves alone

Symptom: Withdrawing three files copied eight whole tables, then read both the copies and the tables twice to find the few files that differed.
Evidence: On the small input (sf0.1) the profiler's event log shows 1,272k rows read from the copies, 1,073k from staged transactions and 2,999k from the fact. One fact scan sought busy cards that nothing used.
Fix: A partition is copied only just before it is replaced or dropped, and only those partitions are compared. The unused search is gone, and a large staging table is searched once for surviving deliveries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3131 -> 2504 s, shuffle 5.28 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 10.96 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 13348 -> 10656 s, shuffle 41.18 -> 40.77 GB, spill 0.97 -> 1.21 GB, read 129.88 -> 76.55 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -22,7 +22,7 @@ from tillwatch.jobs.delivery import Target
 from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.scd2 import with_spans
 from tillwatch.operators.screen import KeyScreen
-from tillwatch.operators.sizing import is_small
+from tillwatch.operators.sizing import is_large, is_small
 from tillwatch.operators.skew import lookup
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 from tillwatch.session import concurrently, scratch_scope, written
@@ -53,6 +53,9 @@ def roll_back(
         keys = written(staged[feed].where(is_withdrawn).select(*feed.key).distinct(), "withdrawn")
         screen = KeyScreen.of(keys, feed.key)
         others = lookup(screen.possible(staged[feed].where(~is_withdrawn)), keys, feed.key, "left_semi")
+        if is_large(others):
+            # Deduplication reads a large input more than once, and would search all of staging each time.
+            others = written(others, "other-deliveries")
         survivors = written(_FACT_ROWS[feed](others).withColumn("load_id", F.lit(ROLLBACK_LOAD)), "survivors")
         marked = lookup(screen.possible(warehouse.read(fact)), keys.selectExpr("*", "true AS gone"), feed.key, "left")
         marked = written(marked, "touched")
@@ -71,7 +74,7 @@ def roll_back(
                 lambda: corrected(tables.TRANSACTION_FACT, TRANSACTIONS),
                 lambda: corrected(tables.BLACKLIST_FACT, BLACKLIST),
                 lambda: written(_history_without(warehouse, unsent, dates - unsent, remaining), "history"),
-                lambda: reporting.stored_evidence(warehouse),
+                lambda: reporting.stored_evidence(warehouse, days=()),
             ],
         )
         evidence = replace(stored, transactions=fact, blacklist=blacklist, terminal_history=history)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from tillwatch.operators.bags import distinct_days, union_all
 from tillwatch.operators.sizing import spread, tasks_for
 from tillwatch.plans.dataset import RUN_TIME, Dataset
 from tillwatch.schemas import FEEDS
-from tillwatch.session import concurrently, scratch_path, scratch_scope, written
+from tillwatch.session import scratch_path, scratch_scope, written
 from tillwatch.warehouse import Table, Warehouse, tables
+from tillwatch.warehouse.tracking import TrackedWarehouse
 
 WITHDRAWN_FILES = ("transactions_09032024.txt", "terminals_20032024.xlsx", "passport_blacklist_28032024.xlsx")
 
@@ -30,6 +30,9 @@ _DATED_BY = {
     tables.REPORT: "event_dt",
 }
 
+# Rows are compared as text, which takes several times the room of their files.
+_TEXT_WEIGHT = 4
+
 
 def recover_skipped_deliveries(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Recover the files that were skipped by name. Returns each row's outcome, and the alerts of new transactions."""
@@ -49,19 +52,12 @@ def roll_back_loads(
 ) -> DataFrame:
     """Withdraw files from a reported warehouse. Returns how many rows each table and day lost and gained."""
     warehouse = _reported_warehouse(Dataset(spark, data_dir), now)
-
-    def stock(table: Table) -> DataFrame:
-        return warehouse.read(table).selectExpr(*table.columns, "_metadata.file_path AS stored_in")
-
-    copies = concurrently(spark, [partial(written, stock(table), "stock") for table in _DATED_BY])
-    rollback.roll_back(warehouse, filenames, now)
-    entries = union_all(
-        _rows_of_other_files(table, rows, other, sign)
-        for table, before in zip(_DATED_BY, copies)
-        for rows, other, sign in ((before, stock(table), -1), (stock(table), before, 1))
-    )
+    with scratch_scope(spark) as keep:
+        tracked = TrackedWarehouse(warehouse, _DATED_BY, keep)
+        rollback.roll_back(tracked, filenames, now)
+    entries = union_all(_rows_of_other_files(tracked, table) for table in _DATED_BY)
     return (
-        spread(entries, "table_name", "row_day", "cells", tasks=tasks_for(union_all(copies)))
+        spread(entries, "table_name", "row_day", "cells", tasks=tasks_for(entries, weight=_TEXT_WEIGHT))
         .groupBy("table_name", "row_day", "cells")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
@@ -106,14 +102,14 @@ def export_staging(spark: SparkSession, data_dir: str, first_until: date = date(
     return target.read(delivery.DELIVERED).join(totals.drop("checksum"), ["table_name", *delivery.FILE])
 
 
-def _rows_of_other_files(table: Table, rows: DataFrame, other: DataFrame, sign: int) -> DataFrame:
-    """The rows in files that the ``other`` state of a table lacks. No stored file is altered, so the rest cancels."""
-    files = F.broadcast(other.select("stored_in").distinct())
-    return rows.join(files, "stored_in", "left_anti").selectExpr(
+def _rows_of_other_files(warehouse: TrackedWarehouse, table: Table) -> DataFrame:
+    """The rows in files that only one of a table's two states has. No stored file is altered, so the rest cancels."""
+    states = ((warehouse.before(table), -1), (warehouse.after(table), 1))
+    return union_all(rows.withColumn("change", F.lit(sign)) for rows, sign in states).selectExpr(
         f"'{table.name}' AS table_name",
         f"date({_DATED_BY[table]}) AS row_day",
         f"to_json(array({', '.join(f'string({name})' for name in table.columns)})) AS cells",
-        f"{sign} AS change",
+        "change",
     )
 
 

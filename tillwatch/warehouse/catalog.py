@@ -25,7 +25,8 @@ from tillwatch.warehouse.tables import WHOLE, Table
 # A row that has this column is stored so many times. It is multiplied only after it has been shuffled.
 COPIES = "copies"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _COPIES_PER_SHUFFLED_ROW = 100
 
 
@@ -97,7 +98,7 @@ class Warehouse:
 
     def days(self, table: Table) -> list[date]:
         """The days that a table partitioned by day holds, from the catalog alone."""
-        return sorted(date.fromisoformat(day) for day in self._partitions(table) - {_NULL_PARTITION})
+        return sorted(date.fromisoformat(day) for day in self._partitions(table) - {NULL_PARTITION})
 
     def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows. They are shuffled into few files, unless ``regroup`` is off and their partitions are to stay."""
@@ -113,7 +114,7 @@ class Warehouse:
         outdated = self._partitions(table, partitions)
         arranged, filled = self._arranged(table, rows, regroup), Observation()
         if outdated:
-            values = f"collect_set(coalesce(string({table.partition}), '{_NULL_PARTITION}')) AS partitions"
+            values = f"collect_set(coalesce(string({table.partition}), '{NULL_PARTITION}')) AS partitions"
             arranged = arranged.observe(filled, F.expr(values))
         self._insert(table, arranged, overwrite=True)
         if outdated:
@@ -187,10 +188,10 @@ class Warehouse:
     def _partitions(self, table: Table, among: Iterable[date | str | None] | None = None) -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
         stored = {unquote(row[0].partition("=")[2]) for row in listed}
-        return stored if among is None else stored & {_NULL_PARTITION if each is None else str(each) for each in among}
+        return stored if among is None else stored & {NULL_PARTITION if each is None else str(each) for each in among}
 
     def _drop_partitions(self, table: Table, values: Collection[str]) -> None:
         if values:
-            literals = ["NULL" if value == _NULL_PARTITION else quoted(value) for value in values]
+            literals = ["NULL" if value == NULL_PARTITION else quoted(value) for value in values]
             specs = ", ".join(f"PARTITION ({table.partition} = {literal})" for literal in literals)
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {specs}")
