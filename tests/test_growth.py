@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import SPLIT_BUSY_KEYS, at, bag, inbox, march, settings, write_dataset
+from tests.helpers import SPLIT_BUSY_KEYS, at, bag, frame, inbox, march, settings, write_dataset
 from tillwatch.fraud.evidence import card_holders, with_terminal
 from tillwatch.fraud.rules import Thresholds, all_hits
 from tillwatch.jobs import maintenance, merging, reporting
@@ -266,6 +266,30 @@ def test_large_merges_keep_the_first_delivery_of_dirty_rows(spark, hostile_dir,
     assert bag(warehouse.read(tables.TRANSACTION_FACT).drop("load_id")) == bag(data.transactions)
 
 
+def test_a_large_merge_makes_few_passes_and_a_repeated_one_reads_only_ids(spark, bank_dir, warehouse):
+    staged = Dataset(spark, bank_dir).staged(TRANSACTIONS)
+    first, repeated = (rows_read(spark, lambda: merging.merge_transactions(warehouse, staged)) for _ in range(2))
+    assert first < 4.5 * ROWS and repeated < 4.5 * ROWS
+    assert warehouse.read(tables.TRANSACTION_FACT).count() == ROWS
+
+
+@pytest.mark.parametrize("sizing", [{}, {TASK_BYTES_SETTING: "100"}])
+def test_merges_quarantine_rows_without_an_id_even_if_no_id_is_new(spark, warehouse, sizing):
+    def merge(*ids):
+        rows = [(each, at("10:00"), f"K{number}") for number, each in enumerate(ids)]
+        staged = written(frame(spark, rows, tables.STAGING[TRANSACTIONS].columns).coalesce(1), "staged")
+        with settings(spark, sizing):
+            merging.merge_transactions(warehouse, staged)
+        stored = warehouse.read(tables.TRANSACTION_FACT).select("trans_id", "card_num")
+        return sorted(bag(stored).elements()), warehouse.read(tables.MERGE_REJECTS).count()
+
+    assert merge(None) == ([], 1)
+    assert merge("a", "a", None, None) == ([("a", "K0")], 2)
+    assert merge(None, "a") == ([("a", "K0")], 1)
+    assert merge() == ([("a", "K0")], 0)
+    assert merge(None, "a", "b") == ([("a", "K0"), ("b", "K2")], 1)
+
+
 def test_a_large_file_is_staged_without_shuffling_its_rows(spark, warehouse):
     lines = [f"{number};2024-03-10 10:00:00;K1;PAYMENT;1.00;SUCCESS;T1" for number in range(ROWS)]
     content = "\n".join([";".join(TRANSACTIONS.columns), *lines]).encode()

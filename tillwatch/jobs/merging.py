@@ -9,7 +9,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rows import any_null
@@ -17,7 +17,7 @@ from tillwatch.operators.bags import distinct_days, repeated_keys
 from tillwatch.operators.screen import KeyScreen
 from tillwatch.operators.sizing import is_small
 from tillwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
-from tillwatch.session import concurrently, written
+from tillwatch.session import concurrently, scratch_scope, written
 from tillwatch.warehouse import Warehouse, facts, tables
 
 # The label of data that a warehouse was started with, rather than loaded from its inbox.
@@ -38,12 +38,13 @@ def merge_transactions(warehouse: Warehouse, staged: DataFrame, load_id: str = I
     """Insert the ids that the fact lacks on any day. A stored row is never changed.
 
     Only the index of ids is searched. The fact itself is read just to rebuild that, if it has been emptied or
-    a merge was stopped between writing the one and the other.
+    a merge was stopped between writing the one and the other. The index is written first: if it gains no id,
+    as when a stopped run is repeated, there are no rows to deduplicate or insert.
     """
     fact, index = tables.TRANSACTION_FACT, tables.TRANSACTION_IDS
     resent = None
     ids = staged.select("trans_id").dropna().repartition(warehouse.buckets[index], "trans_id").distinct()
-    with warehouse.step("merge_transactions") as was_stopped:
+    with scratch_scope(warehouse.spark), warehouse.step("merge_transactions") as was_stopped:
         if warehouse.is_empty(fact):
             warehouse.truncate(index)
         else:
@@ -51,16 +52,10 @@ def merge_transactions(warehouse: Warehouse, staged: DataFrame, load_id: str = I
                 warehouse.replace(index, warehouse.read(fact))
             resent = written(resent_ids(warehouse, ids), "resent-ids")
             ids = ids.join(resent, "trans_id", "left_anti")
-        if is_small(staged):
-            rows, insert = _unseen_rows(staged, resent), warehouse.append
+        if _add_to_index(warehouse, ids):
+            _insert_unseen(warehouse, staged, resent, load_id)
         else:
-            rows, insert = _unseen_rows_in_place(staged, resent), partial(warehouse.append, regroup=False)
-        tasks = [
-            partial(insert, fact, rows.withColumn("load_id", F.lit(load_id))),
-            partial(warehouse.append, index, ids),
-            partial(_quarantine, warehouse, _keyless(staged, TRANSACTIONS), TRANSACTIONS, load_id),
-        ]
-        concurrently(warehouse.spark, tasks)
+            _quarantine(warehouse, _keyless(staged, TRANSACTIONS), TRANSACTIONS, load_id)
 
 
 def merge_blacklist(warehouse: Warehouse, staged: DataFrame, load_id: str = INITIAL_LOAD) -> None:
@@ -122,17 +117,44 @@ def resent_ids(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     return warehouse.read(tables.TRANSACTION_IDS).join(sought, "trans_id", "left_semi")
 
 
+def _add_to_index(warehouse: Warehouse, ids: DataFrame) -> int:
+    """Append ``ids`` to the index and tell how many they were. They are counted in the tasks that write them."""
+    index, added = tables.TRANSACTION_IDS, Observation()
+    bucketed = ids.repartition(warehouse.buckets[index], "trans_id")
+    warehouse.append(index, bucketed.observe(added, F.expr("count(*) AS ids")))
+    return added.get["ids"]
+
+
+def _insert_unseen(warehouse: Warehouse, staged: DataFrame, resent: DataFrame | None, load_id: str) -> None:
+    """Add the first delivery of each id that is not ``resent`` to the fact, and quarantine the rows without an id."""
+    if is_small(staged):
+        rows, doubtful, insert = _unseen_rows(staged, resent), staged, warehouse.append
+    else:
+        rows, doubtful = _unseen_rows_in_place(staged, resent)
+        insert = partial(warehouse.append, regroup=False)
+    tasks = [
+        partial(insert, tables.TRANSACTION_FACT, rows.withColumn("load_id", F.lit(load_id))),
+        partial(_quarantine, warehouse, _keyless(doubtful, TRANSACTIONS), TRANSACTIONS, load_id),
+    ]
+    concurrently(warehouse.spark, tasks)
+
+
 def _unseen_rows(staged: DataFrame, resent: DataFrame | None) -> DataFrame:
     rows = facts.first_deliveries(staged)
     return rows if resent is None else rows.join(resent, "trans_id", "left_anti")
 
 
-def _unseen_rows_in_place(staged: DataFrame, resent: DataFrame | None) -> DataFrame:
-    """The same rows. One whose id is neither repeated nor resent has no rival, and is not shuffled at all."""
+def _unseen_rows_in_place(staged: DataFrame, resent: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The same rows. One whose id is neither repeated nor resent has no rival, and is not shuffled at all.
+
+    The doubtful rows, which may have a rival or lack an id, are picked out of ``staged`` once and returned as well.
+    """
     repeated = written(repeated_keys(staged, TRANSACTIONS.key), "repeated-ids")
-    rivals = KeyScreen.of(repeated if resent is None else repeated.unionByName(resent), TRANSACTIONS.key)
-    winners = _unseen_rows(rivals.possible(staged), resent).hint("rebalance", "event_day")
-    return facts.deliveries(rivals.ruled_out(staged)).unionByName(winners)
+    sought = repeated.unionByName(staged.sparkSession.sql("SELECT string(NULL) AS trans_id"))
+    rivals = KeyScreen.of(sought if resent is None else sought.unionByName(resent), TRANSACTIONS.key)
+    doubtful = written(rivals.possible(staged), "doubtful-rows")
+    winners = _unseen_rows(doubtful, resent).hint("rebalance", "event_day")
+    return facts.deliveries(rivals.ruled_out(staged)).unionByName(winners), doubtful
 
 
 def _keyless(staged: DataFrame, feed: Feed) -> DataFrame:
